@@ -14,20 +14,26 @@ from gaugeworks.schema import SERIES
 CHANNEL = [*SERIES, "quantity"]
 
 
-def hourly_anomalies(plausible: DataFrame) -> DataFrame:
+def hourly_anomalies(plausible: DataFrame, despike: bool = False) -> DataFrame:
     """Per series, quantity and numbered `hour`: the `usual` base value and the `anomaly`.
 
-    The window behind the usual value holds one row per day, however often the series reports.
+    With `despike`, an hour that is farther from the median for its time of day than the sensor's
+    largest believable step has no anomaly and no say in the usual value. The windows hold one
+    row per day, however often the series reports.
     """
     same_hour = Window.partitionBy(*CHANNEL, "hour_of_day")
+    value = F.col("value")
+    limit = F.max("max_step") if despike else F.lit(None).cast("double")
+    is_spike = F.abs(value - F.median(value).over(same_hour)) > F.col("limit")
     return (
         plausible.dropna(subset=SERIES)
         .groupBy(*CHANNEL, period_number("observed_at", HOUR).alias("hour"))
-        .agg(F.avg("base_value").alias("value"))
+        .agg(F.avg("base_value").alias("value"), limit.alias("limit"))
         .withColumn("hour_of_day", F.pmod("hour", F.lit(24)))
-        .withColumn("usual", F.avg("value").over(same_hour))
-        .withColumn("anomaly", F.col("value") - F.col("usual"))
-        .drop("value")
+        .withColumn("value", F.when(is_spike, None).otherwise(value))
+        .withColumn("usual", F.avg(value).over(same_hour))
+        .withColumn("anomaly", value - F.col("usual"))
+        .drop("value", "limit")
     )
 
 
@@ -46,5 +52,5 @@ def regional_anomalies(
         nearest_series(series, k, radius_km, within=["quantity"])
         .join(theirs, neighbour)
         .groupBy("station_code", "quantity", "hour")
-        .agg(F.median("anomaly").alias("regional"), F.count("*").alias("n_neighbours"))
+        .agg(F.median("anomaly").alias("regional"), F.count("anomaly").alias("n_neighbours"))
     )

@@ -37,11 +37,12 @@ def neighbour_gap_filling(
     more than `max_gap_days` is a closure or a wrong clock and not an outage. `witnesses` names
     what an estimate rests on; with none it is the series' usual value at that hour of the day.
     """
-    anomalies = checkpoint(hourly_anomalies(plausible.where(F.col("quantity").isin(LEVELS))))
+    levels = plausible.where(F.col("quantity").isin(LEVELS))
+    anomalies = checkpoint(hourly_anomalies(levels, despike=True))
     lost = _lost_hours(anomalies, min_gap_hours, max_gap_days * 24)
     hours = checkpoint(
         _with_witnesses(
-            anomalies.select(*CHANNEL, "hour", "anomaly").unionByName(lost, True),
+            anomalies.select(*CHANNEL, "hour", "anomaly").dropna().unionByName(lost, True),
             anomalies,
             regional_anomalies(anomalies, positions),
         )
