@@ -5,22 +5,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from gaugeworks.operators.outliers import percentile_bands
-from gaugeworks.plans import catalog, inputs
+from gaugeworks.operators.cleaning import valid_readings
+from gaugeworks.operators.maintenance import add_new_readings
+from gaugeworks.plans import catalog, inputs, upkeep
 from gaugeworks.programs.batch_reports import print_reports, run_batch_reports, write_reports
 from gaugeworks.programs.consumer import consume_to_console, consume_to_table
 from gaugeworks.programs.producer import publish_export
 from gaugeworks.session import STATE_ON_DISK, set_defaults
 from gaugeworks.sources import tables
+from gaugeworks.sources.csv_export import csv_scan
 from gaugeworks.sources.topic import topic_source
 from gaugeworks.streaming import dew_point, rain, readings, silences
 from gaugeworks.streaming.sinks import TRIGGER, append_to_table
 
-
-def _archive_bands(spark: SparkSession, data_dir: str):
-    return percentile_bands(inputs.clean(spark, data_dir))
-
-
 # Each live table: how to start it, and how to load the lookup that it needs, if any.
 STREAMS = {
     "raw-messages": (append_to_table, None),
@@ -28,13 +25,21 @@ STREAMS = {
     "dead-letters": (readings.start_dead_letters, None),
     "latest-readings": (readings.start_latest_readings, None),
     "daily-stats": (readings.start_daily_sensor_stats, None),
-    "outlier-alerts": (readings.start_outlier_alerts, _archive_bands),
+    "outlier-alerts": (readings.start_outlier_alerts, inputs.bands),
     "heavy-rain-alerts": (rain.start_heavy_rain_alerts, None),
     "rain-events": (rain.start_rain_events, None),
     "station-silences": (silences.start_station_silences, None),
     "dew-point": (dew_point.start_dew_point, tables.sensor_specs),
 }
 
+# Each stored table, and the job that creates it and brings it up to date.
+UPKEEP = {
+    "quarantine": upkeep.quarantine_rejected_rows,
+    "hourly-precipitation": upkeep.hourly_precipitation_backfill,
+    "current-values": upkeep.merge_revisions,
+    "daily-report": upkeep.refresh_daily_sensor_stats,
+}
+
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
     deliver = write_reports(args.output) if args.output else print_reports
@@ -62,6 +67,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start(messages, *lookups, args.folder, args.trigger).query.awaitTermination()
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    add_new_readings(valid_readings(csv_scan(spark, args.export)), args.folder)
+
+
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    UPKEEP[args.name](spark, args.data_dir, args.folder)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     result = catalog.jobs()[args.job](spark, args.data_dir)
     if args.output:
@@ -113,6 +126,15 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--max-per-batch", type=int, help="messages (broker) or files (folder)")
     _add_stream_options(stream)
 
+    load = add("load", _load, "add the new readings of a CSV export to a clean table")
+    load.add_argument("export", help=export_help)
+    load.add_argument("folder", help="where the table is kept, partitioned by day")
+
+    update = add("update", _update, "create a stored table or bring it up to date")
+    update.add_argument("name", choices=UPKEEP)
+    update.add_argument("data_dir", help="folder of the stored tables")
+    update.add_argument("folder", help="where the table is kept")
+
     jobs = catalog.jobs()
     run = add(
         "run",

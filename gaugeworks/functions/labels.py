@@ -15,11 +15,11 @@ def without_leading_zeros(code: Column) -> Column:
     return F.regexp_replace(code, r"(?s)^0+(?=.)", "")
 
 
-def _without_marks(labels: pd.Series) -> pd.Series:
-    def strip(label: str) -> str:
-        return "".join(char for char in label if unicodedata.category(char)[0] != "M")
+def _plain_capitals(labels: pd.Series) -> pd.Series:
+    def plain(label: str) -> str:
+        return "".join(char for char in label if unicodedata.category(char)[0] != "M").upper()
 
-    return labels.str.normalize("NFD").map(strip, na_action="ignore")
+    return labels.str.normalize("NFD").map(plain, na_action="ignore")
 
 
 def fold_label(label: Column) -> Column:
@@ -27,5 +27,4 @@ def fold_label(label: Column) -> Column:
 
     Spark has no Unicode decomposition, so this calls Python: apply it to distinct labels only.
     """
-    plain = F.pandas_udf(_without_marks, "string")(label)
-    return F.trim(F.regexp_replace(F.upper(plain), r"\s+", " "))
+    return F.trim(F.regexp_replace(F.pandas_udf(_plain_capitals, "string")(label), r"\s+", " "))

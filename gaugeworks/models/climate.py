@@ -1,12 +1,11 @@
 """Climate types: stations grouped by how warm they are and how much their days swing."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeworks.session import side_by_side
 from gaugeworks.sources.scratch import checkpoint
 
 FEATURES = ["mean_temperature", "daily_range"]
@@ -50,6 +49,6 @@ def climate_clusters(profiles: DataFrame, k: int = 4, starts: int = 8) -> DataFr
     def fit(seed: int):
         return KMeans(k=k, seed=seed, maxIter=100, predictionCol="cluster").fit(points)
 
-    with ThreadPoolExecutor(starts) as pool:
-        best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
+    fitted = side_by_side(profiles.sparkSession, fit, range(starts))
+    best = min(fitted, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

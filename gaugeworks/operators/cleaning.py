@@ -7,12 +7,13 @@ of repeats is stateless and works on streams too.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.digest import DIGEST, digest
 from gaugeworks.functions.labels import PRECIPITATION
 from gaugeworks.functions.parsing import TIME_FORMAT, once, to_number, to_time
-from gaugeworks.schema import POSITION
+from gaugeworks.schema import MEASUREMENT, POSITION
 
 
 def parse_number(rows: DataFrame, column: str = "observed_value", into: str = "value") -> DataFrame:
@@ -31,9 +32,17 @@ def parse_timestamp(
     return rows.withColumn(column, once(to_time(F.col(column), fmt)))
 
 
-def drop_incomplete(
-    rows: DataFrame, required: Sequence[str] = ("value", "observed_at")
-) -> DataFrame:
+def has_value() -> Column:
+    """Whether a parsed row's value is a number other than NaN; never null."""
+    return F.col("value").isNotNull() & ~F.isnan("value")
+
+
+def is_valid() -> Column:
+    """Whether a parsed row has both a time and a value; never null."""
+    return has_value() & F.col("observed_at").isNotNull()
+
+
+def drop_incomplete(rows: DataFrame, required: Sequence[str] = MEASUREMENT) -> DataFrame:
     """Drop the rows in which a required column is null or NaN. Infinities stay."""
     return rows.dropna(subset=list(required))
 
@@ -56,9 +65,27 @@ def filter_sensor(rows: DataFrame, needle: str = PRECIPITATION) -> DataFrame:
     return rows.where(F.col("sensor").contains(needle))
 
 
-def dedup_rows(rows: DataFrame) -> DataFrame:
-    """Keep one of each set of equal rows. Copies collapse within each task before the shuffle."""
-    return rows.distinct()
+def digest_others(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The columns in `keep`, and a fingerprint that tells apart rows which differ elsewhere."""
+    return rows.select(*keep, *digest([name for name in rows.columns if name not in keep]))
+
+
+def count_copies(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The columns in `keep` of each distinct row, and the number of its `copies`.
+
+    All columns decide which rows are equal, but the others cross the shuffle as a fingerprint.
+    Labels make up most of a reading, so this shuffles about a third of the bytes.
+    """
+    copies = F.count("*").alias("copies")
+    return digest_others(rows, keep).groupBy(*keep, *DIGEST).agg(copies).drop(*DIGEST)
+
+
+def dedup_rows(rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+    """One of each set of equal rows, whole or with only the columns in `keep`.
+
+    Copies collapse within each task before the shuffle, so a much repeated row is no hot key.
+    """
+    return rows.distinct() if keep is None else count_copies(rows, keep).drop("copies")
 
 
 def parse_observations(raw: DataFrame) -> DataFrame:
@@ -71,6 +98,11 @@ def valid_readings(raw: DataFrame) -> DataFrame:
     return drop_incomplete(parse_observations(raw))
 
 
-def clean_observations(raw: DataFrame) -> DataFrame:
-    """The clean readings. Calendar parts are added last, to keep them out of the shuffle."""
-    return valid_readings(raw).transform(dedup_rows).transform(calendar_parts)
+def clean_observations(raw: DataFrame, labels: Sequence[str] | None = None) -> DataFrame:
+    """The clean readings. Calendar parts are added last, to keep them out of the shuffle.
+
+    Pass the `labels` that are needed besides time and value to get the same rows, in only those
+    columns, for a much smaller shuffle.
+    """
+    keep = None if labels is None else [*MEASUREMENT, *labels]
+    return calendar_parts(dedup_rows(valid_readings(raw), keep))

@@ -1,12 +1,13 @@
 """Sigma clipping: the normal range of a series, found by removing outliers until none is left."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeworks.operators.joins import join_lookup
 from gaugeworks.operators.ranks import value_counts
+from gaugeworks.operators.skew import WINDOW_LIMIT, by_group_size
 from gaugeworks.schema import SERIES
 from gaugeworks.sources.scratch import checkpoint
 
@@ -17,7 +18,7 @@ AddMean = Callable[[DataFrame, str, Column], DataFrame]
 
 
 def sigma_clipped_bands(
-    points: DataFrame, sigmas: float = 3.0, max_rounds: int = 10, window_limit: int = 250_000
+    points: DataFrame, sigmas: float = 3.0, max_rounds: int = 10, window_limit: int = WINDOW_LIMIT
 ) -> DataFrame:
     """Per series, statistics of the points that survive repeated clipping.
 
@@ -28,15 +29,11 @@ def sigma_clipped_bands(
     through all passes after one shuffle. Larger ones stay spread over the cluster and are
     aggregated again for each pass.
     """
-    counts = checkpoint(value_counts(points, SERIES))
-    large = counts.groupBy(SERIES).count().where(F.col("count") > window_limit)
-    if large.isEmpty():
-        return _clip(counts, _mean_by_window, sigmas, max_rounds)
-    sized = join_lookup(counts, large, SERIES, "left")
-    is_large = F.col("count").isNotNull()
-    return _clip(sized.where(~is_large), _mean_by_window, sigmas, max_rounds).unionByName(
-        _clip(sized.where(is_large), _mean_by_join, sigmas, max_rounds)
+    by_window, by_join = (
+        partial(_clip, add_mean=add_mean, sigmas=sigmas, max_rounds=max_rounds)
+        for add_mean in (_mean_by_window, _mean_by_join)
     )
+    return by_group_size(value_counts(points, SERIES), SERIES, by_window, by_join, window_limit)
 
 
 def _clip(counts: DataFrame, add_mean: AddMean, sigmas: float, max_rounds: int) -> DataFrame:

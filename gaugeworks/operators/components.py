@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.sources.scratch import checkpoint
+from gaugeworks.sources.scratch import checkpoint, checkpoint_measured
 
 TASK_EDGE_LIMIT = 200_000
 
@@ -28,15 +28,16 @@ def connected_components(edges: DataFrame, task_limit: int = TASK_EDGE_LIMIT) ->
     shape (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020), so even
     a long chain takes logarithmically many. One task finishes the bounded remainder.
     """
-    edges = _simplified(edges)
+    edges, remaining = _simplified(edges)
     merges = []
-    while edges.count() > task_limit:
+    while remaining > task_limit:
         merge = checkpoint(_lowest_neighbours(edges, seed=len(merges)))
-        edges = _simplified(_relabel(_relabel(edges, "a", merge), "b", merge))
+        edges, remaining = _simplified(_relabel(_relabel(edges, "a", merge), "b", merge))
         merges.append(merge)
 
-    kind = edges.schema["a"].dataType.simpleString()
-    labels = edges.groupBy().applyInPandas(_label_remainder, f"node {kind}, component {kind}")
+    labels = edges.toDF("node", "component")
+    if remaining:
+        labels = edges.groupBy().applyInPandas(_label_remainder, labels.schema)
     if not merges:
         return labels
     for merge in reversed(merges):
@@ -51,9 +52,12 @@ def with_component(rows: DataFrame, column: str, components: DataFrame) -> DataF
     return joined.withColumn("component", F.coalesce("component", column))
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
+def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Each edge once and without loops, and their number."""
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpoint(ordered.where(F.col("a") != F.col("b")).distinct())
+    distinct = ordered.where(F.col("a") != F.col("b")).distinct()
+    saved, measured = checkpoint_measured(distinct, edges=F.count("*"))
+    return saved, measured["edges"]
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

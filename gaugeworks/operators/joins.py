@@ -2,14 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.sources.scratch import checkpoint
+from gaugeworks.sources.scratch import checkpoint_measured
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
+def table_bytes() -> Column:
+    """Aggregate for the size of a table, written out as text with its column names."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
+
+
+def hint_by_size(
+    lookup: DataFrame, size_bytes: int, limit_bytes: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """Have a lookup of a measured size broadcast if it is within the limit.
+
+    Beyond the limit both sides of its join are shuffled, and adaptive execution splits hot keys.
+    """
+    return lookup.hint("broadcast" if size_bytes <= limit_bytes else "merge")
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -19,12 +34,10 @@ def join_lookup(
 ) -> DataFrame:
     """Join many rows to a lookup that is usually small but grows with the data.
 
-    The lookup is computed once and measured. Within the limit it is broadcast and the rows stay
-    where they are. Beyond it both sides are shuffled and adaptive execution splits the hot keys.
+    The lookup is computed and measured first, so that the rows are shuffled only if it is large.
     """
-    lookup = checkpoint(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    joined = rows.join(lookup.hint("broadcast" if size <= limit_bytes else "merge"), list(on), how)
+    lookup, measured = checkpoint_measured(lookup, size=table_bytes())
+    joined = rows.join(hint_by_size(lookup, measured["size"], limit_bytes), list(on), how)
     own = rows.columns
     return joined.select(*own, *(name for name in joined.columns if name not in own))
 

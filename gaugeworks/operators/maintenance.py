@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gaugeworks.functions.digest import DIGEST, digest
 from gaugeworks.functions.numeric import is_finite
 from gaugeworks.operators.cleaning import calendar_parts, valid_readings
-from gaugeworks.operators.joins import join_lookup, join_null_safe
+from gaugeworks.operators.joins import hint_by_size, table_bytes
 from gaugeworks.operators.quality import with_rejection_reason
 from gaugeworks.operators.reports import DAY_AND_SENSOR, grouped_statistics
 from gaugeworks.schema import CALENDAR_DAY, POINT, READING_COLUMNS, SERIES
 from gaugeworks.sources import files
 from gaugeworks.sources.keyed_table import KeyedTable
-from gaugeworks.sources.scratch import checkpoint
+from gaugeworks.sources.scratch import checkpoint_measured
 
 CURRENT_VALUES_SCHEMA = (
     "station_code string, sensor_code string, observed_at timestamp, value double, "
@@ -46,7 +47,7 @@ def add_new_readings(valid: DataFrame, path: str) -> DataFrame:
     """Append the readings that the clean table at `path` lacks, and return the whole table.
 
     Each is added once, with the lowest `file_id` that holds it. The table is partitioned by day,
-    and only the days that the new readings fall on are read to compare.
+    and only the days that the new readings fall on are read and compared, by their fingerprints.
     """
     spark = valid.sparkSession
     new = (
@@ -56,11 +57,11 @@ def add_new_readings(valid: DataFrame, path: str) -> DataFrame:
     )
     table = spark.read.schema(new.schema)
     if files.exists(spark, path):
-        new = checkpoint(new)
-        days = new.agg(F.collect_set("observed_on")).first()[0]
-        held = table.parquet(path).where(F.col("observed_on").isin(days)).select(READING_COLUMNS)
-        new = join_null_safe(new, held, READING_COLUMNS, "left_anti")
-    by_day = new.hint("rebalance", "observed_on")
+        new, measured = checkpoint_measured(new, days=F.collect_set("observed_on"))
+        held = table.parquet(path).where(F.col("observed_on").isin(measured["days"]))
+        identity = digest(READING_COLUMNS)
+        new = new.select("*", *identity).join(held.select(identity), DIGEST, "left_anti")
+    by_day = new.drop(*DIGEST).hint("rebalance", "observed_on")
     by_day.write.mode("append").partitionBy("observed_on").parquet(path)
     return table.parquet(path)
 
@@ -96,9 +97,10 @@ def merge_revisions(revisions: DataFrame, table: KeyedTable) -> None:
     A stored row yields only to a newer revision, so order and repetition do not matter.
     """
     usable = valid_readings(revisions).where(is_finite(F.col("value")))
-    winners = checkpoint(winning_revisions(usable))
+    winners, measured = checkpoint_measured(winning_revisions(usable), size=table_bytes())
+    revised = hint_by_size(winners.select(POINT), measured["size"])
     issue = F.struct("revised_at", "revision_id")
-    stored = join_lookup(table.read(), winners.select(POINT), POINT, "left_semi").select(
+    stored = table.read().join(revised, POINT, "left_semi").select(
         *POINT, "archive_value", F.when(F.col("revision_id").isNotNull(), issue).alias("held")
     )
     status = (
@@ -131,10 +133,12 @@ def refresh_daily_report(clean: DataFrame, revisions: DataFrame, table: KeyedTab
     of a touched day, not only the new ones, since the day is rebuilt from the archive.
     """
     columns = [*DAY_AND_SENSOR, "value"]
-    winners = checkpoint(calendar_parts(winning_revisions(valid_readings(revisions))))
     day = F.to_date("observed_at")
-    touched = clean.where(day.isin(winners.agg(F.collect_set(day)).first()[0]))
-    unrevised = join_lookup(touched, winners.select(POINT), POINT, "left_anti")
-    revised = unrevised.select(columns).union(winners.select(columns))
+    winners, measured = checkpoint_measured(
+        winning_revisions(valid_readings(revisions)), days=F.collect_set(day), size=table_bytes()
+    )
+    replaced = hint_by_size(winners.select(POINT), measured["size"])
+    unrevised = clean.where(day.isin(measured["days"])).join(replaced, POINT, "left_anti")
+    revised = unrevised.select(columns).union(calendar_parts(winners).select(columns))
     report = grouped_statistics(revised, DAY_AND_SENSOR)
     table.replace(report.withColumn("refreshed", F.lit(True)), CALENDAR_DAY)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.parsing import once, to_number, without_commas
-from gaugeworks.operators.cleaning import drop_incomplete, parse_timestamp
+from gaugeworks.operators.cleaning import drop_incomplete, has_value, parse_timestamp
 from gaugeworks.schema import MESSAGE_ID, READING_COLUMNS, SOURCE_NAMES
 
 _VALUE_KEY = SOURCE_NAMES["observed_value"]
@@ -111,7 +111,7 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     reason = (
         F.when(F.coalesce(F.length("payload"), F.lit(0)) == 0, "empty")
         .when(~F.col("is_object"), "malformed")
-        .when(F.col("value").isNull() | F.isnan("value"), "bad_value")
+        .when(~has_value(), "bad_value")
         .when(F.col("observed_at").isNull(), "bad_time")
     )
     text = F.make_valid_utf8(F.col("payload").cast("string"))

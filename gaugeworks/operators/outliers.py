@@ -1,17 +1,26 @@
 """Percentile bands, and the readings that fall outside them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numeric import percent, round6, value_statistics
 from gaugeworks.operators.joins import join_lookup
-from gaugeworks.operators.ranks import medians, percentile_rank, value_counts, values_at_ranks
+from gaugeworks.operators.ranks import (
+    medians,
+    percentile_rank,
+    ranked_values,
+    value_counts,
+    values_at_ranks,
+)
 from gaugeworks.operators.reports import DAY_AND_SENSOR
+from gaugeworks.operators.skew import WINDOW_LIMIT, by_group_size
 from gaugeworks.schema import POINT, SERIES
 from gaugeworks.sources.scratch import checkpoint, store
 
 LOW, HIGH = 0.01, 0.99
 
+_SERIES_BLOCK = [*SERIES, "block"]
+
 
 def percentile_bands(
     readings: DataFrame,
@@ -27,16 +36,12 @@ def percentile_bands(
     are off by at most n / accuracy.
     """
     if accuracy is None:
-        return _exact_bands(checkpoint(value_counts(readings, [key])), key, lo, hi)
+        ranks = {"p01": percentile_rank(lo), "p99": percentile_rank(hi)}
+        return values_at_ranks(checkpoint(value_counts(readings, [key])), [key], ranks).drop("n")
     band = F.percentile_approx("value", [lo, hi], accuracy)
     return readings.groupBy(key).agg(band[0].alias("p01"), band[1].alias("p99"))
 
 
-def _exact_bands(counts: DataFrame, key: str, lo: float, hi: float) -> DataFrame:
-    ranks = {"p01": percentile_rank(lo), "p99": percentile_rank(hi)}
-    return values_at_ranks(counts, [key], ranks).drop("n")
-
-
 def attach_bands(readings: DataFrame, bands: DataFrame, key: str = "sensor") -> DataFrame:
     """Add its band to every reading. A null key matches no band, and its reading stays."""
     return join_lookup(readings, bands, [key], "left")
@@ -54,21 +59,31 @@ def with_own_bands(readings: DataFrame) -> DataFrame:
     return attach_bands(readings, percentile_bands(readings))
 
 
-def outlier_rates(clean: DataFrame, lo: float = LOW, hi: float = HIGH) -> DataFrame:
-    """Per sensor, the number and percentage of readings outside its band, highest first.
+def count_outliers(counts: DataFrame, lo: float = LOW, hi: float = HIGH) -> DataFrame:
+    """Per sensor of checkpointed `value_counts`, the number and percentage outside its band.
 
-    Equal values share their fate, so the bands are joined to value counts and not to readings.
+    The ranks of the band's two ends say how many values lie beyond them, so no reading has to
+    meet its band.
     """
-    counts = checkpoint(value_counts(clean, ["sensor"]))
-    flagged = flag_outliers(attach_bands(counts, _exact_bands(counts, "sensor", lo, hi)))
+    low, high = percentile_rank(lo), percentile_rank(hi)
+    total, last_rank = F.col("total"), F.col("last_rank")
+    below = F.min(F.when(last_rank >= low(total), last_rank - F.col("n")))
+    above = F.max(F.when(last_rank >= high(total), total - last_rank))
+    outside = F.when(F.col("sensor").isNotNull(), below + above).otherwise(0)
     return (
-        flagged.groupBy("sensor")
-        .agg(F.sum(F.col("n") * F.col("is_outlier")).alias("n_outliers"), F.sum("n").alias("n"))
+        ranked_values(counts, ["sensor"], [low, high])
+        .groupBy("sensor")
+        .agg(outside.alias("n_outliers"), F.max(total).alias("n"))
         .withColumn("pct_outliers", percent(F.col("n_outliers"), F.col("n")))
-        .orderBy(F.desc("pct_outliers"), "sensor")
     )
 
 
+def outlier_rates(clean: DataFrame, lo: float = LOW, hi: float = HIGH) -> DataFrame:
+    """Per sensor, the number and percentage of readings outside its band, highest first."""
+    counts = checkpoint(value_counts(clean, ["sensor"]))
+    return count_outliers(counts, lo, hi).orderBy(F.desc("pct_outliers"), "sensor")
+
+
 def trimmed_daily_sensor_stats(clean: DataFrame) -> DataFrame:
     """The daily sensor report over the readings inside their band, and a count of the others."""
     flagged = flag_outliers(with_own_bands(clean.select(*DAY_AND_SENSOR, "value")))
@@ -79,26 +94,43 @@ def trimmed_daily_sensor_stats(clean: DataFrame) -> DataFrame:
 
 
 def time_of_day_outliers(
-    points: DataFrame, block_hours: int = 3, min_points: int = 10, max_score: float = 5.0
+    points: DataFrame,
+    block_hours: int = 3,
+    min_points: int = 10,
+    max_score: float = 5.0,
+    window_limit: int = WINDOW_LIMIT,
 ) -> DataFrame:
     """Points that are unusual for their own series at that time of day.
 
     `score` is the distance from the median of the series' `block` of hours, in units of the
     block's median absolute deviation, `mad`. Blocks with few points or no spread flag nothing.
-    """
-    group = [*SERIES, "block"]
-    points = checkpoint(
-        points.withColumn("block", (F.hour("observed_at") / block_hours).cast("int"))
-    )
-    counts = checkpoint(value_counts(points, group))
-    centres = medians(counts, group, "median_value").where(F.col("n") >= min_points).drop("n")
 
-    deviation = F.col("value") - F.col("median_value")
-    distances = join_lookup(counts, centres, group).withColumn("value", F.abs(deviation))
-    spreads = medians(distances, [*group, "median_value"], "mad").where(F.col("mad") > 1e-6)
+    Blocks of at most `window_limit` points get both medians after one shuffle. Larger ones stay
+    spread over the cluster and get them, just as exactly, from value counts.
+    """
+    blocks = points.withColumn("block", (F.hour("observed_at") / block_hours).cast("int"))
+    score = F.try_divide(F.col("value") - F.col("median_value"), "mad")
     return (
-        join_lookup(points, spreads, group)
-        .withColumn("score", deviation / F.col("mad"))
+        by_group_size(blocks, _SERIES_BLOCK, _spread_by_window, _spread_by_counts, window_limit)
+        .where((F.col("n") >= min_points) & (F.col("mad") > 1e-6))
+        .select(*POINT, "value", "block", "median_value", "mad", score.alias("score"))
         .where(round6(F.abs("score")) > max_score)
-        .select(*POINT, "value", "block", "median_value", "mad", "score")
     )
+
+
+def _spread_by_window(points: DataFrame) -> DataFrame:
+    block = Window.partitionBy(_SERIES_BLOCK)
+    centred = points.withColumns(
+        {"n": F.count("*").over(block), "median_value": F.median("value").over(block)}
+    )
+    distance = F.abs(F.col("value") - F.col("median_value"))
+    return centred.withColumn("mad", F.median(distance).over(block))
+
+
+def _spread_by_counts(points: DataFrame) -> DataFrame:
+    counts = checkpoint(value_counts(points, _SERIES_BLOCK))
+    centres = medians(counts, _SERIES_BLOCK, "median_value").drop("n")
+    distance = F.abs(F.col("value") - F.col("median_value"))
+    distances = join_lookup(counts, centres, _SERIES_BLOCK).withColumn("value", distance)
+    spreads = medians(distances, [*_SERIES_BLOCK, "median_value"], "mad")
+    return join_lookup(points, spreads, _SERIES_BLOCK)

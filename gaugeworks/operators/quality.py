@@ -9,19 +9,13 @@ from gaugeworks.functions.geo import has_position
 from gaugeworks.functions.labels import fold_label
 from gaugeworks.functions.numeric import percent
 from gaugeworks.functions.parsing import once, to_number, to_time
-from gaugeworks.operators.cleaning import parse_observations
+from gaugeworks.operators.cleaning import count_copies, has_value, is_valid, parse_observations
 from gaugeworks.operators.reports import reading_counts
-from gaugeworks.schema import POINT, READING_COLUMNS, SERIES
+from gaugeworks.schema import MEASUREMENT, POINT, POSITION, SERIES
 from gaugeworks.sources.scratch import checkpoint
 
 LABEL_FIELDS = ["sensor", "unit", "department", "municipality", "station_name"]
 
-# Types that a CSV column can be read as, from the narrowest to the widest.
-COLUMN_TYPES = ["int", "bigint", "double", "string"]
-_INTEGER = r"^ *[+-]?[0-9]+ *\z"
-_DECIMAL = r"(?i)^ *[+-]?(([0-9]++\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity) *\z"
-_LEADING_ZERO = r"^0[0-9]+\z"
-
 
 def with_rejection_reason(raw: DataFrame) -> DataFrame:
     """Every raw row unchanged, with the first `reason` why it is invalid, or null if it is not."""
@@ -39,11 +33,8 @@ def with_rejection_reason(raw: DataFrame) -> DataFrame:
 
 def station_quality_scorecard(raw: DataFrame) -> DataFrame:
     """Per station, how many raw rows cleaning removes for each cause, from one scan."""
-    distinct = reading_counts(parse_observations(raw), READING_COLUMNS)
-    copies = F.col("n")
-    bad_value = F.col("value").isNull() | F.isnan("value")
-    bad_time = ~bad_value & F.col("observed_at").isNull()
-    valid = ~bad_value & ~bad_time
+    distinct = count_copies(parse_observations(raw), ["station_code", *MEASUREMENT, *POSITION])
+    copies, valid = F.col("copies"), is_valid()
 
     def total(condition: Column, rows: Column) -> Column:
         return F.sum(F.when(condition, rows).otherwise(0))
@@ -52,8 +43,8 @@ def station_quality_scorecard(raw: DataFrame) -> DataFrame:
         distinct.groupBy("station_code")
         .agg(
             F.sum(copies).alias("n_raw"),
-            total(bad_value, copies).alias("n_bad_value"),
-            total(bad_time, copies).alias("n_bad_time"),
+            total(~has_value(), copies).alias("n_bad_value"),
+            total(has_value() & ~valid, copies).alias("n_bad_time"),
             total(valid, copies - 1).alias("n_repeats"),
             F.count_if(valid).alias("n_clean"),
             F.count_if(valid & ~has_position()).alias("n_no_position"),
@@ -78,7 +69,7 @@ def conflicting_readings(clean: DataFrame) -> DataFrame:
 
 
 def label_variants(rows: DataFrame, fields: Sequence[str] = LABEL_FIELDS) -> DataFrame:
-    """Every spelling of every label, and the `canonical` one: the most frequent that folds alike."""
+    """Every spelling of every label, and the `canonical` one: the commonest that folds alike."""
     labels = checkpoint(
         reading_counts(rows, fields)
         .unpivot("n", list(fields), "field", "label")
@@ -93,37 +84,3 @@ def label_variants(rows: DataFrame, fields: Sequence[str] = LABEL_FIELDS) -> Dat
     return labels.join(favourites, ["field", "folded"]).select(
         "field", "label", "folded", "canonical", "n"
     )
-
-
-def infer_column_types(headers: DataFrame, records: DataFrame) -> DataFrame:
-    """Per export file and header column, the narrowest type that fits all its filled fields.
-
-    `n_leading_zero` counts the codes that reading the column as a number would damage.
-    """
-    text = F.col("text")
-    integer = text.rlike(_INTEGER)
-    width = (
-        F.when(integer & text.try_cast("int").isNotNull(), COLUMN_TYPES.index("int"))
-        .when(integer & text.try_cast("bigint").isNotNull(), COLUMN_TYPES.index("bigint"))
-        .when(text.rlike(_DECIMAL), COLUMN_TYPES.index("double"))
-        .when(text.isNotNull(), COLUMN_TYPES.index("string"))
-    )
-    counts = {
-        "n_filled": F.count(text),
-        "n_missing": F.count_if(text.isNull()),
-        "n_leading_zero": F.count_if(text.startswith("0") & text.rlike(_LEADING_ZERO)),
-    }
-    profiles = (
-        records.select("file_id", F.posexplode("fields").alias("index", "text"))
-        .groupBy("file_id", "index")
-        .agg(F.max(width).alias("width"), *(count.alias(name) for name, count in counts.items()))
-    )
-    columns = headers.select("file_id", F.posexplode("names").alias("index", "column_name"))
-    inferred = F.coalesce(F.get(F.lit(COLUMN_TYPES), "width"), F.lit("string"))
-    return columns.join(profiles, ["file_id", "index"], "left").select(
-        "file_id",
-        (F.col("index") + 1).alias("position"),
-        "column_name",
-        inferred.alias("inferred_type"),
-        *(F.coalesce(name, F.lit(0)).alias(name) for name in counts),
-    )

@@ -7,6 +7,7 @@ from gaugeworks.functions.clock import HOUR, hour_start, seconds_between
 from gaugeworks.functions.numeric import round6, value_statistics
 from gaugeworks.operators.cleaning import dedup_rows
 from gaugeworks.operators.points import in_overlapping_chunks
+from gaugeworks.schema import POINT
 
 # Quantities that are levels, which are averaged. Precipitation is an amount, which is summed.
 LEVELS = ["temperature", "humidity", "pressure", "wind_speed", "river_level"]
@@ -32,11 +33,13 @@ def plausible_readings(valid: DataFrame, specs: DataFrame, *quantities: str) ->
     """The clean, plausible readings of the given quantities, or of all if none is given.
 
     Other sensors are dropped before repeats are removed, which keeps them out of that shuffle.
+    Of the labels, only the codes, the sensor and the unit are kept.
     """
     if quantities:
         specs = specs.where(F.col("quantity").isin(*quantities))
     wanted = valid.join(F.broadcast(specs), KIND, "left_semi")
-    return with_base_values(dedup_rows(wanted), specs).where("is_plausible")
+    clean = dedup_rows(wanted, [*POINT, "value", *KIND])
+    return with_base_values(clean, specs).where("is_plausible")
 
 
 def monthly_quantity_stats(clean: DataFrame, specs: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ AREA_LEVELS = {
     "department": ["department"],
     "municipality": ["department", "municipality"],
 }
+AREA_LABELS = ["hydro_zone", "department", "municipality"]
 
 
 def gauge_days(points: DataFrame) -> DataFrame:
@@ -133,7 +134,7 @@ def precipitation_rollup(clean: DataFrame) -> DataFrame:
 
     Readings are summed per station before they are copied to the levels.
     """
-    month, labels = ["year", "month"], ["hydro_zone", "department", "municipality"]
+    month, labels = ["year", "month"], AREA_LABELS
     per_station = (
         filter_sensor(clean)
         .groupBy(*month, *labels, "station_code")

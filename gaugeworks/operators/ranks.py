@@ -4,7 +4,7 @@ Spark's exact `percentile` and `mode` hold all of a group's distinct values in o
 buffer. These work from counts instead, so no task ever sees a whole group.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from decimal import Decimal
 from functools import reduce
 from operator import or_
@@ -30,11 +30,12 @@ def percentile_rank(fraction: float) -> Rank:
     return lambda n: F.greatest(F.ceil(n * F.lit(Decimal(str(fraction)))), F.lit(1))
 
 
-def values_at_ranks(counts: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
-    """Per group of `value_counts`, its size `n` and the value at each named ascending rank.
+def ranked_values(counts: DataFrame, keys: Sequence[str], ranks: Iterable[Rank]) -> DataFrame:
+    """The rows of `value_counts` around some ascending ranks, with their group's `total`.
 
-    A histogram with order-preserving bins shows which bin holds each rank, and only the values
-    of those bins are sorted. `counts` is read twice, so it should be checkpointed.
+    The `n` equal values of a row take the ranks up to its `last_rank`. A histogram with
+    order-preserving bins shows which bin holds each rank, and only the values of those bins are
+    sorted. `counts` is read twice, so it should be checkpointed.
     """
     value, total = F.col("value"), F.col("total")
     binned = counts.withColumn(
@@ -47,18 +48,21 @@ def values_at_ranks(counts: DataFrame, keys: Sequence[str], ranks: Mapping[str,
         .agg(F.sum("n").alias("in_bin"))
         .withColumns({"below": through - F.col("in_bin"), "total": F.sum("in_bin").over(group)})
     )
-    holds = ((rank(total) - F.col("below")).between(1, F.col("in_bin")) for rank in ranks.values())
+    holds = ((rank(total) - F.col("below")).between(1, F.col("in_bin")) for rank in ranks)
     candidates = join_null_safe(binned, histogram.where(reduce(or_, holds)), [*keys, "bin"])
-
     in_order = Window.partitionBy(*keys, "bin").orderBy("value")
-    ranked = candidates.withColumn("last_rank", F.col("below") + F.sum("n").over(in_order))
-    return ranked.groupBy(*keys).agg(
-        F.max(total).alias("n"),
-        *(
-            F.min(F.when(F.col("last_rank") >= rank(total), value)).alias(name)
-            for name, rank in ranks.items()
-        ),
+    return candidates.withColumn("last_rank", F.col("below") + F.sum("n").over(in_order))
+
+
+def values_at_ranks(counts: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
+    """Per group of `value_counts`, its size `n` and the value at each named ascending rank."""
+    total = F.col("total")
+    found = (
+        F.min(F.when(F.col("last_rank") >= rank(total), F.col("value"))).alias(name)
+        for name, rank in ranks.items()
     )
+    ranked = ranked_values(counts, keys, ranks.values())
+    return ranked.groupBy(*keys).agg(F.max(total).alias("n"), *found)
 
 
 def medians(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

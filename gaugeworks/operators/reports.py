@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.numeric import percent, value_statistics
 from gaugeworks.operators.cleaning import filter_sensor
-from gaugeworks.schema import CALENDAR_DAY
+from gaugeworks.schema import CALENDAR_DAY, MEASUREMENT
 
-PREVIEW_COLUMNS = ["observed_at", "value", "sensor", "department", "municipality"]
+PREVIEW_LABELS = ["sensor", "department", "municipality"]
+PREVIEW_COLUMNS = [*MEASUREMENT, *PREVIEW_LABELS]
 DAY_AND_SENSOR = [*CALENDAR_DAY, "sensor"]
 MONTH_AND_DEPARTMENT = ["year", "month", "department"]
 
@@ -58,6 +59,11 @@ def cleaning_summary(raw: DataFrame, clean: DataFrame) -> DataFrame:
     counts = rows.agg(
         F.count_if("is_raw").alias("n_raw"), F.count_if(~F.col("is_raw")).alias("n_clean")
     )
+    return with_removed(counts)
+
+
+def with_removed(counts: DataFrame) -> DataFrame:
+    """Add the number and percentage of rows that were removed between `n_raw` and `n_clean`."""
     removed = F.col("n_raw") - F.col("n_clean")
     return counts.withColumns(
         {"n_removed": removed, "pct_removed": percent(removed, F.col("n_raw"))}

@@ -92,7 +92,7 @@ def hourly_resample(readings: DataFrame, max_gap_hours: int = 3) -> DataFrame:
     Rain sensors, in any spelling, are left out: their values are amounts and not levels.
     """
     reach = max_gap_hours * HOUR
-    points = series_points(readings.where(~F.upper("sensor").contains(PRECIPITATION)))
+    points = series_points(readings.where(~F.col("sensor").rlike(f"(?iu){PRECIPITATION}")))
     in_chunk = Window.partitionBy(*SERIES, "chunk").orderBy("start")
     segments = (
         in_overlapping_chunks(points, after=reach)

@@ -20,10 +20,9 @@ def station_positions(clean: DataFrame) -> DataFrame:
     return most_frequent(located, ["station_code"], POSITION)
 
 
-def station_departments(clean: DataFrame) -> DataFrame:
-    """Each station's most frequent department. Stations without one are absent."""
-    labelled = clean.dropna(subset=["station_code", "department"])
-    return most_frequent(labelled, ["station_code"], ["department"])
+def majority_label(clean: DataFrame, label: str) -> DataFrame:
+    """Each station's most frequent text in the column `label`. Stations without one are absent."""
+    return most_frequent(clean.dropna(subset=["station_code", label]), ["station_code"], [label])
 
 
 def station_registry(clean: DataFrame) -> DataFrame:

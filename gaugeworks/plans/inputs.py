@@ -1,11 +1,15 @@
 """The views of the archive that jobs start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.operators.cleaning import clean_observations, valid_readings
+from gaugeworks.operators.outliers import percentile_bands
 from gaugeworks.operators.points import rain_points, series_points
 from gaugeworks.operators.quantities import plausible_readings
 from gaugeworks.operators.stations import station_positions
+from gaugeworks.schema import POSITION
 from gaugeworks.sources import tables
 
 
@@ -14,9 +18,9 @@ def valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_readings(tables.observations(spark, data_dir))
 
 
-def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid rows without repeats, with their calendar parts."""
-    return clean_observations(tables.observations(spark, data_dir))
+def clean(spark: SparkSession, data_dir: str, labels: Sequence[str] | None = None) -> DataFrame:
+    """The valid rows without repeats, with their calendar parts and all labels or the given ones."""
+    return clean_observations(tables.observations(spark, data_dir), labels)
 
 
 def plausible(spark: SparkSession, data_dir: str, *quantities: str) -> DataFrame:
@@ -37,4 +41,9 @@ def rain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each station lies."""
-    return station_positions(clean(spark, data_dir))
+    return station_positions(clean(spark, data_dir, ["station_code", *POSITION]))
+
+
+def bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's range of ordinary values."""
+    return percentile_bands(clean(spark, data_dir, ["sensor"]))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.messages import to_messages
-from gaugeworks.operators.outliers import percentile_bands
 from gaugeworks.plans import inputs
 from gaugeworks.programs.consumer import consume_to_table
 from gaugeworks.sources import tables
@@ -55,7 +54,7 @@ def stream_deduplicated_daily_stats(spark: SparkSession, data_dir: str) -> DataF
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each live reading outside the band that the archive gives its sensor."""
-    bands = percentile_bands(inputs.clean(spark, data_dir))
+    bands = inputs.bands(spark, data_dir)
     return _catch_up(readings.start_outlier_alerts, spark, data_dir, bands)
 
 

@@ -2,15 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeworks.operators import clipping, outliers, quality, quantities, series, trailing
+from gaugeworks.operators import (
+    clipping,
+    column_types,
+    outliers,
+    quality,
+    quantities,
+    series,
+    trailing,
+)
 from gaugeworks.plans import inputs
+from gaugeworks.schema import SERIES
 from gaugeworks.sources import csv_export, tables
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export file's column types, and the codes that such types would damage."""
     export = csv_export.read_export(spark, tables.export_location(data_dir))
-    return quality.infer_column_types(export.headers, export.records)
+    return column_types.infer_column_types(export.headers, export.records)
 
 
 def station_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +29,7 @@ def station_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instants at which one sensor reported different values."""
-    return quality.conflicting_readings(inputs.clean(spark, data_dir))
+    return quality.conflicting_readings(inputs.clean(spark, data_dir, SERIES))
 
 
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +60,12 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trimmed_daily_sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily sensor report without outliers."""
-    return outliers.trimmed_daily_sensor_stats(inputs.clean(spark, data_dir))
+    return outliers.trimmed_daily_sensor_stats(inputs.clean(spark, data_dir, ["sensor"]))
 
 
 def trailing_percentile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentile bands that follow the season: per sensor and day, over the last seven days."""
-    return trailing.trailing_percentile_bands(inputs.clean(spark, data_dir))
+    return trailing.trailing_percentile_bands(inputs.clean(spark, data_dir, ["sensor"]))
 
 
 def sigma_clipped_bands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,12 +18,12 @@ def batch_reports_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten earliest clean readings."""
-    return reports.preview(inputs.clean(spark, data_dir))
+    return reports.preview(inputs.clean(spark, data_dir, reports.PREVIEW_LABELS))
 
 
 def daily_sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, extremes, deviation and count per day and sensor."""
-    return reports.daily_sensor_stats(inputs.clean(spark, data_dir))
+    return reports.daily_sensor_stats(inputs.clean(spark, data_dir, ["sensor"]))
 
 
 def daily_report_head(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,17 +33,18 @@ def daily_report_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_department_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, extremes and count per month and department, over all sensors."""
-    return reports.monthly_department_stats(inputs.clean(spark, data_dir))
+    return reports.monthly_department_stats(inputs.clean(spark, data_dir, ["department"]))
 
 
 def precipitation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departments by their mean precipitation reading, wettest first."""
-    return reports.precipitation_ranking(inputs.clean(spark, data_dir)).drop("n")
+    clean = inputs.clean(spark, data_dir, ["sensor", "department"])
+    return reports.precipitation_ranking(clean).drop("n")
 
 
 def percentile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1st and 99th percentile of each sensor."""
-    return outliers.percentile_bands(inputs.clean(spark, data_dir))
+    return inputs.bands(spark, data_dir)
 
 
 def attach_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,20 +59,20 @@ def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, how many readings lie outside its percentile band."""
-    return outliers.outlier_rates(inputs.clean(spark, data_dir))
+    return outliers.outlier_rates(inputs.clean(spark, data_dir, ["sensor"]))
 
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows before and after cleaning, and the share removed."""
     raw = tables.observations(spark, data_dir)
-    return reports.cleaning_summary(raw, inputs.clean(spark, data_dir))
+    return reports.cleaning_summary(raw, inputs.clean(spark, data_dir, labels=[]))
 
 
 def top_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten sensors with the most clean readings."""
-    return reports.top_sensors(inputs.clean(spark, data_dir))
+    return reports.top_sensors(inputs.clean(spark, data_dir, ["sensor"]))
 
 
 def sensor_unit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent pairs of sensor and unit."""
-    return reports.sensor_unit_counts(inputs.clean(spark, data_dir))
+    return reports.sensor_unit_counts(inputs.clean(spark, data_dir, ["sensor", "unit"]))

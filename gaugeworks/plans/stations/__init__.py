@@ -13,7 +13,8 @@ def station_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's renames, moves and changes of operator, as dated versions."""
-    return stations.station_history(inputs.clean(spark, data_dir))
+    clean = inputs.clean(spark, data_dir, ["station_code", *stations.DESCRIPTION])
+    return stations.station_history(clean)
 
 
 def station_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,57 +1,72 @@
-"""Jobs that write a stored table and bring it up to date."""
+"""Jobs that write a stored table and bring it up to date.
+
+Given a `folder`, a job keeps its table there and carries on from it the next time. Without one
+it starts afresh under `spark.checkpoint.dir`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.operators import maintenance
-from gaugeworks.operators.cleaning import calendar_parts, valid_readings
+from gaugeworks.operators.cleaning import valid_readings
 from gaugeworks.plans import inputs
-from gaugeworks.schema import POINT
-from gaugeworks.sources import csv_export, tables
+from gaugeworks.schema import SERIES
+from gaugeworks.sources import csv_export, files, tables
 from gaugeworks.sources.scratch import scratch_path, store
 from gaugeworks.streaming.hourly import backfill_hourly_precipitation
 
 
-def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the archive into valid and rejected rows, and return the rejected with the reason."""
-    raw = tables.observations(spark, data_dir)
-    _, rejected = maintenance.quarantine_rejected_rows(raw, scratch_path(spark, "quarantine"))
+def quarantine_rejected_rows(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Split the archive, in a new folder, into valid and rejected rows, and return the rejected."""
+    folder = folder or scratch_path(spark, "quarantine")
+    _, rejected = maintenance.quarantine_rejected_rows(tables.observations(spark, data_dir), folder)
     return rejected
 
 
-def hourly_precipitation_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_precipitation_backfill(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Fill the hourly precipitation table from the cleaned archive."""
-    folder = scratch_path(spark, "hourly")
-    return backfill_hourly_precipitation(inputs.clean(spark, data_dir), folder).drop("last_run")
+    folder = folder or scratch_path(spark, "hourly")
+    clean = inputs.clean(spark, data_dir, ["sensor", "department"])
+    return backfill_hourly_precipitation(clean, folder).drop("last_run")
 
 
 def incremental_csv_load(
-    spark: SparkSession, data_dir: str, stored_until: str = "2026-01-01"
+    spark: SparkSession, data_dir: str, folder: str | None = None, stored_until: str = "2026-01-01"
 ) -> DataFrame:
     """Store the archive up to a day, load the export on top, and return the readings it added."""
-    path = scratch_path(spark, "clean")
-    history = inputs.valid(spark, data_dir).where(
-        F.col("observed_at") < F.to_timestamp(F.lit(stored_until))
-    )
-    maintenance.add_new_readings(history.withColumn("file_id", F.lit(None).cast("bigint")), path)
+    folder = folder or scratch_path(spark, "clean")
+    if not files.exists(spark, f"{folder}/_SUCCESS"):
+        history = (
+            inputs.valid(spark, data_dir)
+            .where(F.col("observed_at") < F.to_timestamp(F.lit(stored_until)))
+            .withColumn("file_id", F.lit(None).cast("bigint"))
+        )
+        maintenance.add_new_readings(history, folder)
     exported = valid_readings(csv_export.csv_scan(spark, tables.export_location(data_dir)))
-    table = maintenance.add_new_readings(exported, path)
+    table = maintenance.add_new_readings(exported, folder)
     return table.where(F.col("file_id").isNotNull()).drop("observed_on")
 
 
-def merge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_revisions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the archive's current values, upsert the revisions, and return the table."""
-    table = maintenance.current_values_table(spark, scratch_path(spark, "current-values"))
+    table = maintenance.current_values_table(spark, folder or scratch_path(spark, "values"))
     maintenance.create_current_values(inputs.points(spark, data_dir), table)
     maintenance.merge_revisions(tables.revisions(spark, data_dir), table)
     return table.read().drop("revised_at")
 
 
-def refresh_daily_sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_daily_sensor_stats(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Store the daily sensor report, rewrite the days that revisions touch, and return it."""
-    needed = inputs.clean(spark, data_dir).select(*POINT, "sensor", "value")
-    clean = calendar_parts(store(needed, "clean"))
-    table = maintenance.daily_report_table(spark, scratch_path(spark, "daily-report"))
-    maintenance.create_daily_report(clean, table)
+    table = maintenance.daily_report_table(spark, folder or scratch_path(spark, "daily-report"))
+    clean = inputs.clean(spark, data_dir, [*SERIES, "sensor"])
+    if not table.exists():
+        clean = store(clean, "clean")
+        maintenance.create_daily_report(clean, table)
     maintenance.refresh_daily_report(clean, tables.revisions(spark, data_dir), table)
     return table.read()

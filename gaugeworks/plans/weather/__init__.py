@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.operators import quantities, rain_maps, rainfall, series, stations, storms
 from gaugeworks.plans import inputs
+from gaugeworks.schema import POSITION
 from gaugeworks.sources import tables
 
 
 def monthly_quantity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly department report per measured quantity, in a common unit."""
-    specs = tables.sensor_specs(spark, data_dir)
-    return quantities.monthly_quantity_stats(inputs.clean(spark, data_dir), specs)
+    clean = inputs.clean(spark, data_dir, ["department", *quantities.KIND])
+    return quantities.monthly_quantity_stats(clean, tables.sensor_specs(spark, data_dir))
 
 
 def hourly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,12 +31,14 @@ def daily_gauge_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def precipitation_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly precipitation for the network and each basin, department and municipality."""
-    return rainfall.precipitation_rollup(inputs.clean(spark, data_dir))
+    clean = inputs.clean(spark, data_dir, ["station_code", "sensor", *rainfall.AREA_LABELS])
+    return rainfall.precipitation_rollup(clean)
 
 
 def wettest_gauge_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three highest daily rainfall totals of each department and month."""
-    departments = stations.station_departments(inputs.clean(spark, data_dir))
+    clean = inputs.clean(spark, data_dir, ["station_code", "department"])
+    departments = stations.majority_label(clean, "department")
     return rainfall.wettest_gauge_days(inputs.rain(spark, data_dir), departments)
 
 
@@ -69,4 +72,4 @@ def rain_to_river_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def storm_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rain that touches in space and time, with its duration, extent and peak."""
-    return storms.storm_systems(inputs.clean(spark, data_dir))
+    return storms.storm_systems(inputs.clean(spark, data_dir, ["sensor", *POSITION]))

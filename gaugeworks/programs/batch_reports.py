@@ -1,17 +1,17 @@
 """The batch program: read a CSV export, clean it once, and deliver eight reports."""
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.operators import reports
-from gaugeworks.operators.cleaning import clean_observations
-from gaugeworks.operators.outliers import outlier_rates
-from gaugeworks.schema import CALENDAR_DAY
+from gaugeworks.functions.labels import PRECIPITATION
+from gaugeworks.functions.numeric import value_statistics
+from gaugeworks.operators import cleaning, reports
+from gaugeworks.operators.outliers import count_outliers
+from gaugeworks.session import side_by_side
 from gaugeworks.sources.csv_export import csv_scan
 from gaugeworks.sources.scratch import checkpoint, store
 
@@ -20,20 +20,30 @@ STACKED_COLUMNS = [
     *("avg_value", "min_value", "max_value", "stddev_value", "n_raw", "n_outliers"),
 ]
 
+# Every grouping of the readings that some report needs.
+_GROUPINGS = {
+    "daily": reports.DAY_AND_SENSOR,
+    "monthly": reports.MONTH_AND_DEPARTMENT,
+    "rain": ["is_rain", "department"],
+    "values": ["sensor", "value"],
+    "units": ["sensor", "unit"],
+}
+
 
 @dataclass(frozen=True)
 class Report:
-    """A whole report in its order, and how many of its rows a reader is shown."""
+    """A whole report, its order, and how many of its rows a reader is shown."""
 
     number: int
     name: str
     rows: DataFrame
+    order: Sequence[Column | str]
     shown: int
 
     @property
     def head(self) -> DataFrame:
         """The rows that are delivered."""
-        return self.rows.limit(self.shown)
+        return reports.ordered_head(self.rows, self.order, self.shown)
 
 
 Delivery = Callable[[Sequence[Report]], None]
@@ -55,29 +65,55 @@ def write_reports(folder: str) -> Delivery:
         ).csv(f"{folder}/{report.number}_{report.name}")
 
     def deliver(built: Sequence[Report]) -> None:
-        with ThreadPoolExecutor() as pool:
-            list(pool.map(write, built))
+        side_by_side(built[0].rows.sparkSession, write, built)
 
     return deliver
 
 
-def build_reports(raw: DataFrame) -> list[Report]:
-    """The eight reports over raw rows. Cleaning runs once, and each report reads its columns."""
-    needed = [*reports.PREVIEW_COLUMNS, "unit", *CALENDAR_DAY]
-    clean = store(clean_observations(raw).select(needed), "clean")
+def _group_once(clean: DataFrame) -> dict[str, DataFrame]:
+    """The value statistics of each of `_GROUPINGS`, from a single pass over the readings."""
+    labels = list(dict.fromkeys(label for keys in _GROUPINGS.values() for label in keys))
+    statistics = checkpoint(
+        clean.withColumn("is_rain", F.col("sensor").contains(PRECIPITATION))
+        .groupingSets(list(_GROUPINGS.values()), *labels)
+        .agg(F.array(*map(F.grouping, labels)).alias("pooled"), *value_statistics(F.col("value")))
+    )
+
+    def grouped_by(keys: Sequence[str]) -> DataFrame:
+        pooled = F.lit([int(label not in keys) for label in labels]).cast("array<tinyint>")
+        figures = statistics.drop("pooled", *labels).columns
+        return statistics.where(F.col("pooled") == pooled).select(*keys, *figures)
 
-    def by_size(*keys: str) -> DataFrame:
-        return reports.reading_counts(clean, keys).orderBy(F.desc("n"), *keys)
+    return {name: grouped_by(keys) for name, keys in _GROUPINGS.items()}
 
+
+def build_reports(raw: DataFrame) -> list[Report]:
+    """The eight reports. The raw rows are parsed and deduplicated once for all of them."""
+    needed = [*reports.PREVIEW_COLUMNS, "unit"]
+    distinct = store(cleaning.count_copies(cleaning.parse_observations(raw), needed), "distinct")
+    clean = cleaning.calendar_parts(cleaning.drop_incomplete(distinct))
+    groups = _group_once(clean)
+
+    monthly = groups["monthly"].drop("stddev_value")
+    mean = F.col("avg_value").alias("avg_precipitation_mm")
+    ranking = groups["rain"].where("is_rain").select("department", mean, "n")
+    rates = checkpoint(count_outliers(groups["values"].select("sensor", "value", "n")))
+    totals = distinct.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("n_raw"),
+        F.count_if(cleaning.is_valid()).alias("n_clean"),
+    )
+    units = groups["units"].select("sensor", "unit", "n")
+    sensors = units.groupBy("sensor").agg(F.sum("n").alias("n"))
+    wettest_first = [F.desc("avg_precipitation_mm"), "department"]
     return [
-        Report(1, "preview", reports.preview(clean), 10),
-        Report(2, "daily_sensor_stats", reports.daily_sensor_stats(clean), 20),
-        Report(3, "monthly_department_stats", reports.monthly_department_stats(clean), 20),
-        Report(4, "precipitation_ranking", reports.precipitation_ranking(clean), 20),
-        Report(5, "outlier_rates", outlier_rates(clean), 20),
-        Report(6, "cleaning_summary", checkpoint(reports.cleaning_summary(raw, clean)), 1),
-        Report(7, "top_sensors", by_size("sensor"), 10),
-        Report(8, "sensor_unit_counts", by_size("sensor", "unit"), 10),
+        Report(1, "preview", clean.select(reports.PREVIEW_COLUMNS), reports.PREVIEW_COLUMNS, 10),
+        Report(2, "daily_sensor_stats", groups["daily"], reports.DAY_AND_SENSOR, 20),
+        Report(3, "monthly_department_stats", monthly, reports.MONTH_AND_DEPARTMENT, 20),
+        Report(4, "precipitation_ranking", ranking, wettest_first, 20),
+        Report(5, "outlier_rates", rates, [F.desc("pct_outliers"), "sensor"], 20),
+        Report(6, "cleaning_summary", reports.with_removed(totals), ["n_raw"], 1),
+        Report(7, "top_sensors", sensors, [F.desc("n"), "sensor"], 10),
+        Report(8, "sensor_unit_counts", units, [F.desc("n"), "sensor", "unit"], 10),
     ]
 
 

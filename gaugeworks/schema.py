@@ -21,6 +21,9 @@ SOURCE_NAMES = {
 RAW_COLUMNS = list(SOURCE_NAMES)
 READING_COLUMNS = ["value" if name == "observed_value" else name for name in RAW_COLUMNS]
 
+# What a reading cannot do without. Its other columns are labels.
+MEASUREMENT = ["observed_at", "value"]
+
 # A series is one sensor of one station. The series of a rain sensor is called a gauge.
 SERIES = ["station_code", "sensor_code"]
 POINT = [*SERIES, "observed_at"]

@@ -12,28 +12,53 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.parsing import once
-from gaugeworks.operators.joins import join_lookup
-from gaugeworks.schema import LINE_SCHEMA, SOURCE_NAMES
+from gaugeworks.operators.column_types import with_inferred_types
+from gaugeworks.operators.joins import hint_by_size, table_bytes
+from gaugeworks.schema import LINE_SCHEMA, RAW_COLUMNS, SOURCE_NAMES
 from gaugeworks.session import configure
-from gaugeworks.sources.scratch import checkpoint
+from gaugeworks.sources.scratch import checkpoint_measured
 
 # Standard CSV quoting: inside double quotes, a doubled quote is one quote.
 _DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# Headers are first looked for among this many lines, a filter that reaches the scan.
+_OPENING_LINES = 16
+
 
 @dataclass(frozen=True)
 class Export:
     """An export split into fields.
 
     `headers` has one row per file: `file_id` and the array of column `names`. `records` has one
-    row per data line: `file_id` and the array of `fields`, null where empty or cut off.
+    row per data line: `file_id`, the array of `fields`, null where empty or cut off, and the
+    `places` at which the line's file keeps each of the 13 known columns.
     """
 
     headers: DataFrame
     records: DataFrame
 
 
+@dataclass(frozen=True)
+class _Headers:
+    """Per file its `header_no` and `names`, with the most names of any and the table's size."""
+
+    rows: DataFrame
+    width: int
+    size_bytes: int
+
+    def attach(self, records: DataFrame) -> DataFrame:
+        places = (
+            F.nullif(F.array_position("names", header), F.lit(0)).cast("int").alias(name)
+            for name, header in SOURCE_NAMES.items()
+        )
+        layouts = self.rows.select("file_id", "header_no", F.struct(*places).alias("places"))
+        return records.join(hint_by_size(layouts, self.size_bytes), "file_id")
+
+    def export(self, attached: DataFrame) -> Export:
+        return Export(self.rows.drop("header_no"), attached.select("file_id", "fields", "places"))
+
+
 def read_export(spark: SparkSession, location: str) -> Export:
     """Read the export at a file, folder or pattern. Raises if there is nothing at the location."""
     configure(spark)
@@ -42,60 +67,65 @@ def read_export(spark: SparkSession, location: str) -> Export:
     return _split_files(spark, location)
 
 
-def csv_scan(spark: SparkSession, location: str) -> DataFrame:
-    """One raw row per data line of an export: `file_id` and the 13 fields as unchanged text."""
-    return raw_rows(read_export(spark, location))
+def csv_scan(spark: SparkSession, location: str, infer_schema: bool = False) -> DataFrame:
+    """One raw row per data line of an export: `file_id` and the 13 fields as unchanged text.
+
+    With `infer_schema`, the columns that hold only numbers are read as numbers.
+    """
+    raw = raw_rows(read_export(spark, location))
+    return with_inferred_types(raw, RAW_COLUMNS) if infer_schema else raw
 
 
 def raw_rows(export: Export) -> DataFrame:
     """Name the fields of every record. Absent columns are null and unknown ones are ignored."""
-    layouts = export.headers.select(
-        "file_id",
-        *(
-            F.nullif(F.array_position("names", header), F.lit(0)).cast("int").alias(name)
-            for name, header in SOURCE_NAMES.items()
-        ),
-    )
-    return join_lookup(export.records, layouts, ["file_id"]).select(
-        "file_id", *(F.try_element_at("fields", F.col(name)).alias(name) for name in SOURCE_NAMES)
-    )
+    named = (F.try_element_at("fields", F.col("places")[name]).alias(name) for name in RAW_COLUMNS)
+    return export.records.select("file_id", *named)
 
 
 def split_lines(lines: DataFrame) -> Export:
     """Split a table of `file_id`, `line_no` and `line_text`."""
-    lines = lines.where(_is_filled(F.col("line_text")))
-    headers, width = _headers(lines)
-    starts = headers.select("file_id", F.col("line_no").alias("header_no"))
-    data = join_lookup(lines, starts, ["file_id"]).where(F.col("line_no") > F.col("header_no"))
-    return Export(headers.drop("line_no"), _split(data, width).select("file_id", "fields"))
+    filled = lines.where(_is_filled(F.col("line_text")))
+    is_opening = F.col("line_no") <= _OPENING_LINES
+    longer_files = lines.where(~is_opening).select("file_id").distinct()
+    opening = filled.where(is_opening).unionByName(longer_files, allowMissingColumns=True)
+    headers = _first_lines(opening) or _first_lines(filled)
+    data = headers.attach(filled).where(F.col("line_no") > F.col("header_no"))
+    return headers.export(_split(data, headers.width))
 
 
 def _split_files(spark: SparkSession, location: str) -> Export:
     """Split CSV files, however large each is. A file's id is its path."""
     file_id = F.col("_metadata.file_path").alias("file_id")
-    line_no = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = spark.read.text(location).select(
-        file_id, line_no.alias("line_no"), F.col("value").alias("line_text")
+    first_blocks = (
+        spark.read.text(location)
+        .where((F.col("_metadata.file_block_start") == 0) & _is_filled(F.col("value")))
+        .select(file_id, F.monotonically_increasing_id(), "value")
     )
-    headers, width = _headers(lines.where(_is_filled(F.col("line_text"))))
+    headers = _first_lines(first_blocks.toDF("file_id", "line_no", "line_text"))
     rows = spark.read.options(**_DIALECT).csv(
-        location, schema=_positional_schema(width), header=True, encoding="UTF-8"
+        location, schema=_positional_schema(headers.width), header=True, encoding="UTF-8"
     )
     records = rows.select(file_id, F.array(*rows.columns).alias("fields"))
-    return Export(headers.drop("line_no"), records)
+    return headers.export(headers.attach(records))
 
 
-def _headers(lines: DataFrame) -> tuple[DataFrame, int]:
-    """Each file's first line as `names`, and the largest number of names."""
+def _first_lines(lines: DataFrame) -> _Headers | None:
+    """Each file's first line as its header, or None if some file comes without any line."""
     text = F.ltrim(F.min_by("line_text", "line_no"), F.lit(_BYTE_ORDER_MARK))
-    first = checkpoint(
-        lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"), text.alias("line_text"))
-    )
     unquoted = F.regexp_replace("line_text", '"[^"]*"', "")
-    sized = first.withColumn("width", F.size(F.split(unquoted, ",")))
-    widest = sized.agg(F.max("width")).first()[0] or 1
-    names = F.slice("fields", 1, "width").alias("names")
-    return _split(sized, widest).select("file_id", "line_no", names), widest
+    first, measured = checkpoint_measured(
+        lines.groupBy("file_id")
+        .agg(F.min("line_no").alias("header_no"), text.alias("line_text"))
+        .withColumn("width", F.size(F.split(unquoted, ","))),
+        missing=F.count_if(F.isnull("header_no")),
+        width=F.max("width"),
+        size=table_bytes(),
+    )
+    if measured["missing"]:
+        return None
+    width, names = measured["width"] or 1, F.slice("fields", 1, "width").alias("names")
+    rows = _split(first, width).select("file_id", "header_no", names)
+    return _Headers(rows, width, measured["size"])
 
 
 def _split(lines: DataFrame, width: int) -> DataFrame:

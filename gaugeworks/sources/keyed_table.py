@@ -3,10 +3,14 @@
 Each write adds a numbered folder and touches no earlier one; a reader takes the newest row per
 key. A folder counts only once Spark has marked its job as successful, so an interrupted write
 changes nothing and can simply be run again. Use one writer per table.
+
+Every so many writes the table starts a new *generation* with a snapshot of its rows. Only the
+newest generation is listed and read, so older ones slow nothing down and may be deleted.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +20,7 @@ from gaugeworks.operators.joins import join_null_safe
 from gaugeworks.sources import files
 from gaugeworks.sources.scratch import checkpoint
 
-_SNAPSHOT = "snapshot"
+_SNAPSHOT = "snapshot-"
 _DELETED = "is_deleted"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -33,19 +37,18 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
-        return bool(self._folders())
+        return bool(self._live_folders())
 
     def has_label(self, label: str) -> bool:
-        """Whether a write with this label has succeeded."""
-        return bool(self._folders(f"*-{label}"))
+        """Whether the latest write had this label, which tells a replayed batch from a new one."""
+        return any(folder.endswith(f"-{label}") for folder in self._live_folders()[-1:])
 
     def read(self) -> DataFrame:
         """The current rows. Only the changes are aggregated, never the bulk of the table."""
         folders = self._live_folders()
         if not folders:
-            return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select(
-                "row.*"
-            )
+            nothing = self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row"))
+            return nothing.select("row.*")
         layout = StructType(list(self.schema)).add(_DELETED, "boolean")
         rows = self.spark.read.schema(layout).parquet(folders[0])
         if len(folders) > 1:
@@ -65,8 +68,9 @@ class KeyedTable:
         if superseded is not None:
             deletions = superseded.select(*self.key, F.lit(True).alias(_DELETED))
             change = change.unionByName(deletions, allowMissingColumns=True)
-        self._write(change, label)
-        if len(self._live_folders()) > self.compact_after:
+        earlier = self._live_folders()
+        self._write(change, label, dirname(earlier[0]) if earlier else None)
+        if len(earlier) >= self.compact_after:
             self.compact()
 
     def replace(self, rows: DataFrame, scope: Sequence[str]) -> None:
@@ -79,19 +83,25 @@ class KeyedTable:
         self.upsert(rows, join_null_safe(self.read(), covered, scope, "left_semi"))
 
     def compact(self) -> None:
-        """Write the current rows as a snapshot. Folders before it are never read again."""
-        self._write(self.read().withColumn(_DELETED, F.lit(False)), _SNAPSHOT)
+        """Start a new generation with the current rows, under the latest write's label."""
+        folders = self._live_folders()
+        if len(folders) > 1:
+            label = basename(folders[-1]).partition("-")[2]
+            self._write(self.read().withColumn(_DELETED, F.lit(False)), _SNAPSHOT + label, None)
 
-    def _write(self, rows: DataFrame, label: str) -> None:
-        begun = files.matching(self.spark, f"{files.escape_glob(self.path)}/[0-9]*-*")
-        number = int(begun[-1].rpartition("/")[2].partition("-")[0]) + 1 if begun else 0
-        rows.write.option(_MARK_SUCCESS, "true").parquet(f"{self.path}/{number:012d}-{label}")
+    def _write(self, rows: DataFrame, label: str, generation: str | None) -> None:
+        generation = generation or self._next_folder(self.path, "generation")
+        rows.write.option(_MARK_SUCCESS, "true").parquet(self._next_folder(generation, label))
 
-    def _folders(self, name: str = "*") -> list[str]:
-        markers = files.matching(self.spark, f"{files.escape_glob(self.path)}/{name}/_SUCCESS")
-        return [marker.rpartition("/")[0] for marker in markers]
+    def _next_folder(self, parent: str, label: str) -> str:
+        begun = files.matching(self.spark, f"{files.escape_glob(parent)}/[0-9]*-*")
+        number = int(basename(begun[-1]).partition("-")[0]) + 1 if begun else 0
+        return f"{parent}/{number:09d}-{label}"
 
     def _live_folders(self) -> list[str]:
-        folders = self._folders()
-        start = max((i for i, path in enumerate(folders) if path.endswith(_SNAPSHOT)), default=0)
-        return folders[start:]
+        generations = files.matching(self.spark, f"{files.escape_glob(self.path)}/*-generation")
+        for generation in reversed(generations):
+            markers = files.matching(self.spark, f"{files.escape_glob(generation)}/*/_SUCCESS")
+            if markers:
+                return [dirname(marker) for marker in markers]
+        return []

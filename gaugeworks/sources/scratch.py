@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from gaugeworks.session import is_local
 
@@ -30,6 +30,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Checkpoint rows, and return some aggregates over them that are taken in the same pass."""
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return checkpoint(rows.observe(observation, *named)), observation.get
+
+
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows now into Parquet, for large results of which each later step reads a part."""
     spark = rows.sparkSession

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.clock import MINUTE, seconds_between
-from gaugeworks.operators.cleaning import calendar_parts, cast_coordinates
+from gaugeworks.functions.digest import DIGEST
+from gaugeworks.operators.cleaning import calendar_parts, cast_coordinates, digest_others
 from gaugeworks.operators.messages import dead_letters, stream_clean
 from gaugeworks.operators.outliers import attach_bands, flag_outliers
 from gaugeworks.operators.reports import DAY_AND_SENSOR, grouped_statistics
-from gaugeworks.schema import MESSAGE_ID, READING_COLUMNS, SERIES
+from gaugeworks.schema import MEASUREMENT, MESSAGE_ID, SERIES
 from gaugeworks.streaming.sinks import TRIGGER, LiveTable, append_to_table, upsert_into_table
 from gaugeworks.streaming.watermarks import LATENESS, expiring_at, first_deliveries
 
@@ -66,8 +67,14 @@ def start_latest_readings(
 def start_daily_sensor_stats(
     messages: DataFrame, folder: str, trigger: str | None = TRIGGER, lateness: str = LATENESS
 ) -> LiveTable:
-    """Keep the daily sensor report live, counting a redelivered reading once, as batch does."""
-    readings = first_deliveries(cast_coordinates(stream_clean(messages)), READING_COLUMNS, lateness)
+    """Keep the daily sensor report live, counting a redelivered reading once, as batch does.
+
+    Labels that the report does not need are remembered by their fingerprint.
+    """
+    parsed = cast_coordinates(stream_clean(messages)).drop(*MESSAGE_ID)
+    needed = [*MEASUREMENT, "sensor"]
+    slim = digest_others(parsed, [*needed, "received_at"])
+    readings = first_deliveries(slim, [*needed, *DIGEST], lateness)
     midnight = F.date_add(F.to_date("observed_at"), 1).cast("timestamp")
     dated = expiring_at(calendar_parts(readings), midnight)
     report = grouped_statistics(dated, [*DAY_AND_SENSOR, "event_time"]).drop("event_time")
