@@ -1,6 +1,6 @@
 """Readings as physical quantities: converted to a common unit and checked against its limits."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.clock import HOUR, hour_start, seconds_between
@@ -29,17 +29,29 @@ def with_base_values(readings: DataFrame, specs: DataFrame) -> DataFrame:
     )
 
 
+def of_quantity(quantity: str, column: str) -> Column:
+    """A column in the rows of one quantity, and null in the others."""
+    return F.when(F.col("quantity") == quantity, F.col(column))
+
+
 def plausible_readings(valid: DataFrame, specs: DataFrame, *quantities: str) -> DataFrame:
     """The clean, plausible readings of the given quantities, or of all if none is given.
 
     Other sensors are dropped before repeats are removed, which keeps them out of that shuffle.
     Of the labels, only the codes, the sensor and the unit are kept.
     """
+    clean = dedup_rows(measuring(valid, specs, *quantities), [*POINT, "value", *KIND])
+    return with_base_values(clean, specs).where("is_plausible")
+
+
+def measuring(rows: DataFrame, specs: DataFrame, *quantities: str) -> DataFrame:
+    """The rows whose sensor measures one of the quantities, or any quantity if none is given.
+
+    The few sensor descriptions become a filter, which unlike a join reaches the scan.
+    """
     if quantities:
         specs = specs.where(F.col("quantity").isin(*quantities))
-    wanted = valid.join(F.broadcast(specs), KIND, "left_semi")
-    clean = dedup_rows(wanted, [*POINT, "value", *KIND])
-    return with_base_values(clean, specs).where("is_plausible")
+    return rows.where(F.col("sensor").isin([spec.sensor for spec in specs.collect()]))
 
 
 def monthly_quantity_stats(clean: DataFrame, specs: DataFrame) -> DataFrame:
@@ -71,12 +83,12 @@ def hourly_station_weather(plausible: DataFrame) -> DataFrame:
         .agg(F.sum("base_value").alias("total"), F.count("*").alias("n"))
     )
 
-    def of(quantity: str, column: str):
-        return F.when(F.col("quantity") == quantity, F.col(column))
+    def mean(quantity: str) -> Column:
+        return F.sum(of_quantity(quantity, "total")) / F.sum(of_quantity(quantity, "n"))
 
     return per_sensor.groupBy("station_code", "hour_start").agg(
-        *((F.sum(of(name, "total")) / F.sum(of(name, "n"))).alias(name) for name in LEVELS),
-        F.max(of("precipitation", "total")).alias("precipitation"),
+        *(mean(quantity).alias(quantity) for quantity in LEVELS),
+        F.max(of_quantity("precipitation", "total")).alias("precipitation"),
         F.sum("n").alias("n"),
     )
 
@@ -87,13 +99,23 @@ def range_and_spike_check(valid: DataFrame, specs: DataFrame, reach_hours: int =
     A spike lies more than the sensor's largest believable step above both of its in-range
     neighbours, or below both, and neither is more than `reach_hours` away.
     """
+    return _with_faults(valid, specs, reach_hours).where(F.isnotnull("fault")).drop("quantity")
+
+
+def sound_values(valid: DataFrame, specs: DataFrame, reach_hours: int = 2) -> DataFrame:
+    """The base values that pass the range and spike check, for figures that rest on extremes."""
+    return _with_faults(valid, specs, reach_hours).where(F.isnull("fault")).drop("fault")
+
+
+def _with_faults(valid: DataFrame, specs: DataFrame, reach_hours: int) -> DataFrame:
+    """Per station, kind of sensor and time, the largest base value and its `fault`, if any."""
     reach = reach_hours * HOUR
     sensor = ["station_code", *KIND]
     base_value = F.col("base_value")
     values = (
         with_base_values(valid, specs)
         .where(F.col("station_code").isNotNull() & F.col("quantity").isNotNull())
-        .groupBy(*sensor, "observed_at", "min_valid", "max_valid", "max_step")
+        .groupBy(*sensor, "observed_at", "quantity", "min_valid", "max_valid", "max_step")
         .agg(F.max(base_value).alias("base_value"))
         .withColumn("in_range", base_value.between(F.col("min_valid"), F.col("max_valid")))
     )
@@ -110,6 +132,6 @@ def range_and_spike_check(valid: DataFrame, specs: DataFrame, reach_hours: int =
         in_overlapping_chunks(values, before=reach, after=reach)
         .withColumns({"before": step_from(F.lag), "after": step_from(F.lead)})
         .withColumn("fault", F.when(~F.col("in_range"), "range").when(spike, "spike"))
-        .where(F.col("is_own") & F.col("fault").isNotNull())
-        .select(*sensor, "observed_at", "base_value", "fault")
+        .where("is_own")
+        .select(*sensor, "quantity", "observed_at", "base_value", "fault")
     )

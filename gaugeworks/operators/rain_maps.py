@@ -1,4 +1,4 @@
-"""Daily rainfall across space: gauges against their neighbours, and gridded maps."""
+"""Daily rainfall across space: gauges against their neighbours, gridded maps and basins."""
 
 import math
 
@@ -9,7 +9,7 @@ from gaugeworks.functions.geo import CELLS_PER_DEGREE, EARTH_RADIUS_KM, distance
 from gaugeworks.functions.numeric import round6
 from gaugeworks.operators.neighbours import nearest_series
 from gaugeworks.operators.rainfall import gauge_days
-from gaugeworks.schema import SERIES
+from gaugeworks.schema import POSITION, SERIES
 from gaugeworks.sources.scratch import checkpoint
 
 
@@ -53,13 +53,11 @@ def daily_rain_grid(points: DataFrame, positions: DataFrame, radius_km: float =
 
     A station counts with its wettest gauge. Distances under 1 km count as 1 km.
     """
-    station_days = (
-        gauge_days(points).groupBy("station_code", "day").agg(F.max("total_mm").alias("mm"))
-    )
     weight = 1 / F.greatest("distance_km", F.lit(1.0)) ** 2
     mean = F.sum(weight * F.col("mm")) / F.sum(weight)
     return (
-        station_days.join(grid_nodes_near(positions, radius_km), "station_code")
+        _station_days(points)
+        .join(grid_nodes_near(positions, radius_km), "station_code")
         .groupBy("day", "grid_row", "grid_col")
         .agg(
             # Rounding could otherwise put the mean a hair outside the values it was taken over.
@@ -69,6 +67,44 @@ def daily_rain_grid(points: DataFrame, positions: DataFrame, radius_km: float =
     )
 
 
+def basin_daily_rainfall(
+    points: DataFrame, stations: DataFrame, radius_km: float = 50.0
+) -> DataFrame:
+    """Per river basin and day, the depth and volume of rain over the area that its stations cover.
+
+    A plain mean leans towards wherever gauges are dense. Here the area around each grid node
+    goes to the nearest station that reported that day within the radius (Thiessen's method), and
+    with it to that station's basin. `stations` gives each station's position and `hydro_zone`.
+    """
+    stations = checkpoint(
+        stations.select("station_code", "hydro_zone", *POSITION).dropna(subset=POSITION)
+    )
+    nearest = F.min(F.struct(round6(F.col("distance_km")), "station_code", "mm")).alias("nearest")
+    side_km = EARTH_RADIUS_KM * math.radians(1 / CELLS_PER_DEGREE)
+    node_km2 = side_km**2 * F.cos(F.radians(F.col("grid_row") / CELLS_PER_DEGREE))
+    mm_km2 = F.sum(F.col("mm") * F.col("km2"))
+    return (
+        _station_days(points)
+        .join(grid_nodes_near(stations, radius_km), "station_code")
+        .groupBy("day", "grid_row", "grid_col")
+        .agg(nearest)
+        .groupBy("day", "nearest.station_code", "nearest.mm")
+        .agg(F.sum(node_km2).alias("km2"))
+        .join(stations, "station_code")
+        .groupBy("hydro_zone", "day")
+        .agg(
+            (mm_km2 / F.sum("km2")).alias("rain_mm"),
+            F.sum("km2").alias("area_km2"),
+            (mm_km2 / 1000).alias("volume_hm3"),
+            F.count("*").alias("n_stations"),
+        )
+    )
+
+
+def _station_days(points: DataFrame) -> DataFrame:
+    return gauge_days(points).groupBy("station_code", "day").agg(F.max("total_mm").alias("mm"))
+
+
 def grid_nodes_near(positions: DataFrame, radius_km: float) -> DataFrame:
     """The grid nodes within the radius of each station, across the date line and the poles too."""
     latitude, longitude = F.col("latitude"), F.col("longitude")

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.clock import HOUR, hour_start
-from gaugeworks.functions.numeric import correlation, round6
+from gaugeworks.functions.clock import HOUR
+from gaugeworks.functions.numeric import round6
 from gaugeworks.operators.cleaning import filter_sensor
-from gaugeworks.operators.points import in_overlapping_chunks, with_earlier_hours
+from gaugeworks.operators.points import in_overlapping_chunks
 from gaugeworks.schema import SERIES
 
 WET_DAY_MM = 1.0
@@ -125,7 +125,9 @@ def peak_rain_intensity(points: DataFrame, durations: Sequence[int] = (1, 6, 24)
     return (
         chunked.select(*SERIES, "observed_at", F.inline("periods"))
         .groupBy(*SERIES, "duration_hours")
-        .agg(F.max(mm).alias("peak_mm"), peak["observed_at"].alias("peak_end"), peak["n"].alias("n"))
+        .agg(
+            F.max(mm).alias("peak_mm"), peak["observed_at"].alias("peak_end"), peak["n"].alias("n")
+        )
     )
 
 
@@ -158,30 +160,3 @@ def precipitation_rollup(clean: DataFrame) -> DataFrame:
     )
     key = [*month, "level", *labels]
     return rolled_up.select(*key, *(name for name in rolled_up.columns if name not in key))
-
-
-def rain_to_river_lag(plausible: DataFrame, max_lag: int = 12, min_pairs: int = 24) -> DataFrame:
-    """Per station and lag in hours, the correlation of hourly rain with the river's later rise."""
-
-    def mean_of(quantity: str) -> Column:
-        return F.avg(F.when(F.col("quantity") == quantity, F.col("base_value")))
-
-    hours = (
-        plausible.where(F.col("station_code").isNotNull())
-        .groupBy("station_code", hour_start("observed_at").alias("observed_at"))
-        .agg(round6(mean_of("precipitation")).alias("rain"), mean_of("river_level").alias("level"))
-    )
-    lags = range(max_lag + 1)
-    rains = F.posexplode(F.array(*(f"rain_{lag}" for lag in lags))).alias("lag_hours", "rain")
-    return (
-        with_earlier_hours(hours, ["station_code"], {"level": [1], "rain": lags})
-        .withColumn("rise", round6(F.col("level") - F.col("level_1")))
-        .select("station_code", "rise", rains)
-        .where(F.col("rise").isNotNull() & F.col("rain").isNotNull())
-        .groupBy("station_code", "lag_hours")
-        .agg(
-            F.count("*").alias("n_pairs"),
-            correlation(F.col("rain"), F.col("rise")).alias("correlation"),
-        )
-        .where(F.col("n_pairs") >= min_pairs)
-    )

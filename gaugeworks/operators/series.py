@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.clock import HOUR, period_start, seconds_between
 from gaugeworks.functions.labels import PRECIPITATION
+from gaugeworks.functions.numeric import percent
 from gaugeworks.operators.joins import join_lookup
 from gaugeworks.operators.points import in_chunks, in_overlapping_chunks, series_points
 from gaugeworks.operators.ranks import most_frequent
@@ -74,18 +75,57 @@ def intervals(points: DataFrame) -> DataFrame:
     )
 
 
+def usual_steps(spans: DataFrame) -> DataFrame:
+    """Per series, `step_seconds`: the most frequent of its `intervals`, the shortest if tied."""
+    return most_frequent(spans, SERIES, ["seconds"]).withColumnRenamed("seconds", "step_seconds")
+
+
 def reporting_gaps(points: DataFrame, tolerance: int = 3) -> DataFrame:
     """Outages: intervals of more than `tolerance` times the series' most frequent interval."""
     spans = checkpoint(intervals(points))
-    steps = most_frequent(spans, SERIES, ["seconds"]).withColumnRenamed("seconds", "step_seconds")
     return (
-        join_lookup(spans, steps, SERIES)
+        join_lookup(spans, usual_steps(spans), SERIES)
         .where(F.col("seconds") > tolerance * F.col("step_seconds"))
         .withColumn("n_missing", F.ceil(F.col("seconds") / F.col("step_seconds")) - 1)
         .drop("seconds")
     )
 
 
+def monthly_completeness(points: DataFrame) -> DataFrame:
+    """Per series and month with points, the share of the expected readings that arrived.
+
+    Time is cut into slots of the series' usual step. One reading is expected in every slot from
+    the series' first point to its last, so an outage counts wherever in the month it lies, and
+    extra readings in a slot make up for nothing. A series of one point has no step and no row.
+    """
+    points = checkpoint(points.select(POINT))
+    second, month_start = F.unix_seconds("observed_at"), F.col("month_start")
+
+    def slot(seconds: Column) -> Column:
+        return F.floor(seconds / F.col("step_seconds"))
+
+    months = (
+        join_lookup(points, usual_steps(intervals(points)), SERIES)
+        .groupBy(*SERIES, "step_seconds", F.trunc("observed_at", "month").alias("month_start"))
+        .agg(
+            F.min(second).alias("first"),
+            F.max(second).alias("last"),
+            F.count_distinct(slot(second)).alias("n_filled"),
+        )
+    )
+    series = Window.partitionBy(SERIES)
+    since = F.greatest(F.min("first").over(series), F.unix_timestamp(month_start))
+    until = F.least(F.max("last").over(series), F.unix_timestamp(F.add_months(month_start, 1)) - 1)
+    return months.select(
+        *SERIES,
+        F.year(month_start).alias("year"),
+        F.month(month_start).alias("month"),
+        "step_seconds",
+        (slot(until) - slot(since) + 1).alias("n_expected"),
+        "n_filled",
+    ).withColumn("pct_complete", percent(F.col("n_filled"), F.col("n_expected")))
+
+
 def hourly_resample(readings: DataFrame, max_gap_hours: int = 3) -> DataFrame:
     """Each series' value on every whole hour, interpolated in a straight line over short gaps.
 

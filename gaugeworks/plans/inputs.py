@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeworks.operators.cleaning import clean_observations, valid_readings
 from gaugeworks.operators.outliers import percentile_bands
 from gaugeworks.operators.points import rain_points, series_points
-from gaugeworks.operators.quantities import plausible_readings
+from gaugeworks.operators.quantities import measuring, plausible_readings, sound_values
 from gaugeworks.operators.stations import station_positions
 from gaugeworks.schema import POSITION
 from gaugeworks.sources import tables
@@ -19,7 +19,7 @@ def valid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, data_dir: str, labels: Sequence[str] | None = None) -> DataFrame:
-    """The valid rows without repeats, with their calendar parts and all labels or the given ones."""
+    """The valid rows without repeats, with calendar parts and all labels or the given ones."""
     return clean_observations(tables.observations(spark, data_dir), labels)
 
 
@@ -29,6 +29,12 @@ def plausible(spark: SparkSession, data_dir: str, *quantities: str) -> DataFrame
     return plausible_readings(valid(spark, data_dir), specs, *quantities)
 
 
+def sound(spark: SparkSession, data_dir: str, *quantities: str) -> DataFrame:
+    """One value per sensor and time, in common units, without impossible values and spikes."""
+    specs = tables.sensor_specs(spark, data_dir)
+    return sound_values(measuring(valid(spark, data_dir), specs, *quantities), specs)
+
+
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
     """One value per series and time."""
     return series_points(valid(spark, data_dir))

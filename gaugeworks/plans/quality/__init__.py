@@ -8,6 +8,7 @@ from gaugeworks.operators import (
     outliers,
     quality,
     quantities,
+    repair,
     series,
     trailing,
 )
@@ -27,6 +28,11 @@ def station_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.station_quality_scorecard(tables.observations(spark, data_dir))
 
 
+def repair_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected readings whose time can be repaired, and whether the archive lacks them."""
+    return repair.repair_rejected_rows(tables.observations(spark, data_dir))
+
+
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instants at which one sensor reported different values."""
     return quality.conflicting_readings(inputs.clean(spark, data_dir, SERIES))
@@ -58,6 +64,11 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.reporting_gaps(inputs.points(spark, data_dir))
 
 
+def monthly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of its expected readings that each sensor delivered, per month."""
+    return series.monthly_completeness(inputs.points(spark, data_dir))
+
+
 def trimmed_daily_sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily sensor report without outliers."""
     return outliers.trimmed_daily_sensor_stats(inputs.clean(spark, data_dir, ["sensor"]))

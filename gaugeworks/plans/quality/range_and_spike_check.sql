@@ -1,24 +1,3 @@
-WITH largest AS (
-    SELECT station_code, sensor, unit, observed_at, min_valid, max_valid, max_step,
-           max(base_value) AS base_value
-    FROM converted
-    WHERE station_code IS NOT NULL AND quantity IS NOT NULL
-    GROUP BY ALL
-),
-steps AS (
-    SELECT *, round(base_value - lag(base_value) OVER in_order, 6) AS from_previous,
-           round(base_value - lead(base_value) OVER in_order, 6) AS from_next,
-           observed_at - lag(observed_at) OVER in_order <= INTERVAL 2 HOUR
-               AND lead(observed_at) OVER in_order - observed_at <= INTERVAL 2 HOUR AS is_enclosed
-    FROM largest
-    WHERE base_value BETWEEN min_valid AND max_valid
-    WINDOW in_order AS (PARTITION BY station_code, sensor, unit ORDER BY observed_at)
-)
-SELECT station_code, sensor, unit, observed_at, base_value, 'range' AS fault
-FROM largest
-WHERE base_value NOT BETWEEN min_valid AND max_valid
-UNION ALL
-SELECT station_code, sensor, unit, observed_at, base_value, 'spike'
-FROM steps
-WHERE is_enclosed
-  AND (least(from_previous, from_next) > max_step OR greatest(from_previous, from_next) < -max_step)
+SELECT station_code, sensor, unit, observed_at, base_value, fault
+FROM checked
+WHERE fault IS NOT NULL

@@ -1,19 +1,4 @@
-WITH intervals AS (
-    SELECT station_code, sensor_code, observed_at AS gap_start,
-           lead(observed_at) OVER (
-               PARTITION BY station_code, sensor_code ORDER BY observed_at) AS gap_end,
-           date_diff('second', gap_start, gap_end) AS seconds
-    FROM points
-),
-steps AS (
-    SELECT station_code, sensor_code, seconds AS step_seconds
-    FROM intervals
-    WHERE seconds IS NOT NULL
-    GROUP BY station_code, sensor_code, seconds
-    QUALIFY row_number() OVER (
-        PARTITION BY station_code, sensor_code ORDER BY count(*) DESC, seconds) = 1
-)
 SELECT station_code, sensor_code, gap_start, gap_end, step_seconds,
        (seconds - 1) // step_seconds AS n_missing
-FROM intervals JOIN steps USING (station_code, sensor_code)
+FROM intervals JOIN usual_steps USING (station_code, sensor_code)
 WHERE seconds > 3 * step_seconds

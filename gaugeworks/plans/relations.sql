@@ -37,12 +37,48 @@ converted AS (
            coalesce(base_value BETWEEN min_valid AND max_valid, false) AS is_plausible
     FROM dated LEFT JOIN sensor_specs USING (sensor, unit)
 ),
+largest_base_values AS (
+    SELECT station_code, sensor, unit, quantity, observed_at, max_step,
+           max(base_value) AS base_value,
+           max(base_value) BETWEEN min(min_valid) AND max(max_valid) AS in_range
+    FROM converted
+    WHERE station_code IS NOT NULL AND quantity IS NOT NULL
+    GROUP BY ALL
+),
+checked AS (
+    SELECT *, CASE WHEN NOT in_range THEN 'range'
+                   WHEN is_enclosed AND (least(from_previous, from_next) > max_step
+                       OR greatest(from_previous, from_next) < -max_step) THEN 'spike' END AS fault
+    FROM (
+        SELECT *, round(base_value - lag(base_value) OVER in_order, 6) AS from_previous,
+               round(base_value - lead(base_value) OVER in_order, 6) AS from_next,
+               observed_at - lag(observed_at) OVER in_order <= INTERVAL 2 HOUR AND
+                   lead(observed_at) OVER in_order - observed_at <= INTERVAL 2 HOUR AS is_enclosed
+        FROM largest_base_values
+        WINDOW in_order AS (PARTITION BY station_code, sensor, unit, in_range ORDER BY observed_at)
+    )
+),
 points AS (
     SELECT station_code, sensor_code, observed_at, max(value) AS value
     FROM valid
     WHERE station_code IS NOT NULL AND sensor_code IS NOT NULL AND isfinite(value)
     GROUP BY ALL
 ),
+intervals AS (
+    SELECT station_code, sensor_code, observed_at AS gap_start,
+           lead(observed_at) OVER (
+               PARTITION BY station_code, sensor_code ORDER BY observed_at) AS gap_end,
+           date_diff('second', gap_start, gap_end) AS seconds
+    FROM points
+),
+usual_steps AS (
+    SELECT station_code, sensor_code, seconds AS step_seconds
+    FROM intervals
+    WHERE seconds IS NOT NULL
+    GROUP BY station_code, sensor_code, seconds
+    QUALIFY row_number() OVER (
+        PARTITION BY station_code, sensor_code ORDER BY count(*) DESC, seconds) = 1
+),
 rain_points AS (
     SELECT station_code, sensor_code, observed_at, max(value) AS value
     FROM valid
@@ -56,6 +92,7 @@ gauge_days AS (
     FROM rain_points
     GROUP BY ALL
 ),
+station_days AS (SELECT station_code, day, max(total_mm) AS mm FROM gauge_days GROUP BY ALL),
 located AS (
     SELECT * FROM clean
     WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
@@ -69,6 +106,16 @@ positions AS (
     QUALIFY row_number() OVER (
         PARTITION BY station_code ORDER BY count(*) DESC, latitude, longitude) = 1
 ),
+node_distances AS (
+    SELECT station_code, grid_row::INT AS grid_row, grid_col::INT AS grid_col,
+           2 * 6371 * asin(sqrt(least(1, sin(radians(grid_row / 4 - latitude) / 2) ** 2
+               + cos(radians(latitude)) * cos(radians(grid_row / 4))
+               * sin(radians(grid_col / 4 - longitude) / 2) ** 2))) AS km
+    FROM (
+        SELECT *, unnest(range(-720, 720)) AS grid_col
+        FROM positions JOIN range(-360, 361) AS grid(grid_row) ON abs(grid_row / 4 - latitude) < 1
+    )
+),
 valid_revisions AS (
     SELECT * FROM (
         SELECT revision_id, revised_at, station_code, sensor_code, sensor,

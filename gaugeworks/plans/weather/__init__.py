@@ -1,8 +1,16 @@
-"""Weather products: hourly tables, rainfall totals and extremes, maps and storms."""
+"""Weather products: hourly tables, rainfall totals and extremes, maps, rivers and storms."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeworks.operators import quantities, rain_maps, rainfall, series, stations, storms
+from gaugeworks.operators import (
+    hydrology,
+    quantities,
+    rain_maps,
+    rainfall,
+    series,
+    stations,
+    storms,
+)
 from gaugeworks.plans import inputs
 from gaugeworks.schema import POSITION
 from gaugeworks.sources import tables
@@ -64,10 +72,27 @@ def daily_rain_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return rain_maps.daily_rain_grid(inputs.rain(spark, data_dir), positions)
 
 
+def basin_daily_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily depth and volume of rain in each river basin, weighted by area."""
+    registry = stations.station_registry(inputs.clean(spark, data_dir))
+    return rain_maps.basin_daily_rainfall(inputs.rain(spark, data_dir), registry)
+
+
 def rain_to_river_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the river's rise follows the rain after 0 to 12 hours, per station."""
     readings = inputs.plausible(spark, data_dir, "precipitation", "river_level")
-    return rainfall.rain_to_river_lag(readings)
+    return hydrology.rain_to_river_lag(readings)
+
+
+def river_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each river station's episodes of high water, with the peak and the rain before it."""
+    return hydrology.river_high_water(inputs.sound(spark, data_dir, "precipitation", "river_level"))
+
+
+def daily_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's daily rain less its evapotranspiration."""
+    sound = inputs.sound(spark, data_dir, "precipitation", "temperature")
+    return hydrology.daily_water_balance(sound, inputs.positions(spark, data_dir))
 
 
 def storm_systems(spark: SparkSession, data_dir: str) -> DataFrame:

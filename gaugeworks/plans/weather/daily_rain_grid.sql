@@ -1,16 +1,5 @@
-WITH station_days AS (SELECT station_code, day, max(total_mm) AS mm FROM gauge_days GROUP BY ALL),
-reach AS (
-    SELECT station_code, grid_row::INT AS grid_row, grid_col::INT AS grid_col,
-           2 * 6371 * asin(sqrt(least(1, sin(radians(grid_row / 4 - latitude) / 2) ** 2
-               + cos(radians(latitude)) * cos(radians(grid_row / 4))
-               * sin(radians(grid_col / 4 - longitude) / 2) ** 2))) AS km
-    FROM (
-        SELECT *, unnest(range(-720, 720)) AS grid_col
-        FROM positions JOIN range(-360, 361) AS grid(grid_row) ON abs(grid_row / 4 - latitude) < 1
-    )
-)
 SELECT day, grid_row, grid_col, weighted_avg(mm, 1 / greatest(km, 1) ** 2) AS rain_mm,
        count(*) AS n_stations
-FROM station_days JOIN reach USING (station_code)
+FROM station_days JOIN node_distances USING (station_code)
 WHERE km <= 50
 GROUP BY ALL

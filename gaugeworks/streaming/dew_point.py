@@ -1,22 +1,14 @@
 """The dew point, from temperature and humidity that arrive as separate messages."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.meteo import dew_point
 from gaugeworks.operators.messages import stream_clean
 from gaugeworks.operators.quantities import KIND, with_base_values
 from gaugeworks.streaming.sinks import TRIGGER, LiveTable, upsert_into_table
 from gaugeworks.streaming.watermarks import LATENESS, guarded_watermark
 
-# Coefficients of the Magnus formula over water; the second is in degrees Celsius.
-MAGNUS_B, MAGNUS_C = 17.62, 243.12
-
-
-def dew_point(celsius: Column, humidity_percent: Column) -> Column:
-    """The dew point in degrees Celsius, or null where the formula would divide by zero."""
-    gamma = F.log(humidity_percent / 100) + F.try_divide(MAGNUS_B * celsius, MAGNUS_C + celsius)
-    return F.try_divide(MAGNUS_C * gamma, MAGNUS_B - gamma)
-
 
 def start_dew_point(
     messages: DataFrame,

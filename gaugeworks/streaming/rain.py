@@ -77,7 +77,8 @@ def start_rain_events(
         add_to_events(readings, table, dry_hours * HOUR, label=f"batch{batch_id}")
 
     wet = wet_readings(messages, lateness)
-    return LiveTable(stream_update_sink(wet, on_batch, checkpoint_path(folder), trigger), table.read)
+    query = stream_update_sink(wet, on_batch, checkpoint_path(folder), trigger)
+    return LiveTable(query, table.read)
 
 
 def add_to_events(readings: DataFrame, table: KeyedTable, gap_seconds: int, label: str) -> None:
