@@ -16,6 +16,7 @@ from gaugeworks.sources import tables
 from gaugeworks.sources.csv_export import csv_scan
 from gaugeworks.sources.topic import topic_source
 from gaugeworks.streaming import dew_point, rain, readings, silences
+from gaugeworks.streaming.hourly import DELAY
 from gaugeworks.streaming.sinks import TRIGGER, append_to_table
 
 # Each live table: how to start it, and how to load the lookup that it needs, if any.
@@ -51,10 +52,11 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
+    options = args.trigger, args.starting_offsets, args.delay, args.guard_clocks
     if args.folder:
-        consume_to_table(spark, args.topic, args.folder, args.trigger, args.starting_offsets)
+        consume_to_table(spark, args.topic, args.folder, *options)
     else:
-        consume_to_console(spark, args.topic, args.trigger, args.starting_offsets)
+        consume_to_console(spark, args.topic, *options)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -116,6 +118,10 @@ def build_parser() -> argparse.ArgumentParser:
     consume = add("consume", _consume, "keep the mean precipitation per hour and department")
     consume.add_argument("topic", help=topic_help)
     consume.add_argument("--folder", help="keep a table and resume from here instead of printing")
+    consume.add_argument("--delay", default=DELAY, help="wait for late readings (%(default)s)")
+    consume.add_argument(
+        "--guard-clocks", action="store_true", help="let no reading from the future close an hour"
+    )
     _add_stream_options(consume)
 
     stream = add("stream", _stream, "keep one of the other live tables")

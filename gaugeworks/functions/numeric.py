@@ -29,6 +29,14 @@ def percent(part: Column, whole: Column) -> Column:
     return F.try_divide(part * 100.0, whole)
 
 
+def median_of(*values: Column) -> Column:
+    """The median of a few columns' non-null values: the mean of the middle two if even."""
+    nulls_last = F.sort_array(F.array(*values), asc=False)
+    count = sum(value.isNotNull().cast("int") for value in values)
+    upper, lower = (F.get(nulls_last, F.shiftright(count - odd, 1)) for odd in (1, 0))
+    return lower / 2 + upper / 2
+
+
 def value_statistics(value: Column, stddev: bool = True) -> list[Column]:
     """Aggregates for the mean, extremes, sample deviation and count of the non-null values."""
     return [

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.clock import HOUR, period_number
-from gaugeworks.operators.neighbours import nearest_series
+from gaugeworks.operators.neighbours import NEIGHBOUR, nearest_series, neighbour_median
 from gaugeworks.schema import SERIES
 
 CHANNEL = [*SERIES, "quantity"]
@@ -23,18 +23,18 @@ def hourly_anomalies(plausible: DataFrame, despike: bool = False) -> DataFrame:
     """
     same_hour = Window.partitionBy(*CHANNEL, "hour_of_day")
     value = F.col("value")
-    limit = F.max("max_step") if despike else F.lit(None).cast("double")
-    is_spike = F.abs(value - F.median(value).over(same_hour)) > F.col("limit")
-    return (
+    limit = [F.max("max_step").alias("limit")] if despike else []
+    hours = (
         plausible.dropna(subset=SERIES)
         .groupBy(*CHANNEL, period_number("observed_at", HOUR).alias("hour"))
-        .agg(F.avg("base_value").alias("value"), limit.alias("limit"))
+        .agg(F.avg("base_value").alias("value"), *limit)
         .withColumn("hour_of_day", F.pmod("hour", F.lit(24)))
-        .withColumn("value", F.when(is_spike, None).otherwise(value))
-        .withColumn("usual", F.avg(value).over(same_hour))
-        .withColumn("anomaly", value - F.col("usual"))
-        .drop("value", "limit")
     )
+    if despike:
+        is_spike = F.abs(value - F.median(value).over(same_hour)) > F.col("limit")
+        hours = hours.withColumn("value", F.when(is_spike, None).otherwise(value)).drop("limit")
+    usual = hours.withColumn("usual", F.avg(value).over(same_hour))
+    return usual.withColumn("anomaly", value - F.col("usual")).drop("value")
 
 
 def regional_anomalies(
@@ -46,11 +46,14 @@ def regional_anomalies(
     does not carry over.
     """
     series = anomalies.select(CHANNEL).distinct().join(positions, "station_code")
-    neighbour = ["neighbour_station", "neighbour_sensor", "quantity"]
+    neighbour = [*NEIGHBOUR, "quantity"]
     theirs = anomalies.select(*CHANNEL, "hour", "anomaly").toDF(*neighbour, "hour", "anomaly")
     return (
         nearest_series(series, k, radius_km, within=["quantity"])
         .join(theirs, neighbour)
         .groupBy("station_code", "quantity", "hour")
-        .agg(F.median("anomaly").alias("regional"), F.count("anomaly").alias("n_neighbours"))
+        .agg(
+            neighbour_median("anomaly", k).alias("regional"),
+            F.count("anomaly").alias("n_neighbours"),
+        )
     )

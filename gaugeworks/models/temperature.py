@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.clock import HOUR, hour_start, seconds_between
+from gaugeworks.functions.numeric import median_of
 from gaugeworks.models import SPLIT
 from gaugeworks.operators.points import with_earlier_hours
 from gaugeworks.sources.scratch import checkpoint
@@ -59,9 +60,7 @@ def temperature_cases(temperatures: DataFrame) -> DataFrame:
 
 
 def _median_at(lags: list[int]) -> Column:
-    known = F.sort_array(F.array_compact(F.array(*(f"actual_{lag}" for lag in lags))))
-    lower, upper = (F.get(known, F.shiftright(F.size(known) - odd, 1)) for odd in (1, 0))
-    return (lower + upper) / 2
+    return median_of(*(F.col(f"actual_{lag}") for lag in lags))
 
 
 def temperature_forecast(temperatures: DataFrame, split: str = SPLIT) -> DataFrame:

@@ -1,20 +1,20 @@
 """Sigma clipping: the normal range of a series, found by removing outliers until none is left."""
 
-from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeworks.operators.ranks import value_counts
+from gaugeworks.operators.joins import hint_by_size, join_lookup, table_bytes
+from gaugeworks.operators.ranks import medians, value_counts
 from gaugeworks.operators.skew import WINDOW_LIMIT, by_group_size
 from gaugeworks.schema import SERIES
-from gaugeworks.sources.scratch import checkpoint
+from gaugeworks.sources.scratch import checkpoint, checkpoint_measured
 
 # Keeps rounding noise from removing the points of a constant series.
 _TOLERANCE = 1e-6
 
-AddMean = Callable[[DataFrame, str, Column], DataFrame]
+_FIGURES = ["n_kept", "rounds", "avg_value", "stddev_value", "min_value", "max_value"]
 
 
 def sigma_clipped_bands(
@@ -29,19 +29,25 @@ def sigma_clipped_bands(
     through all passes after one shuffle. Larger ones stay spread over the cluster and are
     aggregated again for each pass.
     """
-    by_window, by_join = (
-        partial(_clip, add_mean=add_mean, sigmas=sigmas, max_rounds=max_rounds)
-        for add_mean in (_mean_by_window, _mean_by_join)
+    in_window, in_place = (
+        partial(clip, sigmas=sigmas, max_rounds=max_rounds)
+        for clip in (_clip_in_window, _clip_in_place)
     )
-    return by_group_size(value_counts(points, SERIES), SERIES, by_window, by_join, window_limit)
+    bands = by_group_size(value_counts(points, SERIES), SERIES, in_window, in_place, window_limit)
+    return bands.select(*SERIES, F.col("total").alias("n"), *_FIGURES)
 
 
-def _clip(counts: DataFrame, add_mean: AddMean, sigmas: float, max_rounds: int) -> DataFrame:
-    value, removed_in = F.col("value"), F.col("removed_in")
-    deviation = value - F.col("mean")
+def _clip_in_window(counts: DataFrame, sigmas: float, max_rounds: int) -> DataFrame:
+    """Mark each value with the pass that removes it."""
+    series, value, removed_in = Window.partitionBy(SERIES), F.col("value"), F.col("removed_in")
+    kept, deviation = F.when(removed_in.isNull(), F.col("n")), value - F.col("mean")
+    mean, variance = (
+        F.sum(kept * term).over(series) / F.sum(kept).over(series)
+        for term in (value, deviation * deviation)
+    )
 
     def with_moments(values: DataFrame) -> DataFrame:
-        return add_mean(add_mean(values, "mean", value), "variance", deviation * deviation)
+        return values.withColumn("mean", mean).withColumn("variance", variance)
 
     values = with_moments(counts.withColumn("removed_in", F.lit(None).cast("int")))
     too_far = F.abs(deviation) > sigmas * F.sqrt("variance") + _TOLERANCE
@@ -51,8 +57,8 @@ def _clip(counts: DataFrame, add_mean: AddMean, sigmas: float, max_rounds: int)
 
     kept_value = F.when(removed_in.isNull(), value)
     return values.groupBy(SERIES).agg(
-        F.sum("n").alias("n"),
-        F.sum(_kept()).alias("n_kept"),
+        F.sum("n").alias("total"),
+        F.sum(kept).alias("n_kept"),
         F.coalesce(F.max(removed_in), F.lit(0)).alias("rounds"),
         F.max("mean").alias("avg_value"),
         F.sqrt(F.max("variance")).alias("stddev_value"),
@@ -61,18 +67,40 @@ def _clip(counts: DataFrame, add_mean: AddMean, sigmas: float, max_rounds: int)
     )
 
 
-def _kept() -> Column:
-    """The number of points that a value stands for, or null once it is removed."""
-    return F.when(F.col("removed_in").isNull(), F.col("n"))
-
-
-def _mean_by_window(values: DataFrame, name: str, term: Column) -> DataFrame:
-    series = Window.partitionBy(SERIES)
-    mean = F.sum(_kept() * term).over(series) / F.sum(_kept()).over(series)
-    return values.withColumn(name, mean)
-
-
-def _mean_by_join(values: DataFrame, name: str, term: Column) -> DataFrame:
-    values = checkpoint(values.drop(name))
-    means = values.groupBy(SERIES).agg((F.sum(_kept() * term) / F.sum(_kept())).alias(name))
-    return values.join(means, SERIES)
+def _clip_in_place(counts: DataFrame, sigmas: float, max_rounds: int) -> DataFrame:
+    """What remains of a series is an interval of values, so only its ends move between passes."""
+    counts = checkpoint(counts)
+    centres = medians(counts, SERIES, "centre").withColumnRenamed("n", "total")
+    remaining = join_lookup(counts, centres.withColumn("rounds", F.lit(0)), SERIES)
+
+    reach = sigmas * F.col("stddev_value") + _TOLERANCE
+    low, high = F.col("avg_value") - reach, F.col("avg_value") + reach
+    clips = (F.col("min_value") < low) | (F.col("max_value") > high)
+    for _ in range(max_rounds):
+        described, measured = checkpoint_measured(
+            _describe(remaining), unsettled=F.count_if(clips), size=table_bytes()
+        )
+        if measured["unsettled"] == 0:
+            return described.drop("centre")
+        narrowed = described.select(
+            *(*SERIES, "total", "centre"),
+            (F.col("rounds") + clips.cast("int")).alias("rounds"),
+            F.greatest("min_value", low).alias("low"),
+            F.least("max_value", high).alias("high"),
+        )
+        banded = counts.join(hint_by_size(narrowed, measured["size"]), SERIES)
+        remaining = banded.where(F.col("value").between(F.col("low"), F.col("high")))
+    return _describe(remaining).drop("centre")
+
+
+def _describe(remaining: DataFrame) -> DataFrame:
+    """Moments are taken about the median, so that one pass gives the variance at full precision."""
+    n, offset = F.col("n"), F.col("value") - F.col("centre")
+    shift, square = F.sum(n * offset) / F.sum(n), F.sum(n * offset * offset) / F.sum(n)
+    return remaining.groupBy(*SERIES, "total", "centre", "rounds").agg(
+        F.sum(n).alias("n_kept"),
+        (F.col("centre") + shift).alias("avg_value"),
+        F.sqrt(F.greatest(F.nanvl(square - shift**2, square), F.lit(0.0))).alias("stddev_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )

@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.geo import cartesian_km, distance_km
-from gaugeworks.functions.numeric import round6
+from gaugeworks.functions.numeric import median_of, round6
 from gaugeworks.schema import POSITION
 from gaugeworks.sources.scratch import checkpoint
 
+NEIGHBOUR = ["neighbour_station", "neighbour_sensor"]
+
 _AXES = ["x", "y", "z"]
 _CUBE = ["level", *(f"cube_{axis}" for axis in _AXES)]
 
@@ -32,7 +34,8 @@ def nearest_series(
 
     `series` has one row per series with its station's position. Only series that agree in the
     columns `within` are neighbours. Ties go to the smaller station code, then sensor code. Gives
-    `within`, `station_code`, `neighbour_station`, `neighbour_sensor` and `distance_km`.
+    `within`, `station_code`, `neighbour_station`, `neighbour_sensor`, `distance_km` and the
+    neighbour's `place`, from 1 for the nearest.
     """
     site = [*within, *POSITION]
     series = checkpoint(series.select(*site, "station_code", "sensor_code"))
@@ -42,7 +45,8 @@ def nearest_series(
     offers = (
         series.transform(_first, k, [*within, "station_code"], ["sensor_code"])
         .transform(_first, k + 1, site, ["station_code"])
-        .toDF(*within, "near_latitude", "near_longitude", "neighbour_station", "neighbour_sensor")
+        .drop("place")
+        .toDF(*within, "near_latitude", "near_longitude", *NEIGHBOUR)
     )
     nearest_first = ["distance_km", "neighbour_station"]
     shortlists = (
@@ -54,14 +58,23 @@ def nearest_series(
         stations.join(shortlists, site)
         .where(F.col("station_code") != F.col("neighbour_station"))
         .transform(_first, k, [*within, "station_code"], [*nearest_first, "neighbour_sensor"])
-        .select(*within, "station_code", "neighbour_station", "neighbour_sensor", "distance_km")
+        .select(*within, "station_code", *NEIGHBOUR, "distance_km", "place")
     )
 
 
+def neighbour_median(column: str, k: int) -> Column:
+    """Aggregate for the median of one value from each of a station's `k` neighbours.
+
+    Each `place` has a slot of its own, which is far cheaper than `median`'s table per group.
+    """
+    slots = (F.max(F.when(F.col("place") == place, F.col(column))) for place in range(1, k + 1))
+    return median_of(*slots)
+
+
 def _first(rows: DataFrame, k: int, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The rows with a group's `k` smallest values of `order`. Spark prunes before the shuffle."""
     place = F.dense_rank().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= k).drop("place")
+    return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
 def _nearby_sites(

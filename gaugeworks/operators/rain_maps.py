@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.geo import CELLS_PER_DEGREE, EARTH_RADIUS_KM, distance_km
 from gaugeworks.functions.numeric import round6
-from gaugeworks.operators.neighbours import nearest_series
+from gaugeworks.operators.neighbours import NEIGHBOUR, nearest_series, neighbour_median
 from gaugeworks.operators.rainfall import gauge_days
 from gaugeworks.schema import POSITION, SERIES
 from gaugeworks.sources.scratch import checkpoint
@@ -29,14 +29,12 @@ def neighbour_rain_check(
     days = checkpoint(gauge_days(points).drop("max_mm", "n").join(positions, "station_code"))
     neighbours = nearest_series(days.drop("day", "total_mm").distinct(), k, radius_km)
     totals = days.select(*SERIES, "day", "total_mm")
-
-    neighbour = ["neighbour_station", "neighbour_sensor"]
     around = (
-        neighbours.join(totals.toDF(*neighbour, "day", "total_mm"), neighbour)
+        neighbours.join(totals.toDF(*NEIGHBOUR, "day", "total_mm"), NEIGHBOUR)
         .groupBy("station_code", "day")
         .agg(
             F.count("*").cast("int").alias("n_neighbours"),
-            F.median("total_mm").alias("neighbour_median_mm"),
+            neighbour_median("total_mm", k).alias("neighbour_median_mm"),
         )
     )
     difference = round6(F.abs(F.col("total_mm") - F.col("neighbour_median_mm")))

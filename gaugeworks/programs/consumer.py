@@ -14,19 +14,29 @@ def consume_to_table(
     folder: str,
     trigger: str | None = TRIGGER,
     starting_offsets: str = "latest",
+    delay: str = hourly.DELAY,
+    guard_clocks: bool = False,
 ) -> DataFrame:
     """Keep the hourly table in `folder` up to date until stopped, and then return it.
 
     With `trigger=None` the consumer stops by itself once it has read what the topic holds.
+    `delay` and `guard_clocks` decide when an hour closes; see `hourly_precipitation`.
     """
     messages = topic_source(spark, topic, starting_offsets)
-    return hourly.start_hourly_precipitation(messages, folder, trigger).finish().drop("last_run")
+    table = hourly.start_hourly_precipitation(messages, folder, trigger, delay, guard_clocks)
+    return table.finish().drop("last_run")
 
 
 def consume_to_console(
-    spark: SparkSession, topic: str, trigger: str | None = TRIGGER, starting_offsets: str = "latest"
+    spark: SparkSession,
+    topic: str,
+    trigger: str | None = TRIGGER,
+    starting_offsets: str = "latest",
+    delay: str = hourly.DELAY,
+    guard_clocks: bool = False,
 ) -> None:
     """Print the changed hours until stopped. Every call starts afresh."""
     messages = topic_source(spark, topic, starting_offsets)
-    checkpoint = scratch_path(spark, "console")
-    hourly.emit_hourly_precipitation(messages, checkpoint, trigger=trigger).awaitTermination()
+    progress = scratch_path(spark, "console")
+    query = hourly.emit_hourly_precipitation(messages, progress, None, trigger, delay, guard_clocks)
+    query.awaitTermination()

@@ -19,7 +19,7 @@ from gaugeworks.streaming.sinks import (
     table_path,
     upsert_into_table,
 )
-from gaugeworks.streaming.watermarks import stream_watermark
+from gaugeworks.streaming.watermarks import guarded_watermark, stream_watermark
 
 DELAY = "10 minutes"
 KEY = ["window_start", "department"]
@@ -34,12 +34,15 @@ _CLOSE_PROMPTLY = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"
 
 
 def hourly_precipitation(
-    readings: DataFrame, width: str = "1 hour", delay: str = DELAY
+    readings: DataFrame, width: str = "1 hour", delay: str = DELAY, guard_clocks: bool = False
 ) -> DataFrame:
     """Mean and count of the precipitation readings per time window and department.
 
     On a stream, a window closes once a precipitation reading is `delay` past its end; other
     sensors do not count. On a table nothing is late.
+
+    One reading dated years ahead therefore closes every hour until then. With `guard_clocks`, no
+    reading closes an hour that lies after its own `received_at`.
     """
     rain = filter_sensor(readings).withColumn("period", F.window("observed_at", width))
     keys = [
@@ -48,7 +51,7 @@ def hourly_precipitation(
         "department",
     ]
     if readings.isStreaming:
-        rain = stream_watermark(rain, delay)
+        rain = (guarded_watermark if guard_clocks else stream_watermark)(rain, delay)
         keys.append(F.window("event_time", width))
     means = rain.groupBy(*keys).agg(
         F.avg("value").alias("avg_precipitation"), F.count("*").alias("n")
@@ -56,8 +59,8 @@ def hourly_precipitation(
     return means.drop("window")
 
 
-def _from_messages(messages: DataFrame, delay: str) -> DataFrame:
-    return hourly_precipitation(stream_clean(messages, ["sensor", "department"]), delay=delay)
+def _from_messages(messages: DataFrame, **options) -> DataFrame:
+    return hourly_precipitation(stream_clean(messages, ["sensor", "department"]), **options)
 
 
 def start_hourly_precipitation(
@@ -65,12 +68,13 @@ def start_hourly_precipitation(
     folder: str,
     trigger: str | None = TRIGGER,
     delay: str = DELAY,
+    guard_clocks: bool = False,
     run: int = 1,
 ) -> LiveTable:
     """Keep the hourly table up to date. Rows that this start changes get `run` as `last_run`."""
-    updates = _from_messages(messages, delay).withColumn("last_run", F.lit(run))
+    updates = _from_messages(messages, delay=delay, guard_clocks=guard_clocks)
     with overridden(messages.sparkSession, _CLOSE_PROMPTLY):
-        return upsert_into_table(updates, KEY, folder, trigger)
+        return upsert_into_table(updates.withColumn("last_run", F.lit(run)), KEY, folder, trigger)
 
 
 def emit_hourly_precipitation(
@@ -79,15 +83,17 @@ def emit_hourly_precipitation(
     on_batch: Callable[[DataFrame, int], None] | None = None,
     trigger: str | None = TRIGGER,
     delay: str = DELAY,
+    guard_clocks: bool = False,
 ) -> StreamingQuery:
     """Pass the hours and departments that each trigger changes to `on_batch`, or print them."""
+    updates = _from_messages(messages, delay=delay, guard_clocks=guard_clocks)
     with overridden(messages.sparkSession, _CLOSE_PROMPTLY):
-        return stream_update_sink(_from_messages(messages, delay), on_batch, checkpoint, trigger)
+        return stream_update_sink(updates, on_batch, checkpoint, trigger)
 
 
 def hours_with_losses(hourly: DataFrame, messages: DataFrame) -> DataFrame:
     """The hours for which the stream counted fewer readings than the topic holds, to backfill."""
-    complete = _from_messages(messages, DELAY).drop("avg_precipitation")
+    complete = _from_messages(messages).drop("avg_precipitation")
     counted = hourly.select(*KEY, F.col("n").alias("counted"))
     return (
         join_null_safe(complete, counted, KEY, "left")

@@ -4,7 +4,7 @@ Only arrival times count, and "now" is the latest arrival from any station. So a
 same silences as the live stream, and an outage of the topic itself raises no false alarms.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,7 +51,10 @@ def start_station_silences(
 
 
 def add_to_contacts(arrivals: DataFrame, table: KeyedTable, gap_seconds: int) -> None:
-    """Merge arrivals into the stored periods of contact. Order and repeats do not matter."""
+    """Merge arrivals into the stored periods of contact. Order and repeats do not matter.
+
+    Only the stations that were heard or have just become overdue are rewritten.
+    """
     heard = (
         arrivals.groupBy("station_code", period_number("received_at", gap_seconds))
         .agg(F.min("received_at").alias(_SPAN[0]), F.max("received_at").alias(_SPAN[1]))
@@ -59,21 +62,28 @@ def add_to_contacts(arrivals: DataFrame, table: KeyedTable, gap_seconds: int) ->
         .persist()
     )
     try:
-        since = heard.agg(F.min(F.unix_micros("first_heard_at"))).first()[0]
+        first, last = map(F.unix_micros, _SPAN)
+        since, until = heard.agg(F.min(first), F.max(last)).first()
         if since is None:
             return
         resumed = F.col("resumed_at")
-        unsettled = table.read().where(
-            resumed.isNull() | (resumed > F.timestamp_micros(F.lit(since)))
-        )
-        spans = unsettled.select(heard.columns).union(heard)
-        now = F.timestamp_micros(F.lit(spans.agg(F.max(F.unix_micros("last_heard_at"))).first()[0]))
+        unsettled = table.read().where(resumed.isNull() | (resumed > _instant(since)))
+        stored_until = unsettled.agg(F.max(last)).first()[0]
+        now = _instant(until if stored_until is None else max(until, stored_until))
+        is_silent = seconds_between("last_heard_at", now) > gap_seconds
+        overdue = unsettled.where(is_silent & ~F.col("fell_silent"))
+        changed = heard.select("station_code").union(overdue.select("station_code"))
+        affected = unsettled.join(changed, "station_code", "left_semi")
+
+        spans = affected.select(heard.columns).union(heard)
         in_order = Window.partitionBy("station_code").orderBy("first_heard_at")
-        contacts = (
-            merge_spans(spans, ["station_code"], *_SPAN, gap_seconds)
-            .withColumn("resumed_at", F.lead("first_heard_at").over(in_order))
-            .withColumn("fell_silent", seconds_between("last_heard_at", now) > gap_seconds)
+        contacts = merge_spans(spans, ["station_code"], *_SPAN, gap_seconds).withColumns(
+            {"resumed_at": F.lead("first_heard_at").over(in_order), "fell_silent": is_silent}
         )
-        table.upsert(contacts, superseded=unsettled)
+        table.upsert(contacts, superseded=affected)
     finally:
         heard.unpersist()
+
+
+def _instant(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))

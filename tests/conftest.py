@@ -23,9 +23,11 @@ def spark():
         # The tests run many tiny jobs, so start-up time matters and peak speed does not.
         .config(
             "spark.driver.extraJavaOptions",
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m "
+            "-Xms2g -XX:+UseParallelGC -XX:+UseTransparentHugePages",
         )
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .getOrCreate()
     )

@@ -16,7 +16,11 @@ import pyarrow.parquet as pq
 from gaugeworks.schema import SOURCE_NAMES
 from tests.builders import HEADER, at, payload, raw_row
 
-CODES = ["", "0", "000", "7", "07", "007", "Ñ1", "a", "B", " 7", *(f"9{i}" for i in range(12)), None]
+CODES = [
+    *("", "0", "000", "7", "07", "007", "Ñ1", "a", "B", " 7"),
+    *(f"9{i}" for i in range(12)),
+    None,
+]
 POSITIONS = [
     *[("4.5", "-74.25")] * 3,
     ("4.50001", "-74.25"),

@@ -93,7 +93,10 @@ def test_nearest_series_in_clusters_on_one_spot_at_a_pole_and_on_the_date_line(s
         *((4 + draw.gauss(0, s), -74 + draw.gauss(0, s)) for s in [1e-6, 1e-3, 0.1, 1.5] * 60),
         *[(4.2, -74.2)] * 100,
         *((draw.uniform(89.3, 90), draw.uniform(-180, 180)) for _ in range(25)),
-        *((draw.uniform(-1, 1), draw.choice([-1, 1]) * draw.uniform(179.5, 180)) for _ in range(25)),
+        *(
+            (draw.uniform(-1, 1), draw.choice([-1, 1]) * draw.uniform(179.5, 180))
+            for _ in range(25)
+        ),
         (-60.0, 0.0),
     ]
     draw.shuffle(positions)
@@ -106,7 +109,8 @@ def test_nearest_series_in_clusters_on_one_spot_at_a_pole_and_on_the_date_line(s
     for number, position in enumerate(positions):
         code = f"{number:03d}"
         others = sorted((kilometres(position, s[2:]), *s[:2]) for s in sensors if s[0] != code)
-        expected += [(code, station, sensor) for km, station, sensor in others[:5] if km <= 100]
+        nearest = enumerate(others[:5], start=1)
+        expected += [(code, *neighbour, place) for place, (km, *neighbour) in nearest if km <= 100]
     found = nearest_series(table(spark, sensors, SERIES_SCHEMA), k=5, radius_km=100)
     assert rows(found.drop("distance_km")) == sorted(expected)
 

@@ -1,5 +1,6 @@
 import math
 from datetime import datetime
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -87,6 +88,19 @@ def test_repeats_are_judged_after_parsing(spark):
     assert rows(clean, "station_code", "value") == [("001", 1011.2), ("001", 1011.3), ("1", 1011.2)]
 
 
+def test_labels_that_are_left_out_still_tell_readings_apart(spark):
+    names = [None, "", "a", "b", "ab", "a ", "A"]
+    latitudes = ["0", "-0.0", "NaN", "nan", "s/d", None, "4.5", "4.50"]
+    raw = [
+        raw_row(station_name=name, department=department, latitude=latitude)
+        for name, department, latitude in product(names, names, latitudes)
+    ]
+    whole = cleaning.clean_observations(raw_table(spark, raw))
+    narrow = cleaning.clean_observations(raw_table(spark, raw), ["sensor"])
+    assert narrow.columns == ["observed_at", "value", "sensor", "year", "month", "day", "hour"]
+    assert narrow.count() == whole.count() == len(names) ** 2 * 4
+
+
 def test_coordinates_are_cast_only_as_a_pair(spark):
     raw = raw_table(spark, [raw_row(latitude="4,5", longitude="-740")])
     assert rows(cleaning.cast_coordinates(raw), "latitude", "longitude") == [(None, -740.0)]

@@ -52,7 +52,8 @@ def test_values_and_text_survive_the_trip(spark):
 
 def test_only_a_bare_number_is_a_value(spark):
     values = [7, 1.5, math.inf, "1.5", "Infinity", "NaN", True, [1], {"a": 1}, None]
-    decoded = records(messages.decode_messages(as_messages(spark, map(payload, [at()] * 10, values))))
+    sent = as_messages(spark, map(payload, [at()] * 10, values))
+    decoded = records(messages.decode_messages(sent))
     assert [row["value"] for row in decoded] == [7.0, 1.5, math.inf] + [None] * 7
     assert {row["entity"] for row in decoded} == {"RED"}
 

@@ -168,21 +168,17 @@ def test_drift_is_found_and_dated_but_steps_and_weather_are_not(spark):
 
 
 def test_hidden_hours_are_filled_better_than_by_the_daily_cycle(spark, archive):
-    readings = inputs.plausible(spark, archive, *LEVELS).dropna(subset=["station_code", "sensor_code"])
+    channel = ["station_code", "sensor_code", "quantity"]
+    readings = inputs.plausible(spark, archive, *LEVELS).dropna(subset=channel)
     half_day = F.floor((F.unix_seconds("observed_at") - F.unix_seconds(F.lit(START))) / (12 * 3600))
     hidden = half_day == F.pmod(F.xxhash64("station_code", "sensor_code"), F.lit(12)) - 6
     filled = gap_filling.neighbour_gap_filling(
         readings.where(~hidden), inputs.positions(spark, archive)
     )
 
-    channel = ["station_code", "sensor_code", "quantity"]
-    hourly = pd.DataFrame(
-        records(
-            readings.groupBy(
-                *channel, F.date_trunc("hour", "observed_at").alias("hour_start"), hidden.alias("hidden")
-            ).agg(F.avg("base_value").alias("truth"))
-        )
-    )
+    hour = F.date_trunc("hour", "observed_at").alias("hour_start")
+    by_hour = readings.groupBy(*channel, hour, hidden.alias("hidden"))
+    hourly = pd.DataFrame(records(by_hour.agg(F.avg("base_value").alias("truth"))))
     by_hour_of_day = [*(hourly[name] for name in channel), hourly.hour_start.dt.hour]
     hourly["cycle"] = hourly.truth.mask(hourly.hidden).groupby(by_hour_of_day).transform("mean")
     estimates = pd.DataFrame(records(filled))

@@ -24,6 +24,15 @@ def test_the_sensor_filter_reaches_the_scan(plan_of):
     assert "Python" not in plan
 
 
+def test_the_choice_of_quantities_reaches_the_scan(plan_of):
+    assert re.search(r"PushedFilters: .*In\(sensor, ", plan_of(weather.rain_to_river_lag))
+
+
+def test_labels_that_a_report_does_not_need_are_not_shuffled(plan_of):
+    shuffles = " ".join(re.findall(r"hashpartitioning\(.*", plan_of(reports.daily_sensor_stats)))
+    assert "digest_high" in shuffles and "station_name" not in shuffles
+
+
 def test_rain_totals_read_five_columns(plan_of):
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan_of(weather.daily_gauge_totals))
     assert len(columns.split(",")) == 5

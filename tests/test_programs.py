@@ -11,12 +11,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from gaugeworks.cli import main
-from gaugeworks.plans import catalog, cleaning, reports
+from gaugeworks.operators.cleaning import clean_observations
+from gaugeworks.operators.maintenance import daily_report_table
+from gaugeworks.plans import catalog, cleaning, reports, upkeep
 from gaugeworks.programs.batch_reports import run_batch_reports, write_reports
+from gaugeworks.schema import LINE_SCHEMA
 from gaugeworks.session import overridden
-from gaugeworks.sources.csv_export import csv_scan
+from gaugeworks.sources.csv_export import csv_scan, raw_rows, split_lines
 from gaugeworks.streaming.hourly import hourly_table
-from tests.builders import HEADER, at, rows
+from tests.builders import HEADER, at, rows, table
 from tests.comparison import assert_matches_sql
 
 # A made-up export without coordinates.
@@ -61,6 +64,26 @@ def test_byte_order_marks_line_ends_and_compression_do_not_matter(spark, tmp_pat
     assert rows(scanned, "station_code", "entity") == [("007", "Ñ"), ("008", "NA")]
 
 
+def test_a_header_is_found_after_any_number_of_blank_lines(spark):
+    files = {1: ["Entidad", "RED"], 2: [*[" "] * 40, "Municipio,Entidad", "a,OTRA"], 3: [""] * 40}
+    lines = [(file, *line) for file in files for line in enumerate(files[file], start=1)]
+    scanned = raw_rows(split_lines(table(spark, lines, LINE_SCHEMA)))
+    assert rows(scanned, "file_id", "entity") == [(1, "RED"), (2, "OTRA")]
+
+
+def test_inferred_types_merge_the_codes_that_text_keeps_apart(spark, tmp_path):
+    lines = [f"{code},2026 Jan 01 01:00:00 AM,2.5" for code in ("007", "7")]
+    header = "CodigoEstacion,FechaObservacion,ValorObservado"
+    (tmp_path / "a.csv").write_text("\n".join([header, *lines]))
+
+    def clean(**options):
+        scanned = csv_scan(spark, str(tmp_path), **options).drop("file_id")
+        return rows(clean_observations(scanned), "station_code", "observed_at", "value")
+
+    assert clean() == [("007", at(1), 2.5), ("7", at(1), 2.5)]
+    assert clean(infer_schema=True) == [(7, at(1), 2.5)]
+
+
 def test_batch_program_delivers_heads_and_returns_whole_reports(
     spark, data_dir, csv_folder, tmp_path
 ):
@@ -112,3 +135,16 @@ def test_producer_fails_on_a_missing_export_and_sends_nothing(spark, tmp_path):
 def test_run_command_writes_a_job_result(spark, data_dir, tmp_path):
     main(["run", "top_sensors", data_dir, "--output", str(tmp_path / "top")])
     assert pq.read_table(tmp_path / "top").num_rows == 10
+
+
+def test_load_command_adds_an_export_only_once(spark, small_export, tmp_path):
+    for _ in range(2):
+        main(["load", small_export, str(tmp_path / "clean")])
+    assert rows(spark.read.parquet(str(tmp_path / "clean")), "value") == [(2,), (5,), (15,)]
+
+
+def test_update_command_carries_on_from_its_folder(spark, data_dir, tmp_path):
+    for _ in range(2):
+        main(["update", "daily-report", data_dir, str(tmp_path)])
+    stored = daily_report_table(spark, str(tmp_path)).read()
+    assert_matches_sql(stored, catalog.expected_sql(upkeep.refresh_daily_sensor_stats), data_dir)

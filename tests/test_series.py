@@ -9,8 +9,14 @@ import pytest
 from gaugeworks.operators import quantities, rainfall
 from gaugeworks.operators.cleaning import valid_readings
 from gaugeworks.operators.clipping import sigma_clipped_bands
+from gaugeworks.operators.outliers import time_of_day_outliers
 from gaugeworks.operators.points import CHUNK_SECONDS, HOURLY_CHUNK_SECONDS, with_earlier_hours
-from gaugeworks.operators.series import hourly_resample, reporting_gaps, stuck_sensor_runs
+from gaugeworks.operators.series import (
+    hourly_resample,
+    monthly_completeness,
+    reporting_gaps,
+    stuck_sensor_runs,
+)
 from gaugeworks.schema import SERIES
 from tests.builders import POINT_SCHEMA, at, raw_row, raw_table, rows, series, specs, table
 
@@ -19,7 +25,8 @@ CHUNK_HOURS = CHUNK_SECONDS // 3600
 
 def edge(hours: float = 0, seconds: int = 0) -> datetime:
     """A time counted from an instant at which chunks of both lengths begin."""
-    return datetime(1970, 1, 1) + timedelta(hours=hours, seconds=160 * HOURLY_CHUNK_SECONDS + seconds)
+    origin = datetime(1970, 1, 1) + timedelta(seconds=160 * HOURLY_CHUNK_SECONDS)
+    return origin + timedelta(hours=hours, seconds=seconds)
 
 
 def temperatures(spark, points):
@@ -28,7 +35,7 @@ def temperatures(spark, points):
 
 
 def test_a_stuck_run_spans_chunks_and_silences(spark):
-    times = [edge(hours) for hours in (-2, -1, 0, CHUNK_HOURS, 9 * CHUNK_HOURS, 9 * CHUNK_HOURS + 1)]
+    times = list(map(edge, (-2, -1, 0, CHUNK_HOURS, 9 * CHUNK_HOURS, 9 * CHUNK_HOURS + 1)))
     points = [(edge(-3), 1), *((time, 5) for time in times), (edge(9 * CHUNK_HOURS + 2), 1)]
     runs = stuck_sensor_runs(series(spark, points)).drop(*SERIES)
     assert rows(runs) == [(times[0], times[-1], 5, 6)]
@@ -47,6 +54,15 @@ def test_a_gap_is_more_than_three_usual_steps(spark):
     assert rows(gaps) == [(times[3], times[4], 3600, 3), (times[4], times[5], 3600, 999)]
 
 
+def test_an_outage_counts_in_both_months_and_extra_readings_make_up_for_nothing(spark):
+    hours = [-6, -5, -4, -3, 2, 3, 3.25, 4]
+    complete = monthly_completeness(series(spark, [(at(hour), 1.0) for hour in hours]))
+    assert rows(complete.drop(*SERIES)) == [
+        (2025, 12, 3600, 6, 4, pytest.approx(400 / 6)),
+        (2026, 1, 3600, 5, 3, 60),
+    ]
+
+
 def test_resampling_bridges_three_hours_and_no_more(spark):
     points = [(edge(-1.5), 0), (edge(1.5), 6), (edge(4.5, 1), 9), (edge(9), 7)]
     assert rows(hourly_resample(temperatures(spark, points)).drop(*SERIES)) == [
@@ -115,6 +131,28 @@ def test_sigma_clipping(spark, window_limit):
         "heavy tails": [draw.gauss(0, 1) ** 5 for _ in range(300)],
         "single": [3.0],
     }
-    points = [(name, "01", at(i), v) for name, values in groups.items() for i, v in enumerate(values)]
+    points = [(name, "01", at(i), value) for name in groups for i, value in enumerate(groups[name])]
     bands = sigma_clipped_bands(table(spark, points, POINT_SCHEMA), window_limit=window_limit)
     assert rows(bands) == [(name, "01", *clipped(values, 10)) for name, values in groups.items()]
+
+
+@pytest.mark.parametrize("window_limit", [1000, 20], ids=["by window", "large blocks by counts"])
+def test_time_of_day_outliers_are_scored_against_exact_medians(spark, window_limit):
+    draw = random.Random(6)
+    groups = {
+        "even": [round(draw.gauss(0, 1) ** 3, 1) for _ in range(60)],
+        "no spread": [5.0] * 30 + [9.0],
+        "odd": [draw.gauss(0, 1) for _ in range(10)] + [40.0],
+        "too few": [draw.gauss(0, 1) for _ in range(8)] + [40.0],
+    }
+    expected = []
+    for name in ("even", "odd"):
+        centre = statistics.median(groups[name])
+        mad = statistics.median(abs(value - centre) for value in groups[name])
+        scores = {at(24 * day): (value - centre) / mad for day, value in enumerate(groups[name])}
+        unusual = (time for time, score in scores.items() if round(abs(score), 6) > 5)
+        expected += [(name, time, pytest.approx(scores[time])) for time in unusual]
+
+    points = [(name, "01", at(24 * d), v) for name in groups for d, v in enumerate(groups[name])]
+    found = time_of_day_outliers(table(spark, points, POINT_SCHEMA), window_limit=window_limit)
+    assert expected and rows(found, "station_code", "observed_at", "score") == expected

@@ -52,7 +52,10 @@ def test_storms_of_the_archive(spark, data_dir):
 def test_storms_cross_tiles_but_not_the_date_line(spark, tile_size):
     draw = random.Random(4)
     readings = [
-        *((at(draw.randrange(20)), draw.uniform(-2, 2), draw.uniform(-2, 2), 2) for _ in range(400)),
+        *(
+            (at(draw.randrange(20)), draw.uniform(-2, 2), draw.uniform(-2, 2), 2)
+            for _ in range(400)
+        ),
         *((at(100 + step), 20 - step / 4, step / 4 - 10, step + 1) for step in range(150)),
         (at(), 90.0, 180.0, 1.0),
         (at(), 90.0, -180.0, math.inf),

@@ -44,6 +44,17 @@ def test_open_hours_carry_on_and_closed_hours_reject(spark, topic):
     assert rows(losses, "window_start", "n", "n_lost") == [(at(10), 3, 1)]
 
 
+@pytest.mark.parametrize("guard_clocks, counted", [(False, 1), (True, 2)])
+def test_a_clock_far_ahead_closes_the_present_hour_unless_guarded(topic, guard_clocks, counted):
+    def run(*messages):
+        hours = topic.run(hourly.start_hourly_precipitation, *messages, guard_clocks=guard_clocks)
+        return rows(hours, "window_start", "n")
+
+    run(message(at(10, 5)), message(at(TEN_YEARS), received=at(10, 20)))
+    too_late = message(at(9, 30), received=at(10, 31))
+    assert run(message(at(10, 30)), too_late) == [(at(10), counted), (at(TEN_YEARS), 1)]
+
+
 def test_a_running_stream_emits_only_changed_groups_until_stopped(topic):
     emitted = []
     query = hourly.emit_hourly_precipitation(
@@ -120,7 +131,8 @@ def test_heavy_rain_adds_up_across_restarts(topic):
 
 def test_a_late_reading_joins_two_rain_events(topic):
     def run(*messages):
-        return rows(topic.run(rain.start_rain_events, *messages).drop("station_code", "sensor_code"))
+        events = topic.run(rain.start_rain_events, *messages)
+        return rows(events.drop("station_code", "sensor_code"))
 
     assert run(message(at(0), 1), message(at(6), 2), message(at(12, 0, 1), 4)) == [
         (at(0), at(6), 3, 2, 2),

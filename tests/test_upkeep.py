@@ -21,7 +21,9 @@ def pairs_table(spark, path, **options) -> KeyedTable:
 
 
 def revisions(spark, *reissued):
-    numbered = [row | {"revision_id": number, "revised_at": at(day)} for number, day, row in reissued]
+    numbered = [
+        row | {"revision_id": number, "revised_at": at(day)} for number, day, row in reissued
+    ]
     return table(spark, numbered, REVISION_SCHEMA)
 
 
@@ -39,9 +41,8 @@ def test_upserts_deletions_and_compaction(spark, tmp_path):
 def test_an_interrupted_write_changes_nothing(spark, tmp_path):
     stored = pairs_table(spark, tmp_path)
     stored.upsert(table(spark, [("a", 1)], PAIR))
-    failing = spark.range(4).select(
-        F.lit("a").alias("name"), F.when(F.col("id") < 3, 9).otherwise(F.raise_error("lost")).alias("n")
-    )
+    breaks = F.when(F.col("id") < 3, 9).otherwise(F.raise_error("lost"))
+    failing = spark.range(4).select(F.lit("a").alias("name"), breaks.alias("n"))
     with pytest.raises((PySparkException, Py4JError)):
         stored.upsert(failing, label="second")
     assert rows(stored.read()) == [("a", 1)] and not stored.has_label("second")
@@ -49,6 +50,17 @@ def test_an_interrupted_write_changes_nothing(spark, tmp_path):
     assert rows(stored.read()) == [("a", 2)] and stored.has_label("second")
 
 
+def test_compaction_keeps_the_latest_label_and_can_be_interrupted(spark, tmp_path):
+    stored = pairs_table(spark, tmp_path)
+    stored.upsert(table(spark, [("a", 1)], PAIR), label="batch0")
+    (tmp_path / "000000001-generation" / "000000000-snapshot-batch0").mkdir(parents=True)
+    stored.upsert(table(spark, [("b", 2)], PAIR), label="batch1")
+    stored.compact()
+    assert stored.has_label("batch1") and not stored.has_label("batch2")
+    assert rows(stored.read()) == [("a", 1), ("b", 2)]
+    assert all("000000002-generation" in file for file in stored.read().inputFiles())
+
+
 def test_quarantine_and_valid_table_make_up_the_input(spark, tmp_path):
     raw = raw_table(spark, [raw_row(), raw_row(), raw_row(None, ""), raw_row(None, "")])
     valid, rejected = maintenance.quarantine_rejected_rows(raw, str(tmp_path / "mixed"))
