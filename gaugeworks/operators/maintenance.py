@@ -57,8 +57,9 @@ def add_new_readings(valid: DataFrame, path: str) -> DataFrame:
     )
     table = spark.read.schema(new.schema)
     if files.exists(spark, path):
-        new, measured = checkpoint_measured(new, days=F.collect_set("observed_on"))
-        held = table.parquet(path).where(F.col("observed_on").isin(measured["days"]))
+        day = F.unix_date("observed_on")
+        new, measured = checkpoint_measured(new, days=F.collect_set(day))
+        held = table.parquet(path).where(day.isin(measured["days"]))
         identity = digest(READING_COLUMNS)
         new = new.select("*", *identity).join(held.select(identity), DIGEST, "left_anti")
     by_day = new.drop(*DIGEST).hint("rebalance", "observed_on")
@@ -133,7 +134,7 @@ def refresh_daily_report(clean: DataFrame, revisions: DataFrame, table: KeyedTab
     of a touched day, not only the new ones, since the day is rebuilt from the archive.
     """
     columns = [*DAY_AND_SENSOR, "value"]
-    day = F.to_date("observed_at")
+    day = F.unix_date(F.to_date("observed_at"))
     winners, measured = checkpoint_measured(
         winning_revisions(valid_readings(revisions)), days=F.collect_set(day), size=table_bytes()
     )

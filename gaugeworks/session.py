@@ -13,6 +13,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Readings compress about twentyfold, so a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # Nearly all readings are distinct, so a small first-level hash map only adds a missed lookup.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
 
 # Long-running streams remember days of readings, which belong on disk and not on the heap.

@@ -18,8 +18,9 @@ from gaugeworks.schema import LINE_SCHEMA, RAW_COLUMNS, SOURCE_NAMES
 from gaugeworks.session import configure
 from gaugeworks.sources.scratch import checkpoint_measured
 
-# Standard CSV quoting: inside double quotes, a doubled quote is one quote.
-_DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# Standard CSV quoting: inside double quotes, a doubled quote is one quote. Even in permissive
+# mode a line with more than `maxColumns` fields fails the job, as when a file lost its line breaks.
+_DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "maxColumns": str(1 << 20)}
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Headers are first looked for among this many lines, a filter that reaches the scan.

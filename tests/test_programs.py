@@ -71,6 +71,15 @@ def test_a_header_is_found_after_any_number_of_blank_lines(spark):
     assert rows(scanned, "file_id", "entity") == [(1, "RED"), (2, "OTRA")]
 
 
+def test_neither_an_endless_line_nor_broken_quoting_affects_other_lines(spark, tmp_path):
+    texts = ["Entidad,Municipio", "A" + ",x" * 50_000, 'B,"open', 'C,a"b,"c"d', "D,whole"]
+    (tmp_path / "a.csv").write_text("\n".join(texts))
+    lines = table(spark, [(1, *line) for line in enumerate(texts, start=1)], LINE_SCHEMA)
+    for scanned in (csv_scan(spark, str(tmp_path)), raw_rows(split_lines(lines))):
+        found = rows(scanned, "entity", "municipality")
+        assert len(found) == 4 and (found[0], found[-1]) == (("A", "x"), ("D", "whole"))
+
+
 def test_inferred_types_merge_the_codes_that_text_keeps_apart(spark, tmp_path):
     lines = [f"{code},2026 Jan 01 01:00:00 AM,2.5" for code in ("007", "7")]
     header = "CodigoEstacion,FechaObservacion,ValorObservado"

@@ -121,6 +121,14 @@ def test_a_refresh_rewrites_touched_days_only_and_drops_emptied_groups(spark, tm
     ]
 
 
+def test_a_refresh_takes_revisions_of_any_date(spark, tmp_path):
+    report = maintenance.daily_report_table(spark, str(tmp_path))
+    times = ["0001 Jan 01 12:00:00 AM", "1582 Oct 10 01:00:00 AM", "9999 Dec 31 11:59:59 PM"]
+    ancient = revisions(spark, *((number, 9, raw_row(time)) for number, time in enumerate(times)))
+    maintenance.refresh_daily_report(clean_observations(raw_table(spark, [])), ancient, report)
+    assert rows(report.read(), "year", "day") == [(1, 1), (1582, 10), (9999, 31)]
+
+
 def test_a_backfill_replaces_the_hours_it_covers(spark, tmp_path):
     def backfill(*raw):
         clean = clean_observations(raw_table(spark, raw))
