@@ -3,21 +3,22 @@
 import argparse
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeworks.operators.cleaning import valid_readings
 from gaugeworks.operators.maintenance import add_new_readings
 from gaugeworks.plans import catalog, inputs, upkeep
 from gaugeworks.programs.batch_reports import print_reports, run_batch_reports, write_reports
 from gaugeworks.programs.consumer import consume_to_console, consume_to_table
-from gaugeworks.programs.producer import publish_export
+from gaugeworks.programs.producer import publish_export, resend_repaired
 from gaugeworks.session import STATE_ON_DISK, set_defaults
 from gaugeworks.sources import tables
 from gaugeworks.sources.csv_export import csv_scan
 from gaugeworks.sources.topic import topic_source
 from gaugeworks.streaming import dew_point, rain, readings, silences
 from gaugeworks.streaming.hourly import DELAY
-from gaugeworks.streaming.sinks import TRIGGER, append_to_table
+from gaugeworks.streaming.sinks import TRIGGER, append_to_table, read_result
 
 # Each live table: how to start it, and how to load the lookup that it needs, if any.
 STREAMS = {
@@ -69,6 +70,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start(messages, *lookups, args.folder, args.trigger).query.awaitTermination()
 
 
+def _resend(spark: SparkSession, args: argparse.Namespace) -> None:
+    letters = read_result(spark, args.folder)
+    of_day = letters.where(F.to_date("received_at") == F.to_date(F.lit(args.day)))
+    resend_repaired(of_day, args.topic)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     add_new_readings(valid_readings(csv_scan(spark, args.export)), args.folder)
 
@@ -78,9 +85,16 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = catalog.jobs()[args.job](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(catalog.jobs()[args.job](spark, args.data_dir), args.output)
+
+
+def _show(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(read_result(spark, args.folder), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=False)
 
@@ -101,6 +115,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     export_help = "CSV file, folder or pattern, or a .parquet table of CSV lines"
     topic_help = "kafka://host:port/name, or a folder"
+    output_help = "write Parquet to this new folder instead of printing"
 
     def add(name: str, handler, summary: str, **options) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary, **options)
@@ -132,6 +147,11 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--max-per-batch", type=int, help="messages (broker) or files (folder)")
     _add_stream_options(stream)
 
+    resend = add("resend", _resend, "repair one day's dead letters and publish them again")
+    resend.add_argument("folder", help="folder of the dead-letters stream")
+    resend.add_argument("day", help="day on which they arrived, as 2026-01-31")
+    resend.add_argument("topic", help=topic_help)
+
     load = add("load", _load, "add the new readings of a CSV export to a clean table")
     load.add_argument("export", help=export_help)
     load.add_argument("folder", help="where the table is kept, partitioned by day")
@@ -141,6 +161,10 @@ def build_parser() -> argparse.ArgumentParser:
     update.add_argument("data_dir", help="folder of the stored tables")
     update.add_argument("folder", help="where the table is kept")
 
+    show = add("show", _show, "read a table that another command keeps")
+    show.add_argument("folder", help="the folder that was given to that command")
+    show.add_argument("--output", help=output_help)
+
     jobs = catalog.jobs()
     run = add(
         "run",
@@ -151,7 +175,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     run.add_argument("job", choices=jobs, metavar="job")
     run.add_argument("data_dir", help="folder of the stored tables")
-    run.add_argument("--output", help="write Parquet to this new folder instead of printing")
+    run.add_argument("--output", help=output_help)
     return parser
 
 

@@ -12,7 +12,7 @@ CELLS_PER_DEGREE = 4
 def has_position() -> Column:
     """Whether a row's coordinates are on the globe and not the (0, 0) placeholder; never null."""
     latitude, longitude = F.col("latitude"), F.col("longitude")
-    on_globe = latitude.between(-90, 90) & longitude.between(-180, 180)
+    on_globe = (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)
     return F.coalesce(on_globe & ((latitude != 0) | (longitude != 0)), F.lit(False))
 
 

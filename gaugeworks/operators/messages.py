@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.labels import PRECIPITATION
 from gaugeworks.functions.parsing import once, to_number, without_commas
-from gaugeworks.operators.cleaning import drop_incomplete, has_value, parse_timestamp
+from gaugeworks.operators.cleaning import drop_incomplete, filter_sensor, has_value, parse_timestamp
 from gaugeworks.schema import MESSAGE_ID, READING_COLUMNS, SOURCE_NAMES
 
 _VALUE_KEY = SOURCE_NAMES["observed_value"]
@@ -106,6 +107,17 @@ def stream_clean(messages: DataFrame, fields: Sequence[str] = READING_COLUMNS) -
     return decoded.transform(parse_timestamp).transform(drop_incomplete)
 
 
+def rain_readings(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The valid messages of the precipitation sensors as readings.
+
+    Decoding is the costly step, so it is skipped for payloads that neither spell out the word
+    nor could hide one of its capitals in a JSON escape.
+    """
+    text = F.col("payload").cast("string")
+    may_be_rain = text.contains(PRECIPITATION) | text.contains(r"\u004") | text.contains(r"\u005")
+    return filter_sensor(stream_clean(messages.where(may_be_rain), [*fields, "sensor"]))
+
+
 def dead_letters(messages: DataFrame) -> DataFrame:
     """Exactly the messages that `stream_clean` drops, each with the first `reason` that applies."""
     reason = (

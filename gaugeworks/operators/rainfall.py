@@ -106,28 +106,30 @@ def peak_rain_intensity(points: DataFrame, durations: Sequence[int] = (1, 6, 24)
         )
         return now - F.coalesce(before, F.lit(0))
 
-    periods = (
-        F.struct(
-            F.lit(hours).alias("duration_hours"),
-            within(hours, F.sum("value")).alias("mm"),
-            within(hours, F.count("value")).alias("n"),
+    def chunk_peak(hours: int) -> Column:
+        mm = round6(F.col(f"mm_{hours}"))
+        wettest_then_earliest = F.struct(
+            (-mm).alias("order"),
+            mm.alias("peak_mm"),
+            F.col("observed_at").alias("peak_end"),
+            F.col(f"n_{hours}").alias("n"),
         )
-        for hours in durations
-    )
-    chunked = (
+        peak = F.min(wettest_then_earliest)
+        return F.struct(F.lit(hours).alias("duration_hours"), peak.alias("peak"))
+
+    amounts = {"mm": F.sum("value"), "n": F.count("value")}
+    periods = {f"{name}_{h}": within(h, amounts[name]) for name in amounts for h in durations}
+    return (
         in_overlapping_chunks(points, before=max(durations) * HOUR)
         .withColumn("second", F.unix_seconds("observed_at"))
-        .withColumn("periods", F.array(*periods))
+        .withColumns(periods)
         .where("is_own")
-    )
-    mm = round6(F.col("mm"))
-    peak = F.min(F.struct(-mm, "observed_at", "n"))
-    return (
-        chunked.select(*SERIES, "observed_at", F.inline("periods"))
+        .groupBy(*SERIES, "chunk")
+        .agg(F.array(*map(chunk_peak, durations)).alias("peaks"))
+        .select(*SERIES, F.inline("peaks"))
         .groupBy(*SERIES, "duration_hours")
-        .agg(
-            F.max(mm).alias("peak_mm"), peak["observed_at"].alias("peak_end"), peak["n"].alias("n")
-        )
+        .agg(F.min("peak").alias("peak"))
+        .select(*SERIES, "duration_hours", "peak.peak_mm", "peak.peak_end", "peak.n")
     )
 
 

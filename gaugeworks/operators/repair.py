@@ -1,14 +1,15 @@
-"""Winning back the readings that cleaning drops only because their time is misspelt."""
+"""Winning back the readings that cleaning drops only because of how they are written."""
 
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.parsing import once, to_time
-from gaugeworks.operators.cleaning import has_value, parse_observations, valid_readings
+from gaugeworks.functions.parsing import once, to_number, to_time
+from gaugeworks.operators.cleaning import has_value, is_valid, parse_observations, valid_readings
 from gaugeworks.operators.joins import hint_by_size, table_bytes
-from gaugeworks.schema import POINT, READING_COLUMNS
+from gaugeworks.operators.messages import decode_messages
+from gaugeworks.schema import MESSAGE_ID, POINT, READING_COLUMNS
 from gaugeworks.sources.scratch import checkpoint_measured
 
 # The Spanish month abbreviations that differ from the English ones.
@@ -70,3 +71,27 @@ def repair_rejected_rows(raw: DataFrame) -> DataFrame:
         .otherwise("conflict")
     )
     return recovered.join(held, POINT, "left").select(*recovered.columns, status.alias("status"))
+
+
+def repair_dead_letters(letters: DataFrame) -> DataFrame:
+    """The readings in dead letters whose only faults are a quoted number or a misspelt time.
+
+    `repairs` lists what was done. A quoted number with a comma stays rejected, since the comma
+    may be a decimal one. Works on tables and streams alike.
+    """
+    written = F.col("observed_at")
+    return (
+        decode_messages(letters.withColumnRenamed("payload_text", "payload"))
+        .withColumn("respelt", once(F.when(to_time(written).isNull(), repaired_time(written))))
+        .withColumns(
+            {
+                "observed_at": F.coalesce("respelt.time", to_time(written)),
+                "value": F.coalesce("value", to_number(F.col("value_text"))),
+                "repairs": F.concat_ws(
+                    ",", F.when(F.isnotnull("value_text"), "quoted_number"), "respelt.repair"
+                ),
+            }
+        )
+        .where(is_valid())
+        .select(*MESSAGE_ID, *READING_COLUMNS, "repairs")
+    )

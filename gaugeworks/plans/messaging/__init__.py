@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.operators import delivery, messages
+from gaugeworks.operators import delivery, messages, repair
 from gaugeworks.plans import inputs
 from gaugeworks.programs.producer import publish_export
 from gaugeworks.schema import MESSAGE_ID, POINT, READING_COLUMNS, SERIES
@@ -58,10 +58,15 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select(*MESSAGE_ID, *READING_COLUMNS)
 
 
+def repair_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected messages that only have a quoted number or a misspelt time, repaired."""
+    return repair.repair_dead_letters(messages.dead_letters(tables.messages(spark, data_dir)))
+
+
 def topic_hourly_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly precipitation from the stored topic in batch, where no reading can be late."""
-    live = messages.stream_clean(tables.messages(spark, data_dir), ["sensor", "department"])
-    return hourly_precipitation(live)
+    rain = messages.rain_readings(tables.messages(spark, data_dir), ["department"])
+    return hourly_precipitation(rain)
 
 
 def batch_stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +77,8 @@ def batch_stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def watermark_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rain readings that arrived after their hour had closed, for four allowed delays."""
-    live = messages.stream_clean(tables.messages(spark, data_dir), ["sensor", "department"])
-    return delivery.watermark_loss_audit(live)
+    rain = messages.rain_readings(tables.messages(spark, data_dir), ["department"])
+    return delivery.watermark_loss_audit(rain)
 
 
 def message_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,27 +1,14 @@
-WITH spelt AS (
-    SELECT *, trim(observed_at) AS trimmed,
-           replace(replace(replace(replace(lower(trimmed), 'ene', 'jan'), 'abr', 'apr'),
-               'ago', 'aug'), 'dic', 'dec') AS english,
-           CASE WHEN regexp_full_match(english, '\d{4}-\d\d-\d\dt\d\d:\d\d:\d\d') THEN 'iso'
-                WHEN NOT regexp_full_match(english, '\d{4} \w{3} \d\d? \d\d?:\d\d:\d\d \w\w')
-                    THEN NULL
-                WHEN length(english) < 23 THEN 'single_digits'
-                WHEN english <> lower(trimmed) THEN 'spanish_month'
-                WHEN trimmed <> observed_at THEN 'padding' END AS repair
-    FROM observations
-),
-recovered AS (
-    SELECT DISTINCT station_code, sensor_code,
-           try_strptime(english, ['%Y %b %d %I:%M:%S %p', '%Y-%m-%dt%H:%M:%S']) AS observed_at,
+WITH recovered AS (
+    SELECT DISTINCT station_code, sensor_code, meant AS observed_at,
            TRY_CAST(replace(observed_value, ',', '') AS DOUBLE) AS value,
            station_name, department, municipality, hydro_zone,
            TRY_CAST(latitude AS DOUBLE) AS latitude, TRY_CAST(longitude AS DOUBLE) AS longitude,
-           sensor, unit, entity, spelt.observed_at AS written, repair
-    FROM spelt
-    WHERE repair IS NOT NULL
+           sensor, unit, entity, written, repair
+    FROM observations o JOIN respelt_times ON written = o.observed_at
+    WHERE repair IS NOT NULL AND meant IS NOT NULL
 )
 SELECT r.*, CASE WHEN count(v.value) = 0 THEN 'new'
                  WHEN bool_and(v.value = r.value) THEN 'known' ELSE 'conflict' END AS status
 FROM recovered r LEFT JOIN valid v USING (station_code, sensor_code, observed_at)
-WHERE r.observed_at IS NOT NULL AND NOT isnan(r.value)
+WHERE NOT isnan(r.value)
 GROUP BY ALL

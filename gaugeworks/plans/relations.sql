@@ -196,6 +196,20 @@ live AS (
     )
     WHERE observed_at IS NOT NULL AND NOT isnan(value)
 ),
+respelt_times AS (
+    SELECT *, try_strptime(english, ['%Y %b %d %I:%M:%S %p', '%Y-%m-%dt%H:%M:%S']) AS meant
+    FROM (
+        SELECT written, trim(written) AS trimmed,
+               replace(replace(replace(replace(lower(trimmed), 'ene', 'jan'), 'abr', 'apr'),
+                   'ago', 'aug'), 'dic', 'dec') AS english,
+               CASE WHEN regexp_full_match(english, '\d{4}-\d\d-\d\dt\d\d:\d\d:\d\d') THEN 'iso'
+                    WHEN length(english) < 23 THEN 'single_digits'
+                    WHEN english <> lower(trimmed) THEN 'spanish_month'
+                    WHEN trimmed <> written THEN 'padding' END AS repair
+        FROM (SELECT observed_at AS written FROM observations UNION SELECT observed_at FROM decoded)
+    )
+    WHERE repair = 'iso' OR regexp_full_match(english, '\d{4} \w{3} \d\d? \d\d?:\d\d:\d\d \w\w')
+),
 live_rain AS (
     SELECT *, date_trunc('hour', observed_at) AS window_start,
            window_start + INTERVAL 1 HOUR AS window_end

@@ -1,8 +1,11 @@
-"""The producer: publish a CSV export to a topic."""
+"""The producer: publish a CSV export, or repaired dead letters, to a topic."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gaugeworks.functions.parsing import TIME_FORMAT
 from gaugeworks.operators.messages import to_messages
+from gaugeworks.operators.repair import repair_dead_letters
 from gaugeworks.sources.csv_export import csv_scan
 from gaugeworks.sources.topic import topic_publish
 
@@ -14,3 +17,16 @@ def publish_export(spark: SparkSession, location: str, topic: str) -> None:
     is written.
     """
     topic_publish(to_messages(csv_scan(spark, location)), topic)
+
+
+def resend_repaired(letters: DataFrame, topic: str) -> None:
+    """Publish a valid message for each dead letter that can be repaired.
+
+    Nothing records what was sent, so pass each dead letter only once.
+    """
+    as_text = {
+        "observed_at": F.date_format("observed_at", TIME_FORMAT),
+        "value": F.col("value").cast("string"),
+    }
+    repaired = repair_dead_letters(letters).withColumns(as_text)
+    topic_publish(to_messages(repaired.withColumnRenamed("value", "observed_value")), topic)

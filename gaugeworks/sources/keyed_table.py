@@ -37,15 +37,16 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
-        return bool(self._live_folders())
+        return bool(_live_folders(self.spark, self.path))
 
     def has_label(self, label: str) -> bool:
         """Whether the latest write had this label, which tells a replayed batch from a new one."""
-        return any(folder.endswith(f"-{label}") for folder in self._live_folders()[-1:])
+        latest = _live_folders(self.spark, self.path)[-1:]
+        return any(folder.endswith(f"-{label}") for folder in latest)
 
     def read(self) -> DataFrame:
         """The current rows. Only the changes are aggregated, never the bulk of the table."""
-        folders = self._live_folders()
+        folders = _live_folders(self.spark, self.path)
         if not folders:
             nothing = self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row"))
             return nothing.select("row.*")
@@ -68,7 +69,7 @@ class KeyedTable:
         if superseded is not None:
             deletions = superseded.select(*self.key, F.lit(True).alias(_DELETED))
             change = change.unionByName(deletions, allowMissingColumns=True)
-        earlier = self._live_folders()
+        earlier = _live_folders(self.spark, self.path)
         self._write(change, label, dirname(earlier[0]) if earlier else None)
         if len(earlier) >= self.compact_after:
             self.compact()
@@ -84,13 +85,14 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Start a new generation with the current rows, under the latest write's label."""
-        folders = self._live_folders()
+        folders = _live_folders(self.spark, self.path)
         if len(folders) > 1:
             label = basename(folders[-1]).partition("-")[2]
             self._write(self.read().withColumn(_DELETED, F.lit(False)), _SNAPSHOT + label, None)
 
     def _write(self, rows: DataFrame, label: str, generation: str | None) -> None:
         generation = generation or self._next_folder(self.path, "generation")
+        rows = rows.withMetadata(_DELETED, {"key": list(self.key)})
         rows.write.option(_MARK_SUCCESS, "true").parquet(self._next_folder(generation, label))
 
     def _next_folder(self, parent: str, label: str) -> str:
@@ -98,10 +100,21 @@ class KeyedTable:
         number = int(basename(begun[-1]).partition("-")[0]) + 1 if begun else 0
         return f"{parent}/{number:09d}-{label}"
 
-    def _live_folders(self) -> list[str]:
-        generations = files.matching(self.spark, f"{files.escape_glob(self.path)}/*-generation")
-        for generation in reversed(generations):
-            markers = files.matching(self.spark, f"{files.escape_glob(generation)}/*/_SUCCESS")
-            if markers:
-                return [dirname(marker) for marker in markers]
-        return []
+
+def open_table(spark: SparkSession, path: str) -> KeyedTable | None:
+    """The table at `path` with the schema and key that it was written with, or None."""
+    folders = _live_folders(spark, path)
+    if not folders:
+        return None
+    stored = spark.read.parquet(folders[-1]).schema
+    schema = StructType([field for field in stored if field.name != _DELETED])
+    return KeyedTable(spark, path, schema, stored[_DELETED].metadata["key"])
+
+
+def _live_folders(spark: SparkSession, path: str) -> list[str]:
+    """The finished writes of the newest generation that has any, oldest first."""
+    for generation in reversed(files.matching(spark, f"{files.escape_glob(path)}/*-generation")):
+        markers = files.matching(spark, f"{files.escape_glob(generation)}/*/_SUCCESS")
+        if markers:
+            return [dirname(marker) for marker in markers]
+    return []

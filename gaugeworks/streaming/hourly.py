@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from gaugeworks.operators.cleaning import filter_sensor
 from gaugeworks.operators.joins import join_null_safe
-from gaugeworks.operators.messages import stream_clean
+from gaugeworks.operators.messages import rain_readings
 from gaugeworks.session import overridden
 from gaugeworks.sources.keyed_table import KeyedTable
 from gaugeworks.streaming.sinks import (
@@ -60,7 +60,7 @@ def hourly_precipitation(
 
 
 def _from_messages(messages: DataFrame, **options) -> DataFrame:
-    return hourly_precipitation(stream_clean(messages, ["sensor", "department"]), **options)
+    return hourly_precipitation(rain_readings(messages, ["department"]), **options)
 
 
 def start_hourly_precipitation(

@@ -6,8 +6,7 @@ from pyspark.sql.types import StructType
 
 from gaugeworks.functions.clock import HOUR, period_number
 from gaugeworks.functions.numeric import is_finite, round6
-from gaugeworks.operators.cleaning import filter_sensor
-from gaugeworks.operators.messages import stream_clean
+from gaugeworks.operators.messages import rain_readings
 from gaugeworks.operators.spans import merge_spans
 from gaugeworks.schema import POINT, SERIES
 from gaugeworks.sources.keyed_table import KeyedTable
@@ -29,7 +28,7 @@ EVENT_SCHEMA = (
 
 def wet_readings(messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """The readings of rain, once per gauge, time and value."""
-    rain = filter_sensor(stream_clean(messages, [*SERIES, "sensor"])).dropna(subset=SERIES)
+    rain = rain_readings(messages, SERIES).dropna(subset=SERIES)
     wet = rain.where((F.col("value") > 0) & is_finite(F.col("value")))
     return first_deliveries(wet, [*POINT, "value"], lateness)
 

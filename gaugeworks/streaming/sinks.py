@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gaugeworks.session import is_local, overridden
-from gaugeworks.sources.keyed_table import KeyedTable
+from gaugeworks.session import configure, is_local, overridden
+from gaugeworks.sources import files
+from gaugeworks.sources.keyed_table import KeyedTable, open_table
 
 TRIGGER = "10 seconds"
 
@@ -35,6 +36,13 @@ def checkpoint_path(folder: str) -> str:
     return f"{folder}/checkpoint"
 
 
+def read_result(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of the table that any job keeps in a folder, also while the job runs."""
+    path = table_path(folder) if files.exists(spark, table_path(folder)) else folder
+    keyed = open_table(configure(spark), path)
+    return keyed.read() if keyed else spark.read.parquet(path)
+
+
 def stream_update_sink(
     stream: DataFrame,
     on_batch: Callable[[DataFrame, int], None] | None = None,

@@ -86,6 +86,17 @@ def test_every_message_is_either_clean_or_a_dead_letter(spark):
     ]
 
 
+def test_rain_is_recognised_however_its_sensor_is_escaped(spark):
+    plain = payload(sensor="PRECIPITACI")
+    escaped = [
+        plain.replace(b"PRECIPITACI", "PRECIPITACI".replace(c, f"\\u{ord(c):04x}").encode())
+        for c in "PRECITA"
+    ]
+    elsewhere = payload(sensor="NIVEL", station_name="PRECIPITACI")
+    rain = messages.rain_readings(as_messages(spark, [plain, *escaped, elsewhere]), [])
+    assert rows(rain, "sensor") == [("PRECIPITACI",)] * 8
+
+
 def test_a_table_without_values_is_not_normalised(spark):
     raw = raw_table(spark, [raw_row()]).drop("observed_value")
     assert messages.normalize_value(raw).columns == raw.columns

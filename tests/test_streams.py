@@ -184,3 +184,26 @@ def test_stream_command_keeps_a_table(spark, topic):
         main(["stream", "dead-letters", str(topic.path), topic.job_folder, "--once"])
     stored = spark.read.parquet(str(Path(topic.job_folder) / "table"))
     assert rows(stored, "reason") == [("empty",)]
+
+
+def test_show_command_reads_the_current_rows_of_an_updated_table(spark, topic, tmp_path):
+    topic.run(readings.start_latest_readings, message(at(0)), message(at(0), station_code="002"))
+    topic.run(readings.start_latest_readings, message(at(1), 7))
+    main(["show", topic.job_folder, "--output", str(tmp_path / "plain")])
+    shown = spark.read.parquet(str(tmp_path / "plain"))
+    assert rows(shown, "station_code", "value") == [("001", 7), ("002", 1)]
+
+
+def test_resent_dead_letters_reach_the_clean_table(topic, tmp_path):
+    # Made-up faults: a quoted number, that with an ISO time, a decimal comma, and another day's.
+    topic.deliver(
+        message(at(1), "2.5"),
+        message("2026-01-01T02:00:00", "3", received=at(2)),
+        message(at(3), "1,5"),
+        message(at(24), "4"),
+    )
+    letters = str(tmp_path / "letters")
+    readings.start_dead_letters(topic.stream(), letters, trigger=None).finish()
+    main(["resend", letters, "2026-01-01", str(topic.path)])
+    clean = topic.run(readings.start_clean_readings)
+    assert rows(clean, "observed_at", "value") == [(at(1), 2.5), (at(2), 3)]
