@@ -4,8 +4,9 @@ Each function sets an `event_time` column. A stateful step that has this column
 rejects the rows, and forgets the state, that the watermark has passed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +49,26 @@ def first_deliveries(
 
     A reading is remembered until it is late, so no repeat ever gets through.
     """
-    return guarded_watermark(readings, lateness).select(*identity, "event_time").dropDuplicates()
+    timed = guarded_watermark(_collapse_nearby_copies(readings, identity), lateness)
+    return timed.select(*identity, "event_time").dropDuplicates()
+
+
+def _collapse_nearby_copies(readings: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Within each Arrow batch, one row per `identity`, with its latest arrival.
+
+    On a stream, `dropDuplicates` combines nothing before its shuffle. A sender that repeats one
+    message in a loop would otherwise put all those copies into a single task.
+    """
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(list(identity), use_threads=False)
+            distinct = groups.aggregate([("received_at", "max")])
+            in_order = distinct.select([*identity, "received_at_max"])
+            yield from in_order.rename_columns(batch.schema.names).to_batches()
+
+    arrivals = readings.select(*identity, "received_at")
+    return arrivals.mapInArrow(collapse, arrivals.schema)
 
 
 def in_windows(watermarked: DataFrame, width: str, slide: str | None = None) -> DataFrame:

@@ -129,6 +129,13 @@ def test_heavy_rain_adds_up_across_restarts(topic):
     assert run(message(at(11), 1)) == [(at(9), 20.9), (at(10), 21)]
 
 
+def test_a_flood_of_copies_collapses_before_it_reaches_the_state(topic):
+    copies = (message(at(), 25, received=at(0, 0, second)) for second in range(5000))
+    assert rows(topic.run(rain.start_rain_events, *copies), "total_mm", "n") == [(25, 1)]
+    (state,) = topic.job.query.lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_late_reading_joins_two_rain_events(topic):
     def run(*messages):
         events = topic.run(rain.start_rain_events, *messages)
