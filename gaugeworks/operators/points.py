@@ -29,6 +29,11 @@ def rain_points(readings: DataFrame) -> DataFrame:
     return series_points(filter_sensor(readings).where(F.col("value") >= 0))
 
 
+def wet_points(readings: DataFrame) -> DataFrame:
+    """The rain points above 0. Most readings are dry, and totals can do without shuffling them."""
+    return series_points(filter_sensor(readings).where(F.col("value") > 0))
+
+
 def in_chunks(rows: DataFrame) -> DataFrame:
     """Add the `chunk` that each row's `observed_at` falls in."""
     return rows.withColumn("chunk", period_number("observed_at", CHUNK_SECONDS))

@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numeric import percent, value_statistics
-from gaugeworks.operators.cleaning import filter_sensor
+from gaugeworks.operators.cleaning import filter_sensor, has_value, parse_number, parse_timestamp
 from gaugeworks.schema import CALENDAR_DAY, MEASUREMENT
 
-PREVIEW_LABELS = ["sensor", "department", "municipality"]
-PREVIEW_COLUMNS = [*MEASUREMENT, *PREVIEW_LABELS]
+PREVIEW_COLUMNS = [*MEASUREMENT, "sensor", "department", "municipality"]
 DAY_AND_SENSOR = [*CALENDAR_DAY, "sensor"]
 MONTH_AND_DEPARTMENT = ["year", "month", "department"]
 
@@ -29,6 +28,24 @@ def preview(clean: DataFrame, n: int = 10) -> DataFrame:
     return ordered_head(clean.select(PREVIEW_COLUMNS), PREVIEW_COLUMNS, n)
 
 
+def earliest_rows(raw: DataFrame, n: int = 10) -> DataFrame:
+    """The raw rows at the `n` earliest valid times, which are all that a preview needs cleaned.
+
+    Each distinct text is parsed once. A time's few spellings, which differ only in letter case,
+    then become a filter that reaches the scan.
+    """
+    texts = parse_number(raw).where(has_value()).select("observed_at").distinct()
+    earliest = (
+        parse_timestamp(texts.withColumn("written", F.col("observed_at")))
+        .where(F.isnotnull("observed_at"))
+        .groupBy("observed_at")
+        .agg(F.collect_list("written").alias("spellings"))
+        .transform(ordered_head, ["observed_at"], n)
+    )
+    spellings = [text for time in earliest.select("spellings").collect() for text in time.spellings]
+    return raw.where(F.col("observed_at").isin(spellings))
+
+
 def grouped_statistics(readings: DataFrame, keys: Sequence[str], stddev: bool = True) -> DataFrame:
     """Mean, extremes, optionally the sample deviation, and count of the values per group."""
     return readings.groupBy(*keys).agg(*value_statistics(F.col("value"), stddev))

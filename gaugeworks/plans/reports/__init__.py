@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeworks.operators import outliers, reports
+from gaugeworks.operators import cleaning, outliers, reports
 from gaugeworks.plans import inputs
 from gaugeworks.programs.batch_reports import run_batch_reports, write_reports
 from gaugeworks.schema import READING_COLUMNS
@@ -18,7 +18,8 @@ def batch_reports_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten earliest clean readings."""
-    return reports.preview(inputs.clean(spark, data_dir, reports.PREVIEW_LABELS))
+    earliest = reports.earliest_rows(tables.observations(spark, data_dir))
+    return reports.preview(cleaning.clean_observations(earliest))
 
 
 def daily_sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from gaugeworks.operators import (
     stations,
     storms,
 )
+from gaugeworks.operators.points import wet_points
 from gaugeworks.plans import inputs
 from gaugeworks.schema import POSITION
 from gaugeworks.sources import tables
@@ -47,7 +48,7 @@ def wettest_gauge_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three highest daily rainfall totals of each department and month."""
     clean = inputs.clean(spark, data_dir, ["station_code", "department"])
     departments = stations.majority_label(clean, "department")
-    return rainfall.wettest_gauge_days(inputs.rain(spark, data_dir), departments)
+    return rainfall.wettest_gauge_days(wet_points(inputs.valid(spark, data_dir)), departments)
 
 
 def peak_rain_intensity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,6 +113,13 @@ def test_sensor_filter_is_case_sensitive(spark):
     assert rows(kept, "sensor") == [("PRECIPITACIÓN",), ("SAT - PRECIPITACION",)]
 
 
+def test_the_earliest_rows_include_every_spelling_and_skip_times_without_a_value(spark):
+    spellings = [time_text(at(1)), time_text(at(1)).lower(), time_text(at(1)).upper()]
+    raw = [raw_row(at(0), "NaN"), *map(raw_row, [*spellings, at(2), at(3), "soon", None])]
+    earliest = reports.earliest_rows(raw_table(spark, raw), n=2)
+    assert {text for (text,) in rows(earliest, "observed_at")} == {*spellings, time_text(at(2))}
+
+
 def test_ranking_puts_the_wettest_first_and_breaks_ties_by_name(spark):
     readings = [("B", "2"), ("A", "1"), ("A", "3"), (None, "2"), ("C", "9")]
     raw = raw_table(spark, [raw_row(value=mm, department=name) for name, mm in readings])
