@@ -166,11 +166,12 @@ def build_parser() -> argparse.ArgumentParser:
     show.add_argument("--output", help=output_help)
 
     jobs = catalog.jobs()
+    summaries = (f"  {name}: {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
     run = add(
         "run",
         _run,
         "run a ready-made job on the stored tables",
-        epilog="jobs:\n" + "\n".join(f"  {name}: {job.__doc__}" for name, job in jobs.items()),
+        epilog="\n".join(["jobs:", *summaries]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     run.add_argument("job", choices=jobs, metavar="job")

@@ -9,13 +9,22 @@ from gaugeworks.functions.geo import has_position
 from gaugeworks.functions.labels import fold_label
 from gaugeworks.functions.numeric import percent
 from gaugeworks.functions.parsing import once, to_number, to_time
-from gaugeworks.operators.cleaning import count_copies, has_value, is_valid, parse_observations
+from gaugeworks.operators.cleaning import (
+    count_copies,
+    has_value,
+    is_valid,
+    parse_observations,
+    valid_readings,
+)
 from gaugeworks.operators.reports import reading_counts
 from gaugeworks.schema import MEASUREMENT, POINT, POSITION, SERIES
 from gaugeworks.sources.scratch import checkpoint
 
 LABEL_FIELDS = ["sensor", "unit", "department", "municipality", "station_name"]
 
+# A number with one comma that cannot be a thousands separator, as in "1,5" or "0,125".
+_DECIMAL_COMMA = r"^ *[+-]?([0-9]+,([0-9]{1,2}|[0-9]{4,})|0,[0-9]{3}) *\z"
+
 
 def with_rejection_reason(raw: DataFrame) -> DataFrame:
     """Every raw row unchanged, with the first `reason` why it is invalid, or null if it is not."""
@@ -53,6 +62,27 @@ def station_quality_scorecard(raw: DataFrame) -> DataFrame:
     )
 
 
+def decimal_comma_audit(raw: DataFrame) -> DataFrame:
+    """Per operator and kind of sensor, the valid rows that were written with a decimal comma.
+
+    Cleaning takes every comma for a thousands separator, so it reads these ten or more times too
+    large. `avg_as_read` and `avg_as_meant` are their mean value either way. Repeats count.
+    """
+    written = F.col("observed_value")
+    meant = to_number(F.replace(written, F.lit(","), F.lit(".")))
+    misread = raw.where(written.contains(",") & written.rlike(_DECIMAL_COMMA))
+    return (
+        valid_readings(misread.withColumn("meant", meant))
+        .groupBy("entity", "sensor", "unit")
+        .agg(
+            F.count("*").alias("n"),
+            F.count_distinct("station_code").alias("n_stations"),
+            F.avg("value").alias("avg_as_read"),
+            F.avg("meant").alias("avg_as_meant"),
+        )
+    )
+
+
 def conflicting_readings(clean: DataFrame) -> DataFrame:
     """The instants at which one series has two or more different values."""
     return (

@@ -8,7 +8,11 @@ from gaugeworks.sources import csv_export, tables
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV export as one raw table, whatever each file's column order."""
+    """The CSV export as one raw table, whatever each file's column order.
+
+    One row per data line, with its `file_id` and the 13 fields as unchanged text, so that codes
+    keep their leading zeros.
+    """
     return csv_export.csv_scan(spark, tables.export_location(data_dir))
 
 
@@ -49,5 +53,9 @@ def filter_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole cleaning chain: typed, complete and distinct readings with calendar parts."""
+    """The whole cleaning chain: typed, complete and distinct readings with calendar parts.
+
+    Every report starts from these rows. Two spellings of one reading collapse, while two different
+    values for one instant both stay.
+    """
     return cleaning.clean_observations(tables.observations(spark, data_dir))

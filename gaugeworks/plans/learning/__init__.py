@@ -8,28 +8,46 @@ from gaugeworks.plans import inputs
 
 
 def station_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stations in four climate types, by their mean temperature and daily range."""
+    """Stations in four climate types, by their mean temperature and daily range.
+
+    A department can reach from coast to mountain, so these are fairer groups for comparing
+    stations.
+    """
     temperatures = inputs.plausible(spark, data_dir, "temperature")
     return climate.climate_clusters(climate.temperature_profiles(temperatures))
 
 
 def rain_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of rain per gauge and held-out hour, beside what happened."""
+    """The chance of rain per gauge and held-out hour, beside what happened.
+
+    The model learns from the hours before `models.SPLIT`, so the result is a fair test of it.
+    """
     return rain.rain_next_hour(inputs.rain(spark, data_dir))
 
 
 def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three-hour temperature forecast per station and held-out hour, beside what happened."""
+    """The three-hour temperature forecast per station and held-out hour, beside what happened.
+
+    The model learns from the hours before `models.SPLIT`, so the result is a fair test of it.
+    """
     return temperature.temperature_forecast(inputs.plausible(spark, data_dir, "temperature"))
 
 
 def sensor_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensors that drift away from their neighbours, since when and by how much."""
+    """The sensors that drift away from their neighbours, since when and by how much.
+
+    Slow drift passes every check of single readings. The result is a list of sensors to
+    recalibrate.
+    """
     readings = inputs.plausible(spark, data_dir, *drift.TOLERANCES)
     return drift.sensor_drift_detection(readings, inputs.positions(spark, data_dir))
 
 
 def neighbour_gap_filling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate and its uncertainty for every hour that a sensor lost in a long outage."""
+    """An estimate and its uncertainty for every hour that a sensor lost in a long outage.
+
+    It completes records whose gaps are too long to interpolate. `witnesses` names what each rests
+    on.
+    """
     readings = inputs.plausible(spark, data_dir, *LEVELS)
     return gap_filling.neighbour_gap_filling(readings, inputs.positions(spark, data_dir))

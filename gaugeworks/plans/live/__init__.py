@@ -25,60 +25,96 @@ def stream_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A growing table of the topic's typed, complete readings."""
+    """A growing table of the topic's typed, complete readings.
+
+    Each valid message is appended once, however late, so that later jobs need not decode JSON.
+    """
     return _catch_up(readings.start_clean_readings, spark, data_dir)
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that cleaning drops, with the reason."""
+    """The messages that cleaning drops, with the reason.
+
+    Each is kept once with its payload, so that nothing is lost silently and it can be sent again.
+    """
     return _catch_up(readings.start_dead_letters, spark, data_dir)
 
 
 def stream_hourly_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the consumer: mean precipitation per hour and department."""
+    """Run the consumer: mean precipitation per hour and department.
+
+    Each row is the last update of its hour and department. A redelivered message counts again.
+    """
     folder = scratch_path(spark, "stream")
     return consume_to_table(spark, tables.topic_location(data_dir), folder, trigger=None)
 
 
 def replay_hourly_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the archive to a new topic, and run the consumer on it."""
+    """Publish the archive to a new topic, and run the consumer on it.
+
+    A rehearsal of the whole live path on past data. All messages are there at the start, so none
+    is late.
+    """
     topic = scratch_path(spark, "topic")
     topic_publish(to_messages(tables.observations(spark, data_dir)), topic)
     return consume_to_table(spark, topic, scratch_path(spark, "stream"), trigger=None)
 
 
 def stream_deduplicated_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily sensor report from the topic, with redelivered readings counted once."""
+    """The daily sensor report from the topic, with redelivered readings counted once.
+
+    It gives today's figures by the batch report's rules, without waiting for the export.
+    """
     return _catch_up(readings.start_daily_sensor_stats, spark, data_dir)
 
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for each live reading outside the band that the archive gives its sensor."""
+    """An alert for each live reading outside the band that the archive gives its sensor.
+
+    The bands are fixed when the stream starts. `side` says whether the reading was low or high.
+    """
     bands = inputs.bands(spark, data_dir)
     return _catch_up(readings.start_outlier_alerts, spark, data_dir, bands)
 
 
 def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current conditions: the newest reading of every sensor of every station."""
+    """Current conditions: the newest reading of every sensor of every station.
+
+    One row per series, for a dashboard. Neither a late reading nor a clock set ahead displaces it.
+    """
     return _catch_up(readings.start_latest_readings, spark, data_dir)
 
 
 def stream_heavy_rain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gauges and three-hour windows with 20 mm of rain or more."""
+    """The gauges and three-hour windows with 20 mm of rain or more.
+
+    A flash-flood warning. Windows start on every hour, and an alert appears while its window is
+    open.
+    """
     return _catch_up(rain.start_heavy_rain_alerts, spark, data_dir)
 
 
 def stream_rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each gauge's rain events, separated by more than six dry hours."""
+    """Each gauge's rain events, separated by more than six dry hours.
+
+    One row per event with its start, end, total and peak, the event still going on included.
+    """
     return _catch_up(rain.start_rain_events, spark, data_dir)
 
 
 def stream_station_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When stations stopped sending for more than three hours, and when they came back."""
+    """When stations stopped sending for more than three hours, and when they came back.
+
+    It tells maintenance about a dead link while it lasts: `resumed_at` is null until then.
+    """
     return _catch_up(silences.start_station_silences, spark, data_dir)
 
 
 def stream_dew_point(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dew point of every station and time with both a temperature and a humidity."""
+    """The dew point of every station and time with both a temperature and a humidity.
+
+    The two arrive as separate messages, in any order. A temperature near the dew point warns of
+    fog.
+    """
     specs = tables.sensor_specs(spark, data_dir)
     return _catch_up(dew_point.start_dew_point, spark, data_dir, specs)

@@ -46,20 +46,31 @@ def publish_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_csv_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the producer on the CSV export, and return the messages that the topic then holds."""
+    """Run the producer on the CSV export, and return the messages that the topic then holds.
+
+    Every data line becomes one message. A row holds its JSON text and decoded fields, with a value
+    that is no number in `value_text`.
+    """
     destination = scratch_path(spark, "topic")
     publish_export(spark, tables.export_location(data_dir), destination)
     return _read_back(topic.topic_read(spark, destination))
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 13 fields of every stored message, null where they cannot be read."""
+    """The 13 fields of every stored message, null where they cannot be read.
+
+    No message is dropped, which makes this the place to look at what senders really wrote.
+    """
     decoded = messages.decode_messages(tables.messages(spark, data_dir))
     return decoded.select(*MESSAGE_ID, *READING_COLUMNS)
 
 
 def repair_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rejected messages that only have a quoted number or a misspelt time, repaired."""
+    """The rejected messages that only have a quoted number or a misspelt time, repaired.
+
+    One row per recovered reading, with the `repairs` that it took. The `resend` command publishes
+    them.
+    """
     return repair.repair_dead_letters(messages.dead_letters(tables.messages(spark, data_dir)))
 
 
@@ -70,18 +81,29 @@ def topic_hourly_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per station and day, the readings that only the archive or only the topic saw."""
+    """Per station and day, the readings that only the archive or only the topic saw.
+
+    It explains why live and batch figures differ, and counts the repeats that a stream takes
+    twice.
+    """
     live = messages.stream_clean(tables.messages(spark, data_dir), SERIES)
     return delivery.batch_stream_reconciliation(inputs.valid(spark, data_dir), live)
 
 
 def watermark_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rain readings that arrived after their hour had closed, for four allowed delays."""
+    """The rain readings that arrived after their hour had closed, for four allowed delays.
+
+    One row per delay and department, for choosing how long the consumer should wait.
+    """
     rain = messages.rain_readings(tables.messages(spark, data_dir), ["department"])
     return delivery.watermark_loss_audit(rain)
 
 
 def message_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late readings reach the topic, per operator and day."""
+    """How late readings reach the topic, per operator and day.
+
+    It shows whose links are slow. Counts and the maximum are exact; the percentiles come from a
+    sketch.
+    """
     live = messages.stream_clean(tables.messages(spark, data_dir), ["entity"])
     return delivery.message_delay_percentiles(live)

@@ -18,67 +18,117 @@ from gaugeworks.sources import csv_export, tables
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each export file's column types, and the codes that such types would damage."""
+    """Each export file's column types, and the codes that such types would damage.
+
+    One row per file and header column, for noticing that an export has changed its layout.
+    """
     export = csv_export.read_export(spark, tables.export_location(data_dir))
     return column_types.infer_column_types(export.headers, export.records)
 
 
 def station_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What cleaning removes, by station and cause."""
+    """What cleaning removes, by station and cause.
+
+    One row per station code, to show where the bad data comes from.
+    """
     return quality.station_quality_scorecard(tables.observations(spark, data_dir))
 
 
 def repair_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rejected readings whose time can be repaired, and whether the archive lacks them."""
+    """The rejected readings whose time can be repaired, and whether the archive lacks them.
+
+    Many unreadable times are only misspelt. Rows with the status `new` fill real holes in their
+    series.
+    """
     return repair.repair_rejected_rows(tables.observations(spark, data_dir))
 
 
+def decimal_comma_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values with a decimal comma, which cleaning reads far too large.
+
+    One row per operator, sensor and unit, to show whose exports need another number format.
+    """
+    return quality.decimal_comma_audit(tables.observations(spark, data_dir))
+
+
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The instants at which one sensor reported different values."""
+    """The instants at which one sensor reported different values.
+
+    Removing repeats leaves these in place, so the reports count them all. One row per series and
+    time.
+    """
     return quality.conflicting_readings(inputs.clean(spark, data_dir, SERIES))
 
 
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spellings of each label, mapped to the most frequent one."""
+    """The spellings of each label, mapped to the most frequent one.
+
+    Variants in case, accents or spaces split report groups and slip past the precipitation filter.
+    """
     return quality.label_variants(tables.observations(spark, data_dir))
 
 
 def range_and_spike_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Physically impossible readings and isolated spikes."""
+    """Physically impossible readings and isolated spikes.
+
+    One row per faulty value. A percentile band could not tell these from real extremes.
+    """
     specs = tables.sensor_specs(spark, data_dir)
     return quantities.range_and_spike_check(inputs.valid(spark, data_dir), specs)
 
 
 def time_of_day_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings that are unusual for their own sensor at that time of day."""
+    """Readings that are unusual for their own sensor at that time of day.
+
+    A value that is ordinary for the network can be absurd for a mountain station at night.
+    """
     return outliers.time_of_day_outliers(inputs.points(spark, data_dir))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which a sensor kept reporting one value."""
+    """The periods in which a sensor kept reporting one value.
+
+    A jammed sensor passes every range check. One row per run of six hours and six points or more.
+    """
     return series.stuck_sensor_runs(inputs.points(spark, data_dir))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's outages, measured against its usual reporting interval."""
+    """Each sensor's outages, measured against its usual reporting interval.
+
+    One row per gap, with the readings before and after it and the number that are missing.
+    """
     return series.reporting_gaps(inputs.points(spark, data_dir))
 
 
 def monthly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of its expected readings that each sensor delivered, per month."""
+    """The share of its expected readings that each sensor delivered, per month.
+
+    It says which monthly figures can be trusted, and whether operators meet their targets.
+    """
     return series.monthly_completeness(inputs.points(spark, data_dir))
 
 
 def trimmed_daily_sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily sensor report without outliers."""
+    """The daily sensor report without outliers.
+
+    One error code such as -999 would otherwise distort a day. `n_outliers` counts what was left
+    out.
+    """
     return outliers.trimmed_daily_sensor_stats(inputs.clean(spark, data_dir, ["sensor"]))
 
 
 def trailing_percentile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentile bands that follow the season: per sensor and day, over the last seven days."""
+    """Percentile bands that follow the season: per sensor and day, over the last seven days.
+
+    A band over all time would call a whole wet season unusual. The percentiles come from a sketch.
+    """
     return trailing.trailing_percentile_bands(inputs.clean(spark, data_dir, ["sensor"]))
 
 
 def sigma_clipped_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' normal range, after removing outliers until none is left."""
+    """Each series' normal range, after removing outliers until none is left.
+
+    Unlike a percentile band, this takes nothing from a series that has no outliers.
+    """
     return clipping.sigma_clipped_bands(inputs.points(spark, data_dir))

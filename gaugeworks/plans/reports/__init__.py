@@ -11,19 +11,30 @@ from gaugeworks.sources.scratch import scratch_path
 
 
 def batch_reports_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the batch program on the CSV export, and return its reports stacked in one table."""
+    """Run the batch program on the CSV export, and return its reports stacked in one table.
+
+    The head of each report is also written as CSV. `report` numbers them from 2 to 8, no group is
+    cut off, and the columns that a report does not use are null.
+    """
     deliver = write_reports(scratch_path(spark, "reports"))
     return run_batch_reports(spark, tables.export_location(data_dir), deliver)
 
 
 def preview_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten earliest clean readings."""
+    """The ten earliest clean readings.
+
+    A repeatable look at what cleaning produced. Clocks that were reset show up here first.
+    """
     earliest = reports.earliest_rows(tables.observations(spark, data_dir))
     return reports.preview(cleaning.clean_observations(earliest))
 
 
 def daily_sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, extremes, deviation and count per day and sensor."""
+    """Mean, extremes, deviation and count per day and sensor.
+
+    The day-to-day overview of the network: all stations and units of a sensor description are
+    pooled.
+    """
     return reports.daily_sensor_stats(inputs.clean(spark, data_dir, ["sensor"]))
 
 
@@ -33,18 +44,28 @@ def daily_report_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_department_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, extremes and count per month and department, over all sensors."""
+    """Mean, extremes and count per month and department, over all sensors.
+
+    It shows where and when readings were taken. Quantities are pooled unconverted;
+    `monthly_quantity_stats` separates them.
+    """
     return reports.monthly_department_stats(inputs.clean(spark, data_dir, ["department"]))
 
 
 def precipitation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Departments by their mean precipitation reading, wettest first."""
+    """Departments by their mean precipitation reading, wettest first.
+
+    The mean is per reading, dry ones included, and is not a total.
+    """
     clean = inputs.clean(spark, data_dir, ["sensor", "department"])
     return reports.precipitation_ranking(clean).drop("n")
 
 
 def percentile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 1st and 99th percentile of each sensor."""
+    """The 1st and 99th percentile of each sensor.
+
+    These are the thresholds of outlier detection. Both are observed values, never interpolated.
+    """
     return inputs.bands(spark, data_dir)
 
 
@@ -54,26 +75,41 @@ def attach_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every clean reading with its band, flagged if it lies outside."""
+    """Every clean reading with its band, flagged if it lies outside.
+
+    For inspecting or leaving out single readings. Those without a sensor have no band and no flag.
+    """
     return outliers.flag_outliers(attach_bands(spark, data_dir))
 
 
 def outlier_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sensor, how many readings lie outside its percentile band."""
+    """Per sensor, how many readings lie outside its percentile band.
+
+    About 2% is normal. Far less means that many readings equal a threshold, as dry gauges do.
+    """
     return outliers.outlier_rates(inputs.clean(spark, data_dir, ["sensor"]))
 
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows before and after cleaning, and the share removed."""
+    """Rows before and after cleaning, and the share removed.
+
+    One row, for noticing a bad delivery. Invalid and repeated rows both count as removed.
+    """
     raw = tables.observations(spark, data_dir)
     return reports.cleaning_summary(raw, inputs.clean(spark, data_dir, labels=[]))
 
 
 def top_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten sensors with the most clean readings."""
+    """The ten sensors with the most clean readings.
+
+    It shows what the archive mostly consists of. Ties go to the smaller description.
+    """
     return reports.top_sensors(inputs.clean(spark, data_dir, ["sensor"]))
 
 
 def sensor_unit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most frequent pairs of sensor and unit."""
+    """The ten most frequent pairs of sensor and unit.
+
+    It reveals the sensors that report in more than one unit.
+    """
     return reports.sensor_unit_counts(inputs.clean(spark, data_dir, ["sensor", "unit"]))

@@ -7,21 +7,33 @@ from gaugeworks.plans import inputs
 
 
 def station_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A catalogue of stations, with disagreeing labels settled by majority."""
+    """A catalogue of stations, with disagreeing labels settled by majority.
+
+    Every reading repeats its station's labels, not always alike. This is the one row to join on.
+    """
     return stations.station_registry(inputs.clean(spark, data_dir))
 
 
 def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's renames, moves and changes of operator, as dated versions."""
+    """Each station's renames, moves and changes of operator, as dated versions.
+
+    A move breaks a climate record, so a reading should be judged by the version valid on its day.
+    """
     clean = inputs.clean(spark, data_dir, ["station_code", *stations.DESCRIPTION])
     return stations.station_history(clean)
 
 
 def station_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The codes under which one physical station appears."""
+    """The codes under which one physical station appears.
+
+    Lost leading zeros and renumbering split a station's record. `group_code` joins it again.
+    """
     return stations.station_alias_groups(inputs.valid(spark, data_dir))
 
 
 def active_station_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many stations of each department reported in the last 1, 7 and 30 days."""
+    """About how many stations of each department reported in the last 1, 7 and 30 days.
+
+    One row per department and day, for following the network's coverage.
+    """
     return trailing.active_station_estimates(inputs.valid(spark, data_dir))

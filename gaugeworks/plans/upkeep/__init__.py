@@ -19,7 +19,11 @@ from gaugeworks.streaming.hourly import backfill_hourly_precipitation
 def quarantine_rejected_rows(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Split the archive, in a new folder, into valid and rejected rows, and return the rejected."""
+    """Split the archive, in a new folder, into valid and rejected rows, and return the rejected.
+
+    Rows stay as they were written and carry the first `reason` that applies, so that they can be
+    fixed.
+    """
     folder = folder or scratch_path(spark, "quarantine")
     _, rejected = maintenance.quarantine_rejected_rows(tables.observations(spark, data_dir), folder)
     return rejected
@@ -28,7 +32,11 @@ def quarantine_rejected_rows(
 def hourly_precipitation_backfill(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Fill the hourly precipitation table from the cleaned archive."""
+    """Fill the hourly precipitation table from the cleaned archive.
+
+    It restores the hours that the stream missed or closed too early. A rerun replaces the same
+    hours.
+    """
     folder = folder or scratch_path(spark, "hourly")
     clean = inputs.clean(spark, data_dir, ["sensor", "department"])
     return backfill_hourly_precipitation(clean, folder).drop("last_run")
@@ -37,7 +45,11 @@ def hourly_precipitation_backfill(
 def incremental_csv_load(
     spark: SparkSession, data_dir: str, folder: str | None = None, stored_until: str = "2026-01-01"
 ) -> DataFrame:
-    """Store the archive up to a day, load the export on top, and return the readings it added."""
+    """Store the archive up to a day, load the export on top, and return the readings it added.
+
+    Exports overlap, so only readings that the table lacks are added, each with its first
+    `file_id`.
+    """
     folder = folder or scratch_path(spark, "clean")
     if not files.exists(spark, f"{folder}/_SUCCESS"):
         history = (
@@ -52,7 +64,11 @@ def incremental_csv_load(
 
 
 def merge_revisions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store the archive's current values, upsert the revisions, and return the table."""
+    """Store the archive's current values, upsert the revisions, and return the table.
+
+    The latest revision wins in any order of loading. `status` says whether a value was kept,
+    confirmed, updated or inserted.
+    """
     table = maintenance.current_values_table(spark, folder or scratch_path(spark, "values"))
     maintenance.create_current_values(inputs.points(spark, data_dir), table)
     maintenance.merge_revisions(tables.revisions(spark, data_dir), table)
@@ -62,7 +78,10 @@ def merge_revisions(spark: SparkSession, data_dir: str, folder: str | None = Non
 def refresh_daily_sensor_stats(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Store the daily sensor report, rewrite the days that revisions touch, and return it."""
+    """Store the daily sensor report, rewrite the days that revisions touch, and return it.
+
+    The result equals a full recomputation, at the cost of the touched days, which are `refreshed`.
+    """
     table = maintenance.daily_report_table(spark, folder or scratch_path(spark, "daily-report"))
     clean = inputs.clean(spark, data_dir, [*SERIES, "sensor"])
     if not table.exists():

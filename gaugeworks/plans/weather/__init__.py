@@ -18,84 +18,130 @@ from gaugeworks.sources import tables
 
 
 def monthly_quantity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly department report per measured quantity, in a common unit."""
+    """The monthly department report per measured quantity, in a common unit.
+
+    Unlike the pooled report, it mixes neither rain with pressure nor Celsius with Fahrenheit.
+    """
     clean = inputs.clean(spark, data_dir, ["department", *quantities.KIND])
     return quantities.monthly_quantity_stats(clean, tables.sensor_specs(spark, data_dir))
 
 
 def hourly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All sensors but rain gauges on a regular hourly grid, with short gaps bridged."""
+    """All sensors but rain gauges on a regular hourly grid, with short gaps bridged.
+
+    Sensors report at different times; on one grid they can be compared. Nothing is extrapolated.
+    """
     return series.hourly_resample(inputs.valid(spark, data_dir))
 
 
 def hourly_station_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per station and hour, with a column per quantity."""
+    """One row per station and hour, with a column per quantity.
+
+    The wide table that charts and models expect, in common units. What was not measured is null.
+    """
     return quantities.hourly_station_weather(inputs.plausible(spark, data_dir))
 
 
 def daily_gauge_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily and month-to-date rainfall of every gauge."""
+    """The daily and month-to-date rainfall of every gauge.
+
+    These are the amounts that a mean per reading does not give. A silent day has no row.
+    """
     return rainfall.daily_gauge_totals(inputs.rain(spark, data_dir))
 
 
 def precipitation_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly precipitation for the network and each basin, department and municipality."""
+    """Monthly precipitation for the network and each basin, department and municipality.
+
+    One table to drill down in. `level` tells a total from a group whose label is missing.
+    """
     clean = inputs.clean(spark, data_dir, ["station_code", "sensor", *rainfall.AREA_LABELS])
     return rainfall.precipitation_rollup(clean)
 
 
 def wettest_gauge_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three highest daily rainfall totals of each department and month."""
+    """The three highest daily rainfall totals of each department and month.
+
+    The records for a monthly bulletin, with the gauge and the day of each.
+    """
     clean = inputs.clean(spark, data_dir, ["station_code", "department"])
     departments = stations.majority_label(clean, "department")
     return rainfall.wettest_gauge_days(wet_points(inputs.valid(spark, data_dir)), departments)
 
 
 def peak_rain_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each gauge's greatest rainfall within any 1, 6 and 24 hours."""
+    """Each gauge's greatest rainfall within any 1, 6 and 24 hours.
+
+    Drains and flood defences are sized by these. One row per gauge and duration.
+    """
     return rainfall.peak_rain_intensity(inputs.rain(spark, data_dir))
 
 
 def monthly_rain_indices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wet days, heavy days, wettest five days and longest spells per gauge and month."""
+    """Wet days, heavy days, wettest five days and longest spells per gauge and month.
+
+    The usual climate indices: they tell steady rain from a drought with one downpour.
+    """
     return rainfall.monthly_rain_indices(inputs.rain(spark, data_dir))
 
 
 def neighbour_rain_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each gauge's daily rainfall checked against its five nearest gauges."""
+    """Each gauge's daily rainfall checked against its five nearest gauges.
+
+    A `suspect` day points to a blocked funnel or a false downpour, which no range check would see.
+    """
     positions = inputs.positions(spark, data_dir)
     return rain_maps.neighbour_rain_check(inputs.rain(spark, data_dir), positions)
 
 
 def daily_rain_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily rainfall interpolated onto a grid of quarter degrees."""
+    """Daily rainfall interpolated onto a grid of quarter degrees.
+
+    The data behind a rainfall map. Nodes without a reporting station within 50 km have no row.
+    """
     positions = inputs.positions(spark, data_dir)
     return rain_maps.daily_rain_grid(inputs.rain(spark, data_dir), positions)
 
 
 def basin_daily_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily depth and volume of rain in each river basin, weighted by area."""
+    """The daily depth and volume of rain in each river basin, weighted by area.
+
+    The input of reservoir and river models. `area_km2` says how much ground the stations covered.
+    """
     registry = stations.station_registry(inputs.clean(spark, data_dir))
     return rain_maps.basin_daily_rainfall(inputs.rain(spark, data_dir), registry)
 
 
 def rain_to_river_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely the river's rise follows the rain after 0 to 12 hours, per station."""
+    """How closely the river's rise follows the rain after 0 to 12 hours, per station.
+
+    The lag with the highest correlation is the warning time that the station's own gauge gives.
+    """
     readings = inputs.plausible(spark, data_dir, "precipitation", "river_level")
     return hydrology.rain_to_river_lag(readings)
 
 
 def river_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each river station's episodes of high water, with the peak and the rain before it."""
+    """Each river station's episodes of high water, with the peak and the rain before it.
+
+    One row per episode, for learning how much rain it takes to raise each river.
+    """
     return hydrology.river_high_water(inputs.sound(spark, data_dir, "precipitation", "river_level"))
 
 
 def daily_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's daily rain less its evapotranspiration."""
+    """Each station's daily rain less its evapotranspiration.
+
+    Days on end below zero mean that soils are drying out. One row per station and well-covered
+    day.
+    """
     sound = inputs.sound(spark, data_dir, "precipitation", "temperature")
     return hydrology.daily_water_balance(sound, inputs.positions(spark, data_dir))
 
 
 def storm_systems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rain that touches in space and time, with its duration, extent and peak."""
+    """Rain that touches in space and time, with its duration, extent and peak.
+
+    One row per system, so that a storm is counted once and not once per gauge that it passed.
+    """
     return storms.storm_systems(inputs.clean(spark, data_dir, ["sensor", *POSITION]))

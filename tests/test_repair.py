@@ -1,5 +1,6 @@
-"""Repairing misspelt times. The corrupted times are made up for the test."""
+"""Misspelt times and values. The corrupted texts are made up for the test."""
 
+from gaugeworks.operators.quality import decimal_comma_audit
 from gaugeworks.operators.repair import repair_rejected_rows
 from tests.builders import at, raw_row, raw_table, rows
 
@@ -29,3 +30,14 @@ def test_a_repaired_reading_is_compared_with_the_valid_ones_of_its_time(spark):
         (at(2), "conflict"),
         (at(3), "new"),
     ]
+
+
+def test_only_a_comma_that_cannot_separate_thousands_is_reported(spark):
+    values = ["1,5", " -2,25 ", "0,125", "1,011", "1,011.25", "1.5", "a,b"]
+    raw = [raw_row(value=value, entity=value.strip()) for value in values] + [raw_row(None, "1,5")]
+    audit = decimal_comma_audit(raw_table(spark, raw))
+    assert rows(audit, "entity", "avg_as_read", "avg_as_meant") == [
+        ("-2,25", -225, -2.25),
+        ("0,125", 125, 0.125),
+        ("1,5", 15, 1.5),
+    ]
