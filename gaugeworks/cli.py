@@ -77,7 +77,9 @@ def _resend(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    add_new_readings(valid_readings(csv_scan(spark, args.export)), args.folder)
+    # As text, the ids of CSV files and of line tables fit into the same table.
+    raw = csv_scan(spark, args.export).withColumn("file_id", F.col("file_id").cast("string"))
+    add_new_readings(valid_readings(raw), args.folder)
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -63,7 +63,7 @@ def add_new_readings(valid: DataFrame, path: str) -> DataFrame:
         identity = digest(READING_COLUMNS)
         new = new.select("*", *identity).join(held.select(identity), DIGEST, "left_anti")
     by_day = new.drop(*DIGEST).hint("rebalance", "observed_on")
-    by_day.write.mode("append").partitionBy("observed_on").parquet(path)
+    files.appending(by_day).partitionBy("observed_on").parquet(path)
     return table.parquet(path)
 
 

@@ -1,8 +1,9 @@
-"""Questions about paths, answered by whichever file system Spark uses for them."""
+"""Paths and folders, on whichever file system Spark uses for them."""
 
 import re
+import secrets
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -38,3 +39,13 @@ def make_folder(spark: SparkSession, path: str) -> str:
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
     return path
+
+
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that appends these rows and nothing else.
+
+    By default all jobs stage their files in `_temporary/0`, and a job publishes whatever a killed
+    one has left there along with its own. An attempt number of its own keeps them apart.
+    """
+    attempt = 1 + secrets.randbits(30)
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)

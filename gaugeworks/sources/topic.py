@@ -83,12 +83,13 @@ def topic_publish(messages: DataFrame, topic: str) -> None:
         return
 
     position = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
-    messages.select(
+    numbered = messages.select(
         F.spark_partition_id().cast("bigint").alias("topic_partition"),
         (position + _next_offset(messages.sparkSession, topic)).alias("topic_offset"),
         F.current_timestamp().alias("received_at"),
         "payload",
-    ).write.mode("append").parquet(topic)
+    )
+    files.appending(numbered).parquet(topic)
 
 
 def _next_offset(spark: SparkSession, folder: str) -> int:

@@ -96,13 +96,16 @@ def add_to_events(readings: DataFrame, table: KeyedTable, gap_seconds: int, labe
     )
     try:
         # Even a replayed batch must be read to its end, for the stream to save its state.
-        since = pieces.agg(F.min(F.unix_seconds("event_start"))).first()[0]
+        reach = F.min(F.unix_seconds("event_start")) - gap_seconds
+        since = pieces.agg(reach).first()[0]
         if since is None or table.has_label(label):
             return
         reachable = (
             table.read()
-            .where(F.col("event_end") >= F.timestamp_seconds(F.lit(since - gap_seconds)))
-            .join(pieces.select(SERIES), SERIES, "left_semi")
+            .where(F.col("event_end") >= F.timestamp_seconds(F.lit(since)))
+            .join(pieces.groupBy(SERIES).agg(reach.alias("reach")), SERIES)
+            .where(F.unix_seconds("event_end") >= F.col("reach"))
+            .drop("reach")
         )
         measures = [
             F.sum("total_mm").alias("total_mm"),

@@ -1,14 +1,30 @@
 """Every job that SQL can state returns what DuckDB computes, in the same columns and types."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gaugeworks.plans import catalog
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_same_table, run_sql
 
 STATED = {name: job for name, job in catalog.jobs().items() if catalog.expected_sql(job)}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected jobs, run a few at a time because each alone leaves most cores idle."""
+
+    def run(name: str):
+        return STATED[name](spark.newSession(), data_dir).toArrow()
+
+    tests = (test for test in request.session.items if test.module is request.module)
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, data_dir, name):
-    job = STATED[name]
-    assert_matches_sql(job(spark, data_dir), catalog.expected_sql(job), data_dir)
+def test_job_matches_its_sql(results, data_dir, name):
+    expected = run_sql(catalog.expected_sql(STATED[name]), data_dir)
+    assert_same_table(results[name].result(), expected)

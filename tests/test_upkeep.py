@@ -1,5 +1,7 @@
 """Stored tables come out the same however their updates are repeated, grouped or interrupted."""
 
+import shutil
+
 import pytest
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -87,6 +89,15 @@ def test_loads_add_each_reading_once_with_its_first_file(spark, tmp_path):
     assert load((2, [1, 30])) == whole
 
 
+def test_the_leftovers_of_a_killed_load_never_enter_the_table(spark, tmp_path):
+    readings = valid_readings(raw_table(spark, [raw_row()])).withColumn("file_id", F.lit(1))
+    maintenance.add_new_readings(readings, str(tmp_path / "finished"))
+    # This is where a finished task's files lie when the application dies before its job ends.
+    leftovers = tmp_path / "killed" / "_temporary" / "0" / "task_1_0001_m_000000"
+    shutil.copytree(tmp_path / "finished", leftovers)
+    assert maintenance.add_new_readings(readings, str(tmp_path / "killed")).count() == 1
+
+
 def test_an_older_revision_never_overwrites_a_newer_one(spark, tmp_path):
     current = maintenance.current_values_table(spark, str(tmp_path))
     archive = series(spark, [(at(0), 1), (at(1), 1), (at(2), 1)])
