@@ -1,49 +1,29 @@
 """Connected components: the groups of things that are linked by chains of any length."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.sources.scratch import checkpoint, checkpoint_measured
+from gaugeworks.sources.scratch import checkpoint_measured, store
 
-TASK_EDGE_LIMIT = 200_000
 
-
-def smallest_linked(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For the nodes 0 to size - 1 of a graph inside one task, the smallest node each reaches."""
-    root = np.arange(size)
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    return root
-
-
-def connected_components(edges: DataFrame, task_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For edges `a`, `b`, each `node` linked to another and its `component`'s smallest node.
 
-    While more than `task_limit` edges remain, every node merges into its neighbour with the
-    lowest hash. Each such contraction removes a constant share of the nodes whatever the graph's
-    shape (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020), so even
-    a long chain takes logarithmically many. One task finishes the bounded remainder.
+    Edges are moved towards smaller nodes until every component is a star around its smallest
+    (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). Even a long chain takes
+    few passes, the edges never grow in number, and no node's neighbours are ever gathered.
     """
-    edges, remaining = _simplified(edges)
-    merges = []
-    while remaining > task_limit:
-        merge = checkpoint(_lowest_neighbours(edges, seed=len(merges)))
-        edges, remaining = _simplified(_relabel(_relabel(edges, "a", merge), "b", merge))
-        merges.append(merge)
-
-    labels = edges.toDF("node", "component")
-    if remaining:
-        labels = edges.groupBy().applyInPandas(_label_remainder, labels.schema)
-    if not merges:
-        return labels
-    for merge in reversed(merges):
-        labels = checkpoint(_relabel(merge, "component", labels))
-    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
-    return labels.join(smallest, "component").select("node", F.col("smallest").alias("component"))
+    ordered = edges.select(F.least("a", "b").alias("parent"), F.greatest("a", "b").alias("child"))
+    links = ordered.where(F.col("parent") != F.col("child"))
+    in_star = (F.col("n_links") == 1) | (F.col("component") == F.col("node"))
+    while True:
+        # A checkpoint would keep the planner's size estimate, which every pass squares.
+        links = store(links.distinct(), "links")
+        nodes, measured = checkpoint_measured(_nodes(links), unsettled=F.count_if(~in_star))
+        nodes = nodes.drop("n_links")
+        if measured["unsettled"] == 0:
+            return nodes
+        links = _small_star(_large_star(links, nodes))
 
 
 def with_component(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
@@ -52,34 +32,22 @@ def with_component(rows: DataFrame, column: str, components: DataFrame) -> DataF
     return joined.withColumn("component", F.coalesce("component", column))
 
 
-def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Each edge once and without loops, and their number."""
-    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    distinct = ordered.where(F.col("a") != F.col("b")).distinct()
-    saved, measured = checkpoint_measured(distinct, edges=F.count("*"))
-    return saved, measured["edges"]
-
-
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(
-        *(
-            F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-            for end in ("a", "b")
-        )
-    )
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("lower_end"))
-        .groupBy("node")
-        .agg(F.min("lower_end")["node"].alias("component"))
+def _nodes(links: DataFrame) -> DataFrame:
+    """Each node with its number of links, and the smallest among itself and its neighbours."""
+    ends = links.select(F.explode(F.array("parent", "child")).alias("node"), "parent")
+    return ends.groupBy("node").agg(
+        F.min("parent").alias("component"), F.count("*").alias("n_links")
     )
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    joined = rows.join(labels.toDF(column, "label"), column, "left")
-    return joined.withColumn(column, F.coalesce("label", column)).select(rows.columns)
+def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Hand each node's children over to its smallest neighbour."""
+    joined = links.join(nodes.withColumnRenamed("node", "parent"), "parent")
+    return joined.select(F.col("component").alias("parent"), "child")
 
 
-def _label_remainder(edges: pd.DataFrame) -> pd.DataFrame:
-    nodes, ends = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
-    root = smallest_linked(len(nodes), *np.split(ends, 2))
-    return pd.DataFrame({"node": nodes, "component": nodes[root]})
+def _small_star(links: DataFrame) -> DataFrame:
+    """Leave each node its smallest parent, and make its other parents children of that one."""
+    smallest = links.groupBy("child").agg(F.min("parent").alias("smallest"))
+    child = F.when(F.col("parent") == F.col("smallest"), F.col("child")).otherwise(F.col("parent"))
+    return links.join(smallest, "child").select("smallest", child).toDF("parent", "child")

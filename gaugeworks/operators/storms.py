@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.clock import HOUR, period_number, period_start
 from gaugeworks.functions.geo import CELLS_PER_DEGREE, has_position
 from gaugeworks.operators.cleaning import filter_sensor
-from gaugeworks.operators.components import connected_components, smallest_linked, with_component
+from gaugeworks.operators.components import connected_components, with_component
 from gaugeworks.sources.scratch import checkpoint
 
 # A cell-hour's id is the sum of its coordinates times these strides. Each stride is far wider
@@ -82,5 +82,15 @@ def _label_tile(cells: pd.DataFrame) -> pd.DataFrame:
     wanted = ids[:, None] + _LATER_NEIGHBOURS
     found = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
     touching = ids[found] == wanted
-    root = smallest_linked(len(ids), np.nonzero(touching)[0], found[touching])
+    root = _smallest_linked(len(ids), np.nonzero(touching)[0], found[touching])
     return cells.assign(patch=ids[root])
+
+
+def _smallest_linked(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For a tile's cell-hours 0 to size - 1 and the pairs that touch, the smallest each reaches."""
+    root = np.arange(size)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root

@@ -125,13 +125,23 @@ def test_neighbour_candidates_do_not_grow_with_density(spark):
     assert candidates_per_site(16_000) < 1.5 * candidates_per_site(1_000)
 
 
-@pytest.mark.parametrize("task_limit", [0, 25, 10_000])
-def test_components_of_a_chain_a_star_and_a_pair(spark, task_limit):
+def test_components_of_a_chain_a_star_and_a_pair(spark):
     chain = [f"c{i:02d}" for i in range(30)]
     random.Random(3).shuffle(chain)
     star = [f"s{i:02d}" for i in range(30)]
     edges = [*zip(chain, chain[1:]), *((leaf, star[-1]) for leaf in star), ("é", "z"), ("x", "x")]
-    found = connected_components(table(spark, edges * 2, "a string, b string"), task_limit)
+    found = connected_components(table(spark, edges * 2, "a string, b string"))
     assert rows(found) == sorted(
         (node, min(group)) for group in (chain, star, ["é", "z"]) for node in group
     )
+
+
+def test_components_of_a_random_graph(spark):
+    draw = random.Random(4)
+    edges = [tuple(draw.sample(range(2000), 2)) for _ in range(1100)]
+    groups = {node: {node} for edge in edges for node in edge}
+    for a, b in edges:
+        merged = groups[a] | groups[b]
+        groups.update(dict.fromkeys(merged, merged))
+    found = connected_components(table(spark, edges, "a bigint, b bigint"))
+    assert rows(found) == sorted((node, min(group)) for node, group in groups.items())
