@@ -1,6 +1,7 @@
 """The command line: `python -m gaugeworks <command>`."""
 
 import argparse
+import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from gaugeworks.sources.topic import topic_source
 from gaugeworks.streaming import dew_point, rain, readings, silences
 from gaugeworks.streaming.hourly import DELAY
 from gaugeworks.streaming.sinks import TRIGGER, append_to_table, read_result
+from gaugeworks.streaming.watermarks import LATENESS
 
 # Each live table: how to start it, and how to load the lookup that it needs, if any.
 STREAMS = {
@@ -64,10 +66,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start, load_lookup = STREAMS[args.name]
     if load_lookup and not args.data_dir:
         raise SystemExit(f"{args.name} needs --data-dir.")
+    forgets = "lateness" in inspect.signature(start).parameters
+    options = {"lateness": args.lateness} if forgets else {}
     set_defaults(spark, STATE_ON_DISK)
     lookups = [load_lookup(spark, args.data_dir)] if load_lookup else []
     messages = topic_source(spark, args.topic, args.starting_offsets, args.max_per_batch)
-    start(messages, *lookups, args.folder, args.trigger).query.awaitTermination()
+    start(messages, *lookups, args.folder, args.trigger, **options).query.awaitTermination()
 
 
 def _resend(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -147,6 +151,9 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("folder", help="where the table and its checkpoint are kept")
     stream.add_argument("--data-dir", help="folder of the stored tables, for lookups")
     stream.add_argument("--max-per-batch", type=int, help="messages (broker) or files (folder)")
+    stream.add_argument(
+        "--lateness", default=LATENESS, help="how long readings are remembered (%(default)s)"
+    )
     _add_stream_options(stream)
 
     resend = add("resend", _resend, "repair one day's dead letters and publish them again")

@@ -126,8 +126,8 @@ def _with_faults(valid: DataFrame, specs: DataFrame, reach_hours: int) -> DataFr
         near = F.abs(seconds_between(neighbour("observed_at").over(in_chunk), "observed_at"))
         return F.when(near <= reach, base_value - neighbour(base_value).over(in_chunk))
 
-    before, after, limit = round6(F.col("before")), round6(F.col("after")), F.col("max_step")
-    spike = ((before > limit) & (after > limit)) | ((before < -limit) & (after < -limit))
+    smaller_step = round6(F.least(F.abs("before"), F.abs("after")))
+    spike = (F.signum("before") == F.signum("after")) & (smaller_step > F.col("max_step"))
     return (
         in_overlapping_chunks(values, before=reach, after=reach)
         .withColumns({"before": step_from(F.lag), "after": step_from(F.lead)})

@@ -1,8 +1,6 @@
 """Winning back the readings that cleaning drops only because of how they are written."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.parsing import once, to_number, to_time
@@ -15,31 +13,29 @@ from gaugeworks.sources.scratch import checkpoint_measured
 # The Spanish month abbreviations that differ from the English ones.
 SPANISH_MONTHS = {"Ene": "Jan", "Abr": "Apr", "Ago": "Aug", "Dic": "Dec"}
 
+_ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
+_SINGLE_DIGIT = r" (\d)(?=[ :])"
+
 
-def repaired_time(text: Column) -> Column:
-    """A struct of the `time` that a misspelt text means and the `repair` that it took, or null.
+def parse_misspelt_times(rows: DataFrame) -> DataFrame:
+    """Replace the text `observed_at` by the time it means, or null, and add the `repair` it took.
 
     Only spellings with one possible meaning are repaired. "15:00:00 PM" and 30 February are not:
     some part of them is wrong, and nothing tells which.
     """
-    trimmed = F.trim(text)
-    english = reduce(
-        lambda spelt, month: F.regexp_replace(spelt, f"(?i){month}", SPANISH_MONTHS[month]),
-        SPANISH_MONTHS,
-        trimmed,
-    )
-    attempts = {
-        "padding": to_time(trimmed),
-        "spanish_month": to_time(english),
-        "single_digits": to_time(F.regexp_replace(english, r" (\d)(?=[ :])", " 0$1")),
-        "iso": to_time(trimmed, "yyyy-MM-dd'T'HH:mm:ss"),
-    }
-    return F.coalesce(
-        *(
-            F.when(time.isNotNull(), F.struct(time.alias("time"), F.lit(repair).alias("repair")))
-            for repair, time in attempts.items()
-        )
+    text = F.col("observed_at")
+    repair = (
+        F.when(text.contains("-"), "iso")
+        .when(text.rlike(_SINGLE_DIGIT), "single_digits")
+        .when(text.rlike("(?i)" + "|".join(SPANISH_MONTHS)), "spanish_month")
+        .when(text != F.trim(text), "padding")
     )
+    respelt = F.regexp_replace(F.trim(text), _SINGLE_DIGIT, " 0$1")
+    for spanish, english in SPANISH_MONTHS.items():
+        respelt = F.regexp_replace(respelt, f"(?i){spanish}", english)
+    time = once(F.coalesce(to_time(text), to_time(text, _ISO_FORMAT)))
+    mended = rows.withColumns({"observed_at": respelt, "repair": repair})
+    return mended.withColumn("observed_at", time)
 
 
 def repair_rejected_rows(raw: DataFrame) -> DataFrame:
@@ -51,10 +47,10 @@ def repair_rejected_rows(raw: DataFrame) -> DataFrame:
     recovered, measured = checkpoint_measured(
         parse_observations(raw.withColumn("written", F.col("observed_at")))
         .where(has_value() & F.isnull("observed_at"))
-        .withColumn("repaired", once(repaired_time(F.col("written"))))
-        .where(F.isnotnull("repaired"))
-        .withColumn("observed_at", F.col("repaired.time"))
-        .select(*READING_COLUMNS, "written", "repaired.repair")
+        .withColumn("observed_at", F.col("written"))
+        .transform(parse_misspelt_times)
+        .where(F.isnotnull("observed_at"))
+        .select(*READING_COLUMNS, "written", "repair")
         .distinct(),
         size=table_bytes(),
     )
@@ -79,19 +75,11 @@ def repair_dead_letters(letters: DataFrame) -> DataFrame:
     `repairs` lists what was done. A quoted number with a comma stays rejected, since the comma
     may be a decimal one. Works on tables and streams alike.
     """
-    written = F.col("observed_at")
+    repairs = F.concat_ws(",", F.when(F.isnotnull("value_text"), "quoted_number"), "repair")
     return (
         decode_messages(letters.withColumnRenamed("payload_text", "payload"))
-        .withColumn("respelt", once(F.when(to_time(written).isNull(), repaired_time(written))))
-        .withColumns(
-            {
-                "observed_at": F.coalesce("respelt.time", to_time(written)),
-                "value": F.coalesce("value", to_number(F.col("value_text"))),
-                "repairs": F.concat_ws(
-                    ",", F.when(F.isnotnull("value_text"), "quoted_number"), "respelt.repair"
-                ),
-            }
-        )
+        .withColumn("value", once(F.coalesce("value", to_number(F.col("value_text")))))
+        .transform(parse_misspelt_times)
         .where(is_valid())
-        .select(*MESSAGE_ID, *READING_COLUMNS, "repairs")
+        .select(*MESSAGE_ID, *READING_COLUMNS, repairs.alias("repairs"))
     )

@@ -11,8 +11,9 @@ from pyspark.sql import SparkSession
 TUNING = {
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Readings compress about twentyfold, so a file of a few megabytes is worth several tasks.
+    # Readings compress so well that a file or shuffle of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(256 * 1024),
     # Nearly all readings are distinct, so a small first-level hash map only adds a missed lookup.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }

@@ -16,6 +16,9 @@ BROKER_SCHEME = "kafka://"
 # `monotonically_increasing_id` counts a partition's rows in its lowest 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
+# Messages are small on disk and costly to decode, so several tasks should be able to share a file.
+_ROW_GROUP_BYTES = 2 * 1024 * 1024
+
 
 def broker_options(topic: str, name_option: str) -> dict[str, str]:
     """Connector options for a broker address. Readers and writers name the topic differently."""
@@ -89,7 +92,7 @@ def topic_publish(messages: DataFrame, topic: str) -> None:
         F.current_timestamp().alias("received_at"),
         "payload",
     )
-    files.appending(numbered).parquet(topic)
+    files.appending(numbered).option("parquet.block.size", _ROW_GROUP_BYTES).parquet(topic)
 
 
 def _next_offset(spark: SparkSession, folder: str) -> int:

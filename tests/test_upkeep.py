@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from gaugeworks.operators import maintenance
 from gaugeworks.operators.cleaning import clean_observations, valid_readings
 from gaugeworks.schema import REVISION_SCHEMA
-from gaugeworks.sources.keyed_table import KeyedTable
+from gaugeworks.sources.keyed_table import KeyedTable, open_table
 from gaugeworks.streaming.hourly import backfill_hourly_precipitation
 from tests.builders import at, raw_row, raw_table, rows, series, table
 
@@ -40,6 +40,16 @@ def test_upserts_deletions_and_compaction(spark, tmp_path):
     assert all("snapshot" in file for file in stored.read().inputFiles())
 
 
+def test_a_table_can_be_opened_by_its_path_alone(spark, tmp_path):
+    assert open_table(spark, str(tmp_path)) is None
+    stored = pairs_table(spark, tmp_path)
+    stored.upsert(table(spark, [("a", 1), ("b", 1)], PAIR))
+    stored.upsert(table(spark, [], PAIR), superseded=table(spark, [("a",)], PAIR))
+    assert rows(open_table(spark, str(tmp_path)).read()) == [("b", 1)]
+    stored.upsert(table(spark, [], PAIR))
+    assert rows(open_table(spark, str(tmp_path)).read()) == [("b", 1)]
+
+
 def test_an_interrupted_write_changes_nothing(spark, tmp_path):
     stored = pairs_table(spark, tmp_path)
     stored.upsert(table(spark, [("a", 1)], PAIR))
