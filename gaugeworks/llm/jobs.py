@@ -1,12 +1,35 @@
 """Ready-made jobs over the corpus tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.llm import mixing, passages
+from gaugeworks.llm import (
+    hamming_search,
+    licenses,
+    mixing,
+    passages,
+    pieces,
+    simhash,
+    toxicity,
+    warc,
+)
 from gaugeworks.llm.frames import read_table, text_of
+from gaugeworks.llm.vocabulary import load_vocabulary
+from gaugeworks.sources.scratch import scratch_path
 
 SOURCE_WEIGHTS = mixing.cycling_weights(1, 2, 3)
+TOXIC_FROM = 0.5
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two distinct segmentations of each document, with their scores and a check by decoding."""
+    vocabulary = load_vocabulary()
+    docs = read_table(spark, data_dir, "documents")
+    drawn = pieces.sample_segmentations(docs, vocabulary, n_samples=2).select(
+        "doc_id", "text", F.posexplode_outer("samples").alias("sample", "drawn")
+    )
+    restores_text = pieces.decoded(F.col("drawn.piece_ids"), vocabulary) == text_of("text")
+    return drawn.select("doc_id", "sample", "drawn.*", restores_text.alias("restores_text"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,8 +45,65 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the smallest id that it reaches over links of up to 4 bits."""
+    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence notices, and the licence and coverage of its fullest one."""
+    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    sizes = F.col("notices.n_words")
+    fullest = F.get("notices", F.array_position(sizes, F.array_max(sizes)).cast("int") - 1)
+    return scanned.select(
+        "doc_id",
+        fullest["license"].alias("license"),
+        fullest["coverage"].alias("coverage"),
+        F.size("notices").alias("n_notices"),
+        "notices",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the ten whose sign codes are nearest to its own."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    coded = embeddings.withColumn("code", hamming_search.sign_code(F.col("embedding")))
+    return hamming_search.nearest_codes(coded.where(F.col("vec_id") % 20 == 0), coded, k=10)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, and say what reading each record back gives."""
+    folder = scratch_path(spark, "warc")
+    index = warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    size = F.length("payload").cast("long").alias("payload_bytes")
+    records = warc.read_records(index, folder)
+    return records.select("page_id", size, "payload_digest", "record_type", "refers_to")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words taken by a corpus-sized mix whose sources weigh 1, 2, 3 in turn."""
     mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that never saw the held-out fifth of them."""
+    model = toxicity_model(spark, data_dir)
+    return toxicity.score_toxicity(read_table(spark, data_dir, "documents"), model).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model learnt from the stored documents and labels, without the held-out fifth of either."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return toxicity.fit_from_labels(docs.where(~_is_held_out()), labels.where(~_is_held_out()))
