@@ -1,7 +1,6 @@
 """The command line: `python -m gaugeworks <command>`."""
 
 import argparse
-import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,6 @@ from gaugeworks.sources.topic import topic_source
 from gaugeworks.streaming import dew_point, rain, readings, silences
 from gaugeworks.streaming.hourly import DELAY
 from gaugeworks.streaming.sinks import TRIGGER, append_to_table, read_result
-from gaugeworks.streaming.watermarks import LATENESS
 
 # Each live table: how to start it, and how to load the lookup that it needs, if any.
 STREAMS = {
@@ -39,6 +37,7 @@ STREAMS = {
 # Each stored table, and the job that creates it and brings it up to date.
 UPKEEP = {
     "quarantine": upkeep.quarantine_rejected_rows,
+    "controlled-archive": upkeep.quality_controlled_archive,
     "hourly-precipitation": upkeep.hourly_precipitation_backfill,
     "current-values": upkeep.merge_revisions,
     "daily-report": upkeep.refresh_daily_sensor_stats,
@@ -55,7 +54,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
-    options = args.trigger, args.starting_offsets, args.delay, args.guard_clocks
+    options = args.trigger, args.starting_offsets, args.delay, args.guard_clocks, args.max_per_batch
     if args.folder:
         consume_to_table(spark, args.topic, args.folder, *options)
     else:
@@ -66,12 +65,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start, load_lookup = STREAMS[args.name]
     if load_lookup and not args.data_dir:
         raise SystemExit(f"{args.name} needs --data-dir.")
-    forgets = "lateness" in inspect.signature(start).parameters
-    options = {"lateness": args.lateness} if forgets else {}
     set_defaults(spark, STATE_ON_DISK)
     lookups = [load_lookup(spark, args.data_dir)] if load_lookup else []
     messages = topic_source(spark, args.topic, args.starting_offsets, args.max_per_batch)
-    start(messages, *lookups, args.folder, args.trigger, **options).query.awaitTermination()
+    start(messages, *lookups, args.folder, args.trigger).query.awaitTermination()
 
 
 def _resend(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -81,9 +78,7 @@ def _resend(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    # As text, the ids of CSV files and of line tables fit into the same table.
-    raw = csv_scan(spark, args.export).withColumn("file_id", F.col("file_id").cast("string"))
-    add_new_readings(valid_readings(raw), args.folder)
+    add_new_readings(valid_readings(csv_scan(spark, args.export)), args.folder)
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,6 +108,7 @@ def _add_stream_options(command: argparse.ArgumentParser) -> None:
     command.add_argument(
         "--starting-offsets", default="latest", help="where a new job starts in a broker topic"
     )
+    command.add_argument("--max-per-batch", type=int, help="messages (broker) or files (folder)")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -150,10 +146,6 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("topic", help=topic_help)
     stream.add_argument("folder", help="where the table and its checkpoint are kept")
     stream.add_argument("--data-dir", help="folder of the stored tables, for lookups")
-    stream.add_argument("--max-per-batch", type=int, help="messages (broker) or files (folder)")
-    stream.add_argument(
-        "--lateness", default=LATENESS, help="how long readings are remembered (%(default)s)"
-    )
     _add_stream_options(stream)
 
     resend = add("resend", _resend, "repair one day's dead letters and publish them again")

@@ -13,6 +13,11 @@ def period_number(time: Column | str, length: int) -> Column:
     return F.floor(F.unix_seconds(time) / length)
 
 
+def day_number(time: Column | str) -> Column:
+    """The number of whole days between 1970 and the time."""
+    return period_number(time, DAY)
+
+
 def period_start(number: Column, length: int) -> Column:
     """The time at which a numbered period begins."""
     return F.timestamp_seconds(number * length)

@@ -77,8 +77,9 @@ def _clip_in_place(counts: DataFrame, sigmas: float, max_rounds: int) -> DataFra
     low, high = F.col("avg_value") - reach, F.col("avg_value") + reach
     clips = (F.col("min_value") < low) | (F.col("max_value") > high)
     for _ in range(max_rounds):
+        described = _describe(remaining)
         described, measured = checkpoint_measured(
-            _describe(remaining), unsettled=F.count_if(clips), size=table_bytes()
+            described, unsettled=F.count_if(clips), size=table_bytes(described)
         )
         if measured["unsettled"] == 0:
             return described.drop("centre")

@@ -10,9 +10,15 @@ from gaugeworks.sources.scratch import checkpoint_measured
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
-def table_bytes() -> Column:
-    """Aggregate for the size of a table, written out as text with its column names."""
-    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
+def table_bytes(rows: DataFrame) -> Column:
+    """Aggregate for the size of the columns of `rows`: a word each, and their variable parts."""
+    lengths = [F.lit(8 * len(rows.columns))]
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            lengths.append(F.zeroifnull(F.octet_length(name)))
+        elif kind.endswith(">"):
+            lengths.append(F.zeroifnull(F.octet_length(F.to_json(name))))
+    return F.coalesce(F.sum(sum(lengths)), F.lit(0))
 
 
 def hint_by_size(
@@ -36,7 +42,7 @@ def join_lookup(
 
     The lookup is computed and measured first, so that the rows are shuffled only if it is large.
     """
-    lookup, measured = checkpoint_measured(lookup, size=table_bytes())
+    lookup, measured = checkpoint_measured(lookup, size=table_bytes(lookup))
     joined = rows.join(hint_by_size(lookup, measured["size"], limit_bytes), list(on), how)
     own = rows.columns
     return joined.select(*own, *(name for name in joined.columns if name not in own))

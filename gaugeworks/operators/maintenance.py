@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gaugeworks.functions.clock import day_number
 from gaugeworks.functions.digest import DIGEST, digest
 from gaugeworks.functions.numeric import is_finite
 from gaugeworks.operators.cleaning import calendar_parts, valid_readings
 from gaugeworks.operators.joins import hint_by_size, table_bytes
 from gaugeworks.operators.quality import with_rejection_reason
-from gaugeworks.operators.reports import DAY_AND_SENSOR, grouped_statistics
+from gaugeworks.operators.reports import DAY_AND_SENSOR, grouped_statistics, report_day
 from gaugeworks.schema import CALENDAR_DAY, POINT, READING_COLUMNS, SERIES
 from gaugeworks.sources import files
 from gaugeworks.sources.keyed_table import KeyedTable
@@ -23,6 +24,9 @@ DAILY_REPORT_SCHEMA = (
     "year int, month int, day int, sensor string, avg_value double, min_value double, "
     "max_value double, stddev_value double, n bigint, refreshed boolean"
 )
+_REPORT_READINGS_SCHEMA = (
+    "station_code string, sensor_code string, observed_at timestamp, sensor string, value double"
+)
 
 
 def quarantine_rejected_rows(raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -46,17 +50,20 @@ def quarantine_rejected_rows(raw: DataFrame, folder: str) -> tuple[DataFrame, Da
 def add_new_readings(valid: DataFrame, path: str) -> DataFrame:
     """Append the readings that the clean table at `path` lacks, and return the whole table.
 
-    Each is added once, with the lowest `file_id` that holds it. The table is partitioned by day,
-    and only the days that the new readings fall on are read and compared, by their fingerprints.
+    Each is added once, with the lowest `file_id` that holds it. Ids are stored as text, so that
+    paths and numbers fit into one table, and are returned in the type of the new ones, or as null.
+    The table is partitioned by day, and only the days that the new readings fall on are read and
+    compared, by their fingerprints. A table with other columns is refused and left as it is.
     """
     spark = valid.sparkSession
     new = (
         valid.groupBy(READING_COLUMNS)
-        .agg(F.min("file_id").alias("file_id"))
+        .agg(F.min("file_id").cast("string").alias("file_id"))
         .withColumn("observed_on", F.to_date("observed_at"))
     )
     table = spark.read.schema(new.schema)
-    if files.exists(spark, path):
+    if stored_days := files.matching(spark, f"{files.escape_glob(path)}/observed_on=*"):
+        _require_columns(new.drop("observed_on"), stored_days[0])
         day = F.unix_date("observed_on")
         new, measured = checkpoint_measured(new, days=F.collect_set(day))
         held = table.parquet(path).where(day.isin(measured["days"]))
@@ -64,7 +71,15 @@ def add_new_readings(valid: DataFrame, path: str) -> DataFrame:
         new = new.select("*", *identity).join(held.select(identity), DIGEST, "left_anti")
     by_day = new.drop(*DIGEST).hint("rebalance", "observed_on")
     files.appending(by_day).partitionBy("observed_on").parquet(path)
-    return table.parquet(path)
+    file_id = F.col("file_id").try_cast(valid.schema["file_id"].dataType)
+    return table.parquet(path).withColumn("file_id", file_id)
+
+
+def _require_columns(rows: DataFrame, folder: str) -> None:
+    spark = rows.sparkSession
+    for file in files.matching(spark, f"{files.escape_glob(folder)}/*.parquet")[:1]:
+        if differing := set(spark.read.parquet(file).dtypes) ^ set(rows.dtypes):
+            raise ValueError(f"{folder} and the new readings differ in {sorted(differing)}.")
 
 
 def winning_revisions(valid_revisions: DataFrame) -> DataFrame:
@@ -74,9 +89,18 @@ def winning_revisions(valid_revisions: DataFrame) -> DataFrame:
     return competing.groupBy(POINT).agg(winner).select(*POINT, "winner.*")
 
 
+def _revised_points(valid_revisions: DataFrame) -> tuple[DataFrame, DataFrame, list[int]]:
+    """The winning revisions, their points as a lookup, and the ascending days that they fall on."""
+    winners, days = winning_revisions(valid_revisions), F.collect_set(day_number("observed_at"))
+    size = table_bytes(winners.select(POINT))
+    winners, measured = checkpoint_measured(winners, days=days, size=size)
+    return winners, hint_by_size(winners.select(POINT), measured["size"]), sorted(measured["days"])
+
+
 def current_values_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table with the current value of each series at each time, and where it came from."""
-    return KeyedTable(spark, path, StructType.fromDDL(CURRENT_VALUES_SCHEMA), POINT)
+    layout = StructType.fromDDL(CURRENT_VALUES_SCHEMA)
+    return KeyedTable(spark, path, layout, POINT, day_number("observed_at"))
 
 
 def create_current_values(points: DataFrame, table: KeyedTable) -> None:
@@ -95,13 +119,13 @@ def create_current_values(points: DataFrame, table: KeyedTable) -> None:
 def merge_revisions(revisions: DataFrame, table: KeyedTable) -> None:
     """Upsert raw revisions into the table of current values.
 
-    A stored row yields only to a newer revision, so order and repetition do not matter.
+    A stored row yields only to a newer revision, so order and repetition do not matter. Only the
+    days that the revisions fall on are read.
     """
     usable = valid_readings(revisions).where(is_finite(F.col("value")))
-    winners, measured = checkpoint_measured(winning_revisions(usable), size=table_bytes())
-    revised = hint_by_size(winners.select(POINT), measured["size"])
+    winners, revised, days = _revised_points(usable)
     issue = F.struct("revised_at", "revision_id")
-    stored = table.read().join(revised, POINT, "left_semi").select(
+    stored = table.read(days).join(revised, POINT, "left_semi").select(
         *POINT, "archive_value", F.when(F.col("revision_id").isNotNull(), issue).alias("held")
     )
     status = (
@@ -117,29 +141,35 @@ def merge_revisions(revisions: DataFrame, table: KeyedTable) -> None:
 
 def daily_report_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored daily sensor report. `refreshed` marks the days that revisions have touched."""
-    return KeyedTable(spark, path, StructType.fromDDL(DAILY_REPORT_SCHEMA), DAY_AND_SENSOR)
+    layout = StructType.fromDDL(DAILY_REPORT_SCHEMA)
+    return KeyedTable(spark, path, layout, DAY_AND_SENSOR, report_day())
+
+
+def report_readings(report: KeyedTable) -> KeyedTable:
+    """The unrevised readings behind a stored report, kept beside it by day."""
+    path, layout = f"{report.path}/readings", StructType.fromDDL(_REPORT_READINGS_SCHEMA)
+    return KeyedTable(report.spark, path, layout, key=(), day=day_number("observed_at"))
 
 
 def create_daily_report(clean: DataFrame, table: KeyedTable) -> None:
-    """Write the daily report of the unrevised archive, unless the table exists."""
-    if not table.exists():
-        report = grouped_statistics(clean, DAY_AND_SENSOR)
-        table.upsert(report.withColumn("refreshed", F.lit(False)))
+    """Store the unrevised archive's readings and their daily report, unless the report exists."""
+    if table.exists():
+        return
+    readings = report_readings(table)
+    if not readings.exists():
+        readings.upsert(clean)
+    report = grouped_statistics(calendar_parts(readings.read()), DAY_AND_SENSOR)
+    table.upsert(report.withColumn("refreshed", F.lit(False)))
 
 
-def refresh_daily_report(clean: DataFrame, revisions: DataFrame, table: KeyedTable) -> None:
-    """Recompute the days that raw revisions touch, and leave the other stored days as they are.
+def refresh_daily_report(revisions: DataFrame, table: KeyedTable) -> None:
+    """Recompute the days that raw revisions touch, and neither read nor write any other.
 
     Each winning revision stands in for all readings of its series and time. Pass every revision
-    of a touched day, not only the new ones, since the day is rebuilt from the archive.
+    of a touched day, not only the new ones, since the day is rebuilt from its unrevised readings.
     """
-    columns = [*DAY_AND_SENSOR, "value"]
-    day = F.unix_date(F.to_date("observed_at"))
-    winners, measured = checkpoint_measured(
-        winning_revisions(valid_readings(revisions)), days=F.collect_set(day), size=table_bytes()
-    )
-    replaced = hint_by_size(winners.select(POINT), measured["size"])
-    unrevised = clean.where(day.isin(measured["days"])).join(replaced, POINT, "left_anti")
-    revised = unrevised.select(columns).union(calendar_parts(winners).select(columns))
+    winners, replaced, days = _revised_points(valid_readings(revisions))
+    unrevised = report_readings(table).read(days).join(replaced, POINT, "left_anti")
+    revised = calendar_parts(unrevised.union(winners.select(unrevised.columns)))
     report = grouped_statistics(revised, DAY_AND_SENSOR)
     table.replace(report.withColumn("refreshed", F.lit(True)), CALENDAR_DAY)

@@ -1,5 +1,7 @@
 """Readings as physical quantities: converted to a common unit and checked against its limits."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,7 +111,6 @@ def sound_values(valid: DataFrame, specs: DataFrame, reach_hours: int = 2) -> Da
 
 def _with_faults(valid: DataFrame, specs: DataFrame, reach_hours: int) -> DataFrame:
     """Per station, kind of sensor and time, the largest base value and its `fault`, if any."""
-    reach = reach_hours * HOUR
     sensor = ["station_code", *KIND]
     base_value = F.col("base_value")
     values = (
@@ -119,19 +120,26 @@ def _with_faults(valid: DataFrame, specs: DataFrame, reach_hours: int) -> DataFr
         .agg(F.max(base_value).alias("base_value"))
         .withColumn("in_range", base_value.between(F.col("min_valid"), F.col("max_valid")))
     )
+    fault = F.when(~F.col("in_range"), "range").when(F.col("is_spike"), "spike")
+    return with_spikes(values, [*sensor, "in_range"], reach_hours).select(
+        *sensor, "quantity", "observed_at", "base_value", fault.alias("fault")
+    )
 
-    in_chunk = Window.partitionBy(*sensor, "in_range", "chunk").orderBy("observed_at")
+
+def with_spikes(values: DataFrame, keys: Sequence[str], reach_hours: int = 2) -> DataFrame:
+    """For one `base_value` per key and time, add whether it `is_spike` by its `max_step`."""
+    reach = reach_hours * HOUR
+    in_chunk = Window.partitionBy(*keys, "chunk").orderBy("observed_at")
 
     def step_from(neighbour):
         near = F.abs(seconds_between(neighbour("observed_at").over(in_chunk), "observed_at"))
-        return F.when(near <= reach, base_value - neighbour(base_value).over(in_chunk))
+        return F.when(near <= reach, F.col("base_value") - neighbour("base_value").over(in_chunk))
 
     smaller_step = round6(F.least(F.abs("before"), F.abs("after")))
     spike = (F.signum("before") == F.signum("after")) & (smaller_step > F.col("max_step"))
     return (
         in_overlapping_chunks(values, before=reach, after=reach)
         .withColumns({"before": step_from(F.lag), "after": step_from(F.lead)})
-        .withColumn("fault", F.when(~F.col("in_range"), "range").when(spike, "spike"))
         .where("is_own")
-        .select(*sensor, "quantity", "observed_at", "base_value", "fault")
+        .select(*values.columns, spike.alias("is_spike"))
     )

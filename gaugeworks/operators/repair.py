@@ -44,16 +44,16 @@ def repair_rejected_rows(raw: DataFrame) -> DataFrame:
     `status` compares each with the valid rows of its series and time: `new` if there are none,
     `known` if they all have its value, and otherwise `conflict`. The new ones are safe to load.
     """
-    recovered, measured = checkpoint_measured(
+    recovered = (
         parse_observations(raw.withColumn("written", F.col("observed_at")))
         .where(has_value() & F.isnull("observed_at"))
         .withColumn("observed_at", F.col("written"))
         .transform(parse_misspelt_times)
         .where(F.isnotnull("observed_at"))
         .select(*READING_COLUMNS, "written", "repair")
-        .distinct(),
-        size=table_bytes(),
+        .distinct()
     )
+    recovered, measured = checkpoint_measured(recovered, size=table_bytes(recovered.select(POINT)))
     held = (
         valid_readings(raw)
         .join(hint_by_size(recovered.select(POINT), measured["size"]), POINT, "left_semi")

@@ -6,7 +6,7 @@ broken by the group's labels, nulls first, so that every report is repeatable.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numeric import percent, value_statistics
@@ -51,6 +51,31 @@ def grouped_statistics(readings: DataFrame, keys: Sequence[str], stddev: bool =
     return readings.groupBy(*keys).agg(*value_statistics(F.col("value"), stddev))
 
 
+def pooled_statistics(parts: DataFrame, keys: Sequence[str], stddev: bool = True) -> DataFrame:
+    """The `grouped_statistics` of whole groups, from those of their few parts."""
+    n, mean = F.col("n"), F.col("avg_value")
+    own_squares = F.when(n > 1, (n - 1) * F.col("stddev_value") ** 2).otherwise(0)
+    group = Window.partitionBy(*keys)
+    from_centre = mean - F.sum(n * mean).over(group) / F.sum(n).over(group)
+    deviation = F.sqrt(F.try_divide(F.sum("squares"), F.sum(n) - 1)).alias("stddev_value")
+    return (
+        parts.withColumn("squares", own_squares + n * from_centre**2)
+        .groupBy(*keys)
+        .agg(
+            (F.sum(n * mean) / F.sum(n)).alias("avg_value"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            *([deviation] if stddev else []),
+            F.sum(n).alias("n"),
+        )
+    )
+
+
+def report_day() -> Column:
+    """The number of the day in the columns `year`, `month` and `day`, counted from 1970."""
+    return F.unix_date(F.make_date(*CALENDAR_DAY))
+
+
 def daily_sensor_stats(clean: DataFrame) -> DataFrame:
     """Statistics per day and sensor description, pooled over all stations."""
     return grouped_statistics(clean, DAY_AND_SENSOR).orderBy(DAY_AND_SENSOR)

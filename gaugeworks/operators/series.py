@@ -1,11 +1,14 @@
 """Checks and transformations that follow each series through time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.clock import HOUR, period_start, seconds_between
 from gaugeworks.functions.labels import PRECIPITATION
 from gaugeworks.functions.numeric import percent
+from gaugeworks.operators.clocks import without_stray_dates
 from gaugeworks.operators.joins import join_lookup
 from gaugeworks.operators.points import in_chunks, in_overlapping_chunks, series_points
 from gaugeworks.operators.ranks import most_frequent
@@ -13,13 +16,15 @@ from gaugeworks.schema import POINT, SERIES
 from gaugeworks.sources.scratch import checkpoint
 
 
-def stuck_sensor_runs(points: DataFrame, min_points: int = 6, min_hours: int = 6) -> DataFrame:
+def stuck_sensor_runs(
+    points: DataFrame, min_points: int = 6, min_hours: int = 6, keys: Sequence[str] = SERIES
+) -> DataFrame:
     """Long runs of one and the same value. Runs of 0 are left out, since dry gauges repeat it.
 
     Runs are found chunk by chunk. Only the pieces that touch a chunk's edge or are long enough
     by themselves go on to be stitched together, a handful per chunk.
     """
-    in_chunk = Window.partitionBy(*SERIES, "chunk").orderBy("observed_at")
+    in_chunk = Window.partitionBy(*keys, "chunk").orderBy("observed_at")
     changed = ~F.col("value").eqNullSafe(F.lag("value").over(in_chunk))
     lasts = seconds_between("run_start", "run_end") >= min_hours * HOUR
     opens_chunk = F.col("piece") == 1
@@ -27,7 +32,7 @@ def stuck_sensor_runs(points: DataFrame, min_points: int = 6, min_hours: int = 6
         in_chunks(points)
         .withColumns({"changed": changed, "is_last": F.lead("value").over(in_chunk).isNull()})
         .withColumn("piece", F.count_if("changed").over(in_chunk))
-        .groupBy(*SERIES, "chunk", "piece")
+        .groupBy(*keys, "chunk", "piece")
         .agg(
             *_run_extent("observed_at", "observed_at", F.lit(1)),
             F.max("is_last").alias("closes_chunk"),
@@ -35,12 +40,12 @@ def stuck_sensor_runs(points: DataFrame, min_points: int = 6, min_hours: int = 6
         .where(opens_chunk | F.col("closes_chunk") | lasts)
     )
 
-    in_series = Window.partitionBy(SERIES).orderBy("run_start")
+    in_series = Window.partitionBy(*keys).orderBy("run_start")
     continues = opens_chunk & F.col("value").eqNullSafe(F.lag("value").over(in_series))
     return (
         pieces.withColumn("starts_run", ~continues)
         .withColumn("run", F.count_if("starts_run").over(in_series))
-        .groupBy(*SERIES, "run")
+        .groupBy(*keys, "run")
         .agg(*_run_extent("run_start", "run_end", F.col("n")))
         .where(lasts & (F.col("n") >= min_points) & (F.col("value") != 0))
         .drop("run")
@@ -96,9 +101,10 @@ def monthly_completeness(points: DataFrame) -> DataFrame:
 
     Time is cut into slots of the series' usual step. One reading is expected in every slot from
     the series' first point to its last, so an outage counts wherever in the month it lies, and
-    extra readings in a slot make up for nothing. A series of one point has no step and no row.
+    extra readings in a slot make up for nothing. The stray dates of a wrong clock do not stretch
+    that life. A series of one point has no step and no row.
     """
-    points = checkpoint(points.select(POINT))
+    points = without_stray_dates(checkpoint(points.select(POINT)))
     second, month_start = F.unix_seconds("observed_at"), F.col("month_start")
 
     def slot(seconds: Column) -> Column:

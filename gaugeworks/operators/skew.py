@@ -24,7 +24,7 @@ def by_group_size(
     """
     rows = checkpoint(rows)
     large = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
-    large, measured = checkpoint_measured(large, groups=F.count("*"), size=table_bytes())
+    large, measured = checkpoint_measured(large, groups=F.count("*"), size=table_bytes(large))
     if measured["groups"] == 0:
         return ordinary(rows)
     large = hint_by_size(large, measured["size"])

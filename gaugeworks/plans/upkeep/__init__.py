@@ -7,12 +7,12 @@ it starts afresh under `spark.checkpoint.dir`.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.operators import maintenance
+from gaugeworks.operators import control, maintenance
 from gaugeworks.operators.cleaning import valid_readings
 from gaugeworks.plans import inputs
 from gaugeworks.schema import SERIES
 from gaugeworks.sources import csv_export, files, tables
-from gaugeworks.sources.scratch import scratch_path, store
+from gaugeworks.sources.scratch import scratch_path
 from gaugeworks.streaming.hourly import backfill_hourly_precipitation
 
 
@@ -29,6 +29,18 @@ def quarantine_rejected_rows(
     return rejected
 
 
+def quality_controlled_archive(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Give each reading one verdict from all checks, and write them to a new folder.
+
+    Values are in common units. The readings that are fit for use lie alone under `flag=good`.
+    """
+    folder = folder or scratch_path(spark, "controlled")
+    specs = tables.sensor_specs(spark, data_dir)
+    return control.publish_controlled_archive(inputs.valid(spark, data_dir), specs, folder)
+
+
 def hourly_precipitation_backfill(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
@@ -83,9 +95,6 @@ def refresh_daily_sensor_stats(
     The result equals a full recomputation, at the cost of the touched days, which are `refreshed`.
     """
     table = maintenance.daily_report_table(spark, folder or scratch_path(spark, "daily-report"))
-    clean = inputs.clean(spark, data_dir, [*SERIES, "sensor"])
-    if not table.exists():
-        clean = store(clean, "clean")
-        maintenance.create_daily_report(clean, table)
-    maintenance.refresh_daily_report(clean, tables.revisions(spark, data_dir), table)
+    maintenance.create_daily_report(inputs.clean(spark, data_dir, [*SERIES, "sensor"]), table)
+    maintenance.refresh_daily_report(tables.revisions(spark, data_dir), table)
     return table.read()

@@ -16,13 +16,15 @@ def consume_to_table(
     starting_offsets: str = "latest",
     delay: str = hourly.DELAY,
     guard_clocks: bool = False,
+    max_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the hourly table in `folder` up to date until stopped, and then return it.
 
     With `trigger=None` the consumer stops by itself once it has read what the topic holds.
-    `delay` and `guard_clocks` decide when an hour closes; see `hourly_precipitation`.
+    `delay` and `guard_clocks` decide when an hour closes; see `hourly_precipitation`. Hours close
+    between batches, so pacing a backlog with `max_per_batch` can make some of its readings late.
     """
-    messages = topic_source(spark, topic, starting_offsets)
+    messages = topic_source(spark, topic, starting_offsets, max_per_batch)
     table = hourly.start_hourly_precipitation(messages, folder, trigger, delay, guard_clocks)
     return table.finish().drop("last_run")
 
@@ -34,9 +36,10 @@ def consume_to_console(
     starting_offsets: str = "latest",
     delay: str = hourly.DELAY,
     guard_clocks: bool = False,
+    max_per_batch: int | None = None,
 ) -> None:
     """Print the changed hours until stopped. Every call starts afresh."""
-    messages = topic_source(spark, topic, starting_offsets)
+    messages = topic_source(spark, topic, starting_offsets, max_per_batch)
     progress = scratch_path(spark, "console")
     query = hourly.emit_hourly_precipitation(messages, progress, None, trigger, delay, guard_clocks)
     query.awaitTermination()

@@ -16,7 +16,7 @@ from gaugeworks.operators.column_types import with_inferred_types
 from gaugeworks.operators.joins import hint_by_size, table_bytes
 from gaugeworks.schema import LINE_SCHEMA, RAW_COLUMNS, SOURCE_NAMES
 from gaugeworks.session import configure
-from gaugeworks.sources.scratch import checkpoint_measured
+from gaugeworks.sources.scratch import checkpoint_measured, store
 
 # Standard CSV quoting: inside double quotes, a doubled quote is one quote. Even in permissive
 # mode a line with more than `maxColumns` fields fails the job, as when a file lost its line breaks.
@@ -89,20 +89,24 @@ def split_lines(lines: DataFrame) -> Export:
     is_opening = F.col("line_no") <= _OPENING_LINES
     longer_files = lines.where(~is_opening).select("file_id").distinct()
     opening = filled.where(is_opening).unionByName(longer_files, allowMissingColumns=True)
-    headers = _first_lines(opening) or _first_lines(filled)
-    data = headers.attach(filled).where(F.col("line_no") > F.col("header_no"))
-    return headers.export(_split(data, headers.width))
+    return _after_headers(filled, _first_lines(opening) or _first_lines(filled))
 
 
 def _split_files(spark: SparkSession, location: str) -> Export:
-    """Split CSV files, however large each is. A file's id is its path."""
+    """Split CSV files, however large each is. A file's id is its path.
+
+    Spark's CSV reader looks for a header only in a file's first split. If any is all blank, the
+    export is split as plain lines instead.
+    """
     file_id = F.col("_metadata.file_path").alias("file_id")
-    first_blocks = (
-        spark.read.text(location)
-        .where((F.col("_metadata.file_block_start") == 0) & _is_filled(F.col("value")))
-        .select(file_id, F.monotonically_increasing_id(), "value")
-    )
-    headers = _first_lines(first_blocks.toDF("file_id", "line_no", "line_text"))
+    split_start, is_filled = F.col("_metadata.file_block_start"), _is_filled(F.col("value"))
+    line_no = F.when(is_filled, F.struct(split_start, F.monotonically_increasing_id()))
+    line = [file_id, line_no.alias("line_no"), F.col("value").alias("line_text")]
+    text = spark.read.text(location)
+    headers = _first_lines(text.where(split_start == 0).select(line))
+    if headers is None:
+        filled = store(text.where(is_filled).select(line), "lines")
+        return _after_headers(filled, _first_lines(filled))
     rows = spark.read.options(**_DIALECT).csv(
         location, schema=_positional_schema(headers.width), header=True, encoding="UTF-8"
     )
@@ -110,17 +114,25 @@ def _split_files(spark: SparkSession, location: str) -> Export:
     return headers.export(headers.attach(records))
 
 
+def _after_headers(filled: DataFrame, headers: _Headers) -> Export:
+    data = headers.attach(filled).where(F.col("line_no") > F.col("header_no"))
+    return headers.export(_split(data, headers.width))
+
+
 def _first_lines(lines: DataFrame) -> _Headers | None:
     """Each file's first line as its header, or None if some file comes without any line."""
     text = F.ltrim(F.min_by("line_text", "line_no"), F.lit(_BYTE_ORDER_MARK))
     unquoted = F.regexp_replace("line_text", '"[^"]*"', "")
-    first, measured = checkpoint_measured(
+    first = (
         lines.groupBy("file_id")
         .agg(F.min("line_no").alias("header_no"), text.alias("line_text"))
-        .withColumn("width", F.size(F.split(unquoted, ","))),
+        .withColumn("width", F.size(F.split(unquoted, ",")))
+    )
+    first, measured = checkpoint_measured(
+        first,
         missing=F.count_if(F.isnull("header_no")),
         width=F.max("width"),
-        size=table_bytes(),
+        size=table_bytes(first),
     )
     if measured["missing"]:
         return None

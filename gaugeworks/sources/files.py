@@ -2,6 +2,7 @@
 
 import re
 import secrets
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -40,6 +41,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def count(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern."""
+    file_system, location = _resolve(spark, pattern)
+    return len(file_system.globStatus(location) or [])
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder unless it exists, and return its path."""
     file_system, location = _resolve(spark, path)
@@ -47,6 +54,23 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    file_system, location = _resolve(spark, path)
+    draft = location.suffix(".draft")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, location):
+        raise OSError(f"Could not finish writing {path}.")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def appending(rows: DataFrame) -> DataFrameWriter:
     """A writer that appends these rows and nothing else.
 

@@ -1,120 +1,171 @@
-"""A Parquet table that takes upserts.
+"""A Parquet table that takes upserts, partitioned by day.
 
 Each write adds a numbered folder and touches no earlier one; a reader takes the newest row per
-key. A folder counts only once Spark has marked its job as successful, so an interrupted write
-changes nothing and can simply be run again. Use one writer per table.
+key. A write counts only once it has saved the list of the folders that make up each partition, so
+an interrupted one changes nothing and can simply be run again. Use one writer per table.
 
-Every so many writes the table starts a new *generation* with a snapshot of its rows. Only the
-newest generation is listed and read, so older ones slow nothing down and may be deleted.
+A partition that has gathered many folders is rewritten as a snapshot, and the others stay as they
+are. Snapshots open a new *generation* of folders, which keeps listings short. Folders that the
+newest list does not name are never read and may be deleted.
 """
 
+import json
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
 from posixpath import basename, dirname
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeworks.operators.joins import join_null_safe
 from gaugeworks.sources import files
-from gaugeworks.sources.scratch import checkpoint
+from gaugeworks.sources.scratch import checkpoint_measured
 
-_SNAPSHOT = "snapshot-"
 _DELETED = "is_deleted"
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_PARTITION = "stored_days"
+_CONTENTS = "_contents.json"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class KeyedTable:
-    """The table at `path`, with at most one row per `key`. Null is a key value like any other."""
+    """The table at `path`, with at most one row per `key`. Null is a key value like any other.
+
+    Without a key, rows are only ever added. `day` gives each row's day, as a number since 1970,
+    and `last_day` the final one of a row that lasts. To move a key to other days, supersede it.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str]
-    compact_after: int = 360
+    day: Column | None = None
+    last_day: Column | None = None
+    compact_after: int = 30
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
-        return bool(_live_folders(self.spark, self.path))
+        return bool(_contents(self.spark, self.path))
 
     def has_label(self, label: str) -> bool:
         """Whether the latest write had this label, which tells a replayed batch from a new one."""
-        latest = _live_folders(self.spark, self.path)[-1:]
-        return any(folder.endswith(f"-{label}") for folder in latest)
-
-    def read(self) -> DataFrame:
-        """The current rows. Only the changes are aggregated, never the bulk of the table."""
-        folders = _live_folders(self.spark, self.path)
-        if not folders:
-            nothing = self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row"))
-            return nothing.select("row.*")
-        layout = StructType(list(self.schema)).add(_DELETED, "boolean")
-        rows = self.spark.read.schema(layout).parquet(folders[0])
-        if len(folders) > 1:
-            changes = self.spark.read.schema(layout).parquet(*folders[1:])
-            write = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-            newest = F.max_by(F.struct(*layout.names), F.struct(write, ~F.col(_DELETED)))
-            changed = changes.groupBy(*self.key).agg(newest.alias("row")).select("row.*")
-            unchanged = join_null_safe(rows, changes.select(*self.key), self.key, "left_anti")
-            rows = unchanged.unionByName(changed)
-        return rows.where(~F.col(_DELETED)).drop(_DELETED)
+        return _contents(self.spark, self.path).get("label") == label
+
+    def read(self, days: Sequence[int] | None = None) -> DataFrame:
+        """The current rows, or only the files of those that touch some ascending `days`."""
+
+        def is_wanted(partition: str) -> bool:
+            first, last = map(int, partition.split("_"))
+            return bisect_left(days, first) < bisect_right(days, last)
+
+        partitions = _contents(self.spark, self.path).get("partitions", {})
+        if days is not None and self.day is not None:
+            partitions = {name: writes for name, writes in partitions.items() if is_wanted(name)}
+        return self._current(partitions).drop(_PARTITION, _DELETED)
 
     def upsert(
         self, rows: DataFrame, superseded: DataFrame | None = None, label: str = "change"
     ) -> None:
-        """In one step, delete the keys in `superseded` and put `rows`, which are unique by key."""
-        change = rows.select(*self.schema.names, F.lit(False).alias(_DELETED))
+        """In one step, delete the rows in `superseded` and put `rows`, which are unique by key."""
+        change = rows.select(*self.schema.names, self._partition(), F.lit(False).alias(_DELETED))
         if superseded is not None:
-            deletions = superseded.select(*self.key, F.lit(True).alias(_DELETED))
+            deletions = superseded.select(*self.key, self._partition(), F.lit(True).alias(_DELETED))
             change = change.unionByName(deletions, allowMissingColumns=True)
-        earlier = _live_folders(self.spark, self.path)
-        self._write(change, label, dirname(earlier[0]) if earlier else None)
-        if len(earlier) >= self.compact_after:
-            self.compact()
+        self._write(change, label)
+        self.compact(self.compact_after)
 
     def replace(self, rows: DataFrame, scope: Sequence[str]) -> None:
-        """Put `rows` in place of every stored row that shares their `scope`, such as their day."""
+        """Put `rows` in place of every stored row of their days that shares their `scope`."""
         if not self.exists():
             self.upsert(rows)
             return
-        rows = checkpoint(rows)
-        covered = rows.select(*scope).distinct()
-        self.upsert(rows, join_null_safe(self.read(), covered, scope, "left_semi"))
-
-    def compact(self) -> None:
-        """Start a new generation with the current rows, under the latest write's label."""
-        folders = _live_folders(self.spark, self.path)
-        if len(folders) > 1:
-            label = basename(folders[-1]).partition("-")[2]
-            self._write(self.read().withColumn(_DELETED, F.lit(False)), _SNAPSHOT + label, None)
-
-    def _write(self, rows: DataFrame, label: str, generation: str | None) -> None:
-        generation = generation or self._next_folder(self.path, "generation")
-        rows = rows.withMetadata(_DELETED, {"key": list(self.key)})
-        rows.write.option(_MARK_SUCCESS, "true").parquet(self._next_folder(generation, label))
-
-    def _next_folder(self, parent: str, label: str) -> str:
+        rows, measured = checkpoint_measured(rows, days=F.collect_set(self._first_day()))
+        stored, covered = self.read(sorted(measured["days"])), rows.select(*scope).distinct()
+        self.upsert(rows, join_null_safe(stored, covered, scope, "left_semi"))
+
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite the partitions that have more folders, under the latest write's label."""
+        contents = _contents(self.spark, self.path)
+        partitions = contents.get("partitions", {}).items()
+        if crowded := {name: writes for name, writes in partitions if len(writes) > max_folders}:
+            self._write(self._current(crowded), contents["label"], replacing=list(crowded))
+
+    def _first_day(self) -> Column:
+        return F.lit(0) if self.day is None else self.day
+
+    def _partition(self) -> Column:
+        last_day = self._first_day() if self.last_day is None else self.last_day
+        return F.concat_ws("_", self._first_day(), last_day).alias(_PARTITION)
+
+    def _current(self, partitions: dict[str, list[str]]) -> DataFrame:
+        """The rows of some partitions. Only their changes are aggregated, never their bulk."""
+        if not self.key:
+            return self._scan(partitions, slice(None)).drop("write")
+        rows = self._scan(partitions, slice(1)).drop("write")
+        if any(len(writes) > 1 for writes in partitions.values()):
+            changes, key = self._scan(partitions, slice(1, None)), [*self.key, _PARTITION]
+            newest = F.max_by(F.struct(*rows.columns), F.struct("write", ~F.col(_DELETED)))
+            changed = changes.groupBy(*key).agg(newest.alias("row")).select("row.*")
+            rows = join_null_safe(rows, changes.select(*key), key, "left_anti").unionByName(changed)
+        return rows.where(~F.col(_DELETED))
+
+    def _scan(self, partitions: dict[str, list[str]], which: slice) -> DataFrame:
+        """The rows in some of each partition's folders, with the `write` that they came from."""
+        layout, root = StructType(list(self.schema)).add(_DELETED, "boolean"), self.path
+        folders = [
+            files.escape_glob(f"{root}/{write}/{_PARTITION}={name}")
+            for name, writes in partitions.items()
+            for write in writes[which]
+        ]
+        reader = self.spark.read.schema(layout).option("recursiveFileLookup", True)
+        rows, file = reader.parquet(*folders), F.col("_metadata.file_path")
+        partition = F.substring_index(F.substring_index(file, "=", -1), "/", 1)
+        write = F.substring_index(F.substring_index(file, "/", -4), "/", 2)
+        return rows.withColumns({_PARTITION: partition, "write": write})
+
+    def _write(self, rows: DataFrame, label: str, replacing: Sequence[str] = ()) -> None:
+        contents = _contents(self.spark, self.path)
+        generation = contents.get("generation")
+        if replacing or not generation:
+            generation = self._next_name(self.path, "generation")
+        name = f"snapshot-{label}" if replacing else label
+        write = f"{generation}/{self._next_name(f'{self.path}/{generation}', name)}"
+        folder = f"{self.path}/{write}"
+        if self.day is not None:
+            in_order = [_PARTITION, self.schema.names[0]]
+            rows = rows.hint("rebalance", _PARTITION).sortWithinPartitions(in_order)
+        rows.write.partitionBy(_PARTITION).parquet(folder)
+
+        earlier = contents.get("partitions", {}).items()
+        partitions = {name: writes for name, writes in earlier if name not in replacing}
+        for written in files.matching(self.spark, f"{files.escape_glob(folder)}/{_PARTITION}=*"):
+            partitions.setdefault(written.rpartition("=")[2], []).append(write)
+        contents = {
+            "schema": self.schema.jsonValue(),
+            "key": list(self.key),
+            "label": label,
+            "generation": generation,
+            "partitions": partitions,
+        }
+        files.write_text(self.spark, f"{folder}/{_CONTENTS}", json.dumps(contents))
+
+    def _next_name(self, parent: str, label: str) -> str:
         begun = files.matching(self.spark, f"{files.escape_glob(parent)}/[0-9]*-*")
         number = int(basename(begun[-1]).partition("-")[0]) + 1 if begun else 0
-        return f"{parent}/{number:09d}-{label}"
+        return f"{number:09d}-{label}"
 
 
 def open_table(spark: SparkSession, path: str) -> KeyedTable | None:
-    """The table at `path` with the schema and key that it was written with, or None."""
-    folders = _live_folders(spark, path)
-    if not folders:
-        return None
-    stored = spark.read.parquet(folders[-1]).schema
-    schema = StructType([field for field in stored if field.name != _DELETED])
-    return KeyedTable(spark, path, schema, stored[_DELETED].metadata["key"])
+    """The table at `path`, for reading, with the schema and key it was written with, or None."""
+    if contents := _contents(spark, path):
+        return KeyedTable(spark, path, StructType.fromJson(contents["schema"]), contents["key"])
+    return None
 
 
-def _live_folders(spark: SparkSession, path: str) -> list[str]:
-    """The finished writes of the newest generation that has any, oldest first."""
+def _contents(spark: SparkSession, path: str) -> dict:
+    """What the latest finished write says about the table; nothing if there is none."""
     for generation in reversed(files.matching(spark, f"{files.escape_glob(path)}/*-generation")):
-        markers = files.matching(spark, f"{files.escape_glob(generation)}/*/_SUCCESS")
-        if markers:
-            return [dirname(marker) for marker in markers]
-    return []
+        if lists := files.matching(spark, f"{files.escape_glob(generation)}/*/{_CONTENTS}"):
+            return json.loads(files.read_text(spark, lists[-1]))
+    return {}

@@ -3,40 +3,47 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.clock import day_number
 from gaugeworks.functions.meteo import dew_point
 from gaugeworks.operators.messages import stream_clean
-from gaugeworks.operators.quantities import KIND, with_base_values
-from gaugeworks.streaming.sinks import TRIGGER, LiveTable, upsert_into_table
-from gaugeworks.streaming.watermarks import LATENESS, guarded_watermark
+from gaugeworks.operators.quantities import KIND, of_quantity, with_base_values
+from gaugeworks.sources.keyed_table import KeyedTable
+from gaugeworks.streaming.ledger import Delivery, start_with_ledger
+from gaugeworks.streaming.sinks import TRIGGER, LiveTable, table_path
+
+_KEY = ["station_code", "observed_at"]
+_HALVES = ["temperature", "humidity"]
 
 
 def start_dew_point(
-    messages: DataFrame,
-    specs: DataFrame,
-    folder: str,
-    trigger: str | None = TRIGGER,
-    lateness: str = LATENESS,
+    messages: DataFrame, specs: DataFrame, folder: str, trigger: str | None = TRIGGER
 ) -> LiveTable:
     """Keep the dew point of every station and time that has both a temperature and a humidity.
 
-    The halves meet in one aggregate and not in a stream-to-stream join: the topic is read once,
-    the state is one row per instant, and repeated messages cannot multiply.
+    The halves meet in the ledger and not in a stream-to-stream join: the topic is read once,
+    repeated messages cannot multiply, and either half may wait for the other for any time.
     """
-    key = ["station_code", "observed_at"]
-    quantity, value = F.col("quantity"), F.col("base_value")
-    is_temperature, is_humidity = quantity == "temperature", (quantity == "humidity") & (value > 0)
-    halves = with_base_values(stream_clean(messages, ["station_code", *KIND]), specs).where(
-        F.col("station_code").isNotNull() & F.col("is_plausible") & (is_temperature | is_humidity)
+    quantity = F.col("quantity")
+    is_half = (quantity == "temperature") | (quantity == "humidity") & (F.col("base_value") > 0)
+    halves = (
+        with_base_values(stream_clean(messages, ["station_code", *KIND]), specs)
+        .where(F.col("station_code").isNotNull() & F.col("is_plausible") & is_half)
+        .select(*_KEY, "quantity", "base_value")
     )
-    pairs = (
-        guarded_watermark(halves, lateness)
-        .groupBy(*key, "event_time")
-        .agg(
-            F.max(F.when(is_temperature, value)).alias("temperature"),
-            F.max(F.when(is_humidity, value)).alias("humidity"),
-        )
-        .drop("event_time")
-        .dropna(subset=["temperature", "humidity"])
-        .withColumn("dew_point", dew_point(F.col("temperature"), F.col("humidity")))
+    layout, day = _pairs(halves).schema, day_number("observed_at")
+    table = KeyedTable(messages.sparkSession, table_path(folder), layout, _KEY, day)
+
+    def on_delivery(delivery: Delivery) -> None:
+        touched = delivery.readings_so_far().join(delivery.new_readings(), _KEY, "left_semi")
+        table.upsert(_pairs(touched))
+
+    return LiveTable(start_with_ledger(halves, on_delivery, folder, trigger), table.read)
+
+
+def _pairs(halves: DataFrame) -> DataFrame:
+    return (
+        halves.groupBy(_KEY)
+        .agg(*(F.max(of_quantity(half, "base_value")).alias(half) for half in _HALVES))
+        .dropna(subset=_HALVES)
+        .withColumn("dew_point", dew_point(*map(F.col, _HALVES)))
     )
-    return upsert_into_table(pairs, key, folder, trigger)

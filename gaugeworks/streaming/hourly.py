@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from gaugeworks.functions.clock import day_number
 from gaugeworks.operators.cleaning import filter_sensor
 from gaugeworks.operators.joins import join_null_safe
 from gaugeworks.operators.messages import rain_readings
@@ -73,8 +74,9 @@ def start_hourly_precipitation(
 ) -> LiveTable:
     """Keep the hourly table up to date. Rows that this start changes get `run` as `last_run`."""
     updates = _from_messages(messages, delay=delay, guard_clocks=guard_clocks)
+    numbered = updates.withColumn("last_run", F.lit(run))
     with overridden(messages.sparkSession, _CLOSE_PROMPTLY):
-        return upsert_into_table(updates.withColumn("last_run", F.lit(run)), KEY, folder, trigger)
+        return upsert_into_table(numbered, KEY, folder, trigger, day_number("window_start"))
 
 
 def emit_hourly_precipitation(
@@ -105,7 +107,8 @@ def hours_with_losses(hourly: DataFrame, messages: DataFrame) -> DataFrame:
 
 def hourly_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table that the stream and the backfill share."""
-    return KeyedTable(spark, table_path(folder), StructType.fromDDL(SCHEMA), KEY)
+    layout = StructType.fromDDL(SCHEMA)
+    return KeyedTable(spark, table_path(folder), layout, KEY, day_number("window_start"))
 
 
 def backfill_hourly_precipitation(clean: DataFrame, folder: str) -> DataFrame:

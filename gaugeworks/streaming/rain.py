@@ -1,36 +1,32 @@
-"""Live rainfall per gauge: heavy-rain alerts and rain events."""
+"""Live rainfall per gauge: heavy-rain alerts and rain events. No reading is ever too late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeworks.functions.clock import HOUR, period_number
+from gaugeworks.functions.clock import HOUR, day_number, period_number
 from gaugeworks.functions.numeric import is_finite, round6
 from gaugeworks.operators.messages import rain_readings
 from gaugeworks.operators.spans import merge_spans
 from gaugeworks.schema import POINT, SERIES
 from gaugeworks.sources.keyed_table import KeyedTable
-from gaugeworks.streaming.sinks import (
-    TRIGGER,
-    LiveTable,
-    checkpoint_path,
-    stream_update_sink,
-    table_path,
-    upsert_into_table,
-)
-from gaugeworks.streaming.watermarks import LATENESS, first_deliveries, in_windows
+from gaugeworks.sources.scratch import cached
+from gaugeworks.streaming.ledger import Delivery, start_with_ledger
+from gaugeworks.streaming.sinks import TRIGGER, LiveTable, table_path
 
 EVENT_SCHEMA = (
     "station_code string, sensor_code string, event_start timestamp, event_end timestamp, "
-    "total_mm double, max_mm double, n bigint"
+    "total_mm double, max_mm double, n bigint, "
+    "last_run int, n_replaced bigint, previous_start timestamp"
 )
+_SPAN = ["event_start", "event_end"]
+_HISTORY = ["last_run", "n_replaced", "previous_start"]
 
 
-def wet_readings(messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """The readings of rain, once per gauge, time and value."""
+def wet_readings(messages: DataFrame) -> DataFrame:
+    """The gauge, time and value of each message that reports rain."""
     rain = rain_readings(messages, SERIES).dropna(subset=SERIES)
-    wet = rain.where((F.col("value") > 0) & is_finite(F.col("value")))
-    return first_deliveries(wet, [*POINT, "value"], lateness)
+    return rain.where((F.col("value") > 0) & is_finite(F.col("value"))).select(*POINT, "value")
 
 
 def start_heavy_rain_alerts(
@@ -38,22 +34,32 @@ def start_heavy_rain_alerts(
     folder: str,
     trigger: str | None = TRIGGER,
     threshold_mm: float = 20.0,
-    width: str = "3 hours",
+    width_hours: int = 3,
     slide: str = "1 hour",
-    lateness: str = LATENESS,
 ) -> LiveTable:
     """Keep an alert per gauge and sliding window whose rain reaches the threshold.
 
     An alert is raised as soon as the total gets there, and is updated as more rain falls.
     """
-    alerts = (
-        in_windows(wet_readings(messages, lateness), width, slide)
-        .groupBy(*SERIES, "window_start", "window_end", "event_time")
-        .agg(round6(F.sum("value")).alias("total_mm"), F.count("*").alias("n"))
-        .drop("event_time")
-        .where(F.col("total_mm") >= threshold_mm)
-    )
-    return upsert_into_table(alerts, [*SERIES, "window_start"], folder, trigger)
+    key = [*SERIES, "window_start"]
+
+    def totals(readings: DataFrame) -> DataFrame:
+        return (
+            readings.groupBy(*SERIES, F.window("observed_at", f"{width_hours} hours", slide))
+            .agg(round6(F.sum("value")).alias("total_mm"), F.count("*").alias("n"))
+            .select(*SERIES, "window.*", "total_mm", "n")
+            .withColumnsRenamed({"start": "window_start", "end": "window_end"})
+        )
+
+    wet, day = wet_readings(messages), day_number("window_start")
+    table = KeyedTable(messages.sparkSession, table_path(folder), totals(wet).schema, key, day)
+
+    def on_delivery(delivery: Delivery) -> None:
+        windows = totals(delivery.readings_so_far(margin_hours=width_hours))
+        alerts = windows.where(F.col("total_mm") >= threshold_mm)
+        table.upsert(alerts.join(totals(delivery.new_readings()), key, "left_semi"))
+
+    return LiveTable(start_with_ledger(wet, on_delivery, folder, trigger), table.read)
 
 
 def start_rain_events(
@@ -61,29 +67,35 @@ def start_rain_events(
     folder: str,
     trigger: str | None = TRIGGER,
     dry_hours: int = 6,
-    lateness: str = LATENESS,
+    run: int | None = None,
 ) -> LiveTable:
     """Keep one row per gauge and rain event. More than `dry_hours` without rain end an event.
 
     A streaming session window would hold each event back until the watermark had passed it. So
     the table carries the events instead: open ones are visible at once, and a late reading can
     move an event's start or join two events.
+
+    If starts are numbered with `run`, the result also says which one last added to an event
+    (`last_run`), how many events of the runs before it thereby replaced (`n_replaced`), and when
+    the earliest of those began (`previous_start`).
     """
     layout, key = StructType.fromDDL(EVENT_SCHEMA), [*SERIES, "event_start"]
-    table = KeyedTable(messages.sparkSession, table_path(folder), layout, key)
+    days = map(day_number, _SPAN)
+    table = KeyedTable(messages.sparkSession, table_path(folder), layout, key, *days)
 
-    def on_batch(readings: DataFrame, batch_id: int) -> None:
-        add_to_events(readings, table, dry_hours * HOUR, label=f"batch{batch_id}")
+    def on_delivery(delivery: Delivery) -> None:
+        if not table.has_label(delivery.label):
+            _add_to_events(delivery, table, dry_hours, run or 1)
 
-    wet = wet_readings(messages, lateness)
-    query = stream_update_sink(wet, on_batch, checkpoint_path(folder), trigger)
-    return LiveTable(query, table.read)
+    query = start_with_ledger(wet_readings(messages), on_delivery, folder, trigger)
+    return LiveTable(query, table.read if run else lambda: table.read().drop(*_HISTORY))
 
 
-def add_to_events(readings: DataFrame, table: KeyedTable, gap_seconds: int, label: str) -> None:
-    """Merge new readings into the stored events, unless a write with this label already has."""
+def _add_to_events(delivery: Delivery, table: KeyedTable, dry_hours: int, run: int) -> None:
+    """Merge new readings into the stored events around them, and rewrite those that change."""
     pieces = (
-        readings.groupBy(*SERIES, period_number("observed_at", gap_seconds))
+        delivery.new_readings()
+        .groupBy(*SERIES, period_number("observed_at", dry_hours * HOUR).alias("period"))
         .agg(
             F.min("observed_at").alias("event_start"),
             F.max("observed_at").alias("event_end"),
@@ -91,30 +103,23 @@ def add_to_events(readings: DataFrame, table: KeyedTable, gap_seconds: int, labe
             F.max("value").alias("max_mm"),
             F.count("*").alias("n"),
         )
-        .select(table.schema.names)
-        .persist()
     )
-    try:
-        # Even a replayed batch must be read to its end, for the stream to save its state.
-        reach = F.min(F.unix_seconds("event_start")) - gap_seconds
-        since = pieces.agg(reach).first()[0]
-        if since is None or table.has_label(label):
-            return
-        reachable = (
-            table.read()
-            .where(F.col("event_end") >= F.timestamp_seconds(F.lit(since)))
-            .join(pieces.groupBy(SERIES).agg(reach.alias("reach")), SERIES)
-            .where(F.unix_seconds("event_end") >= F.col("reach"))
-            .drop("reach")
-        )
-        measures = [
-            F.sum("total_mm").alias("total_mm"),
-            F.max("max_mm").alias("max_mm"),
-            F.sum("n").alias("n"),
-        ]
-        events = merge_spans(
-            reachable.unionByName(pieces), SERIES, "event_start", "event_end", gap_seconds, measures
-        )
-        table.upsert(events, superseded=reachable, label=label)
-    finally:
-        pieces.unpersist()
+    is_stored = F.col("last_run").isNotNull()
+
+    def before_this_run(of_earlier_event: Column, carried_over: str) -> Column:
+        return F.when(F.col("last_run") != run, of_earlier_event).otherwise(F.col(carried_over))
+
+    measures = [
+        F.sum("total_mm").alias("total_mm"),
+        F.max("max_mm").alias("max_mm"),
+        F.sum("n").alias("n"),
+        F.lit(run).alias("last_run"),
+        F.zeroifnull(F.sum(before_this_run(F.lit(1), "n_replaced"))).alias("n_replaced"),
+        F.min(before_this_run(F.col("event_start"), "previous_start")).alias("previous_start"),
+        F.collect_list(F.when(is_stored, F.struct(*_SPAN))).alias("absorbed"),
+        F.bool_or(~is_stored).alias("has_grown"),
+    ]
+    spans = table.read(delivery.days(dry_hours)).unionByName(pieces, allowMissingColumns=True)
+    events = merge_spans(spans, SERIES, *_SPAN, dry_hours * HOUR, measures)
+    with cached(events.where("has_grown")) as grown:
+        table.upsert(grown, grown.select(*SERIES, F.inline("absorbed")), delivery.label)

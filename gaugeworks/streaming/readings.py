@@ -4,14 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.clock import MINUTE, seconds_between
-from gaugeworks.functions.digest import DIGEST
 from gaugeworks.operators.cleaning import calendar_parts, cast_coordinates, digest_others
 from gaugeworks.operators.messages import dead_letters, stream_clean
 from gaugeworks.operators.outliers import attach_bands, flag_outliers
-from gaugeworks.operators.reports import DAY_AND_SENSOR, grouped_statistics
+from gaugeworks.operators.reports import (
+    DAY_AND_SENSOR,
+    grouped_statistics,
+    pooled_statistics,
+    report_day,
+)
 from gaugeworks.schema import MEASUREMENT, MESSAGE_ID, SERIES
-from gaugeworks.streaming.sinks import TRIGGER, LiveTable, append_to_table, upsert_into_table
-from gaugeworks.streaming.watermarks import LATENESS, expiring_at, first_deliveries
+from gaugeworks.sources.keyed_table import KeyedTable
+from gaugeworks.streaming.ledger import Delivery, start_with_ledger
+from gaugeworks.streaming.sinks import (
+    TRIGGER,
+    LiveTable,
+    append_to_table,
+    table_path,
+    upsert_into_table,
+)
 
 
 def start_clean_readings(
@@ -65,17 +76,25 @@ def start_latest_readings(
 
 
 def start_daily_sensor_stats(
-    messages: DataFrame, folder: str, trigger: str | None = TRIGGER, lateness: str = LATENESS
+    messages: DataFrame, folder: str, trigger: str | None = TRIGGER
 ) -> LiveTable:
     """Keep the daily sensor report live, counting a redelivered reading once, as batch does.
 
-    Labels that the report does not need are remembered by their fingerprint.
+    A reading counts however late it is. Labels that the report does not need are remembered by
+    their fingerprint.
     """
-    parsed = cast_coordinates(stream_clean(messages)).drop(*MESSAGE_ID)
-    needed = [*MEASUREMENT, "sensor"]
-    slim = digest_others(parsed, [*needed, "received_at"])
-    readings = first_deliveries(slim, [*needed, *DIGEST], lateness)
-    midnight = F.date_add(F.to_date("observed_at"), 1).cast("timestamp")
-    dated = expiring_at(calendar_parts(readings), midnight)
-    report = grouped_statistics(dated, [*DAY_AND_SENSOR, "event_time"]).drop("event_time")
-    return upsert_into_table(report, DAY_AND_SENSOR, folder, trigger)
+    parsed = cast_coordinates(stream_clean(messages)).drop(*MESSAGE_ID, "received_at")
+    readings = digest_others(parsed, [*MEASUREMENT, "sensor"])
+
+    def report(some: DataFrame) -> DataFrame:
+        return grouped_statistics(calendar_parts(some), DAY_AND_SENSOR)
+
+    spark, layout = messages.sparkSession, report(readings).schema
+    table = KeyedTable(spark, table_path(folder), layout, DAY_AND_SENSOR, report_day())
+
+    def on_delivery(delivery: Delivery) -> None:
+        if not table.has_label(delivery.label):
+            parts = table.read(delivery.days()).unionByName(report(delivery.new_readings()))
+            table.upsert(pooled_statistics(parts, DAY_AND_SENSOR), label=delivery.label)
+
+    return LiveTable(start_with_ledger(readings, on_delivery, folder, trigger), table.read)

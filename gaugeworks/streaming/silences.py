@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeworks.functions.clock import HOUR, period_number, seconds_between
+from gaugeworks.functions.clock import DAY, HOUR, day_number, period_number, seconds_between
 from gaugeworks.operators.messages import stream_clean
 from gaugeworks.operators.spans import merge_spans
 from gaugeworks.sources.keyed_table import KeyedTable
+from gaugeworks.sources.scratch import cached
 from gaugeworks.streaming.sinks import (
     TRIGGER,
     LiveTable,
@@ -27,6 +28,9 @@ CONTACT_SCHEMA = (
 )
 _SPAN = ["first_heard_at", "last_heard_at"]
 
+# A period is stored under the day on which contact resumed, and the open ones after all days.
+_OPEN = 10**9
+
 
 def start_station_silences(
     messages: DataFrame, folder: str, trigger: str | None = TRIGGER, silent_hours: int = 3
@@ -36,7 +40,8 @@ def start_station_silences(
     A silence is reported as soon as other stations' messages show that the time has passed.
     """
     layout, key = StructType.fromDDL(CONTACT_SCHEMA), ["station_code", "first_heard_at"]
-    table = KeyedTable(messages.sparkSession, table_path(folder), layout, key)
+    day = F.coalesce(day_number("resumed_at"), F.lit(_OPEN))
+    table = KeyedTable(messages.sparkSession, table_path(folder), layout, key, day)
 
     def silences() -> DataFrame:
         ended = table.read().where("fell_silent")
@@ -53,21 +58,22 @@ def start_station_silences(
 def add_to_contacts(arrivals: DataFrame, table: KeyedTable, gap_seconds: int) -> None:
     """Merge arrivals into the stored periods of contact. Order and repeats do not matter.
 
-    Only the stations that were heard or have just become overdue are rewritten.
+    Periods that were closed before these arrivals are not read, and only the stations that were
+    heard or have just become overdue are rewritten.
     """
     heard = (
         arrivals.groupBy("station_code", period_number("received_at", gap_seconds))
         .agg(F.min("received_at").alias(_SPAN[0]), F.max("received_at").alias(_SPAN[1]))
         .select("station_code", *_SPAN)
-        .persist()
     )
-    try:
+    with cached(heard):
         first, last = map(F.unix_micros, _SPAN)
         since, until = heard.agg(F.min(first), F.max(last)).first()
         if since is None:
             return
         resumed = F.col("resumed_at")
-        unsettled = table.read().where(resumed.isNull() | (resumed > _instant(since)))
+        recent = table.read(range(since // (DAY * 1_000_000), _OPEN + 1))
+        unsettled = recent.where(resumed.isNull() | (resumed > _instant(since)))
         stored_until = unsettled.agg(F.max(last)).first()[0]
         now = _instant(until if stored_until is None else max(until, stored_until))
         is_silent = seconds_between("last_heard_at", now) > gap_seconds
@@ -81,8 +87,6 @@ def add_to_contacts(arrivals: DataFrame, table: KeyedTable, gap_seconds: int) ->
             {"resumed_at": F.lead("first_heard_at").over(in_order), "fell_silent": is_silent}
         )
         table.upsert(contacts, superseded=affected)
-    finally:
-        heard.unpersist()
 
 
 def _instant(micros: int) -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeworks.session import configure, is_local, overridden
@@ -67,10 +67,14 @@ def append_to_table(stream: DataFrame, folder: str, trigger: str | None = TRIGGE
 
 
 def upsert_into_table(
-    stream: DataFrame, key: Sequence[str], folder: str, trigger: str | None = TRIGGER
+    stream: DataFrame,
+    key: Sequence[str],
+    folder: str,
+    trigger: str | None = TRIGGER,
+    day: Column | None = None,
 ) -> LiveTable:
     """Keep an aggregate's last update per key. A batch replayed after a crash changes nothing."""
-    table = KeyedTable(stream.sparkSession, table_path(folder), stream.schema, key)
+    table = KeyedTable(stream.sparkSession, table_path(folder), stream.schema, key, day)
     query = stream_update_sink(
         stream, lambda changed, _: table.upsert(changed), checkpoint_path(folder), trigger
     )

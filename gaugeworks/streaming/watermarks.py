@@ -4,15 +4,9 @@ Each function sets an `event_time` column. A stateful step that has this column
 rejects the rows, and forgets the state, that the watermark has passed.
 """
 
-from collections.abc import Iterator, Sequence
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Stations send a backlog of up to a few days after a dead link.
-LATENESS = "7 days"
-
 
 def _after_epoch(time: Column | str) -> Column:
     """A new stream's watermark stands at 1970, which would make all older readings late."""
@@ -25,54 +19,14 @@ def stream_watermark(readings: DataFrame, delay: str = "10 minutes") -> DataFram
     return timed.withWatermark("event_time", delay)
 
 
-def guarded_watermark(readings: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def guarded_watermark(readings: DataFrame, delay: str = "10 minutes") -> DataFrame:
     """Like `stream_watermark`, but no reading moves the watermark beyond its own arrival.
 
     One station with its clock ten years ahead would otherwise make every later reading late.
-    Such a reading still counts, under the time it claims.
+    Such a reading still counts, and is judged late or not, by the time that it claims.
     """
     trusted = readings.withColumn("event_time", F.least("observed_at", "received_at"))
-    return expiring_at(trusted.withWatermark("event_time", lateness), "observed_at")
-
-
-def expiring_at(watermarked: DataFrame, time: Column | str) -> DataFrame:
-    """Have later steps compare the watermark with `time`, without changing how it advances."""
+    watermarked = trusted.withWatermark("event_time", delay)
     marker = watermarked.schema["event_time"].metadata
-    others = (name for name in watermarked.columns if name != "event_time")
-    return watermarked.select(*others, _after_epoch(time).alias("event_time", metadata=marker))
-
-
-def first_deliveries(
-    readings: DataFrame, identity: Sequence[str], lateness: str = LATENESS
-) -> DataFrame:
-    """Each distinct `identity`, which must include the time, once across batches and restarts.
-
-    A reading is remembered until it is late, so no repeat ever gets through.
-    """
-    timed = guarded_watermark(_collapse_nearby_copies(readings, identity), lateness)
-    return timed.select(*identity, "event_time").dropDuplicates()
-
-
-def _collapse_nearby_copies(readings: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Within each Arrow batch, one row per `identity`, with its latest arrival.
-
-    On a stream, `dropDuplicates` combines nothing before its shuffle. A sender that repeats one
-    message in a loop would otherwise put all those copies into a single task.
-    """
-
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(list(identity), use_threads=False)
-            distinct = groups.aggregate([("received_at", "max")])
-            in_order = distinct.select([*identity, "received_at_max"])
-            yield from in_order.rename_columns(batch.schema.names).to_batches()
-
-    arrivals = readings.select(*identity, "received_at")
-    return arrivals.mapInArrow(collapse, arrivals.schema)
-
-
-def in_windows(watermarked: DataFrame, width: str, slide: str | None = None) -> DataFrame:
-    """Add `window_start` and `window_end`, once per window of a reading, and expire at the end."""
-    windowed = watermarked.withColumn("period", F.window("observed_at", width, slide))
-    bounds = {"window_start": F.col("period.start"), "window_end": F.col("period.end")}
-    return expiring_at(windowed.withColumns(bounds).drop("period"), "window_end")
+    claimed = _after_epoch("observed_at").alias("event_time", metadata=marker)
+    return watermarked.select(*readings.columns, claimed)

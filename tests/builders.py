@@ -10,13 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gaugeworks.schema import MESSAGE_SCHEMA, RAW_SCHEMA, SOURCE_NAMES, SPEC_SCHEMA
+from gaugeworks.schema import LINE_SCHEMA, MESSAGE_SCHEMA, RAW_SCHEMA, SOURCE_NAMES, SPEC_SCHEMA
 from gaugeworks.sources.topic import topic_source
 from tests.comparison import without_zones
 
 START = datetime(2026, 1, 1)
 POINT_SCHEMA = "station_code string, sensor_code string, observed_at timestamp, value double"
 HEADER = ",".join(SOURCE_NAMES.values())
+SPECS = [
+    ("TEMPERATURA", "°C", "temperature", "°C", 1.0, 0.0, -15.0, 48.0, 7.0),
+    ("TEMPERATURA", "°F", "temperature", "°C", 5 / 9, -160 / 9, -15.0, 48.0, 7.0),
+    ("HUMEDAD", "%", "humidity", "%", 1.0, 0.0, 0.0, 100.0, 35.0),
+    ("PRECIPITACIÓN", "mm", "precipitation", "mm", 1.0, 0.0, 0.0, 200.0, None),
+    ("SAT - PRECIPITACION", "mm", "precipitation", "mm", 1.0, 0.0, 0.0, 200.0, None),
+    ("NIVEL", "cm", "river_level", "m", 0.01, 0.0, 0.0, 25.0, 2.0),
+]
 
 
 def at(hours: float = 0, minutes: float = 0, seconds: float = 0) -> datetime:
@@ -70,12 +78,21 @@ def series(spark: SparkSession, points) -> DataFrame:
 
 
 def specs(spark: SparkSession) -> DataFrame:
-    kinds = [
-        ("TEMPERATURA", "°C", "temperature", "°C", 1.0, 0.0, -15.0, 48.0, 7.0),
-        ("TEMPERATURA", "°F", "temperature", "°C", 5 / 9, -160 / 9, -15.0, 48.0, 7.0),
-        ("HUMEDAD", "%", "humidity", "%", 1.0, 0.0, 0.0, 100.0, 35.0),
-    ]
-    return table(spark, kinds, SPEC_SCHEMA)
+    return table(spark, SPECS, SPEC_SCHEMA)
+
+
+def write_tables(folder: Path, observations=(), messages=(), lines=()) -> str:
+    """A data folder with these raw rows, pairs of arrival and payload, and lines of one export."""
+    contents = {
+        "observations": (observations, RAW_SCHEMA),
+        "topic_messages": ([(0, i, *sent) for i, sent in enumerate(messages)], MESSAGE_SCHEMA),
+        "logger_messages": ([], MESSAGE_SCHEMA),
+        "export_lines": ([(1, i, line) for i, line in enumerate(lines, 1)], LINE_SCHEMA),
+        "sensor_specs": (SPECS, SPEC_SCHEMA),
+    }
+    for name, content in contents.items():
+        pq.write_table(arrow_table(*content), folder / f"{name}.parquet")
+    return str(folder)
 
 
 def records(result: DataFrame) -> list[dict]:

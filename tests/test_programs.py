@@ -157,3 +157,21 @@ def test_update_command_carries_on_from_its_folder(spark, data_dir, tmp_path):
         main(["update", "daily-report", data_dir, str(tmp_path)])
     stored = daily_report_table(spark, str(tmp_path)).read()
     assert_matches_sql(stored, catalog.expected_sql(upkeep.refresh_daily_sensor_stats), data_dir)
+
+
+def test_files_load_on_top_of_a_table_loaded_from_lines(spark, data_dir, small_export, tmp_path):
+    folder, shown = str(tmp_path / "clean"), str(tmp_path / "shown")
+    upkeep.incremental_csv_load(spark, data_dir, folder)
+    before = spark.read.parquet(folder).count()
+    main(["load", small_export, folder])
+    main(["show", folder, "--output", shown])
+    assert spark.read.parquet(shown).count() == before + 3
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "16k"])
+def test_a_header_is_found_after_any_number_of_blank_lines(spark, tmp_path, split_bytes):
+    (tmp_path / "late.csv").write_text("\n" * 40_000 + "Entidad,UnidadMedida\n" + "a,b\n" * 9000)
+    (tmp_path / "prompt.csv").write_text("UnidadMedida\nc\nUnidadMedida\n")
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        counts = rows(csv_scan(spark, str(tmp_path)).groupBy("entity", "unit").count())
+    assert counts == [(None, "UnidadMedida", 1), (None, "c", 1), ("a", "b", 9000)]

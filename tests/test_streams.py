@@ -1,6 +1,9 @@
 """Streams across batches and restarts. Every `topic.run` starts the job again from its folder."""
 
+import os
+import random
 import time
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -8,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 
 from gaugeworks.cli import main
 from gaugeworks.session import STATE_ON_DISK, overridden
-from gaugeworks.sources.keyed_table import KeyedTable
-from gaugeworks.sources.topic import topic_read
+from gaugeworks.sources.keyed_table import KeyedTable, open_table
+from gaugeworks.sources.topic import topic_read, topic_source
 from gaugeworks.streaming import dew_point, hourly, rain, readings, silences
 from tests.builders import Topic, at, message, rows, specs, table
+from tests.comparison import assert_same_table
 
 TEN_YEARS = 10 * 365 * 24
 
@@ -22,8 +26,20 @@ def topic(spark, tmp_path):
         yield Topic(spark, tmp_path)
 
 
-def state_rows(topic: Topic) -> list[int]:
-    return [state.numRowsTotal for state in topic.job.query.lastProgress.stateOperators]
+@contextmanager
+def jvm_output(spark):
+    """Collects what this thread, and the streams that it starts, print in the JVM."""
+    console = getattr(getattr(spark._jvm.scala, "Console$"), "MODULE$")
+    original, printed = console.out(), spark._jvm.java.io.ByteArrayOutputStream()
+    console.setOutDirect(spark._jvm.java.io.PrintStream(printed))
+    try:
+        yield printed
+    finally:
+        console.setOutDirect(original)
+
+
+def ledger(topic: Topic) -> KeyedTable:
+    return open_table(topic.spark, f"{topic.job_folder}/ledger")
 
 
 def test_open_hours_carry_on_and_closed_hours_reject(spark, topic):
@@ -102,7 +118,7 @@ def test_neither_an_older_reading_nor_a_wrong_clock_becomes_the_latest(topic):
     assert rows(topic.run(start, message(at(5), 0, received=at(7))), "value") == [(0,)]
 
 
-def test_repeats_count_once_and_old_state_is_dropped(topic):
+def test_repeats_count_once_however_late_and_without_any_state(topic):
     def run(*messages):
         return rows(topic.run(readings.start_daily_sensor_stats, *messages), "year", "month", "n")
 
@@ -114,10 +130,45 @@ def test_repeats_count_once_and_old_state_is_dropped(topic):
         message(at(24 * 40)),
     )
     assert counted == [(2026, 1, 2), (2026, 2, 1), (2035, 12, 1)]
-    assert state_rows(topic) == [3, 4]
-    for _ in range(2):
-        assert run(message(at(1), received=at(24 * 40))) == counted
-    assert state_rows(topic) == [2, 2]
+    assert run(message(at(1), received=at(24 * 40))) == counted
+    assert run(message(at(3), received=at(24 * 40))) == [(2026, 1, 3), *counted[1:]]
+    assert topic.job.query.lastProgress.stateOperators == []
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        readings.start_daily_sensor_stats,
+        rain.start_heavy_rain_alerts,
+        rain.start_rain_events,
+        dew_point.start_dew_point,
+    ],
+)
+def test_pacing_an_unordered_backlog_of_weeks_changes_nothing(spark, topic, tmp_path, start):
+    draw = random.Random(3)
+    kinds = [("PRECIPITACIÓN", "mm"), ("TEMPERATURA", "°C"), ("HUMEDAD", "%"), (None, None)]
+    backlog = [
+        message(at(240 * (i % 5) + draw.randint(-9, 9)), 1 + i % 13, sensor=sensor, unit=unit)
+        for i, (sensor, unit) in enumerate(draw.choices(kinds, k=240))
+    ]
+    for _ in range(3):
+        topic.deliver(*draw.sample(backlog, 100))
+    lookups = [specs(spark)] if start is dew_point.start_dew_point else []
+    at_once = topic.run(start, lookups=lookups)
+    one_by_one = topic_source(spark, str(topic.path), max_per_batch=1)
+    paced = start(one_by_one, *lookups, str(tmp_path / "paced"), trigger=None)
+    assert_same_table(paced.finish().toArrow(), at_once.toArrow())
+    assert paced.query.lastProgress.batchId == 2 and at_once.count() > 4
+
+
+def test_a_batch_reads_no_other_days_of_the_ledger_or_the_events(topic):
+    topic.run(rain.start_rain_events, message(at(12)), message(at(24 * 9 + 12)))
+    # The first day's files are deliberately corrupted, so that reading them would fail.
+    damaged = list(Path(topic.job_folder).glob("*/*/*/stored_days=20454_20454/*.parquet"))
+    for file in damaged:
+        file.write_bytes(b"unreadable")
+    topic.run(rain.start_rain_events, message(at(24 * 9 + 13)), message(at(-TEN_YEARS)))
+    assert len(damaged) == 2 and ledger(topic).has_label("batch1")
 
 
 def test_heavy_rain_adds_up_across_restarts(topic):
@@ -129,11 +180,27 @@ def test_heavy_rain_adds_up_across_restarts(topic):
     assert run(message(at(11), 1)) == [(at(9), 20.9), (at(10), 21)]
 
 
-def test_a_flood_of_copies_collapses_before_it_reaches_the_state(topic):
+def test_a_flood_of_copies_is_recorded_once(topic):
     copies = (message(at(), 25, received=at(0, 0, second)) for second in range(5000))
     assert rows(topic.run(rain.start_rain_events, *copies), "total_mm", "n") == [(25, 1)]
-    (state,) = topic.job.query.lastProgress.stateOperators
-    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert ledger(topic).read().count() == 1
+
+
+def test_numbered_runs_say_which_events_they_replaced(topic):
+    def run(number, *hours):
+        events = topic.run(rain.start_rain_events, *map(message, map(at, hours)), run=number)
+        return rows(events, "event_start", "n", "last_run", "n_replaced", "previous_start")
+
+    assert run(1, 20, 30, 60)[0] == (at(20), 1, 1, 0, None)
+    run(2, 15)
+    assert run(2, 25, 60) == [(at(15), 4, 2, 2, at(20)), (at(60), 1, 1, 0, None)]
+
+
+def test_a_late_reading_finds_an_event_that_ends_days_later(topic):
+    topic.run(rain.start_rain_events, *(message(at(hour)) for hour in range(0, 121, 6)))
+    assert rows(topic.run(rain.start_rain_events, message(at(61))), "event_end", "n") == [
+        (at(120), 22)
+    ]
 
 
 def test_a_late_reading_joins_two_rain_events(topic):
@@ -149,12 +216,14 @@ def test_a_late_reading_joins_two_rain_events(topic):
     assert run(*late) == [(at(-6), at(12, 0, 1), 11, 4, 5)]
 
 
-def test_a_batch_replayed_after_a_crash_is_not_added_twice(topic, monkeypatch):
+@pytest.mark.parametrize("last_written", ["ledger", "table"])
+def test_a_batch_replayed_after_a_crash_is_added_once(topic, monkeypatch, last_written):
     upsert = KeyedTable.upsert
 
-    def write_then_crash(*args, **options):
-        upsert(*args, **options)
-        raise RuntimeError("crashed before the batch was committed")
+    def write_then_crash(stored, *args, **options):
+        upsert(stored, *args, **options)
+        if stored.path.endswith(last_written):
+            raise RuntimeError("crashed before the batch was committed")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(KeyedTable, "upsert", write_then_crash)
@@ -163,6 +232,19 @@ def test_a_batch_replayed_after_a_crash_is_not_added_twice(topic, monkeypatch):
     assert rows(events, "total_mm", "n") == [(3, 2)]
 
 
+def test_the_consumer_prints_the_changed_hours_of_each_paced_batch_in_full(spark, topic):
+    department = "ARCHIPIELAGO DE NOMBRE MUY LARGO"
+    topic.deliver(message(at(10), 2, department=department), message(at(10), department="SUR"))
+    os.utime(topic.path / "0.parquet", (time.time() - 60,) * 2)
+    topic.deliver(message(at(10, 30), 5, department=department))
+    with jvm_output(spark) as printed:
+        main(["consume", str(topic.path), "--once", "--max-per-batch", "1"])
+    _, first, second = printed.toString().replace(" ", "").split("Batch:")
+    hour = f"|2026-01-0110:00:00|2026-01-0111:00:00|{department.replace(' ', '')}"
+    assert f"{hour}|2.0|1|" in first and "SUR" in first
+    assert f"{hour}|3.5|2|" in second and "SUR" not in second
+
+
 def test_a_silence_is_reported_before_the_station_returns(topic):
     def run(*arrivals):
         messages = (message(at(), received=time, station_code=code) for code, time in arrivals)

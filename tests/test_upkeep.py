@@ -1,6 +1,7 @@
 """Stored tables come out the same however their updates are repeated, grouped or interrupted."""
 
 import shutil
+from contextlib import contextmanager
 
 import pytest
 from py4j.protocol import Py4JError
@@ -16,6 +17,7 @@ from gaugeworks.streaming.hourly import backfill_hourly_precipitation
 from tests.builders import at, raw_row, raw_table, rows, series, table
 
 PAIR = "name string, n int"
+FIRST_DAY = 20454
 
 
 def pairs_table(spark, path, **options) -> KeyedTable:
@@ -130,12 +132,51 @@ def test_an_older_revision_never_overwrites_a_newer_one(spark, tmp_path):
     ]
 
 
+@contextmanager
+def unreadable(folder, day: int):
+    """Deliberately corrupts the stored files of one day for a while."""
+    held = {file: file.read_bytes() for file in folder.rglob(f"*={day}_{day}/*.parquet")}
+    assert held
+    for file in held:
+        file.write_bytes(b"unreadable")
+    yield
+    for file, content in held.items():
+        file.write_bytes(content)
+
+
+def test_a_merge_reads_only_the_revised_day(spark, tmp_path):
+    current = maintenance.current_values_table(spark, str(tmp_path))
+    maintenance.create_current_values(series(spark, [(at(0), 1), (at(24), 1)]), current)
+    with unreadable(tmp_path, FIRST_DAY + 1):
+        maintenance.merge_revisions(revisions(spark, (1, 9, raw_row(at(0), "5"))), current)
+    assert rows(current.read(), "observed_at", "value") == [(at(0), 5), (at(24), 1)]
+
+
+def test_compaction_leaves_the_files_of_other_days_alone(spark, tmp_path):
+    stored = pairs_table(spark, tmp_path / "a=b [c]", day=F.length("name"), compact_after=2)
+    stored.upsert(table(spark, [("a", 0), ("bb", 0)], PAIR))
+    untouched = stored.read([2]).inputFiles()
+    for n in (1, 2):
+        stored.upsert(table(spark, [("a", n)], PAIR))
+    assert ["snapshot" in file for file in stored.read([1]).inputFiles()] == [True]
+    assert stored.read([2]).inputFiles() == untouched
+    assert rows(stored.read()) == [("a", 2), ("bb", 0)]
+
+
+def test_a_clean_table_with_other_columns_is_refused(spark, tmp_path):
+    readings = valid_readings(raw_table(spark, [raw_row()])).withColumn("file_id", F.lit(1))
+    readings.write.parquet(str(tmp_path / "observed_on=2026-01-01"))
+    with pytest.raises(ValueError, match="file_id"):
+        maintenance.add_new_readings(readings, str(tmp_path))
+
+
 def test_a_refresh_rewrites_touched_days_only_and_drops_emptied_groups(spark, tmp_path):
     report = maintenance.daily_report_table(spark, str(tmp_path))
     clean = clean_observations(raw_table(spark, [raw_row(at(0), sensor="OLD"), raw_row(at(24))]))
     maintenance.create_daily_report(clean, report)
     relabelled = revisions(spark, (1, 9, raw_row(at(0), "4", sensor="NEW")))
-    maintenance.refresh_daily_report(clean.withColumn("value", F.lit(99.0)), relabelled, report)
+    with unreadable(tmp_path, FIRST_DAY + 1):
+        maintenance.refresh_daily_report(relabelled, report)
     assert rows(report.read(), "day", "sensor", "avg_value", "refreshed") == [
         (1, "NEW", 4, True),
         (2, "PRECIPITACIÓN", 1, False),
@@ -146,7 +187,7 @@ def test_a_refresh_takes_revisions_of_any_date(spark, tmp_path):
     report = maintenance.daily_report_table(spark, str(tmp_path))
     times = ["0001 Jan 01 12:00:00 AM", "1582 Oct 10 01:00:00 AM", "9999 Dec 31 11:59:59 PM"]
     ancient = revisions(spark, *((number, 9, raw_row(time)) for number, time in enumerate(times)))
-    maintenance.refresh_daily_report(clean_observations(raw_table(spark, [])), ancient, report)
+    maintenance.refresh_daily_report(ancient, report)
     assert rows(report.read(), "year", "day") == [(1, 1), (1582, 10), (9999, 31)]
 
 
