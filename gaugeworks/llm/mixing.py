@@ -136,7 +136,7 @@ def _thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     shift = _HASH_BITS
     while True:
         search, measured = checkpoint_measured(
-            search, size=table_bytes(), unsettled=F.count_if("divisible")
+            search, size=table_bytes(search), unsettled=F.count_if("divisible")
         )
         if measured["unsettled"] == 0:
             break
