@@ -10,9 +10,13 @@ from gaugeworks.functions.labels import PRECIPITATION
 from gaugeworks.functions.parsing import once, to_number, without_commas
 from gaugeworks.operators.cleaning import drop_incomplete, filter_sensor, has_value, parse_timestamp
 from gaugeworks.schema import MESSAGE_ID, READING_COLUMNS, SOURCE_NAMES
+from gaugeworks.session import set_defaults
 
 _VALUE_KEY = SOURCE_NAMES["observed_value"]
-_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
+_SEAL_KEY = "seal"
+_STRICT_JSON = {"allowSingleQuotes": "false"}
+# JSON allows a repeated key, so one inside the value must not void the rest of its message.
+_LENIENT_VARIANTS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 
 def normalize_value(raw: DataFrame) -> DataFrame:
@@ -67,17 +71,19 @@ def decode_messages(messages: DataFrame, fields: Sequence[str] = READING_COLUMNS
     `value_text`. Unless the payload is exactly one JSON object, `is_object` is false and every
     field is null.
     """
+    set_defaults(messages.sparkSession, _LENIENT_VARIANTS)
     texts = [name for name in SOURCE_NAMES if name in fields or name == "observed_at"]
     layout = ", ".join(f"{SOURCE_NAMES[name]} string" for name in texts)
-    # Spark stops reading after the first JSON value. It reaches the closing field of this
-    # envelope only if nothing trails the message.
+    # Spark stops reading after the first JSON value, so a payload is read as the first of two
+    # elements. The second holds the payload's hash, which no payload can forge for itself.
+    text, seal = F.col("payload").cast("string"), F.xxhash64("payload").cast("string")
     envelope = F.from_json(
-        F.concat(F.lit('{"body":'), F.col("payload").cast("string"), F.lit(',"whole":true}')),
-        f"body struct<{layout}, {_VALUE_KEY} variant>, whole boolean, corrupt string",
+        F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL_KEY}":"'), seal, F.lit('"}]')),
+        f"array<struct<{layout}, {_VALUE_KEY} variant, {_SEAL_KEY} string>>",
         _STRICT_JSON,
     )
-    intact = F.col("envelope.whole") & F.col("envelope.corrupt").isNull()
-    body = F.when(intact, F.col("envelope.body"))
+    is_sealed = F.get("envelope", 1)[_SEAL_KEY] == seal
+    body = F.when(F.col("is_whole"), F.get("envelope", 0))
     value, kind = body[_VALUE_KEY], F.col("value_kind")
     decoded = {
         **{name: body[SOURCE_NAMES[name]] for name in texts},
@@ -87,6 +93,7 @@ def decode_messages(messages: DataFrame, fields: Sequence[str] = READING_COLUMNS
     }
     return (
         messages.withColumn("envelope", once(envelope))
+        .withColumn("is_whole", once((F.size("envelope") == 2) & is_sealed))
         .withColumn("value_kind", once(F.schema_of_variant(value)))
         .withColumns(decoded)
         .select(

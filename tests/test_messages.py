@@ -127,3 +127,19 @@ def test_broker_records_take_the_layout_of_messages(spark):
 def test_a_missing_folder_topic_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException):
         topic.topic_source(spark, str(tmp_path / "absent"))
+
+
+def test_text_after_the_object_is_malformed_and_a_repeated_key_is_not(spark):
+    # These payloads are deliberately corrupted for the test.
+    one, other = payload(value=1), payload(value=2)
+    tails = [b',"x":1', b',"whole":true} junk', b',"body":' + other, b"," + other, b"]", b","]
+    tails += [b',{"seal":"0"}] junk', b',{"x":[1']
+    repeated_key = payload(value="?").replace(b'"?"', b'{"a":1,"a":2}')
+    intact = [repeated_key, payload(value=math.nan), b" \n" + payload(value=math.inf, entity="]")]
+    sent = as_messages(spark, [*(one + tail for tail in tails), *intact])
+    decoded = records(messages.decode_messages(sent).select("station_code", "value"))
+    assert [row["station_code"] for row in decoded] == [None] * len(tails) + ["001"] * 3
+    assert [str(row["value"]) for row in decoded[-4:]] == ["None", "None", "nan", "inf"]
+    assert rows(messages.stream_clean(sent), "value") == [(math.inf,)]
+    reasons = [reason for _, reason in rows(messages.dead_letters(sent), "topic_offset", "reason")]
+    assert reasons == ["malformed"] * len(tails) + ["bad_value"] * 2
