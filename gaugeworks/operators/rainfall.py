@@ -13,6 +13,7 @@ from gaugeworks.schema import SERIES
 
 WET_DAY_MM = 1.0
 HEAVY_DAY_MM = 20.0
+_FILL_VALUES_FROM = 1e4
 
 # The levels of the precipitation roll-up, and the labels that name an area at each.
 AREA_LEVELS = {
@@ -94,35 +95,54 @@ def monthly_rain_indices(points: DataFrame) -> DataFrame:
 def peak_rain_intensity(points: DataFrame, durations: Sequence[int] = (1, 6, 24)) -> DataFrame:
     """Each gauge's greatest rainfall within any period of so many hours, and when it first ended.
 
-    A period's rain is the difference of two running totals. A sliding frame would be summed
-    afresh for every point, which is quadratic for a gauge that reports often.
+    Time is cut into blocks as long as the period, which then is the head of one block and the
+    tail of the block before. That is linear even for a gauge that reports often, and as nothing
+    is subtracted, a huge fill value leaves no trace in the periods that do not hold it.
     """
-    in_chunk = Window.partitionBy(*SERIES, "chunk").orderBy("second")
-
-    def within(hours: int, amount: Column) -> Column:
-        now, before = (
-            amount.over(in_chunk.rangeBetween(Window.unboundedPreceding, end))
-            for end in (0, -hours * HOUR)
-        )
-        return now - F.coalesce(before, F.lit(0))
+    second, value = F.col("second"), F.col("value")
+    # Fill values are summed apart from rain and in two halves, so that equal sums tie exactly.
+    is_fill = value >= _FILL_VALUES_FROM
+    low_half = value % F.pow(F.lit(2.0), F.floor(F.log2(value)) - 25)
+    parts = {
+        "rain": F.when(~is_fill, value),
+        "high": F.when(is_fill, value - low_half),
+        "low": F.when(is_fill, low_half),
+        "n": F.lit(1),
+    }
+
+    def running(hours: int, order: Column) -> Column:
+        block = Window.partitionBy(*SERIES, "chunk", f"block_{hours}").orderBy(order)
+        return F.struct(*(F.sum(part).over(block).alias(part) for part in parts))
+
+    def earlier_tail(hours: int) -> Column:
+        backwards = Window.partitionBy(*SERIES, "chunk").orderBy(second.desc())
+        to_first_point = backwards.rangeBetween(Window.unboundedPreceding, hours * HOUR - 1)
+        block, tail = (F.last(f"{name}_{hours}").over(to_first_point) for name in ("block", "tail"))
+        return F.when(block < F.col(f"block_{hours}"), tail)
 
     def chunk_peak(hours: int) -> Column:
-        mm = round6(F.col(f"mm_{hours}"))
+        rain, high, low, n = (
+            F.zeroifnull(f"tail_{hours}.{part}") + F.zeroifnull(f"head_{hours}.{part}")
+            for part in parts
+        )
+        mm = round6(high + low + round6(rain))
         wettest_then_earliest = F.struct(
             (-mm).alias("order"),
             mm.alias("peak_mm"),
             F.col("observed_at").alias("peak_end"),
-            F.col(f"n_{hours}").alias("n"),
+            n.alias("n"),
         )
         peak = F.min(wettest_then_earliest)
         return F.struct(F.lit(hours).alias("duration_hours"), peak.alias("peak"))
 
-    amounts = {"mm": F.sum("value"), "n": F.count("value")}
-    periods = {f"{name}_{h}": within(h, amounts[name]) for name in amounts for h in durations}
     return (
         in_overlapping_chunks(points, before=max(durations) * HOUR)
-        .withColumn("second", F.unix_seconds("observed_at"))
-        .withColumns(periods)
+        .repartition(*SERIES, "chunk")
+        .withColumns({"second": F.unix_seconds("observed_at"), **parts})
+        .withColumns({f"block_{hours}": F.floor(second / (hours * HOUR)) for hours in durations})
+        .withColumns({f"head_{hours}": running(hours, second) for hours in durations})
+        .withColumns({f"tail_{hours}": running(hours, second.desc()) for hours in durations})
+        .withColumns({f"tail_{hours}": earlier_tail(hours) for hours in durations})
         .where("is_own")
         .groupBy(*SERIES, "chunk")
         .agg(F.array(*map(chunk_peak, durations)).alias("peaks"))

@@ -156,3 +156,19 @@ def test_time_of_day_outliers_are_scored_against_exact_medians(spark, window_lim
     points = [(name, "01", at(24 * d), v) for name in groups for d, v in enumerate(groups[name])]
     found = time_of_day_outliers(table(spark, points, POINT_SCHEMA), window_limit=window_limit)
     assert expected and rows(found, "station_code", "observed_at", "score") == expected
+
+
+@pytest.mark.parametrize("fill", [0.1, 9999999999.9, 3.4e38, 1e308])
+def test_equal_fill_values_tie_exactly_and_the_first_peak_wins(spark, fill):
+    peaks = rainfall.peak_rain_intensity(series(spark, [(at(2 * i), fill) for i in range(40)]))
+    assert rows(peaks.drop(*SERIES)) == [
+        (1, fill, at(0), 1),
+        (6, pytest.approx(3 * fill), at(4 if fill < 1e308 else 2), 3 if fill < 1e308 else 2),
+        (24, pytest.approx(12 * fill), at(22 if fill < 1e308 else 2), 12 if fill < 1e308 else 2),
+    ]
+
+
+def test_a_reset_clock_does_not_make_a_healthy_sensor_incomplete(spark):
+    times = [datetime(2000, 1, 1), *map(at, range(-12, 12)), datetime(2036, 1, 1)]
+    complete = monthly_completeness(series(spark, [(time, 1.0) for time in times]))
+    assert rows(complete, "year", "pct_complete") == [(2025, 100), (2026, 100)]
