@@ -71,7 +71,8 @@ def percentile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean reading with the percentile band of its sensor."""
-    return outliers.with_own_bands(inputs.clean(spark, data_dir).select(READING_COLUMNS))
+    readings = inputs.clean(spark, data_dir).select(READING_COLUMNS)
+    return outliers.attach_bands(readings, inputs.bands(spark, data_dir))
 
 
 def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

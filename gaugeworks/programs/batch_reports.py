@@ -7,10 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.labels import PRECIPITATION
-from gaugeworks.functions.numeric import value_statistics
 from gaugeworks.operators import cleaning, reports
 from gaugeworks.operators.outliers import count_outliers
+from gaugeworks.operators.ranks import value_counts
 from gaugeworks.session import side_by_side
 from gaugeworks.sources.csv_export import csv_scan
 from gaugeworks.sources.scratch import checkpoint, store
@@ -20,15 +19,6 @@ STACKED_COLUMNS = [
     *("avg_value", "min_value", "max_value", "stddev_value", "n_raw", "n_outliers"),
 ]
 
-# Every grouping of the readings that some report needs.
-_GROUPINGS = {
-    "daily": reports.DAY_AND_SENSOR,
-    "monthly": reports.MONTH_AND_DEPARTMENT,
-    "rain": ["is_rain", "department"],
-    "values": ["sensor", "value"],
-    "units": ["sensor", "unit"],
-}
-
 
 @dataclass(frozen=True)
 class Report:
@@ -70,44 +60,30 @@ def write_reports(folder: str) -> Delivery:
     return deliver
 
 
-def _group_once(clean: DataFrame) -> dict[str, DataFrame]:
-    """The value statistics of each of `_GROUPINGS`, from a single pass over the readings."""
-    labels = list(dict.fromkeys(label for keys in _GROUPINGS.values() for label in keys))
-    statistics = checkpoint(
-        clean.withColumn("is_rain", F.col("sensor").contains(PRECIPITATION))
-        .groupingSets(list(_GROUPINGS.values()), *labels)
-        .agg(F.array(*map(F.grouping, labels)).alias("pooled"), *value_statistics(F.col("value")))
-    )
-
-    def grouped_by(keys: Sequence[str]) -> DataFrame:
-        pooled = F.lit([int(label not in keys) for label in labels]).cast("array<tinyint>")
-        figures = statistics.drop("pooled", *labels).columns
-        return statistics.where(F.col("pooled") == pooled).select(*keys, *figures)
-
-    return {name: grouped_by(keys) for name, keys in _GROUPINGS.items()}
-
-
 def build_reports(raw: DataFrame) -> list[Report]:
     """The eight reports. The raw rows are parsed and deduplicated once for all of them."""
     needed = [*reports.PREVIEW_COLUMNS, "unit"]
     distinct = store(cleaning.count_copies(cleaning.parse_observations(raw), needed), "distinct")
     clean = cleaning.calendar_parts(cleaning.drop_incomplete(distinct))
-    groups = _group_once(clean)
-
-    monthly = groups["monthly"].drop("stddev_value")
-    mean = F.col("avg_value").alias("avg_precipitation_mm")
-    ranking = groups["rain"].where("is_rain").select("department", mean, "n")
-    rates = checkpoint(count_outliers(groups["values"].select("sensor", "value", "n")))
+    # The finest groups that any report needs; all but the outliers are rolled up from them.
+    finest = reports.grouped_statistics(clean, [*reports.DAY_AND_SENSOR, "unit", "department"])
+    parts = checkpoint(finest)
+
+    daily = reports.pooled_statistics(parts, reports.DAY_AND_SENSOR)
+    monthly = reports.pooled_statistics(parts, reports.MONTH_AND_DEPARTMENT, stddev=False)
+    rain = reports.pooled_statistics(cleaning.filter_sensor(parts), ["department"], stddev=False)
+    ranking = rain.select("department", F.col("avg_value").alias("avg_precipitation_mm"), "n")
+    rates = checkpoint(count_outliers(checkpoint(value_counts(clean, ["sensor"]))))
     totals = distinct.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).alias("n_raw"),
         F.count_if(cleaning.is_valid()).alias("n_clean"),
     )
-    units = groups["units"].select("sensor", "unit", "n")
-    sensors = units.groupBy("sensor").agg(F.sum("n").alias("n"))
+    units = parts.groupBy("sensor", "unit").agg(F.sum("n").alias("n"))
+    sensors = parts.groupBy("sensor").agg(F.sum("n").alias("n"))
     wettest_first = [F.desc("avg_precipitation_mm"), "department"]
     return [
         Report(1, "preview", clean.select(reports.PREVIEW_COLUMNS), reports.PREVIEW_COLUMNS, 10),
-        Report(2, "daily_sensor_stats", groups["daily"], reports.DAY_AND_SENSOR, 20),
+        Report(2, "daily_sensor_stats", daily, reports.DAY_AND_SENSOR, 20),
         Report(3, "monthly_department_stats", monthly, reports.MONTH_AND_DEPARTMENT, 20),
         Report(4, "precipitation_ranking", ranking, wettest_first, 20),
         Report(5, "outlier_rates", rates, [F.desc("pct_outliers"), "sensor"], 20),

@@ -4,7 +4,7 @@ A topic is addressed as `kafka://host:port[,host:port]/name`, or by the path of
 where there is no broker. Either way a message is a row of `MESSAGE_SCHEMA`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.schema import MESSAGE_SCHEMA
@@ -85,18 +85,31 @@ def topic_publish(messages: DataFrame, topic: str) -> None:
         records.write.format("kafka").options(**options).mode("append").save()
         return
 
+    spark, written = messages.sparkSession, Observation()
+    first = _next_offset(spark, topic)
     position = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
     numbered = messages.select(
         F.spark_partition_id().cast("bigint").alias("topic_partition"),
-        (position + _next_offset(messages.sparkSession, topic)).alias("topic_offset"),
+        (position + first).alias("topic_offset"),
         F.current_timestamp().alias("received_at"),
         "payload",
-    )
+    ).observe(written, F.max(F.col("topic_offset") + 1).alias("next"))
     files.appending(numbered).option("parquet.block.size", _ROW_GROUP_BYTES).parquet(topic)
+    mark = _high_water_mark(spark, topic)
+    if not files.exists(spark, mark):
+        files.write_text(spark, mark, str(written.get["next"] or first))
+
+
+def _high_water_mark(spark: SparkSession, folder: str) -> str:
+    """Where the next offset is noted. A note holds only while the topic has the same files."""
+    return f"{folder}/_next_offset/{files.count(spark, f'{files.escape_glob(folder)}/*.parquet')}"
 
 
 def _next_offset(spark: SparkSession, folder: str) -> int:
+    """The offset after all others. The topic is scanned only if its last writer left no note."""
     if not files.exists(spark, folder):
         return 0
-    last = topic_read(spark, folder).agg(F.max("topic_offset")).first()[0]
-    return 0 if last is None else last + 1
+    mark = _high_water_mark(spark, folder)
+    if files.exists(spark, mark):
+        return int(files.read_text(spark, mark))
+    return topic_read(spark, folder).agg(F.max(F.col("topic_offset") + 1)).first()[0] or 0
