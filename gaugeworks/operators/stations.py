@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.geo import has_position
 from gaugeworks.functions.labels import without_leading_zeros
 from gaugeworks.operators.components import connected_components, with_component
+from gaugeworks.operators.joins import join_lookup
 from gaugeworks.operators.ranks import most_frequent
 from gaugeworks.schema import POSITION
 from gaugeworks.sources.scratch import checkpoint
@@ -118,3 +119,11 @@ def station_alias_groups(readings: DataFrame) -> DataFrame:
     return codes.join(sizes, "component").select(
         "station_code", F.col("component").alias("group_code"), "group_size"
     )
+
+
+def under_one_code(readings: DataFrame) -> DataFrame:
+    """The readings, with all the codes of a physical station replaced by the smallest of them."""
+    aliases = station_alias_groups(readings).where(F.col("station_code") != F.col("group_code"))
+    joined = join_lookup(readings, aliases.drop("group_size"), ["station_code"], "left")
+    code = F.coalesce("group_code", "station_code")
+    return joined.withColumn("station_code", code).drop("group_code")

@@ -8,7 +8,7 @@ from gaugeworks.operators.cleaning import clean_observations, valid_readings
 from gaugeworks.operators.outliers import percentile_bands
 from gaugeworks.operators.points import rain_points, series_points
 from gaugeworks.operators.quantities import measuring, plausible_readings, sound_values
-from gaugeworks.operators.stations import station_positions
+from gaugeworks.operators.stations import station_positions, under_one_code
 from gaugeworks.schema import POSITION
 from gaugeworks.sources import tables
 
@@ -18,6 +18,11 @@ def valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_readings(tables.observations(spark, data_dir))
 
 
+def united(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid rows, with one code for each physical station."""
+    return under_one_code(valid(spark, data_dir))
+
+
 def clean(spark: SparkSession, data_dir: str, labels: Sequence[str] | None = None) -> DataFrame:
     """The valid rows without repeats, with calendar parts and all labels or the given ones."""
     return clean_observations(tables.observations(spark, data_dir), labels)
@@ -45,6 +50,12 @@ def rain(spark: SparkSession, data_dir: str) -> DataFrame:
     return rain_points(valid(spark, data_dir))
 
 
+def plausible_rain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One physically possible amount per gauge and time, from every kind of rain sensor."""
+    amounts = plausible(spark, data_dir, "precipitation")
+    return series_points(amounts.withColumn("value", amounts.base_value))
+
+
 def positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each station lies."""
     return station_positions(clean(spark, data_dir, ["station_code", *POSITION]))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.operators import delivery, messages, repair
+from gaugeworks.operators import clocks, delivery, messages, repair
 from gaugeworks.plans import inputs
 from gaugeworks.programs.producer import publish_export
 from gaugeworks.schema import MESSAGE_ID, POINT, READING_COLUMNS, SERIES
@@ -107,3 +107,13 @@ def message_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     live = messages.stream_clean(tables.messages(spark, data_dir), ["entity"])
     return delivery.message_delay_percentiles(live)
+
+
+def clock_fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stations' clocks were set ahead or reset, when, and by how much.
+
+    It compares the time in each message of both topics with its arrival, for a list of loggers to
+    service and of periods whose dates cannot be trusted.
+    """
+    live = messages.stream_clean(tables.all_messages(spark, data_dir), ["station_code"])
+    return clocks.clock_fault_episodes(live)

@@ -12,6 +12,7 @@ from gaugeworks.operators import (
     series,
     trailing,
 )
+from gaugeworks.operators.points import series_points
 from gaugeworks.plans import inputs
 from gaugeworks.schema import SERIES
 from gaugeworks.sources import csv_export, tables
@@ -104,9 +105,10 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of its expected readings that each sensor delivered, per month.
 
-    It says which monthly figures can be trusted, and whether operators meet their targets.
+    It says which monthly figures can be trusted, and whether operators meet their targets. A
+    station's aliases count together, under the smallest of its codes.
     """
-    return series.monthly_completeness(inputs.points(spark, data_dir))
+    return series.monthly_completeness(series_points(inputs.united(spark, data_dir)))
 
 
 def trimmed_daily_sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:

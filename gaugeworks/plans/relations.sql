@@ -106,6 +106,21 @@ positions AS (
     QUALIFY row_number() OVER (
         PARTITION BY station_code ORDER BY count(*) DESC, latitude, longitude) = 1
 ),
+codes AS (SELECT DISTINCT station_code FROM clean WHERE station_code IS NOT NULL),
+sites AS (SELECT DISTINCT station_code, station_name, latitude, longitude FROM located),
+alias_links AS (
+    SELECT a.station_code AS code, b.station_code AS other
+    FROM codes a JOIN codes b ON ltrim(a.station_code, '0') = ltrim(b.station_code, '0')
+    UNION
+    SELECT a.station_code, b.station_code
+    FROM sites a JOIN sites b USING (station_name, latitude, longitude)
+    WHERE a.station_code <> b.station_code
+),
+aliases AS (
+    SELECT station_code, station_code AS code FROM codes
+    UNION
+    SELECT station_code, other FROM aliases JOIN alias_links USING (code)
+),
 node_distances AS (
     SELECT station_code, grid_row::INT AS grid_row, grid_col::INT AS grid_col,
            2 * 6371 * asin(sqrt(least(1, sin(radians(grid_row / 4 - latitude) / 2) ** 2
@@ -165,12 +180,16 @@ valid_exported AS (
     )
     WHERE observed_at IS NOT NULL AND NOT isnan(value)
 ),
-bodies AS (
+all_bodies AS (
     SELECT *, CASE WHEN try(json_type(decode(payload))) = 'OBJECT' THEN decode(payload) END AS body
-    FROM topic_messages
+    FROM (
+        SELECT *, false AS from_logger FROM topic_messages
+        UNION ALL BY NAME
+        SELECT *, true AS from_logger FROM logger_messages
+    )
 ),
-decoded AS (
-    SELECT topic_partition, topic_offset, received_at,
+all_decoded AS (
+    SELECT from_logger, topic_partition, topic_offset, received_at,
            body ->> 'CodigoEstacion' AS station_code,
            body ->> 'CodigoSensor' AS sensor_code,
            body ->> 'FechaObservacion' AS observed_at,
@@ -185,17 +204,20 @@ decoded AS (
            body ->> 'DescripcionSensor' AS sensor,
            body ->> 'UnidadMedida' AS unit,
            body ->> 'Entidad' AS entity
-    FROM bodies
+    FROM all_bodies
 ),
-live AS (
+all_live AS (
     SELECT * FROM (
         SELECT * REPLACE (
             CASE WHEN regexp_full_match(observed_at, '\d{4} \w{3} \d\d \d\d:\d\d:\d\d \w\w')
                  THEN try_strptime(observed_at, '%Y %b %d %I:%M:%S %p') END AS observed_at)
-        FROM decoded
+        FROM all_decoded
     )
     WHERE observed_at IS NOT NULL AND NOT isnan(value)
 ),
+bodies AS (SELECT * EXCLUDE (from_logger) FROM all_bodies WHERE NOT from_logger),
+decoded AS (SELECT * EXCLUDE (from_logger) FROM all_decoded WHERE NOT from_logger),
+live AS (SELECT * EXCLUDE (from_logger) FROM all_live WHERE NOT from_logger),
 respelt_times AS (
     SELECT *, try_strptime(english, ['%Y %b %d %I:%M:%S %p', '%Y-%m-%dt%H:%M:%S']) AS meant
     FROM (

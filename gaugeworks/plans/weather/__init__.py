@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.operators import (
     hydrology,
+    normals,
     quantities,
     rain_maps,
     rainfall,
@@ -26,6 +27,16 @@ def monthly_quantity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantities.monthly_quantity_stats(clean, tables.sensor_specs(spark, data_dir))
 
 
+def daily_department_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each department's daily weather departed from its own stations' normals.
+
+    Unlike a plain mean, it does not move when a cold or a wet station joins or falls silent.
+    """
+    clean = inputs.clean(spark, data_dir, ["station_code", "department"])
+    departments = stations.majority_label(clean, "department")
+    return normals.daily_department_anomalies(inputs.plausible(spark, data_dir), departments)
+
+
 def hourly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sensors but rain gauges on a regular hourly grid, with short gaps bridged.
 
@@ -107,9 +118,10 @@ def basin_daily_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily depth and volume of rain in each river basin, weighted by area.
 
     The input of reservoir and river models. `area_km2` says how much ground the stations covered.
+    Physically impossible readings are left out, so that an error code makes no flood.
     """
     registry = stations.station_registry(inputs.clean(spark, data_dir))
-    return rain_maps.basin_daily_rainfall(inputs.rain(spark, data_dir), registry)
+    return rain_maps.basin_daily_rainfall(inputs.plausible_rain(spark, data_dir), registry)
 
 
 def rain_to_river_lag(spark: SparkSession, data_dir: str) -> DataFrame:

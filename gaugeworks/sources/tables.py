@@ -46,6 +46,12 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_read(spark, topic_location(data_dir))
 
 
+def all_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message of the stored topic and of the field loggers' topic."""
+    from_loggers = topic_read(spark, table_path(data_dir, "logger_messages"))
+    return messages(spark, data_dir).union(from_loggers)
+
+
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored topic as a stream."""
     return topic_source(spark, topic_location(data_dir))

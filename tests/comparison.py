@@ -7,7 +7,10 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ["observations", "observation_revisions", "export_lines", "topic_messages", "sensor_specs"]
+TABLES = [
+    *("observations", "observation_revisions", "export_lines"),
+    *("topic_messages", "logger_messages", "sensor_specs"),
+]
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

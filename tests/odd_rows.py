@@ -139,6 +139,7 @@ def write_tables_with_odd_rows(source: Path, target: Path, seed: int = 7) -> Non
         "observation_revisions": reissued,
         "export_lines": _export_lines(archive),
         "topic_messages": _messages(draw),
+        "logger_messages": _messages(draw),
     }
     for name, added in additions.items():
         stored = pq.read_table(source / f"{name}.parquet")
