@@ -4,36 +4,66 @@ Stations differ in height and exposure, so their values cannot be compared. Thei
 because nearby stations share the weather.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.clock import HOUR, period_number
+from gaugeworks.operators.joins import join_lookup
 from gaugeworks.operators.neighbours import NEIGHBOUR, nearest_series, neighbour_median
 from gaugeworks.schema import SERIES
 
 CHANNEL = [*SERIES, "quantity"]
 
 
-def hourly_anomalies(plausible: DataFrame, despike: bool = False) -> DataFrame:
-    """Per series, quantity and numbered `hour`: the `usual` base value and the `anomaly`.
+def is_amount() -> Column:
+    """Whether a row's quantity adds up over time, and is not a level."""
+    return F.col("quantity") == "precipitation"
 
-    With `despike`, an hour that is farther from the median for its time of day than the sensor's
-    largest believable step has no anomaly and no say in the usual value. The windows hold one
-    row per day, however often the series reports.
+
+def as_hourly_rates(plausible: DataFrame, steps: DataFrame) -> DataFrame:
+    """Turn amounts into amounts per hour, so that gauges with different steps can be compared."""
+    value = F.col("base_value")
+    rate = F.when(is_amount(), value * HOUR / F.col("step_seconds")).otherwise(value)
+    return join_lookup(plausible, steps, SERIES).withColumn("base_value", rate)
+
+
+def period_hours() -> Column:
+    """The whole hours, at least one, between two readings at a series' `step_seconds`."""
+    return F.greatest(F.round(F.col("step_seconds") / HOUR), F.lit(1)).cast("long")
+
+
+def covered_hours() -> Column:
+    """A row for each hour that a value speaks for: an amount covers the period that it ends."""
+    first = F.col("hour") - F.when(is_amount(), period_hours() - 1).otherwise(0)
+    return F.explode(F.sequence(first, "hour"))
+
+
+def hourly_anomalies(rates: DataFrame, despike: bool = False) -> DataFrame:
+    """Per series, quantity and numbered `hour` of `as_hourly_rates`: `usual` value and `anomaly`.
+
+    Rain has no usual value but 0. `freedom` is the share of an anomaly that is left after it has
+    helped to estimate the usual value. With `despike`, an hour that is farther from the median
+    for its time of day than the sensor's largest believable step has no anomaly and no say in the
+    usual value. The windows hold one row per day, however often the series reports.
     """
     same_hour = Window.partitionBy(*CHANNEL, "hour_of_day")
     value = F.col("value")
     limit = [F.max("max_step").alias("limit")] if despike else []
     hours = (
-        plausible.dropna(subset=SERIES)
-        .groupBy(*CHANNEL, period_number("observed_at", HOUR).alias("hour"))
+        rates.groupBy(*CHANNEL, "step_seconds", period_number("observed_at", HOUR).alias("hour"))
         .agg(F.avg("base_value").alias("value"), *limit)
         .withColumn("hour_of_day", F.pmod("hour", F.lit(24)))
     )
     if despike:
         is_spike = F.abs(value - F.median(value).over(same_hour)) > F.col("limit")
         hours = hours.withColumn("value", F.when(is_spike, None).otherwise(value)).drop("limit")
-    usual = hours.withColumn("usual", F.avg(value).over(same_hour))
+    own_share = F.try_divide(F.lit(1), F.count(value).over(same_hour))
+    usual = hours.withColumns(
+        {
+            "usual": F.when(is_amount(), 0.0).otherwise(F.avg(value).over(same_hour)),
+            "freedom": F.when(is_amount(), 1.0).otherwise(1 - own_share),
+        }
+    )
     return usual.withColumn("anomaly", value - F.col("usual")).drop("value")
 
 
@@ -47,10 +77,10 @@ def regional_anomalies(
     """
     series = anomalies.select(CHANNEL).distinct().join(positions, "station_code")
     neighbour = [*NEIGHBOUR, "quantity"]
-    theirs = anomalies.select(*CHANNEL, "hour", "anomaly").toDF(*neighbour, "hour", "anomaly")
+    theirs = anomalies.select(*CHANNEL, covered_hours(), "anomaly")
     return (
         nearest_series(series, k, radius_km, within=["quantity"])
-        .join(theirs, neighbour)
+        .join(theirs.toDF(*neighbour, "hour", "anomaly"), neighbour)
         .groupBy("station_code", "quantity", "hour")
         .agg(
             neighbour_median("anomaly", k).alias("regional"),

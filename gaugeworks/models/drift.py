@@ -6,49 +6,93 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeworks.models.anomalies import CHANNEL, hourly_anomalies, regional_anomalies
+from gaugeworks.models.anomalies import (
+    CHANNEL,
+    as_hourly_rates,
+    covered_hours,
+    hourly_anomalies,
+    is_amount,
+    regional_anomalies,
+)
+from gaugeworks.operators.clocks import without_stray_dates
+from gaugeworks.operators.series import intervals, usual_steps
+from gaugeworks.schema import POINT, SERIES
 from gaugeworks.sources.scratch import checkpoint
 
-# The drift, in base units, that is worth a visit. Wind and rivers are too local to compare.
-TOLERANCES = {"temperature": 1.0, "humidity": 8.0, "pressure": 2.0}
+# The drift, in base units, that is worth a visit; for rain, in millimetres per hour.
+TOLERANCES = {
+    "temperature": 1.0,
+    "humidity": 8.0,
+    "pressure": 2.0,
+    "wind_speed": 1.5,
+    "river_level": 1.0,
+    "precipitation": 0.5,
+}
 
 
 def sensor_drift_detection(
     plausible: DataFrame,
     positions: DataFrame,
+    reported: DataFrame | None = None,
     tolerances: Mapping[str, float] = TOLERANCES,
     min_days: int = 4,
     min_score: float = 6.0,
 ) -> DataFrame:
-    """One row per drifting series: since when, how fast, and how far by its last day.
+    """One row per series: whether it drifts, since when, how fast, and how far by its last day.
 
-    A series drifts if a ramp fits its daily offsets clearly (`score` is the slope's t-statistic),
-    fits them better than a sudden step such as a move, and exceeds the quantity's tolerance.
+    A series is `drifting` if a ramp fits its daily offsets clearly (`score` is the slope's
+    t-statistic) and exceeds the quantity's tolerance. It has `shifted` if a sudden step, such as a
+    move, fits better still, and is `disputed` if it mostly had a single neighbour, since either
+    could be at fault. Otherwise it is `steady`. A series that cannot be judged says why: it has
+    `no_plausible_readings` though it is in `reported`, `no_position`, `no_neighbours` that
+    reported when it did, or `too_few_days` with them.
     """
-    anomalies = checkpoint(hourly_anomalies(plausible.where(F.col("quantity").isin(*tolerances))))
+    readings = checkpoint(plausible.select(*CHANNEL, "observed_at", "base_value").dropna())
+    dated, positions = without_stray_dates(readings), checkpoint(positions)
+    steps = usual_steps(intervals(dated.select(POINT).distinct()))
+    anomalies = checkpoint(hourly_anomalies(as_hourly_rates(dated, steps)))
+    ramps = fit_ramps(daily_offsets(anomalies, regional_anomalies(anomalies, positions)), min_days)
+
     tolerance = F.create_map(*map(F.lit, chain(*tolerances.items())))[F.col("quantity")]
+    departs = (F.col("score") >= min_score) & (F.abs("total_drift") >= F.zeroifnull(tolerance))
+    status = (
+        F.when(F.isnull("quantity"), "no_plausible_readings")
+        .when(F.isnull("latitude"), "no_position")
+        .when(F.isnull("n_days"), "no_neighbours")
+        .when(F.isnull("score"), "too_few_days")
+        .when(~departs, "steady")
+        .when(F.col("n_neighbours") < 1.5, "disputed")
+        .when(F.col("is_gradual"), "drifting")
+        .otherwise("shifted")
+    )
     return (
-        fit_ramps(daily_offsets(anomalies, regional_anomalies(anomalies, positions)), min_days)
-        .where(F.col("is_gradual") & (F.col("score") >= min_score))
-        .where(F.abs("total_drift") >= tolerance)
-        .drop("is_gradual")
+        (readings if reported is None else reported)
+        .select(SERIES)
+        .dropna()
+        .distinct()
+        .join(readings.select(CHANNEL).distinct(), SERIES, "left")
+        .join(positions, "station_code", "left")
+        .join(ramps, CHANNEL, "left")
+        .withColumn("drifting_since", F.when(departs, F.col("drifting_since")))
+        .select(*CHANNEL, status.alias("status"), *ramps.drop(*CHANNEL, "is_gradual").columns)
     )
 
 
-def daily_offsets(
-    anomalies: DataFrame, regional: DataFrame, min_neighbours: int = 3, min_hours: int = 12
-) -> DataFrame:
-    """Per series and numbered `day`, the median `offset` of its anomaly from the regional one."""
+def daily_offsets(anomalies: DataFrame, regional: DataFrame) -> DataFrame:
+    """Per series and numbered `day`, the `offset` of its anomaly from the regional one.
+
+    Every hour with any neighbour counts. The offset of a level is the day's median, which no
+    spike moves, and that of rain is the mean, since most hours are dry everywhere.
+    """
+    offset = F.col("anomaly") - F.col("regional")
     return (
-        anomalies.join(regional, ["station_code", "quantity", "hour"])
-        .where(F.col("n_neighbours") >= min_neighbours)
+        anomalies.withColumn("hour", covered_hours())
+        .join(regional, ["station_code", "quantity", "hour"])
         .groupBy(*CHANNEL, F.floor(F.col("hour") / 24).cast("int").alias("day"))
         .agg(
-            F.median(F.col("anomaly") - F.col("regional")).alias("offset"),
-            F.count("*").alias("hours"),
+            F.when(is_amount(), F.avg(offset)).otherwise(F.median(offset)).alias("offset"),
+            F.avg("n_neighbours").alias("n_neighbours"),
         )
-        .where(F.col("hours") >= min_hours)
-        .drop("hours")
     )
 
 
@@ -56,7 +100,8 @@ def fit_ramps(offsets: DataFrame, min_days: int) -> DataFrame:
     """Per series, the least-squares fit of a level that turns into a ramp on some day.
 
     Every day with `min_days` more after it is tried as the turning point. Running sums over the
-    later days give each try in constant time, so the work is linear in the number of days.
+    later days give each try in constant time, so the work is linear in the number of days. The
+    figures of the ramp are null if there are too few days for any try.
     """
     series = Window.partitionBy(CHANNEL)
     later = series.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
@@ -98,8 +143,8 @@ def fit_ramps(offsets: DataFrame, min_days: int) -> DataFrame:
             F.max(F.when(m >= min_days, ramp)).alias("ramp"),
             F.max("step_fit").alias("step_fit"),
             F.max("variation").alias("variation"),
+            F.avg("n_neighbours").alias("n_neighbours"),
         )
-        .where(F.col("ramp").isNotNull())
         .select(
             *CHANNEL,
             F.date_from_unix_date("ramp.day").alias("drifting_since"),
@@ -108,6 +153,7 @@ def fit_ramps(offsets: DataFrame, min_days: int) -> DataFrame:
             "ramp.total_drift",
             F.sqrt(F.col("ramp.ramp_fit") * (n - 2) / unexplained).alias("score"),
             "n_days",
+            "n_neighbours",
             (F.col("ramp.ramp_fit") > F.col("step_fit")).alias("is_gradual"),
         )
     )

@@ -10,84 +10,118 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.clock import HOUR, period_start
-from gaugeworks.models.anomalies import CHANNEL, hourly_anomalies, regional_anomalies
+from gaugeworks.functions.clock import HOUR, period_number, period_start
+from gaugeworks.models.anomalies import (
+    CHANNEL,
+    as_hourly_rates,
+    covered_hours,
+    hourly_anomalies,
+    is_amount,
+    period_hours,
+    regional_anomalies,
+)
+from gaugeworks.operators.clocks import without_stray_dates
+from gaugeworks.operators.joins import join_lookup
 from gaugeworks.operators.quantities import LEVELS
+from gaugeworks.operators.ranks import most_frequent
+from gaugeworks.operators.series import intervals, usual_steps
+from gaugeworks.schema import POINT, SERIES
 from gaugeworks.sources.scratch import checkpoint
 
-WITNESSES = ["neighbours", *LEVELS]
+QUANTITIES = [*LEVELS, "precipitation"]
+WITNESSES = ["neighbours", *QUANTITIES]
 
 # Keeps a regression stable when two witnesses say almost the same.
 _RIDGE = 1e-3
 
+# Each fit's variance starts from this many hours' worth of its whole quantity's variance.
+_POOLED_HOURS = 2
+
 
 def neighbour_gap_filling(
     plausible: DataFrame,
     positions: DataFrame,
+    reported: DataFrame | None = None,
     min_gap_hours: int = 3,
-    max_gap_days: int = 90,
     min_training_hours: int = 24,
 ) -> DataFrame:
     """Per series and lost hour, an `estimate` in base units and its standard `uncertainty`.
 
-    An outage is a run of at least `min_gap_hours` empty hours between two readings. A break of
-    more than `max_gap_days` is a closure or a wrong clock and not an outage. `witnesses` names
-    what an estimate rests on; with none it is the series' usual value at that hour of the day.
+    An outage is a run of at least `min_gap_hours` hours, and of any length above, in which a
+    series has no row in `reported`, by default the plausible readings. The stray dates of a wrong
+    clock open none. A series that reports less than hourly gets one estimate per reading that it
+    missed, every `period_hours`; for rain, an estimate is the amount of such a period.
+
+    `witnesses` names what an estimate rests on; with none it is the series' usual value at that
+    hour of the day. A series without any plausible reading has no unit and gets no estimates.
     """
-    levels = plausible.where(F.col("quantity").isin(LEVELS))
-    anomalies = checkpoint(hourly_anomalies(levels, despike=True))
-    lost = _lost_hours(anomalies, min_gap_hours, max_gap_days * 24)
-    hours = checkpoint(
-        _with_witnesses(
-            anomalies.select(*CHANNEL, "hour", "anomaly").dropna().unionByName(lost, True),
-            anomalies,
-            regional_anomalies(anomalies, positions),
-        )
-    )
+    times = (plausible if reported is None else reported).select(POINT).dropna().distinct()
+    spans = checkpoint(intervals(without_stray_dates(checkpoint(times))))
+    steps = checkpoint(usual_steps(spans))
+    rates = as_hourly_rates(plausible, steps)
+    anomalies = checkpoint(hourly_anomalies(rates, despike=True).dropna(subset="anomaly"))
+    channels = most_frequent(anomalies, SERIES, ["quantity", "step_seconds"])
+    lost = _lost_hours(join_lookup(spans, channels, SERIES), min_gap_hours)
+    known = anomalies.select(*CHANNEL, "step_seconds", "hour", "anomaly")
+    regional = regional_anomalies(anomalies, positions)
+    hours = checkpoint(_with_witnesses(known.unionByName(lost, True), anomalies, regional))
     is_lost = F.col("anomaly").isNull()
     fits = _fit(hours.where(~is_lost), hours.where(is_lost), min_training_hours)
+    fitted = hours.where(is_lost).join(fits, [*CHANNEL, "present"])
+    return fitted.join(_daily_cycles(anomalies), CHANNEL).select(*CHANNEL, *_estimates())
 
+
+def _estimates() -> list[Column]:
     anomaly = sum(term * F.col("weights")[i] for i, term in enumerate(_terms()))
     names = (F.when(F.getbit("used", F.lit(i)) == 1, name) for i, name in enumerate(WITNESSES))
     # A series that never reported at this hour of the day gets its mean, and a wider margin.
     usual = F.try_element_at("cycle", F.pmod("hour", F.lit(24)))
-    variance = F.col("variance") + F.when(usual.isNull(), F.col("cycle_variance")).otherwise(0)
+    level = F.coalesce(usual, "cycle_mean") + anomaly
+    n, n_weights, freedom = F.col("n_hours"), F.bit_count("used") + 1, F.col("freedom")
+    degrees = F.greatest(n * freedom - n_weights, F.lit(0)) + _POOLED_HOURS
+    noise = (F.col("residual") + _POOLED_HOURS * F.col("pooled_variance")) / degrees
+    variance = noise * (2 - freedom + n_weights / n)
+    variance += F.when(usual.isNull(), F.col("cycle_variance")).otherwise(0)
+    hours = F.when(is_amount(), period_hours()).otherwise(1)
+    return [
+        period_start(F.col("hour"), HOUR).alias("hour_start"),
+        (F.when(is_amount() & (level < 0), 0.0).otherwise(level) * hours).alias("estimate"),
+        (F.sqrt(variance) * hours).alias("uncertainty"),
+        F.concat_ws(",", *names).alias("witnesses"),
+        F.col("gap_hours"),
+        period_hours().alias("period_hours"),
+    ]
+
+
+def _lost_hours(spans: DataFrame, shortest: int) -> DataFrame:
+    """The empty hours of each outage in which its series would have reported."""
+    before, after = period_number("gap_start", HOUR), period_number("gap_end", HOUR)
+    first, last = before + period_hours(), after - F.ceil(period_hours() / 2)
     return (
-        hours.where(is_lost)
-        .join(fits, [*CHANNEL, "present"])
-        .join(_daily_cycles(anomalies), CHANNEL)
-        .select(
-            *CHANNEL,
-            period_start(F.col("hour"), HOUR).alias("hour_start"),
-            (F.coalesce(usual, "cycle_mean") + anomaly).alias("estimate"),
-            F.sqrt(variance).alias("uncertainty"),
-            F.concat_ws(",", *names).alias("witnesses"),
-            "gap_hours",
-        )
-    )
-
-
-def _lost_hours(anomalies: DataFrame, shortest: int, longest: int) -> DataFrame:
-    """The empty hours of each outage. The window holds one row per hour of the calendar."""
-    hour = F.col("hour")
-    following = F.lead(hour).over(Window.partitionBy(CHANNEL).orderBy(hour))
-    return (
-        anomalies.select(*CHANNEL, "hour", (following - hour - 1).alias("gap_hours"))
-        .where(F.col("gap_hours").between(shortest, longest))
-        .withColumn("hour", F.explode(F.sequence(hour + 1, hour + F.col("gap_hours"))))
+        spans.withColumn("gap_hours", after - before - 1)
+        .where((F.col("gap_hours") >= shortest) & (first <= last))
+        .withColumn("hour", F.explode(F.sequence(first, last, period_hours())))
+        .select(*CHANNEL, "step_seconds", "hour", "gap_hours")
     )
 
 
 def _daily_cycles(anomalies: DataFrame) -> DataFrame:
-    by_hour = anomalies.groupBy(*CHANNEL, "hour_of_day").agg(F.max("usual").alias("usual"))
-    return by_hour.groupBy(CHANNEL).agg(
+    """Per series its usual values, and the variance of its quantity over the whole network."""
+    by_hour = anomalies.groupBy(*CHANNEL, "hour_of_day").agg(
+        F.max("usual").alias("usual"), F.max("freedom").alias("freedom")
+    )
+    cycles = by_hour.groupBy(CHANNEL).agg(
         F.map_from_entries(F.collect_list(F.struct("hour_of_day", "usual"))).alias("cycle"),
         F.avg("usual").alias("cycle_mean"),
         F.var_pop("usual").alias("cycle_variance"),
+        F.avg("freedom").alias("freedom"),
     )
+    around_usual = F.try_divide(F.sum(F.col("anomaly") ** 2), F.sum("freedom"))
+    pooled = F.coalesce(around_usual, F.var_pop("usual")).alias("pooled_variance")
+    return join_lookup(cycles, anomalies.groupBy("quantity").agg(pooled), ["quantity"])
 
 
 def _with_witnesses(hours: DataFrame, anomalies: DataFrame, regional: DataFrame) -> DataFrame:
@@ -100,18 +134,23 @@ def _with_witnesses(hours: DataFrame, anomalies: DataFrame, regional: DataFrame)
         total = F.col(f"total_{quantity}") - F.coalesce(of(quantity), F.lit(0.0))
         return F.try_divide(total, F.col(f"n_{quantity}") - of(quantity).isNotNull().cast("int"))
 
-    station = anomalies.groupBy("station_code", "hour").agg(
-        *(F.sum(of(quantity)).alias(f"total_{quantity}") for quantity in LEVELS),
-        *(F.count(of(quantity)).alias(f"n_{quantity}") for quantity in LEVELS),
+    station = anomalies.withColumn("at", covered_hours()).groupBy("station_code", "at").agg(
+        *(F.sum(of(quantity)).alias(f"total_{quantity}") for quantity in QUANTITIES),
+        *(F.count(of(quantity)).alias(f"n_{quantity}") for quantity in QUANTITIES),
     )
     bits = (F.col(name).isNotNull().cast("int") * (1 << i) for i, name in enumerate(WITNESSES))
+
+    def over_period(witness: Column) -> Column:
+        return F.when(2 * F.count(witness) > F.count("*"), F.avg(witness))
+
     return (
-        hours.join(station, ["station_code", "hour"], "left")
-        .join(regional, ["station_code", "quantity", "hour"], "left")
-        .select(
-            *hours.columns,
-            F.col("regional").alias("neighbours"),
-            *(other_sensors(quantity).alias(quantity) for quantity in LEVELS),
+        hours.withColumn("at", covered_hours())
+        .join(station, ["station_code", "at"], "left")
+        .join(regional.withColumnRenamed("hour", "at"), ["station_code", "quantity", "at"], "left")
+        .groupBy(*hours.columns)
+        .agg(
+            over_period(F.col("regional")).alias("neighbours"),
+            *(over_period(other_sensors(quantity)).alias(quantity) for quantity in QUANTITIES),
         )
         .withColumn("present", sum(bits))
     )
@@ -122,9 +161,9 @@ def _terms() -> list[Column]:
 
 
 def _fit(known: DataFrame, lost: DataFrame, min_hours: int) -> DataFrame:
-    """Per series and set of `present` witnesses: those `used`, their `weights` and the `variance`.
+    """Per series and set of `present` witnesses: those `used`, their `weights` and the `residual`.
 
-    Hours are reduced to sums of products per set of witnesses, of which there are at most 64.
+    Hours are reduced to sums of products per set of witnesses, of which there are at most 128.
     A set that has too few hours to learn from falls back to the neighbours alone, or to none.
     """
     pairs = list(combinations_with_replacement([*_terms(), F.col("anomaly")], 2))
@@ -133,7 +172,7 @@ def _fit(known: DataFrame, lost: DataFrame, min_hours: int) -> DataFrame:
     )
     present, used = F.col("present"), F.col("used")
     choices = F.array_distinct(F.array(present, present.bitwiseAND(1), F.lit(0)))
-    solve = F.pandas_udf(_solve, "weights array<double>, variance double")
+    solve = F.pandas_udf(_solve, "weights array<double>, residual double")
     return (
         lost.select(*CHANNEL, "present")
         .distinct()
@@ -146,7 +185,7 @@ def _fit(known: DataFrame, lost: DataFrame, min_hours: int) -> DataFrame:
         .groupBy(*CHANNEL, "present")
         .agg(F.max(used).alias("used"), F.max_by("sums", used).alias("sums"))
         .withColumn("fit", solve("sums", "used"))
-        .select(*CHANNEL, "present", "used", "fit.*")
+        .select(*CHANNEL, "present", "used", "fit.*", F.col("sums")[0].alias("n_hours"))
     )
 
 
@@ -162,7 +201,5 @@ def _solve(sums: pd.Series, used: pd.Series) -> pd.DataFrame:
     xy = products[:, :size, size] * active
     weights = np.linalg.solve(xx + np.eye(size) * (_RIDGE * xx + 1e-9), xy[..., None])[..., 0]
 
-    n, p = products[:, 0, 0], active.sum(axis=1)
     residual = np.maximum(products[:, size, size] - (weights * xy).sum(axis=1), 0)
-    variance = residual / np.maximum(n - p, 1) * (1 + p / n)
-    return pd.DataFrame({"weights": list(weights), "variance": variance})
+    return pd.DataFrame({"weights": list(weights), "residual": residual})

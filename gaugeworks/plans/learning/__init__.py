@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.models import climate, drift, gap_filling, rain, temperature
-from gaugeworks.operators.quantities import LEVELS
+from gaugeworks.operators.cleaning import dedup_rows
+from gaugeworks.operators.quantities import KIND, with_base_values
+from gaugeworks.operators.stations import station_positions
 from gaugeworks.plans import inputs
+from gaugeworks.schema import POINT, POSITION
+from gaugeworks.sources import tables
+from gaugeworks.sources.scratch import store
 
 
 def station_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,20 +39,26 @@ def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensors that drift away from their neighbours, since when and by how much.
+    """Whether each sensor drifts away from its neighbours, since when and by how much.
 
-    Slow drift passes every check of single readings. The result is a list of sensors to
-    recalibrate.
+    Slow drift passes every check of single readings. The rows whose `status` is `drifting` are the
+    sensors to recalibrate, and a sensor that could not be judged says why.
     """
-    readings = inputs.plausible(spark, data_dir, *drift.TOLERANCES)
-    return drift.sensor_drift_detection(readings, inputs.positions(spark, data_dir))
+    return drift.sensor_drift_detection(*_by_physical_station(spark, data_dir))
 
 
 def neighbour_gap_filling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate and its uncertainty for every hour that a sensor lost in a long outage.
+    """An estimate and its uncertainty for every hour or reading that a long outage cost a sensor.
 
-    It completes records whose gaps are too long to interpolate. `witnesses` names what each rests
-    on.
+    It completes records whose gaps are too long to interpolate, those of rain gauges included.
+    `witnesses` names what each estimate rests on.
     """
-    readings = inputs.plausible(spark, data_dir, *LEVELS)
-    return gap_filling.neighbour_gap_filling(readings, inputs.positions(spark, data_dir))
+    return gap_filling.neighbour_gap_filling(*_by_physical_station(spark, data_dir))
+
+
+def _by_physical_station(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
+    """The plausible readings, the positions and all readings, with one code for each station."""
+    clean = dedup_rows(inputs.united(spark, data_dir), [*POINT, "value", *KIND, *POSITION])
+    clean = store(clean, "readings")
+    converted = with_base_values(clean, tables.sensor_specs(spark, data_dir))
+    return converted.where("is_plausible"), station_positions(clean), clean

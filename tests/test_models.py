@@ -1,17 +1,19 @@
 """Models, judged on hours they have not seen and on made-up networks with known faults."""
 
 import math
-from datetime import timedelta
+import shutil
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from gaugeworks.models import climate, drift, gap_filling, rain, temperature
 from gaugeworks.operators.quantities import LEVELS
 from gaugeworks.plans import catalog, inputs, learning
-from tests.builders import START, at, records, rows, series, table
+from tests.builders import START, at, raw_row, records, rows, series, table, write_tables
 from tests.comparison import run_sql
 
 READING_SCHEMA = (
@@ -159,7 +161,9 @@ def test_drift_is_found_and_dated_but_steps_and_weather_are_not(spark):
     places = [(code, 4 + (7 * i % 18) / 20, -74.0) for i, code in enumerate(codes)]
     positions = table(spark, places, "station_code string, latitude double, longitude double")
     found = drift.sensor_drift_detection(table(spark, readings, READING_SCHEMA), positions)
-    falling, rising = records(found.orderBy("station_code"))
+    falling, rising = records(found.where("status = 'drifting'").orderBy("station_code"))
+    others = rows(found.where("status != 'drifting'"), "status")
+    assert others == [("shifted",)] + [("steady",)] * 15
     for row, code, day, rate in [(falling, "falling", 8, -0.1), (rising, "rising", 15, 0.2)]:
         assert row["station_code"] == code
         assert abs(row["drifting_since"] - at(24 * day).date()) <= timedelta(days=2)
@@ -192,3 +196,65 @@ def test_hidden_hours_are_filled_better_than_by_the_daily_cycle(spark, archive):
     for quantity in ("temperature", "humidity", "pressure"):
         of_it = cases.quantity == quantity
         assert error[of_it].mean() <= 0.7 * (cases.cycle - cases.truth)[of_it].abs().mean()
+
+
+def test_outages_of_any_length_and_sensor_are_filled_and_none_is_invented(spark, tmp_path):
+    def warm(code, time, **fields):
+        value = str(20 + time.hour / 4 + time.day % 5)
+        kind = {"sensor": "TEMPERATURA", "unit": "°C", "sensor_code": "02"}
+        return raw_row(time, value, station_code=code, station_name=None, **kind) | fields
+
+    outage = range(24 * 10, 24 * 130)
+    reported = [*range(24 * 10), *range(24 * 130, 24 * 140)]
+    raw = [warm("7" if hour % 50 == 7 else "007", at(hour)) for hour in reported]
+    raw[100:106] = [row | {"observed_value": "-999"} for row in raw[100:106]]
+    raw += [warm("007", datetime(2000, 1, 1)), warm("007", datetime(2036, 1, 1))]
+    raw += [warm("thin", at(hour)) for hour in (0, 1, 2, 7)]
+    for code, days in {"gauge": [*range(50), *range(52, 60)], "near": range(60)}.items():
+        raw += [
+            raw_row(at(24 * day + 7), str(day % 7 * 3), station_code=code, station_name=code)
+            for day in days
+        ]
+    filled = learning.neighbour_gap_filling(spark, write_tables(tmp_path, observations=raw))
+    found = dict(list(pd.DataFrame(records(filled.orderBy("hour_start"))).groupby("station_code")))
+    assert {code: list(group.hour_start) for code, group in found.items()} == {
+        "007": list(map(at, outage)),
+        "thin": list(map(at, range(3, 7))),
+        "gauge": [at(24 * 50 + 7), at(24 * 51 + 7)],
+    }
+    assert list(found["gauge"].estimate) == pytest.approx([3, 6], abs=0.2)
+    assert found["thin"].uncertainty.min() > found["007"].uncertainty.max() > 1
+
+
+def test_ramps_planted_in_the_archive_are_found_and_every_series_is_judged(
+    spark, data_root, tmp_path
+):
+    raw = pq.read_table(data_root / "sf0.1" / "observations.parquet").to_pandas()
+    time = pd.to_datetime(raw.observed_at, format="%Y %b %d %I:%M:%S %p", errors="coerce")
+    value = pd.to_numeric(raw.observed_value.str.replace(",", ""), errors="coerce")
+    days = ((time - START) / timedelta(days=1)).clip(0, 30)
+    per_day = {"°C": 0.3, "hPa": -0.5, "m/s": 0.4}
+    lasting = raw[raw.unit.isin(per_day) & (raw.station_code.str.len() == 10)]
+    n_days = time.dt.date.groupby([lasting.station_code, lasting.sensor_code]).nunique()
+    planted = list(n_days[n_days >= 26].index[::12])
+    # These drifts are made up for the test.
+    drifts = pd.MultiIndex.from_frame(raw[["station_code", "sensor_code"]]).isin(planted)
+    drifted = (value + days * raw.unit.map(per_day)).where(drifts).dropna()
+    raw.loc[drifted.index, "observed_value"] = drifted.astype(str)
+    raw.to_parquet(tmp_path / "observations.parquet", row_group_size=50_000)
+    shutil.copy(data_root / "sf0.1" / "sensor_specs.parquet", tmp_path)
+
+    judged = pd.DataFrame(records(learning.sensor_drift_detection(spark, str(tmp_path))))
+    every_series = frame(
+        """SELECT DISTINCT station_code, sensor_code, min(code) AS code
+           FROM (SELECT DISTINCT station_code, sensor_code FROM valid) JOIN aliases USING (station_code)
+           WHERE sensor_code IS NOT NULL GROUP BY ALL
+        """,
+        str(tmp_path),
+    )
+    status = judged.set_index(["station_code", "sensor_code"]).status
+    assert set(status.index) == set(zip(every_series.code, every_series.sensor_code))
+    code = dict(zip(every_series.station_code, every_series.code))
+    is_planted = status.index.isin([(code[station], sensor) for station, sensor in planted])
+    assert len(planted) >= 8 and (status[is_planted] == "drifting").mean() >= 0.8
+    assert (status[~is_planted] == "drifting").mean() <= 0.03
