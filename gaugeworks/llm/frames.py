@@ -11,7 +11,7 @@ from gaugeworks.session import configure, set_defaults
 from gaugeworks.sources.tables import table_path
 
 # Texts differ a thousandfold in length, so Python's batches are bounded by bytes as well as rows.
-TEXT_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 1024 * 1024)}
+TEXT_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(1024 * 1024)}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

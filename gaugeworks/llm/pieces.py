@@ -12,8 +12,11 @@ from gaugeworks.llm.lattice import Lattice, Sample
 from gaugeworks.llm.vocabulary import Vocabulary
 from gaugeworks.session import set_defaults
 
-_LATTICE_BYTES = 1024 * 1024
-_SAMPLES = "array<struct<piece_ids: array<int>, log_prob: double, log_inclusion: double>>"
+_LATTICE_BYTES = 2 * 1024 * 1024
+_SAMPLES = (
+    "array<struct<piece_ids: array<int>, log_prob: double, log_inclusion: double, "
+    "restores_text: boolean>>"
+)
 
 
 def sample_segmentations(
@@ -30,7 +33,8 @@ def sample_segmentations(
     A segmentation's probability is proportional to the product of its pieces' probabilities, to
     the power `alpha`; 0 makes all alike. Each sample has its `piece_ids`, its `log_prob`, and
     `log_inclusion`, the log-probability of its being drawn given the best value that was not.
-    Weighting samples by `exp(log_prob - log_inclusion)` estimates expectations without bias.
+    Weighting samples by `exp(log_prob - log_inclusion)` estimates expectations without bias. Each is
+    also decoded in its task, and `restores_text` says whether that gave the text back.
 
     The draws depend only on the seed, the row's key and its text, so repeated rows and retried
     tasks agree; null is a key like any other. A text with fewer segmentations gives all that it
@@ -39,33 +43,34 @@ def sample_segmentations(
     """
 
     def sample(texts: pa.Array, counts: pa.Array, seeds: pa.Array) -> pa.Array:
-        data, offsets = arrays.flat_bytes(texts)
+        opening = b" " if vocabulary.opens_with_space else b""
+        opened = pc.binary_replace_slice(texts, 0, 0, opening)
+        data, offsets = arrays.flat_bytes(pc.if_else(pc.equal(texts, b""), texts, opened))
         drawn = []
         for rows in arrays.bounded_slices(np.diff(offsets), _LATTICE_BYTES):
             bounds = offsets[rows.start : rows.stop + 1]
             lattice = Lattice(data[bounds[0] : bounds[-1]], bounds - bounds[0], vocabulary, alpha)
             drawn += lattice.sample(counts.to_numpy()[rows], seeds.to_numpy()[rows])
-        return _as_arrow(drawn)
+        return _as_arrow(drawn, texts, vocabulary)
 
     set_defaults(docs.sparkSession, TEXT_BATCHES)
-    text = text_of(text_col)
-    if vocabulary.opens_with_space:
-        text = F.when(text != "", F.concat(F.lit(" "), text))
+    text, row_seed = text_of(text_col).cast("binary"), F.xxhash64(F.lit(seed), key_col)
     count = F.zeroifnull(F.lit(n_samples).cast("long"))
-    row_seed = F.xxhash64(F.lit(seed), key_col)
-    draw = F.arrow_udf(sample, _SAMPLES)
-    return docs.withColumn("samples", draw(text.cast("binary"), count, row_seed))
+    return docs.withColumn("samples", F.arrow_udf(sample, _SAMPLES)(text, count, row_seed))
 
 
-def _as_arrow(drawn: list[list[Sample]]) -> pa.Array:
-    samples = [sample for of_text in drawn for sample in of_text]
-    fields = [
-        pa.array([sample.piece_ids for sample in samples], pa.list_(pa.int32())),
-        pa.array([sample.log_prob for sample in samples], pa.float64()),
-        pa.array([sample.log_inclusion for sample in samples], pa.float64()),
-    ]
-    bounds = arrays.offsets_of([len(of_text) for of_text in drawn])
-    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, Sample._fields))
+def _as_arrow(drawn: list[list[Sample]], texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    samples, counts = [sample for of_text in drawn for sample in of_text], list(map(len, drawn))
+    piece_ids = pa.array([sample.piece_ids for sample in samples], pa.list_(pa.int32()))
+    originals = texts.take(np.repeat(np.arange(len(drawn)), counts))
+    fields = {
+        "piece_ids": piece_ids,
+        "log_prob": pa.array([sample.log_prob for sample in samples], pa.float64()),
+        "log_inclusion": pa.array([sample.log_inclusion for sample in samples], pa.float64()),
+        "restores_text": pc.equal(_decode(piece_ids, vocabulary), originals),
+    }
+    described = pa.StructArray.from_arrays(fields.values(), list(fields))
+    return pa.ListArray.from_arrays(arrays.offsets_of(counts), described)
 
 
 def decoded(piece_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -74,18 +79,18 @@ def decoded(piece_ids: Column, vocabulary: Vocabulary) -> Column:
     Control pieces spell nothing, a null or foreign id counts as the unknown piece, and bytes that
     form no character become U+FFFD.
     """
+    decode = F.arrow_udf(lambda lists: _decode(lists, vocabulary), "binary")
+    return F.make_valid_utf8(decode(piece_ids).cast("string"))
+
+
+def _decode(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     surfaces = pa.array(vocabulary.surfaces, pa.large_binary())
-    unknown, opens_with_space = vocabulary.unknown_piece, vocabulary.opens_with_space
-
-    def spell(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        known = np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown)
-        data, offsets = arrays.flat_bytes(surfaces.take(known))
-        bounds = offsets[arrays.offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
-        texts = arrays.binary_array(data, bounds)
-        if opens_with_space:
-            opened = pc.binary_replace_slice(texts, 0, 1, b"")
-            texts = pc.if_else(pc.starts_with(texts, " "), opened, texts)
-        return pc.if_else(lists.is_valid(), texts, None)
-
-    return F.make_valid_utf8(F.arrow_udf(spell, "binary")(piece_ids).cast("string"))
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    known = np.where((ids >= 0) & (ids < len(surfaces)), ids, vocabulary.unknown_piece)
+    data, offsets = arrays.flat_bytes(surfaces.take(known))
+    bounds = offsets[arrays.offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
+    texts = arrays.binary_array(data, bounds)
+    if vocabulary.opens_with_space:
+        opened = pc.binary_replace_slice(texts, 0, 1, b"")
+        texts = pc.if_else(pc.starts_with(texts, " "), opened, texts)
+    return pc.if_else(lists.is_valid(), texts, None)

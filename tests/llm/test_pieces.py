@@ -86,7 +86,7 @@ def test_odd_texts_give_distinct_samples_that_decode_exactly(spark, vocabulary,
     assert len(rows) == distinct.total()
     for row in rows:
         assert row["decoded"] == processor.decode(row["piece_ids"]) == (texts[row["doc_id"]] or "")
-        assert -np.inf < row["log_inclusion"] <= 0
+        assert row["restores_text"] and -np.inf < row["log_inclusion"] <= 0
 
 
 def test_draws_depend_on_key_and_seed_alone(spark, vocabulary):
