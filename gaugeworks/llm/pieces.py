@@ -33,8 +33,8 @@ def sample_segmentations(
     A segmentation's probability is proportional to the product of its pieces' probabilities, to
     the power `alpha`; 0 makes all alike. Each sample has its `piece_ids`, its `log_prob`, and
     `log_inclusion`, the log-probability of its being drawn given the best value that was not.
-    Weighting samples by `exp(log_prob - log_inclusion)` estimates expectations without bias. Each is
-    also decoded in its task, and `restores_text` says whether that gave the text back.
+    Weighting samples by `exp(log_prob - log_inclusion)` estimates expectations without bias. Each
+    is also decoded in its task, and `restores_text` says whether that gave the text back.
 
     The draws depend only on the seed, the row's key and its text, so repeated rows and retried
     tasks agree; null is a key like any other. A text with fewer segmentations gives all that it

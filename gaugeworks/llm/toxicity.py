@@ -69,7 +69,7 @@ def fit_toxicity(
     """Learn from confirmed `toxic` texts and `unlabelled` ones, of which a share `prior` is toxic.
 
     Training uses the whole texts of two samples of about `max_toxic` and `max_unlabelled` distinct
-    texts, chosen by their hash. Only their values of `max_features` features reach the driver.
+    texts, chosen by their hash. Only their values of `max_features` features are collected.
     A null text is an empty one. Without examples of either kind, every text scores the prior.
     """
     if not 0 <= prior <= 1:
@@ -106,10 +106,10 @@ def fit_from_labels(docs: DataFrame, labels: DataFrame, **bounds: int) -> Toxici
     Labels of 0 only serve to estimate the prior. A null label is no label, and a document with
     several is toxic if any says so. `bounds` are those of `fit_toxicity`.
     """
-    verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    confirmed = verdicts.where(F.col("toxic") == 1).select("doc_id")
+    marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    confirmed = marks.where(F.col("toxic") == 1).select("doc_id")
     toxic = join_lookup(docs.select("doc_id", "text"), confirmed, ["doc_id"], "left_semi")
-    return fit_toxicity(toxic, docs, verdicts.agg(F.avg("toxic")).first()[0] or 0.0, **bounds)
+    return fit_toxicity(toxic, docs, marks.agg(F.avg("toxic")).first()[0] or 0.0, **bounds)
 
 
 def minimise_risk(

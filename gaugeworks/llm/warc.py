@@ -173,7 +173,8 @@ def _with_payload_places(entries: DataFrame) -> DataFrame:
 
 
 def _records_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(f"{folder}/records", safe="/:@"))
+    uri = quote(f"{folder}/records", safe="/:@")
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
 def _record(headers: dict[str, object], block: bytes) -> bytes:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from gaugeworks.llm import jobs
+from gaugeworks.llm.__main__ import main
 from gaugeworks.llm.hamming_search import MultiIndex, nearest_codes, sign_code
 from tests.llm.corpus import stored
 
@@ -26,7 +26,9 @@ def clustered(n_codes, n_bytes):
     return rng.choice(centres, n_codes) ^ noise
 
 
-@pytest.mark.parametrize("n_codes, n_bytes, k", [(3000, 8, 30), (500, 1, 9), (800, 33, 5), (2, 8, 9)])
+@pytest.mark.parametrize(
+    "n_codes, n_bytes, k", [(3000, 8, 30), (500, 1, 9), (800, 33, 5), (2, 8, 9)]
+)
 def test_the_index_finds_the_exact_neighbours(n_codes, n_bytes, k):
     codes = clustered(n_codes, n_bytes)
     asked = np.vstack([codes[:40], ~codes[:10]])
@@ -77,8 +79,9 @@ def test_sign_codes_of_odd_vectors(spark):
     assert codes == [b"\x84\x80", None, None]
 
 
-def test_the_job_has_full_recall(spark, corpus_dir):
+def test_the_job_has_full_recall(spark, corpus_dir, tmp_path):
     rows = stored(corpus_dir, "embeddings")
     corpus = [(r["vec_id"], np.packbits(np.array(r["embedding"]) > 0).tobytes()) for r in rows]
     expected = brute_force([row for row in corpus if row[0] % 20 == 0], corpus, 10)
-    assert sorted(map(tuple, jobs.nearest_embeddings(spark, corpus_dir).collect())) == expected
+    main(["neighbours", corpus_dir, f"{tmp_path}/found"])
+    assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/found").collect())) == expected

@@ -91,7 +91,7 @@ def test_odd_texts_give_distinct_samples_that_decode_exactly(spark, vocabulary,
 
 def test_draws_depend_on_key_and_seed_alone(spark, vocabulary):
     def samples(rows, **options):
-        docs = spark.createDataFrame([(*row, "old") for row in rows], f"{DOCUMENTS}, samples string")
+        docs = spark.createDataFrame([(*row, 7) for row in rows], f"{DOCUMENTS}, samples int")
         drawn = sample_segmentations(docs.coalesce(1), vocabulary, **options)
         return [row.samples for row in drawn.collect()]
 

@@ -1,4 +1,4 @@
-"""Positive-unlabelled learning, by held-out accuracy. The insults here are made up for the tests."""
+"""Positive-unlabelled learning, by held-out accuracy. The insults are made up for the tests."""
 
 import random
 import zlib
