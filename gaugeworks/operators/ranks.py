@@ -4,7 +4,7 @@ Spark's exact `percentile` and `mode` hold all of a group's distinct values in o
 buffer. These work from counts instead, so no task ever sees a whole group.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from decimal import Decimal
 from functools import reduce
 from operator import or_
@@ -12,7 +12,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeworks.operators.joins import join_null_safe
+from gaugeworks.operators.joins import hint_by_size, join_null_safe, table_bytes
+from gaugeworks.operators.skew import WINDOW_LIMIT
+from gaugeworks.sources.scratch import checkpoint_measured
 
 Rank = Callable[[Column], Column]
 
@@ -30,28 +32,46 @@ def percentile_rank(fraction: float) -> Rank:
     return lambda n: F.greatest(F.ceil(n * F.lit(Decimal(str(fraction)))), F.lit(1))
 
 
-def ranked_values(counts: DataFrame, keys: Sequence[str], ranks: Iterable[Rank]) -> DataFrame:
+def ranked_values(
+    counts: DataFrame, keys: Sequence[str], ranks: Collection[Rank], limit: int = WINDOW_LIMIT
+) -> DataFrame:
     """The rows of `value_counts` around some ascending ranks, with their group's `total`.
 
     The `n` equal values of a row take the ranks up to its `last_rank`. A histogram with
     order-preserving bins shows which bin holds each rank, and only the values of those bins are
-    sorted. `counts` is read twice, so it should be checkpointed.
+    sorted. While any has more than `limit` distinct values, the bins are divided again. `counts`
+    is read more than once, so it should be checkpointed.
     """
-    value, total = F.col("value"), F.col("total")
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
     binned = counts.withColumn(
         "bin", F.rint(F.signum(value) * F.log1p(F.abs(value)) * _BIN_RESOLUTION)
     )
-    group = Window.partitionBy(*keys)
-    through = F.sum("in_bin").over(group.orderBy("bin"))
-    histogram = (
-        binned.groupBy(*keys, "bin")
-        .agg(F.sum("n").alias("in_bin"))
-        .withColumns({"below": through - F.col("in_bin"), "total": F.sum("in_bin").over(group)})
-    )
-    holds = ((rank(total) - F.col("below")).between(1, F.col("in_bin")) for rank in ranks)
-    candidates = join_null_safe(binned, histogram.where(reduce(or_, holds)), [*keys, "bin"])
-    in_order = Window.partitionBy(*keys, "bin").orderBy("value")
-    return candidates.withColumn("last_rank", F.col("below") + F.sum("n").over(in_order))
+    extent = [
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+        F.sum("n").alias("in_bin"),
+        F.count("*").alias("n_values"),
+    ]
+    whole = {"below": F.lit(0), "total": F.sum("in_bin").over(Window.partitionBy(*keys))}
+    bins = _holding_ranks(binned.groupBy(*keys, "bin").agg(*extent).withColumns(whole), keys, ranks)
+    while True:
+        bins, measured = checkpoint_measured(bins, most=F.max("n_values"), size=table_bytes(bins))
+        joined = join_null_safe(binned, hint_by_size(bins, measured["size"]), [*keys, "bin"])
+        candidates = joined.where(value.between(low, high))
+        if (measured["most"] or 0) <= limit:
+            in_order = Window.partitionBy(*keys, "below").orderBy("value")
+            return candidates.withColumn("last_rank", F.col("below") + F.sum("n").over(in_order))
+        part = F.when(low < high, F.floor((value - low) / (high - low) * _BIN_RESOLUTION))
+        parts = candidates.groupBy(*keys, "bin", "below", "total", part.alias("part")).agg(*extent)
+        bins = _holding_ranks(parts.drop("part"), [*keys, "below"], ranks)
+
+
+def _holding_ranks(bins: DataFrame, within: Sequence[str], ranks: Collection[Rank]) -> DataFrame:
+    """The bins that hold a rank, with the count `below` each carried on through its siblings."""
+    through = F.sum("in_bin").over(Window.partitionBy(*within).orderBy("low"))
+    placed = bins.withColumn("below", F.col("below") + through - F.col("in_bin"))
+    holds = ((rank(F.col("total")) - F.col("below")).between(1, F.col("in_bin")) for rank in ranks)
+    return placed.where(reduce(or_, holds))
 
 
 def values_at_ranks(counts: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:

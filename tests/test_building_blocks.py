@@ -10,7 +10,13 @@ from gaugeworks.operators import outliers
 from gaugeworks.operators.components import connected_components
 from gaugeworks.operators.joins import join_lookup
 from gaugeworks.operators.neighbours import _nearby_sites, nearest_series
-from gaugeworks.operators.ranks import medians, most_frequent, value_counts
+from gaugeworks.operators.ranks import (
+    medians,
+    most_frequent,
+    percentile_rank,
+    ranked_values,
+    value_counts,
+)
 from tests.builders import rows, table
 
 SERIES_SCHEMA = "station_code string, sensor_code string, latitude double, longitude double"
@@ -145,3 +151,13 @@ def test_components_of_a_random_graph(spark):
         groups.update(dict.fromkeys(merged, merged))
     found = connected_components(table(spark, edges, "a bigint, b bigint"))
     assert rows(found) == sorted((node, min(group)) for node, group in groups.items())
+
+
+def test_a_crowded_bin_is_divided_until_few_values_are_sorted(spark):
+    narrow = [1000 + i * 1e-9 for i in range(2999)] + [1000.01]
+    counts = value_counts(readings(spark, {None: narrow, "b": [1, math.inf, math.inf]}), ["sensor"])
+    found = ranked_values(counts, ["sensor"], [percentile_rank(0.5)], limit=10)
+    assert rows(found, "sensor", "value", "last_rank") == [
+        (None, narrow[1499], 1500),
+        ("b", math.inf, 3),
+    ]
