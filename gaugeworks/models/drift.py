@@ -36,6 +36,7 @@ def sensor_drift_detection(
     reported: DataFrame | None = None,
     tolerances: Mapping[str, float] = TOLERANCES,
     min_days: int = 4,
+    min_rain_days: int = 8,
     min_score: float = 6.0,
 ) -> DataFrame:
     """One row per series: whether it drifts, since when, how fast, and how far by its last day.
@@ -45,13 +46,15 @@ def sensor_drift_detection(
     move, fits better still, and is `disputed` if it mostly had a single neighbour, since either
     could be at fault. Otherwise it is `steady`. A series that cannot be judged says why: it has
     `no_plausible_readings` though it is in `reported`, `no_position`, `no_neighbours` that
-    reported when it did, or `too_few_days` with them.
+    reported when it did, or `too_few_days` with them. A ramp lasts at least `min_days`, and for
+    rain `min_rain_days`, since one local storm can set a gauge apart for days.
     """
     readings = checkpoint(plausible.select(*CHANNEL, "observed_at", "base_value").dropna())
     dated, positions = without_stray_dates(readings), checkpoint(positions)
     steps = usual_steps(intervals(dated.select(POINT).distinct()))
     anomalies = checkpoint(hourly_anomalies(as_hourly_rates(dated, steps)))
-    ramps = fit_ramps(daily_offsets(anomalies, regional_anomalies(anomalies, positions)), min_days)
+    offsets = daily_offsets(anomalies, regional_anomalies(anomalies, positions))
+    ramps = fit_ramps(offsets, F.when(is_amount(), min_rain_days).otherwise(min_days))
 
     tolerance = F.create_map(*map(F.lit, chain(*tolerances.items())))[F.col("quantity")]
     departs = (F.col("score") >= min_score) & (F.abs("total_drift") >= F.zeroifnull(tolerance))
@@ -96,7 +99,7 @@ def daily_offsets(anomalies: DataFrame, regional: DataFrame) -> DataFrame:
     )
 
 
-def fit_ramps(offsets: DataFrame, min_days: int) -> DataFrame:
+def fit_ramps(offsets: DataFrame, min_days: Column | int) -> DataFrame:
     """Per series, the least-squares fit of a level that turns into a ramp on some day.
 
     Every day with `min_days` more after it is tried as the turning point. Running sums over the

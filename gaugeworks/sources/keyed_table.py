@@ -13,7 +13,7 @@ import json
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
-from posixpath import basename, dirname
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,7 @@ class KeyedTable:
 
     Without a key, rows are only ever added. `day` gives each row's day, as a number since 1970,
     and `last_day` the final one of a row that lasts. To move a key to other days, supersede it.
+    A day's files are sorted by the first column, so that a filter on it skips most of their rows.
     """
 
     spark: SparkSession
@@ -112,9 +113,9 @@ class KeyedTable:
 
     def _scan(self, partitions: dict[str, list[str]], which: slice) -> DataFrame:
         """The rows in some of each partition's folders, with the `write` that they came from."""
-        layout, root = StructType(list(self.schema)).add(_DELETED, "boolean"), self.path
+        layout = StructType(list(self.schema)).add(_DELETED, "boolean")
         folders = [
-            files.escape_glob(f"{root}/{write}/{_PARTITION}={name}")
+            files.escape_glob(f"{self.path}/{write}/{_PARTITION}={name}")
             for name, writes in partitions.items()
             for write in writes[which]
         ]
@@ -129,8 +130,8 @@ class KeyedTable:
         generation = contents.get("generation")
         if replacing or not generation:
             generation = self._next_name(self.path, "generation")
-        name = f"snapshot-{label}" if replacing else label
-        write = f"{generation}/{self._next_name(f'{self.path}/{generation}', name)}"
+        suffix = f"snapshot-{label}" if replacing else label
+        write = f"{generation}/{self._next_name(f'{self.path}/{generation}', suffix)}"
         folder = f"{self.path}/{write}"
         if self.day is not None:
             in_order = [_PARTITION, self.schema.names[0]]

@@ -246,11 +246,11 @@ def test_ramps_planted_in_the_archive_are_found_and_every_series_is_judged(
 
     judged = pd.DataFrame(records(learning.sensor_drift_detection(spark, str(tmp_path))))
     every_series = frame(
-        """SELECT DISTINCT station_code, sensor_code, min(code) AS code
-           FROM (SELECT DISTINCT station_code, sensor_code FROM valid) JOIN aliases USING (station_code)
+        """SELECT station_code, sensor_code, min(code) AS code
+           FROM valid JOIN aliases USING (station_code)
            WHERE sensor_code IS NOT NULL GROUP BY ALL
         """,
-        str(tmp_path),
+        str(data_root / "sf0.1"),
     )
     status = judged.set_index(["station_code", "sensor_code"]).status
     assert set(status.index) == set(zip(every_series.code, every_series.sensor_code))

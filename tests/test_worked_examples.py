@@ -235,7 +235,8 @@ def test_an_impossible_reading_floods_no_basin(run):
 
 def test_readings_under_a_code_without_zeros_complete_their_station(run):
     raw = [raw_row(at(hour), station_code="1" if hour in (2, 5) else "001") for hour in range(8)]
-    assert rows(run(quality.monthly_completeness, *raw)) == [("001", "01", 2026, 1, 3600, 8, 8, 100)]
+    complete = run(quality.monthly_completeness, *raw)
+    assert rows(complete) == [("001", "01", 2026, 1, 3600, 8, 8, 100)]
 
 
 def test_clock_faults_begin_beyond_their_limits_and_last_across_two_days(run):
