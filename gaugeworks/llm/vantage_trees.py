@@ -115,21 +115,37 @@ def _shards(fingerprints: DataFrame, reach: int, shard_size: int, tree_size: int
             for start, length in zip(*arrays.runs(batch["tree"].to_numpy())):
                 rows = batch.slice(start, length).select(["tree", "fingerprint"])
                 top = np.frombuffer(batch["top"][start].as_py(), _NODE)
-                points = rows["fingerprint"].to_numpy().view(np.uint64)
-                leaves, asking = zip(*descend(top, points, reach))
-                shards, asking = np.repeat(leaves, list(map(len, asking))), np.concatenate(asking)
-                homes = _homes(top, points)[asking]
-                dealt = rows.take(asking).append_column("shard", pa.array(shards))
-                dealt = dealt.append_column("is_resident", pa.array(shards == homes))
-                yield dealt.filter(shards >= homes)
+                yield _dealt(rows, top, reach, nodes_per_party=max(2, 2 * tree_size // shard_size))
 
     sample = planted.where(F.pmod(F.xxhash64("fingerprint"), F.lit(stride)) == 0)
     tops = per_group(sample, ["tree"], grow_top, "tree long, top binary")
     topped = join_lookup(planted, tops, ["tree"], "left")
-    layout = "tree long, fingerprint long, shard long, is_resident boolean"
+    layout = "tree long, fingerprint long, shard long, party long, is_resident boolean"
     divided = topped.where(F.col("top").isNotNull()).mapInArrow(deal, layout)
-    whole = topped.where(F.col("top").isNull()).select("tree", "fingerprint", F.lit(0), F.lit(True))
-    return divided.union(whole)
+    whole = topped.where(F.col("top").isNull())
+    return divided.union(whole.select("tree", "fingerprint", F.lit(0), F.lit(0), F.lit(True)))
+
+
+def _dealt(
+    rows: pa.RecordBatch, top: np.ndarray, reach: int, nodes_per_party: int
+) -> pa.RecordBatch:
+    """Rows once per shard that they live in or visit.
+
+    In a dense group everyone visits every shard. Visitors therefore come in *parties* from a
+    bounded number of homes, and a shard's residents meet each party in a group of its own.
+    """
+    points = rows["fingerprint"].to_numpy().view(np.uint64)
+    leaves, asking = zip(*descend(top, points, reach))
+    shards, asking = np.repeat(leaves, list(map(len, asking))), np.concatenate(asking)
+    homes = _homes(top, points)[asking]
+    is_resident, party = shards == homes, homes // nodes_per_party
+    copies = np.where(is_resident, party + 1, shards > homes)
+    return (
+        rows.take(np.repeat(asking, copies))
+        .append_column("shard", np.repeat(shards, copies))
+        .append_column("party", arrays.ranges(np.where(is_resident, 0, party), copies))
+        .append_column("is_resident", np.repeat(is_resident, copies))
+    )
 
 
 def _search(shards: DataFrame, find: Callable[..., Iterator[np.ndarray]]) -> DataFrame:
@@ -139,7 +155,7 @@ def _search(shards: DataFrame, find: Callable[..., Iterator[np.ndarray]]) -> Dat
         ends = points[np.hstack(list(found))]
         return pa.table({"a": ends.min(axis=0), "b": ends.max(axis=0)})
 
-    return per_group(shards, ["tree", "shard"], search, "a long, b long")
+    return per_group(shards, ["tree", "shard", "party"], search, "a long, b long")
 
 
 def _pairs(points: np.ndarray, is_resident: np.ndarray, reach: int) -> Iterator[np.ndarray]:
