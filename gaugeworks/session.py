@@ -18,7 +18,7 @@ TUNING = {
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
 
-# Long-running streams remember days of readings, which belong on disk and not on the heap.
+# State with a row per series grows with the network, so it belongs on disk and not on the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

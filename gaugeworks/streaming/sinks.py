@@ -73,11 +73,16 @@ def upsert_into_table(
     trigger: str | None = TRIGGER,
     day: Column | None = None,
 ) -> LiveTable:
-    """Keep an aggregate's last update per key. A batch replayed after a crash changes nothing."""
+    """Keep an aggregate's last update per key. A batch replayed after a crash changes nothing.
+
+    With `day`, the table is partitioned by it, and each day's few changes go into one file.
+    """
     table = KeyedTable(stream.sparkSession, table_path(folder), stream.schema, key, day)
-    query = stream_update_sink(
-        stream, lambda changed, _: table.upsert(changed), checkpoint_path(folder), trigger
-    )
+
+    def on_batch(changed: DataFrame, _: int) -> None:
+        table.upsert(changed if day is None else changed.repartition(day))
+
+    query = stream_update_sink(stream, on_batch, checkpoint_path(folder), trigger)
     return LiveTable(query, table.read)
 
 

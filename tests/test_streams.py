@@ -256,15 +256,21 @@ def test_a_silence_is_reported_before_the_station_returns(topic):
     assert run(("a", at(2)), ("a", at(9))) == [("a", at(5), at(9)), ("b", at(3, 0, 0.000001), None)]
 
 
-def test_dew_point_pairs_across_restarts_with_state_on_disk(spark, topic):
+def test_dew_point_pairs_across_restarts(spark, topic):
     def run(*messages):
         result = topic.run(dew_point.start_dew_point, *messages, lookups=[specs(spark)])
         return rows(result, "temperature", "humidity", "dew_point")
 
+    assert run(message(at(), 100, sensor="HUMEDAD", unit="%")) == []
+    fahrenheit = [message(at(), value, sensor="TEMPERATURA", unit="°F") for value in (68, 999)]
+    assert run(*fahrenheit) == [(20, 100, pytest.approx(20))]
+
+
+def test_state_on_disk_survives_a_restart(spark, topic):
     with overridden(spark, STATE_ON_DISK):
-        assert run(message(at(), 100, sensor="HUMEDAD", unit="%")) == []
-        fahrenheit = [message(at(), value, sensor="TEMPERATURA", unit="°F") for value in (68, 999)]
-        assert run(*fahrenheit) == [(20, 100, pytest.approx(20))]
+        topic.run(readings.start_latest_readings, message(at(5), 1))
+        latest = topic.run(readings.start_latest_readings, message(at(4), 2, received=at(6)))
+    assert rows(latest, "value") == [(1,)]
 
 
 def test_stream_command_keeps_a_table(spark, topic):
