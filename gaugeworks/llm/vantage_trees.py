@@ -6,13 +6,14 @@ the boundary. The top of a tree, grown on a sample, deals fingerprints into shar
 *resident* of one shard and a *visitor* of the later shards whose boundaries it overlaps. Every
 shard then grows its own subtree over its residents and searches it for residents and visitors.
 
-The work in one tree grows faster than its size, so a large set is planted as a forest. Near
-fingerprints must agree on some whole blocks of bits, and those that do share a tree.
+Overlap and work grow faster than a tree's size, so more fingerprints get more trees and not larger
+ones. Near fingerprints must agree on one of a few sets of bits, and those that do share a tree.
+Each set gains a bit whenever the fingerprints double, which keeps the whole job linear.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import combinations
+from itertools import chain, combinations, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ _NODE = np.dtype([("vantage", "u8"), ("radius", "i1"), ("inner", "i4")])
 
 
 def near_pairs(
-    fingerprints: DataFrame, max_distance: int, shard_size: int = 1 << 13, tree_size: int = 1 << 19
+    fingerprints: DataFrame, max_distance: int, shard_size: int = 1 << 12, tree_size: int = 1 << 14
 ) -> DataFrame:
     """Every pair `a` < `b` within the distance, of a table with distinct, non-null `fingerprint`s.
 
@@ -43,7 +44,7 @@ def near_pairs(
 
 
 def spanning_links(
-    fingerprints: DataFrame, max_distance: int, shard_size: int = 1 << 13, tree_size: int = 1 << 19
+    fingerprints: DataFrame, max_distance: int, shard_size: int = 1 << 12, tree_size: int = 1 << 14
 ) -> DataFrame:
     """Links `a`, `b` that connect exactly what `near_pairs` does, but stay few in dense groups."""
     shards = _shards(fingerprints, max_distance, shard_size, tree_size)
@@ -88,13 +89,18 @@ def _homes(tree: np.ndarray, points: np.ndarray) -> np.ndarray:
 
 
 def _forest_masks(n_points: int, max_distance: int, tree_size: int) -> list[int]:
-    """Sets of bits that make trees small enough, such that any near pair agrees on one set."""
-    agreeing = 0
-    while agreeing < 4 and n_points >> 64 * agreeing // max(max_distance + agreeing, 1) > tree_size:
-        agreeing += 1
-    n_blocks = max_distance + agreeing
-    blocks = [sum(1 << bit for bit in range(first, 63, n_blocks)) for first in range(n_blocks)]
-    return [sum(chosen) for chosen in combinations(blocks, agreeing)]
+    """Sets of just enough bits to make trees of the wanted size; any near pair agrees on one.
+
+    Of `max_distance` + b blocks of bits, a near pair differs in none of at least b.
+    """
+    n_bits = min((max(n_points - 1, 0) // tree_size).bit_length(), 32)
+    for agreeing in count(1):
+        n_blocks = max_distance + agreeing
+        if agreeing * (63 // n_blocks) >= n_bits or n_blocks >= 16:
+            break
+    blocks = [range(first, 63, n_blocks) for first in range(n_blocks)]
+    bit_sets = (islice(chain(*chosen), n_bits) for chosen in combinations(blocks, agreeing))
+    return sorted({sum(1 << bit for bit in bits) for bits in bit_sets})
 
 
 def _shards(fingerprints: DataFrame, reach: int, shard_size: int, tree_size: int) -> DataFrame:

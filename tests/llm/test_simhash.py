@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ import xxhash
 
 from gaugeworks.llm import jobs
 from gaugeworks.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from gaugeworks.llm.vantage_trees import descend, grow, near_pairs, spanning_links
+from gaugeworks.llm.vantage_trees import _forest_masks, descend, grow, near_pairs, spanning_links
 from tests.llm.corpus import DOCUMENTS, prose, stored
 
 
@@ -71,6 +72,15 @@ def test_spanning_links_connect_the_same_with_far_fewer(spark, clustered):
     assert len(links) < len(pairs) / 5
 
 
+@pytest.mark.parametrize("n_points, n_masks", [(0, 1), (10**5, 5), (10**7, 5), (10**10, 15)])
+def test_trees_keep_their_size_and_no_four_bits_part_a_pair_in_all(n_points, n_masks):
+    masks = _forest_masks(n_points, 4, 2**14)
+    assert len(masks) == n_masks and all(n_points >> mask.bit_count() <= 2**14 for mask in masks)
+    spoilt_by_bit = {frozenset(mask for mask in masks if mask >> bit & 1) for bit in range(64)}
+    for flipped in combinations_with_replacement(spoilt_by_bit, 4):
+        assert set(masks).difference(*flipped)
+
+
 def test_triangle_bounds_prune_most_leaves():
     points = np.random.default_rng(0).integers(0, 2**64, 4096, np.uint64)
     tree = grow(points, 8)
