@@ -16,6 +16,7 @@ A *place* is a block's number in the high half of a long and an offset into it i
 """
 
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,7 @@ _LAST_ID = 2**63 - 1
 _LOW_HALF = 2**32 - 1
 _STRETCH_BYTES = 4096
 _CACHE_BYTES = 32 * 1024
-_SHARDS_PER_BLOCK = 4
-_SHARDS_PER_BUCKET = 8
+_LARGEST_BLOCK_BYTES = 64 * 1024 * 1024
 
 _ANCHORS = "bucket long, tags binary, stretches binary, counts binary, block long"
 _ROUTES = "block long, tags binary, homes binary, spreads binary, bucket long"
@@ -72,8 +72,10 @@ def remove_repeated_passages(
     total_bytes = docs.agg(F.sum(F.length(text))).first()[0] or 0
     n_shards = 1 + total_bytes // shard_bytes
     at_least = min(n_shards, docs.sparkSession.sparkContext.defaultParallelism)
-    n_blocks = max(at_least, n_shards // _SHARDS_PER_BLOCK)
-    n_buckets = max(at_least, n_shards // _SHARDS_PER_BUCKET)
+    # Every block sends a row to every bucket, so both grow with the corpus to keep those rows full.
+    block_bytes = max(4 * shard_bytes, min(isqrt(256 * total_bytes), _LARGEST_BLOCK_BYTES))
+    n_blocks = max(at_least, total_bytes // block_bytes)
+    n_buckets = max(at_least, n_blocks // 2)
     steps = _Steps(min_length, whole_characters, n_buckets, n_shards, copies_per_shard)
 
     # All three passes over the blocks read the same shuffle.
@@ -213,7 +215,7 @@ class _Steps:
         opens = np.ones(len(starts), bool)
         opens[1:] = (starts[1:] != ends[:-1]) | (np.diff(shards) != 0) | np.diff(spreads > 0)
         starts, ends = starts[opens], ends[np.roll(opens, -1)] + self.min_length - 1
-        text = data[arrays.ranges(starts, ends - starts)]
+        text = pa.LargeListViewArray.from_arrays(starts, ends - starts, data).flatten().to_numpy()
         return pa.table(
             {
                 "shard": shards[opens],
