@@ -24,7 +24,7 @@ from gaugeworks.operators.joins import join_lookup
 from gaugeworks.sources.scratch import store
 
 _FEATURE_BITS = 24
-_AFFIX_BYTES = (4, 5, 6)
+_AFFIX_BYTES = range(3, 9)
 _SLICE_BYTES = 256 * 1024
 _IS_WORD_BYTE = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
 
@@ -63,7 +63,7 @@ def fit_toxicity(
     prior: float,
     max_toxic: int = 5_000,
     max_unlabelled: int = 20_000,
-    max_features: int = 512,
+    max_features: int = 1024,
     text_col: str = "text",
 ) -> ToxicityModel:
     """Learn from confirmed `toxic` texts and `unlabelled` ones, of which a share `prior` is toxic.
@@ -188,7 +188,7 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
         for size in _AFFIX_BYTES:
             longer = np.flatnonzero(lengths > size)
             found.append((row[longer], heads[longer] << 64 - 8 * size))
-            found.append((row[longer], tails[longer] >> 64 - 8 * size))
+            found.append((row[longer], ~(tails[longer] >> 64 - 8 * size)))
         owners, keys = (np.concatenate(part) for part in zip(*found))
         yield owners, (arrays.scrambled(keys) >> 64 - _FEATURE_BITS).view(np.int64), row
 
