@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.llm.frames import text_of
+from gaugeworks.operators.joins import join_lookup
 
 _ESCAPE = re.compile(r"\\([0-9a-f]+);")
 _FORMATTED = (
@@ -100,8 +101,8 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of `conv_id`, `turn`, `role` and `text`: one row per conversation and `part`.
 
-    A conversation goes on in a further part, rendered on its own, after each `turns_per_part`
-    turns, which bounds memory and the quadratic cost of rendering prefixes. Beside the `formatted`
+    A conversation is cut into `n_parts` of up to `turns_per_part` turns, each rendered on its
+    own, which bounds memory and the quadratic cost of rendering prefixes. Beside the `formatted`
     text, `spans` give each turn's role, its range and that of its text in code points, and whether
     the text is `in_loss`. `first_rewrite` is the position of the first turn whose arrival changed
     earlier output, or null; the spans refer to the final output either way.
@@ -120,23 +121,32 @@ def format_conversations(
     def format_parts(parts: pa.Array) -> pa.Array:
         return pa.array([format_part(part) for part in parts.to_pylist()], _RENDERING)
 
-    numbered = _numbered(turns, turns_per_part)
-    part = F.floor(F.col("position") / turns_per_part).alias("part")
-    messages = F.sort_array(F.collect_list(F.struct("position", "role", "text")))
-    parts = numbered.groupBy("conv_id", part).agg(messages.alias("messages"))
-    rendered = parts.withColumn("rendered", F.arrow_udf(format_parts, _FORMATTED)("messages"))
-    return rendered.select("conv_id", "part", "rendered.*")
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
+    parts = _in_parts(turns, turns_per_part).groupBy("conv_id", "part", "n_parts")
+    rendered = parts.agg(F.arrow_udf(format_parts, _FORMATTED)(in_order).alias("rendered"))
+    return rendered.select("conv_id", "part", "n_parts", "rendered.*")
 
 
-def _numbered(turns: DataFrame, block_size: int) -> DataFrame:
-    """Turns with their `position` from 0. Each block of turn numbers is sorted on its own."""
-    blocked = turns.select(
+def _in_parts(turns: DataFrame, part_size: int) -> DataFrame:
+    """Turns with their `part` of `n_parts`. Only long conversations are shuffled to find it."""
+    keyed = turns.select(
         "conv_id",
         "turn",
         F.make_valid_utf8(text_of("role")).alias("role"),
         F.make_valid_utf8(text_of("text")).alias("text"),
-        F.struct("conv_id", F.floor(F.col("turn") / block_size).alias("number")).alias("block"),
+        F.struct("conv_id").alias("key"),
     )
+    sizes = keyed.groupBy("key").agg(F.ceil(F.count("*") / part_size).alias("n_parts"))
+    sized = join_lookup(keyed, sizes.where(F.col("n_parts") > 1), ["key"], "left")
+    short = sized.where(F.isnull("n_parts")).withColumns({"n_parts": F.lit(1), "part": F.lit(0)})
+    long = _numbered(sized.where(F.col("n_parts") > 1), part_size)
+    return short.union(long.select(*sized.columns, F.floor(F.col("position") / part_size)))
+
+
+def _numbered(turns: DataFrame, block_size: int) -> DataFrame:
+    """Turns with their `position` from 0. Each block of turn numbers is sorted on its own."""
+    block = F.struct("conv_id", F.floor(F.col("turn") / block_size).alias("number"))
+    blocked = turns.withColumn("block", block)
     blocks = Window.partitionBy("block.conv_id").orderBy(F.asc_nulls_last("block.number"))
     before = (F.sum("count").over(blocks) - F.col("count")).alias("before")
     offsets = blocked.groupBy("block").count().select("block", before)
