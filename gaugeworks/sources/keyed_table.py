@@ -23,6 +23,9 @@ from gaugeworks.operators.joins import join_null_safe
 from gaugeworks.sources import files
 from gaugeworks.sources.scratch import checkpoint_measured
 
+# Days per partition for summaries, whose few rows a day would make files too small.
+SUMMARY_DAYS = 32
+
 _DELETED = "is_deleted"
 _PARTITION = "stored_days"
 _CONTENTS = "_contents.json"
@@ -35,6 +38,7 @@ class KeyedTable:
     Without a key, rows are only ever added. `day` gives each row's day, as a number since 1970,
     and `last_day` the final one of a row that lasts. To move a key to other days, supersede it.
     A day's files are sorted by the first column, so that a filter on it skips most of their rows.
+    A small table can have several `days_per_partition`, which one task then writes as one file.
     """
 
     spark: SparkSession
@@ -43,6 +47,7 @@ class KeyedTable:
     key: Sequence[str]
     day: Column | None = None
     last_day: Column | None = None
+    days_per_partition: int = 1
     compact_after: int = 30
 
     def exists(self) -> bool:
@@ -97,7 +102,9 @@ class KeyedTable:
 
     def _partition(self) -> Column:
         last_day = self._first_day() if self.last_day is None else self.last_day
-        return F.concat_ws("_", self._first_day(), last_day).alias(_PARTITION)
+        width = self.days_per_partition
+        first, last = (day - F.pmod(day, F.lit(width)) for day in (self._first_day(), last_day))
+        return F.concat_ws("_", first, last + width - 1).alias(_PARTITION)
 
     def _current(self, partitions: dict[str, list[str]]) -> DataFrame:
         """The rows of some partitions. Only their changes are aggregated, never their bulk."""
@@ -133,7 +140,9 @@ class KeyedTable:
         suffix = f"snapshot-{label}" if replacing else label
         write = f"{generation}/{self._next_name(f'{self.path}/{generation}', suffix)}"
         folder = f"{self.path}/{write}"
-        if self.day is not None:
+        if self.days_per_partition > 1:
+            rows = rows.repartition(_PARTITION)
+        elif self.day is not None:
             in_order = [_PARTITION, self.schema.names[0]]
             rows = rows.hint("rebalance", _PARTITION).sortWithinPartitions(in_order)
         rows.write.partitionBy(_PARTITION).parquet(folder)

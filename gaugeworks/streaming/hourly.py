@@ -12,7 +12,7 @@ from gaugeworks.operators.cleaning import filter_sensor
 from gaugeworks.operators.joins import join_null_safe
 from gaugeworks.operators.messages import rain_readings
 from gaugeworks.session import overridden
-from gaugeworks.sources.keyed_table import KeyedTable
+from gaugeworks.sources.keyed_table import SUMMARY_DAYS, KeyedTable
 from gaugeworks.streaming.sinks import (
     TRIGGER,
     LiveTable,
@@ -74,9 +74,9 @@ def start_hourly_precipitation(
 ) -> LiveTable:
     """Keep the hourly table up to date. Rows that this start changes get `run` as `last_run`."""
     updates = _from_messages(messages, delay=delay, guard_clocks=guard_clocks)
-    numbered = updates.withColumn("last_run", F.lit(run))
+    table = hourly_table(messages.sparkSession, folder)
     with overridden(messages.sparkSession, _CLOSE_PROMPTLY):
-        return upsert_into_table(numbered, KEY, folder, trigger, day_number("window_start"))
+        return upsert_into_table(updates.withColumn("last_run", F.lit(run)), table, folder, trigger)
 
 
 def emit_hourly_precipitation(
@@ -107,8 +107,8 @@ def hours_with_losses(hourly: DataFrame, messages: DataFrame) -> DataFrame:
 
 def hourly_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table that the stream and the backfill share."""
-    layout = StructType.fromDDL(SCHEMA)
-    return KeyedTable(spark, table_path(folder), layout, KEY, day_number("window_start"))
+    layout, day = StructType.fromDDL(SCHEMA), day_number("window_start")
+    return KeyedTable(spark, table_path(folder), layout, KEY, day, days_per_partition=SUMMARY_DAYS)
 
 
 def backfill_hourly_precipitation(clean: DataFrame, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from gaugeworks.operators.reports import (
     report_day,
 )
 from gaugeworks.schema import MEASUREMENT, MESSAGE_ID, SERIES
-from gaugeworks.sources.keyed_table import KeyedTable
+from gaugeworks.sources.keyed_table import SUMMARY_DAYS, KeyedTable
 from gaugeworks.streaming.ledger import Delivery, start_with_ledger
 from gaugeworks.streaming.sinks import (
     TRIGGER,
@@ -72,7 +72,8 @@ def start_latest_readings(
         .select(*SERIES, "newest.*")
         .select(*SERIES, "observed_at", "value", *labels, "received_at")
     )
-    return upsert_into_table(latest, SERIES, folder, trigger)
+    table = KeyedTable(messages.sparkSession, table_path(folder), latest.schema, SERIES)
+    return upsert_into_table(latest, table, folder, trigger)
 
 
 def start_daily_sensor_stats(
@@ -89,12 +90,15 @@ def start_daily_sensor_stats(
     def report(some: DataFrame) -> DataFrame:
         return grouped_statistics(calendar_parts(some), DAY_AND_SENSOR)
 
-    spark, layout = messages.sparkSession, report(readings).schema
-    table = KeyedTable(spark, table_path(folder), layout, DAY_AND_SENSOR, report_day())
+    spark, path, layout = messages.sparkSession, table_path(folder), report(readings).schema
+    table = KeyedTable(
+        spark, path, layout, DAY_AND_SENSOR, report_day(), days_per_partition=SUMMARY_DAYS
+    )
 
     def on_delivery(delivery: Delivery) -> None:
         if not table.has_label(delivery.label):
-            parts = table.read(delivery.days()).unionByName(report(delivery.new_readings()))
+            stored = table.read(delivery.days()).where(report_day().isin(delivery.days()))
+            parts = stored.unionByName(report(delivery.new_readings()))
             table.upsert(pooled_statistics(parts, DAY_AND_SENSOR), label=delivery.label)
 
     return LiveTable(start_with_ledger(readings, on_delivery, folder, trigger), table.read)

@@ -1,9 +1,9 @@
 """Starting a stream, and keeping its result in a table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeworks.session import configure, is_local, overridden
@@ -67,22 +67,12 @@ def append_to_table(stream: DataFrame, folder: str, trigger: str | None = TRIGGE
 
 
 def upsert_into_table(
-    stream: DataFrame,
-    key: Sequence[str],
-    folder: str,
-    trigger: str | None = TRIGGER,
-    day: Column | None = None,
+    stream: DataFrame, table: KeyedTable, folder: str, trigger: str | None = TRIGGER
 ) -> LiveTable:
-    """Keep an aggregate's last update per key. A batch replayed after a crash changes nothing.
-
-    With `day`, the table is partitioned by it, and each day's few changes go into one file.
-    """
-    table = KeyedTable(stream.sparkSession, table_path(folder), stream.schema, key, day)
-
-    def on_batch(changed: DataFrame, _: int) -> None:
-        table.upsert(changed if day is None else changed.repartition(day))
-
-    query = stream_update_sink(stream, on_batch, checkpoint_path(folder), trigger)
+    """Keep an aggregate's last update per key. A batch replayed after a crash changes nothing."""
+    query = stream_update_sink(
+        stream, lambda changed, _: table.upsert(changed), checkpoint_path(folder), trigger
+    )
     return LiveTable(query, table.read)
 
 
