@@ -8,6 +8,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.digest import DIGEST, digest
 from gaugeworks.llm.frames import carried, restored, text_of
 from gaugeworks.llm.vantage_trees import spanning_links
 from gaugeworks.operators.components import connected_components
@@ -73,29 +74,22 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each group of `near_duplicate_groups`, keep one row: that with the smallest id.
 
-    Null ids rank last, and the hash of the text decides between equal ids.
+    Null ids rank last, and a hash of the text decides between equal ids.
     """
     members = _members(docs, shingle_words, max_distance, id_col, text_col)
-    firsts = members.groupBy("component").agg(F.min("rank").alias("rank")).select("rank")
-    ranked = docs.select(carried(docs), _rank(id_col, text_col))
-    kept = ranked.join(firsts.hint("merge"), "rank", "left_semi").dropDuplicates(["rank"])
-    return restored(kept)
-
-
-def _rank(id_col: str, text_col: str) -> Column:
-    return F.struct(
-        F.col(id_col).isNull().alias("lacks_id"),
-        F.col(id_col).alias("id"),
-        F.xxhash64(text_col).alias("text_hash"),
-    ).alias("rank")
+    first = F.min(F.struct(F.isnull("id"), "id", *DIGEST)).alias("first")
+    firsts = members.groupBy("component").agg(first).select("first.*").select(DIGEST)
+    # The join and the removal of repeated rows share one shuffle of the texts.
+    rows = docs.select(carried(docs), *digest([id_col, text_col]))
+    return restored(rows.join(firsts.hint("merge"), DIGEST, "left_semi").dropDuplicates(DIGEST))
 
 
 def _members(
     docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str
 ) -> DataFrame:
-    """Each row's id, rank and fingerprint, and as `component` its group's smallest fingerprint."""
+    """Each row's id, digest and fingerprint, and as `component` its group's least fingerprint."""
     fingerprint = simhash(text_of(text_col), shingle_words).alias("fingerprint")
-    narrow = docs.select(F.col(id_col).alias("id"), _rank(id_col, text_col), fingerprint)
+    narrow = docs.select(F.col(id_col).alias("id"), *digest([id_col, text_col]), fingerprint)
     members = store(narrow, "simhashes")
     distinct = store(members.select("fingerprint").distinct(), "distinct-simhashes")
     components = connected_components(spanning_links(distinct, max_distance))

@@ -11,7 +11,7 @@ import xxhash
 from gaugeworks.llm import jobs
 from gaugeworks.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from gaugeworks.llm.vantage_trees import _forest_masks, descend, grow, near_pairs, spanning_links
-from tests.llm.corpus import DOCUMENTS, prose, stored
+from tests.llm.corpus import DOCUMENTS, plan_of, prose, stored
 
 
 def plain_simhash(text):
@@ -105,6 +105,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(row.rank for row in kept.collect()) == [1, 4, 5]
+    assert plan_of(kept).split("Initial Plan")[0].count("hashpartitioning(digest_high") == 2
 
 
 def test_an_empty_table_has_no_groups(spark):
