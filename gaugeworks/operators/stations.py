@@ -98,13 +98,11 @@ def station_alias_groups(readings: DataFrame) -> DataFrame:
     Codes are linked if they differ only in leading zeros, or appear with the same name at the
     same position. Each code is tied only to the smallest code with the same clue, never to all.
     """
-    identified = F.col("station_name").isNotNull() & has_position()
-    site = F.when(identified, F.struct("station_name", *POSITION))
     clues = checkpoint(
         readings.where(F.col("station_code").isNotNull())
-        .select("station_code", site.alias("site"))
+        .select("station_code", _site().alias("site"))
         .distinct()
-        .withColumn("number", without_leading_zeros(F.concat(F.lit("0"), "station_code")))
+        .withColumn("number", _number())
     )
 
     def links(clue: str) -> DataFrame:
@@ -122,8 +120,39 @@ def station_alias_groups(readings: DataFrame) -> DataFrame:
 
 
 def under_one_code(readings: DataFrame) -> DataFrame:
-    """The readings, with all the codes of a physical station replaced by the smallest of them."""
-    aliases = station_alias_groups(readings).where(F.col("station_code") != F.col("group_code"))
-    joined = join_lookup(readings, aliases.drop("group_size"), ["station_code"], "left")
+    """The readings, with all the codes of a physical station replaced by the smallest of them.
+
+    Codes belong together if they differ only in leading zeros, or if most of their readings have
+    the same name and position. Unlike in `station_alias_groups`, a stray row links nothing.
+    """
+    coded = readings.where(F.col("station_code").isNotNull())
+    votes = coded.groupBy("station_code", _site().alias("site")).count()
+    votes = checkpoint(votes.withColumn("number", _number()))
+    winner = F.min(F.when(F.col("site").isNotNull(), F.struct(-F.col("n"), "site")))
+    numbers = (
+        votes.groupBy("number", "site")
+        .agg(F.sum("count").alias("n"), F.min("station_code").alias("code"))
+        .groupBy("number")
+        .agg(winner["site"].alias("site"), F.min("code").alias("of_number"))
+    )
+    sites = numbers.groupBy("site").agg(F.min("of_number").alias("of_site"))
+    aliases = (
+        votes.select("station_code", "number")
+        .distinct()
+        .join(numbers.join(sites, "site", "left"), "number")
+        .select("station_code", F.coalesce("of_site", "of_number").alias("group_code"))
+        .where(F.col("station_code") != F.col("group_code"))
+    )
+    joined = join_lookup(readings, aliases, ["station_code"], "left")
     code = F.coalesce("group_code", "station_code")
     return joined.withColumn("station_code", code).drop("group_code")
+
+
+def _site() -> Column:
+    """A reading's station name and position, if it has both."""
+    identified = F.col("station_name").isNotNull() & has_position()
+    return F.when(identified, F.struct("station_name", *POSITION))
+
+
+def _number() -> Column:
+    return without_leading_zeros(F.concat(F.lit("0"), "station_code"))

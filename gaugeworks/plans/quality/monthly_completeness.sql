@@ -1,7 +1,6 @@
 WITH united AS (
     SELECT DISTINCT code AS station_code, sensor_code, observed_at
-    FROM points
-    JOIN (SELECT station_code, min(code) AS code FROM aliases GROUP BY ALL) USING (station_code)
+    FROM points JOIN united_codes USING (station_code)
 ),
 network_eras AS (
     SELECT station_code, sensor_code, observed_at,

@@ -106,20 +106,20 @@ positions AS (
     QUALIFY row_number() OVER (
         PARTITION BY station_code ORDER BY count(*) DESC, latitude, longitude) = 1
 ),
-codes AS (SELECT DISTINCT station_code FROM clean WHERE station_code IS NOT NULL),
-sites AS (SELECT DISTINCT station_code, station_name, latitude, longitude FROM located),
-alias_links AS (
-    SELECT a.station_code AS code, b.station_code AS other
-    FROM codes a JOIN codes b ON ltrim(a.station_code, '0') = ltrim(b.station_code, '0')
-    UNION
-    SELECT a.station_code, b.station_code
-    FROM sites a JOIN sites b USING (station_name, latitude, longitude)
-    WHERE a.station_code <> b.station_code
-),
-aliases AS (
-    SELECT station_code, station_code AS code FROM codes
-    UNION
-    SELECT station_code, other FROM aliases JOIN alias_links USING (code)
+usual_sites AS (
+    SELECT ltrim(station_code, '0') AS number, station_name, latitude, longitude
+    FROM valid
+    WHERE station_name IS NOT NULL AND latitude BETWEEN -90 AND 90
+      AND longitude BETWEEN -180 AND 180 AND (latitude <> 0 OR longitude <> 0)
+    GROUP BY number, station_name, latitude, longitude
+    QUALIFY row_number() OVER (
+        PARTITION BY number ORDER BY count(*) DESC, station_name, latitude, longitude) = 1
+),
+united_codes AS (
+    SELECT station_code, min(station_code) OVER (PARTITION BY station_name, latitude, longitude,
+               if(station_name IS NULL, ltrim(station_code, '0'), NULL)) AS code
+    FROM (SELECT DISTINCT station_code FROM valid WHERE station_code IS NOT NULL)
+    LEFT JOIN usual_sites ON number = ltrim(station_code, '0')
 ),
 node_distances AS (
     SELECT station_code, grid_row::INT AS grid_row, grid_col::INT AS grid_col,

@@ -246,9 +246,9 @@ def test_ramps_planted_in_the_archive_are_found_and_every_series_is_judged(
 
     judged = pd.DataFrame(records(learning.sensor_drift_detection(spark, str(tmp_path))))
     every_series = frame(
-        """SELECT station_code, sensor_code, min(code) AS code
-           FROM valid JOIN aliases USING (station_code)
-           WHERE sensor_code IS NOT NULL GROUP BY ALL
+        """SELECT DISTINCT station_code, sensor_code, code
+           FROM valid JOIN united_codes USING (station_code)
+           WHERE sensor_code IS NOT NULL
         """,
         str(data_root / "sf0.1"),
     )

@@ -239,6 +239,13 @@ def test_readings_under_a_code_without_zeros_complete_their_station(run):
     assert rows(complete) == [("001", "01", 2026, 1, 3600, 8, 8, 100)]
 
 
+def test_a_renumbering_unites_two_codes_and_a_stray_row_does_not(run):
+    raw = [raw_row(at(hour), station_code="001" if hour < 3 else "009") for hour in range(6)]
+    raw += [raw_row(at(hour), station_code="002", station_name="OTRA") for hour in range(3)]
+    complete = run(quality.monthly_completeness, *raw, raw_row(at(3), station_code="2"))
+    assert rows(complete, "station_code", "n_filled") == [("001", 6), ("002", 4)]
+
+
 def test_clock_faults_begin_beyond_their_limits_and_last_across_two_days(run):
     ahead = {0: 601, 48: 7200, 50: 600, 96.001: 700}
     sent = [message(at(round(h), 0, seconds), received=at(h)) for h, seconds in ahead.items()]
