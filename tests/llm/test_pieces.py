@@ -1,6 +1,7 @@
 """Sampled segmentations, against a list of all segmentations and the library's decoder."""
 
 import os
+import struct
 from collections import Counter
 from math import exp
 
@@ -75,6 +76,38 @@ def test_draws_follow_sampling_without_replacement(vocabulary, distribution):
     assert sum(weighted) / times == pytest.approx(mean_length, rel=0.02)
 
 
+def unigram_model(scores: dict[str, float]) -> bytes:
+    """A model file with byte fallback, in the protocol buffer encoding of SentencePiece."""
+
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(name: str, score: float, kind: int) -> bytes:
+        return field(1, field(1, name.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    normal, unknown, byte = 1, 2, 6
+    pieces = [piece("<unk>", 0, unknown), *(piece(f"<0x{n:02X}>", 0, byte) for n in range(256))]
+    pieces += [piece(name, score, normal) for name, score in scores.items()]
+    is_unigram, has_byte_fallback = b"\x18\x01", b"\x98\x02\x01"
+    return b"".join(pieces) + field(2, is_unigram + has_byte_fallback)
+
+
+def test_a_unigram_model_gives_the_librarys_segmentations_and_chances(tmp_path):
+    # The pieces and their scores are made up for the test; no piece spells the "i" of TEXT.
+    names = "▁ t h e n ▁t th he en ▁th the hen ▁the ▁then".split()
+    path = tmp_path / "unigram.model"
+    path.write_bytes(unigram_model({name: -1.5 - 0.37 * rank for rank, name in enumerate(names)}))
+    library = sentencepiece.SentencePieceProcessor(model_file=str(path))
+    [samples] = draw(load_vocabulary(str(path)), 1, 1000)
+    text = TEXT.decode().lstrip()
+    ways = library.nbest_encode_as_ids(text, 512)
+    weights = {tuple(way): exp(ALPHA * sum(map(library.get_score, way))) for way in ways}
+    chances = {way: weight / sum(weights.values()) for way, weight in weights.items()}
+    assert len(samples) == len(ways) > 10
+    assert {tuple(s.piece_ids): exp(s.log_prob) for s in samples} == pytest.approx(chances)
+    assert max(samples, key=lambda s: s.log_prob).piece_ids.tolist() == library.encode(text)
+
+
 def test_odd_texts_give_distinct_samples_that_decode_exactly(spark, vocabulary, processor):
     texts = [None, "", " ", "a", "  two  spaces \n\tand\0more ", "<s> 𝔘 梦 ﬁ", "x" * 3000]
     texts += [prose(0, 200_000), "a ▁ mark"]
