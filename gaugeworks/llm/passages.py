@@ -16,6 +16,7 @@ A *place* is a block's number in the high half of a long and an offset into it i
 """
 
 from dataclasses import dataclass
+from functools import partial
 from math import isqrt
 
 import numpy as np
@@ -25,13 +26,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from gaugeworks.functions.digest import DIGEST, digest
 from gaugeworks.llm import arrays
 from gaugeworks.llm.arrays import pack, runs, unpack
 from gaugeworks.llm.frames import carried, per_cogroup, per_group, restored
 from gaugeworks.llm.suffix_arrays import common_prefixes, merged_order, suffix_array
+from gaugeworks.sources.scratch import store
 
 _LAST_ID = 2**63 - 1
 _LOW_HALF = 2**32 - 1
+_ID_BYTES = 8
 _STRETCH_BYTES = 4096
 _CACHE_BYTES = 32 * 1024
 _LARGEST_BLOCK_BYTES = 64 * 1024 * 1024
@@ -45,6 +49,7 @@ _FINDINGS = (
 )
 _SPANS = "block long, starts binary, ends binary"
 _RESULTS = "kept_bytes binary, removed_spans array<struct<start: long, end: long>>"
+_ADDED = ["kept_bytes", "removed_spans"]
 
 
 def remove_repeated_passages(
@@ -68,10 +73,46 @@ def remove_repeated_passages(
     """
     if min_length < 10:
         raise ValueError("min_length must be at least 10 bytes.")
-    text = F.col(text_col).cast("string").cast("binary")
-    total_bytes = docs.agg(F.sum(F.length(text))).first()[0] or 0
+    rows = docs.select(
+        F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("doc"),
+        F.col(text_col).cast("string").cast("binary").alias("text"),
+        carried(docs).withField(text_col, F.lit("")).alias("row"),
+    )
+    with_cuts = partial(_with_cuts, min_length, whole_characters, shard_bytes, copies_per_shard)
+    total_bytes, distinct_bytes, largest_repeat = _sizes(rows)
+    if largest_repeat <= shard_bytes:
+        cut = with_cuts(rows, total_bytes)
+    else:
+        # All repeats of a row would share a block, so they are cut as one and joined back.
+        identity = digest(["doc", "text"])
+        distinct = store(rows.select("doc", "text").distinct(), "distinct-texts")
+        once = with_cuts(distinct.withColumn("row", F.struct(*identity)), distinct_bytes)
+        cut = rows.select("*", *identity).join(once.select("row.*", *_ADDED).hint("merge"), DIGEST)
+    whole_row = F.col("row").withField(text_col, F.col("text").cast("string"))
+    return restored(cut.withColumn("row", whole_row), *_ADDED)
+
+
+def _sizes(rows: DataFrame) -> list[int]:
+    """The bytes of all rows, of the distinct ones, and the most that one row's repeats add."""
+    size = F.zeroifnull(F.length("text")) + _ID_BYTES
+    copies = rows.groupBy(digest(["doc", "text"])).agg(
+        F.sum(size).alias("total"), F.max(size).alias("once")
+    )
+    sizes = copies.agg(F.sum("total"), F.sum("once"), F.max(F.col("total") - F.col("once")))
+    return [n_bytes or 0 for n_bytes in sizes.first()]
+
+
+def _with_cuts(
+    min_length: int,
+    whole_characters: bool,
+    shard_bytes: int,
+    copies_per_shard: int,
+    rows: DataFrame,
+    total_bytes: int,
+) -> DataFrame:
+    """For each `doc`, its `text` and `row` with the bytes that it keeps and the spans that go."""
     n_shards = 1 + total_bytes // shard_bytes
-    at_least = min(n_shards, docs.sparkSession.sparkContext.defaultParallelism)
+    at_least = min(n_shards, rows.sparkSession.sparkContext.defaultParallelism)
     # Every block sends a row to every bucket, so both grow with the corpus to keep those rows full.
     block_bytes = max(4 * shard_bytes, min(isqrt(256 * total_bytes), _LARGEST_BLOCK_BYTES))
     n_blocks = max(at_least, total_bytes // block_bytes)
@@ -79,21 +120,14 @@ def remove_repeated_passages(
     steps = _Steps(min_length, whole_characters, n_buckets, n_shards, copies_per_shard)
 
     # All three passes over the blocks read the same shuffle.
-    dealt = docs.select(
-        F.pmod(F.xxhash64(id_col, text), F.lit(n_blocks)).alias("block"),
-        F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("doc"),
-        text.alias("text"),
-        carried(docs).withField(text_col, F.lit("")).alias("row"),
-    )
+    dealt = rows.select(F.pmod(F.xxhash64("doc", "text"), F.lit(n_blocks)).alias("block"), "*")
     anchors = per_group(dealt, ["block"], steps.count_anchors, _ANCHORS)
     routes = per_group(anchors, ["bucket"], steps.route_anchors, _ROUTES)
     pieces = per_cogroup(dealt, routes, ["block"], steps.cut_pieces, _PIECES)
     findings = per_group(pieces, ["shard"], steps.search_shard, _FINDINGS)
     spans = per_group(findings, ["bucket"], steps.merge_shards, _SPANS)
     layout = StructType([dealt.schema["text"], dealt.schema["row"], *DataType.fromDDL(_RESULTS)])
-    cut = per_cogroup(dealt, spans, ["block"], steps.remove_spans, layout)
-    whole_row = F.col("row").withField(text_col, F.col("text").cast("string"))
-    return restored(cut.withColumn("row", whole_row), "kept_bytes", "removed_spans")
+    return per_cogroup(dealt, spans, ["block"], steps.remove_spans, layout)
 
 
 def _block_text(block: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:

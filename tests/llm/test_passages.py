@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gaugeworks.llm import jobs
+from gaugeworks.llm.frames import per_group
 from gaugeworks.llm.passages import remove_repeated_passages
 from gaugeworks.llm.suffix_arrays import common_prefixes, merged_order, suffix_array
 from tests.llm.corpus import DOCUMENTS, plan_of, prose, stored
@@ -100,6 +101,24 @@ def test_null_empty_repeated_and_very_long_rows(spark):
     assert removed(spark, rows, shard_bytes=200_000) == brute_force(rows, 50)
 
 
+def test_much_repeated_rows_enter_the_blocks_once_and_keep_their_own_columns(spark, monkeypatch):
+    def counting(rows, keys, *step):
+        if keys == ["block"]:
+            n_dealt.append(rows.count())
+        return per_group(rows, keys, *step)
+
+    n_dealt = []
+    monkeypatch.setattr("gaugeworks.llm.passages.per_group", counting)
+    shared = prose(4, 30)
+    kept = {(1, shared): shared.encode(), (2, f"<{shared}>"): b"<>", (None, shared): b""}
+    kept[None, None] = b""
+    rows = [(*row, number) for number, row in enumerate(list(kept) * 200)]
+    docs = spark.createDataFrame(rows, f"{DOCUMENTS}, digest_high int")
+    result = remove_repeated_passages(docs, shard_bytes=3000).orderBy("digest_high").collect()
+    assert [row[:4] for row in result] == [(*row, kept[row[:2]]) for row in rows]
+    assert n_dealt == [len(kept)]
+
+
 def test_a_null_id_ranks_last_and_other_columns_are_kept(spark):
     text = prose(3, 30)
     layout = f"{DOCUMENTS}, block string, row int, `a.b` int, KEPT_BYTES int"
