@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.llm.frames import text_of
 from gaugeworks.operators.joins import join_lookup
+from gaugeworks.sources.scratch import store
 
 _ESCAPE = re.compile(r"\\([0-9a-f]+);")
 _FORMATTED = (
@@ -139,20 +140,28 @@ def _in_parts(turns: DataFrame, part_size: int) -> DataFrame:
     sizes = keyed.groupBy("key").agg(F.ceil(F.count("*") / part_size).alias("n_parts"))
     sized = join_lookup(keyed, sizes.where(F.col("n_parts") > 1), ["key"], "left")
     short = sized.where(F.isnull("n_parts")).withColumns({"n_parts": F.lit(1), "part": F.lit(0)})
-    long = _numbered(sized.where(F.col("n_parts") > 1), part_size)
+    long = _numbered(sized.where(F.col("n_parts") > 1))
     return short.union(long.select(*sized.columns, F.floor(F.col("position") / part_size)))
 
 
-def _numbered(turns: DataFrame, block_size: int) -> DataFrame:
-    """Turns with their `position` from 0. Each block of turn numbers is sorted on its own."""
-    block = F.struct("conv_id", F.floor(F.col("turn") / block_size).alias("number"))
-    blocked = turns.withColumn("block", block)
-    blocks = Window.partitionBy("block.conv_id").orderBy(F.asc_nulls_last("block.number"))
-    before = (F.sum("count").over(blocks) - F.col("count")).alias("before")
-    offsets = blocked.groupBy("block").count().select("block", before)
-    within = Window.partitionBy("block").orderBy("turn", "role", "text")
-    position = F.col("before") + F.row_number().over(within) - 1
-    return blocked.join(offsets.hint("merge"), "block").withColumn("position", position)
+def _numbered(turns: DataFrame) -> DataFrame:
+    """Turns with their `position` from 0, by a sort whose ranges may end within a conversation.
+
+    Each range numbers its own turns, and is then shifted by the turns in the ranges before it.
+    The task that read a turn breaks the last tie, so that even a repeated row is spread out.
+    """
+    ordered = turns.withColumn("reader", F.spark_partition_id()).orderBy(
+        "conv_id", F.asc_nulls_last("turn"), "role", "text", "reader"
+    )
+    numbers = {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    numbered = store(ordered.withColumns(numbers), "long-conversations")
+    ranges = numbered.groupBy("key", "range").agg(
+        F.min("serial").alias("first"), F.count("*").alias("n")
+    )
+    before = F.sum("n").over(Window.partitionBy("key").orderBy("range")) - F.col("n")
+    shifts = ranges.select("key", "range", (before - F.col("first")).alias("shift"))
+    shifted = join_lookup(numbered, shifts, ["key", "range"])
+    return shifted.withColumn("position", F.col("serial") + F.col("shift"))
 
 
 def locate_turns(

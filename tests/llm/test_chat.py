@@ -15,6 +15,7 @@ from gaugeworks.llm.chat import (
     parse_tagged,
     unescape,
 )
+from gaugeworks.session import overridden
 
 TURNS = "conv_id long, turn long, role string, text string"
 FRAGMENTS = ["<turn>", "</turn>", "<text>", "<", "turn>", "\\", "3c;", "\n", "0", "1", "𝔘", " "]
@@ -89,3 +90,19 @@ def test_a_long_conversation_is_cut_into_full_parts_in_order(spark):
     assert [len(part.spans) for part in parts] == [100] * 10 + [10]
     whole = "".join(part.formatted for part in parts)
     assert [int(text) for _, text in parse_tagged(whole)] == sorted(numbers)
+
+
+def test_long_conversations_of_tied_unnumbered_and_repeated_turns_keep_their_order(spark):
+    tied = [(5, "user", f"{number:03}") for number in range(300)]
+    unnumbered = [(None, "assistant", f"{number:03}") for number in range(250)]
+    in_order = [(-(2**62), "user", "first"), *tied, *[(2**62, "user", "again")] * 400, *unnumbered]
+    rows = [(conv_id, *turn) for conv_id in (None, 1) for turn in in_order]
+    random.Random(0).shuffle(rows)
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        formatted = format_conversations(spark.createDataFrame(rows, TURNS), turns_per_part=100)
+    found = formatted.orderBy("conv_id", "part").collect()
+    for conv_id in (None, 1):
+        parts = [part for part in found if part.conv_id == conv_id]
+        assert [len(part.spans) for part in parts] == [100] * 9 + [51]
+        whole = "".join(part.formatted for part in parts)
+        assert list(parse_tagged(whole)) == [turn[1:] for turn in in_order]
