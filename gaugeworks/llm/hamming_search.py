@@ -57,9 +57,10 @@ def nearest_codes(
     if k < 1:
         raise ValueError("k must be at least 1.")
     asking = store(_coded(queries, id_col, code_col).distinct(), "query-codes")
-    among_copies = F.dense_rank().over(Window.partitionBy("code").orderBy("id"))
-    indexed = _coded(corpus, id_col, code_col).withColumn("copy", among_copies)
-    indexed = store(indexed.where(F.col("copy") <= k).drop("copy").distinct(), "codes")
+    # With repeated rows gone, each task passes on at most k rows of a code to its window.
+    among_copies = F.row_number().over(Window.partitionBy("code").orderBy("id"))
+    indexed = _coded(corpus, id_col, code_col).distinct().withColumn("copy", among_copies)
+    indexed = store(indexed.where(F.col("copy") <= k).drop("copy"), "codes")
     if asking.union(indexed).select(F.length("code")).distinct().count() > 1:
         raise ValueError("All codes must have the same length.")
 
