@@ -47,6 +47,13 @@ def count(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or [])
 
 
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of the files and folders that match a glob pattern."""
+    file_system, location = _resolve(spark, pattern)
+    found = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in found)
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder unless it exists, and return its path."""
     file_system, location = _resolve(spark, path)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks import schema
 from gaugeworks.session import configure
+from gaugeworks.sources.sizing import size_tasks
 from gaugeworks.sources.topic import topic_read, topic_source
 
 
@@ -17,7 +18,8 @@ def _read(spark: SparkSession, data_dir: str, name: str, layout: str) -> DataFra
 
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive: one raw row of text per reading."""
+    """The archive: one raw row of text per reading. The session's tasks are sized for it."""
+    size_tasks(spark, table_path(data_dir, "observations"))
     return _read(spark, data_dir, "observations", schema.RAW_SCHEMA)
 
 
