@@ -16,6 +16,7 @@ READINGS = [
 ]
 JOBS = [
     "peak_rain_intensity",
+    "stuck_sensor_runs",
 ]
 
 
