@@ -4,15 +4,18 @@ Stations differ in height and exposure, so their values cannot be compared. Thei
 because nearby stations share the weather.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.clock import HOUR, period_number
 from gaugeworks.operators.joins import join_lookup
-from gaugeworks.operators.neighbours import NEIGHBOUR, nearest_series, neighbour_median
+from gaugeworks.operators.neighbours import NEIGHBOUR, nearest_series
 from gaugeworks.schema import SERIES
 
 CHANNEL = [*SERIES, "quantity"]
+QUANTITY_DAY = ["station_code", "quantity", "day"]
 
 
 def is_amount() -> Column:
@@ -67,23 +70,67 @@ def hourly_anomalies(rates: DataFrame, despike: bool = False) -> DataFrame:
     return usual.withColumn("anomaly", value - F.col("usual")).drop("value")
 
 
+def in_day_slots(hours: DataFrame) -> DataFrame:
+    """A row for each of the `covered_hours`, as a numbered `day` and a `slot` from 0 to 23."""
+    place = {"day": F.floor(F.col("at") / 24), "slot": F.pmod("at", F.lit(24))}
+    covered = hours.withColumn("at", covered_hours())
+    return covered.withColumns({name: part.cast("int") for name, part in place.items()}).drop("at")
+
+
+def daily_profiles(anomalies: DataFrame) -> DataFrame:
+    """Per series and `day`, arrays of the `highest`, `total` and `n` of each hour's anomalies.
+
+    Series meet each other in this form, so that joins move a row per day and not one per hour.
+    An hour has several anomalies only where the periods of amounts overlap.
+    """
+    slots = [F.when(F.col("slot") == slot, F.col("anomaly")) for slot in range(24)]
+    measures = {"highest": F.max, "total": F.sum, "n": F.count}
+    return (
+        in_day_slots(anomalies)
+        .repartition(*CHANNEL, "day")
+        .groupBy(*CHANNEL, "day")
+        .agg(*(F.array(*map(measure, slots)).alias(name) for name, measure in measures.items()))
+    )
+
+
 def regional_anomalies(
-    anomalies: DataFrame, positions: DataFrame, k: int = 5, radius_km: float = 300.0
+    profiles: DataFrame, positions: DataFrame, k: int = 5, radius_km: float = 300.0
 ) -> DataFrame:
-    """Per station, quantity and hour: the `regional` anomaly and the `n_neighbours` behind it.
+    """Per station, quantity and day: each hour's `regional` anomaly and its `n_neighbours`.
 
-    It is the median over the `k` nearest series at other stations, so that one faulty neighbour
-    does not carry over.
+    It is the median over the `daily_profiles` of the `k` nearest series at other stations, so that
+    one faulty neighbour does not carry over, and is null for an hour without any.
     """
-    series = anomalies.select(CHANNEL).distinct().join(positions, "station_code")
+    series = profiles.select(CHANNEL).distinct().join(positions, "station_code")
     neighbour = [*NEIGHBOUR, "quantity"]
-    theirs = anomalies.select(*CHANNEL, covered_hours(), "anomaly")
+    theirs = profiles.select(*CHANNEL, "day", F.struct("highest", "n"))
+    medians = F.arrow_udf(_hourly_medians, "regional array<double>, n_neighbours array<bigint>")
     return (
         nearest_series(series, k, radius_km, within=["quantity"])
-        .join(theirs.toDF(*neighbour, "hour", "anomaly"), neighbour)
-        .groupBy("station_code", "quantity", "hour")
-        .agg(
-            neighbour_median("anomaly", k).alias("regional"),
-            F.count("anomaly").alias("n_neighbours"),
-        )
+        .join(theirs.toDF(*neighbour, "day", "profile"), neighbour)
+        .groupBy(QUANTITY_DAY)
+        .agg(F.collect_list("profile").alias("near"))
+        .withColumn("hourly", medians("near"))
+        .select(*QUANTITY_DAY, "hourly.*")
+    )
+
+
+def _hourly_medians(near: pa.Array) -> pa.Array:
+    """For a batch of lists of a few profiles, each hour's median `highest` and summed `n`."""
+    sizes = near.value_lengths().to_numpy()
+    held = np.arange(sizes.max(initial=1)) < sizes[:, None]
+    highest, n = np.full((*held.shape, 24), np.nan), np.zeros((*held.shape, 24), np.int64)
+    highest[held], n[held] = (
+        field.flatten().to_numpy(zero_copy_only=False).reshape(-1, 24)
+        for field in near.flatten().flatten()
     )
+    highest.sort(axis=1)
+    count = (n > 0).sum(axis=1, keepdims=True)
+    lower, upper = (np.take_along_axis(highest, (count - odd) // 2, axis=1) for odd in (1, 0))
+
+    starts = np.arange(len(near) + 1, dtype=np.int32) * 24
+    hourly = [
+        pa.ListArray.from_arrays(starts, pa.array(values.ravel(), from_pandas=True))
+        for values in (lower / 2 + upper / 2, n.sum(axis=1))
+    ]
+    return pa.StructArray.from_arrays(hourly, ["regional", "n_neighbours"])

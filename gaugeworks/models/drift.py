@@ -6,10 +6,12 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.parsing import once
 from gaugeworks.models.anomalies import (
     CHANNEL,
+    QUANTITY_DAY,
     as_hourly_rates,
-    covered_hours,
+    daily_profiles,
     hourly_anomalies,
     is_amount,
     regional_anomalies,
@@ -52,8 +54,8 @@ def sensor_drift_detection(
     readings = checkpoint(plausible.select(*CHANNEL, "observed_at", "base_value").dropna())
     dated, positions = without_stray_dates(readings), checkpoint(positions)
     steps = usual_steps(intervals(dated.select(POINT).distinct()))
-    anomalies = checkpoint(hourly_anomalies(as_hourly_rates(dated, steps)))
-    offsets = daily_offsets(anomalies, regional_anomalies(anomalies, positions))
+    profiles = checkpoint(daily_profiles(hourly_anomalies(as_hourly_rates(dated, steps))))
+    offsets = daily_offsets(profiles, regional_anomalies(profiles, positions))
     ramps = fit_ramps(offsets, F.when(is_amount(), min_rain_days).otherwise(min_days))
 
     tolerance = F.create_map(*map(F.lit, chain(*tolerances.items())))[F.col("quantity")]
@@ -81,21 +83,34 @@ def sensor_drift_detection(
     )
 
 
-def daily_offsets(anomalies: DataFrame, regional: DataFrame) -> DataFrame:
+def daily_offsets(profiles: DataFrame, regional: DataFrame) -> DataFrame:
     """Per series and numbered `day`, the `offset` of its anomaly from the regional one.
 
     Every hour with any neighbour counts. The offset of a level is the day's median, which no
     spike moves, and that of rain is the mean, since most hours are dry everywhere.
     """
-    offset = F.col("anomaly") - F.col("regional")
-    return (
-        anomalies.withColumn("hour", covered_hours())
-        .join(regional, ["station_code", "quantity", "hour"])
-        .groupBy(*CHANNEL, F.floor(F.col("hour") / 24).cast("int").alias("day"))
-        .agg(
-            F.when(is_amount(), F.avg(offset)).otherwise(F.median(offset)).alias("offset"),
-            F.avg("n_neighbours").alias("n_neighbours"),
+    n, hours = F.col("n"), F.col("hours")
+
+    def compared(slot: Column) -> Column:
+        return F.struct(
+            (F.col("total")[slot] - n[slot] * F.col("regional")[slot]).alias("offset"),
+            (n[slot] * F.col("n_neighbours")[slot]).alias("n_neighbours"),
+            n[slot].alias("n"),
         )
+
+    def total(name: str) -> Column:
+        return F.aggregate(hours[name], F.lit(0.0), lambda so_far, value: so_far + value)
+
+    slots = F.transform(F.sequence(F.lit(0), F.lit(23)), compared)
+    shared = F.filter(slots, lambda hour: hour["offset"].isNotNull())
+    lower, upper = (F.get(hours, F.shiftright(F.size(hours) - odd, 1))["offset"] for odd in (1, 0))
+    offset = F.when(is_amount(), total("offset") / total("n")).otherwise(lower / 2 + upper / 2)
+    n_neighbours = total("n_neighbours") / total("n")
+    return (
+        profiles.join(regional, QUANTITY_DAY)
+        .select(*CHANNEL, "day", once(F.sort_array(shared)).alias("hours"))
+        .where(F.size(hours) > 0)
+        .select(*CHANNEL, "day", offset.alias("offset"), n_neighbours.alias("n_neighbours"))
     )
 
 

@@ -16,20 +16,22 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.clock import HOUR, period_number, period_start
 from gaugeworks.models.anomalies import (
     CHANNEL,
+    QUANTITY_DAY,
     as_hourly_rates,
-    covered_hours,
+    daily_profiles,
     hourly_anomalies,
+    in_day_slots,
     is_amount,
     period_hours,
     regional_anomalies,
 )
-from gaugeworks.operators.clocks import without_stray_dates
+from gaugeworks.operators.clocks import stray_days, times_by_day, without_days
 from gaugeworks.operators.joins import join_lookup
 from gaugeworks.operators.quantities import LEVELS
 from gaugeworks.operators.ranks import most_frequent
-from gaugeworks.operators.series import intervals, usual_steps
+from gaugeworks.operators.series import intervals_of_days, usual_steps
 from gaugeworks.schema import POINT, SERIES
-from gaugeworks.sources.scratch import checkpoint
+from gaugeworks.sources.scratch import checkpoint, store
 
 QUANTITIES = [*LEVELS, "precipitation"]
 WITNESSES = ["neighbours", *QUANTITIES]
@@ -58,19 +60,20 @@ def neighbour_gap_filling(
     `witnesses` names what an estimate rests on; with none it is the series' usual value at that
     hour of the day. A series without any plausible reading has no unit and gets no estimates.
     """
-    times = (plausible if reported is None else reported).select(POINT).dropna().distinct()
-    spans = checkpoint(intervals(without_stray_dates(checkpoint(times))))
+    times = (plausible if reported is None else reported).select(POINT).dropna()
+    days = checkpoint(times_by_day(times).withColumn("n", F.size("times")))
+    spans = intervals_of_days(without_days(days, stray_days(days), "first"))
     steps = checkpoint(usual_steps(spans))
     rates = as_hourly_rates(plausible, steps)
-    anomalies = checkpoint(hourly_anomalies(rates, despike=True).dropna(subset="anomaly"))
+    anomalies = store(hourly_anomalies(rates, despike=True).dropna(subset="anomaly"), "anomalies")
     channels = most_frequent(anomalies, SERIES, ["quantity", "step_seconds"])
+    profiles = checkpoint(daily_profiles(anomalies))
+    around = checkpoint(_surroundings(profiles, regional_anomalies(profiles, positions)))
     lost = _lost_hours(join_lookup(spans, channels, SERIES), min_gap_hours)
+    lost = checkpoint(_over_periods(lost, around))
     known = anomalies.select(*CHANNEL, "step_seconds", "hour", "anomaly")
-    regional = regional_anomalies(anomalies, positions)
-    hours = checkpoint(_with_witnesses(known.unionByName(lost, True), anomalies, regional))
-    is_lost = F.col("anomaly").isNull()
-    fits = _fit(hours.where(~is_lost), hours.where(is_lost), min_training_hours)
-    fitted = hours.where(is_lost).join(fits, [*CHANNEL, "present"])
+    fits = _fit(_with_witnesses(known, around), lost, min_training_hours)
+    fitted = lost.join(fits, [*CHANNEL, "present"])
     return fitted.join(_daily_cycles(anomalies), CHANNEL).select(*CHANNEL, *_estimates())
 
 
@@ -105,6 +108,7 @@ def _lost_hours(spans: DataFrame, shortest: int) -> DataFrame:
         .where((F.col("gap_hours") >= shortest) & (first <= last))
         .withColumn("hour", F.explode(F.sequence(first, last, period_hours())))
         .select(*CHANNEL, "step_seconds", "hour", "gap_hours")
+        .withColumn("anomaly", F.lit(None).cast("double"))
     )
 
 
@@ -124,38 +128,62 @@ def _daily_cycles(anomalies: DataFrame) -> DataFrame:
     return join_lookup(cycles, anomalies.groupBy("quantity").agg(pooled), ["quantity"])
 
 
-def _with_witnesses(hours: DataFrame, anomalies: DataFrame, regional: DataFrame) -> DataFrame:
-    """Add a column per witness, and `present`, which has a bit set for each that is not null."""
+def _surroundings(profiles: DataFrame, regional: DataFrame) -> DataFrame:
+    """Per station and day, a map from each quantity to its hourly `total`, `n` and `regional`."""
+    sums = (
+        F.array(*(F.sum(F.col(name)[slot]) for slot in range(24))).alias(name)
+        for name in ("total", "n")
+    )
+    entry = F.struct("quantity", F.struct("total", "n", "regional"))
+    return (
+        profiles.groupBy(QUANTITY_DAY)
+        .agg(*sums)
+        .join(regional, QUANTITY_DAY, "full")
+        .groupBy("station_code", "day")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("around"))
+    )
 
-    def of(quantity: str) -> Column:
-        return F.when(F.col("quantity") == quantity, F.col("anomaly"))
 
-    def other_sensors(quantity: str) -> Column:
-        total = F.col(f"total_{quantity}") - F.coalesce(of(quantity), F.lit(0.0))
-        return F.try_divide(total, F.col(f"n_{quantity}") - of(quantity).isNotNull().cast("int"))
+def _with_witnesses(hours: DataFrame, around: DataFrame) -> DataFrame:
+    """Add a column per witness, and `present`. Only values of several hours are grouped again."""
+    is_long = is_amount() & (period_hours() > 1)
+    single = _hour_by_hour(hours.where(~is_long), around).withColumn("present", _present())
+    return single.unionByName(_over_periods(hours.where(is_long), around))
 
-    station = anomalies.withColumn("at", covered_hours()).groupBy("station_code", "at").agg(
-        *(F.sum(of(quantity)).alias(f"total_{quantity}") for quantity in QUANTITIES),
-        *(F.count(of(quantity)).alias(f"n_{quantity}") for quantity in QUANTITIES),
+
+def _over_periods(hours: DataFrame, around: DataFrame) -> DataFrame:
+    """Add the mean of each witness that saw most of a value's period, and `present`."""
+    means = (
+        F.when(2 * F.count(name) > F.count("*"), F.avg(name)).alias(name) for name in WITNESSES
     )
-    bits = (F.col(name).isNotNull().cast("int") * (1 << i) for i, name in enumerate(WITNESSES))
+    periods = _hour_by_hour(hours, around).groupBy(*hours.columns).agg(*means)
+    return periods.withColumn("present", _present())
 
-    def over_period(witness: Column) -> Column:
-        return F.when(2 * F.count(witness) > F.count("*"), F.avg(witness))
 
-    return (
-        hours.withColumn("at", covered_hours())
-        .join(station, ["station_code", "at"], "left")
-        .join(regional.withColumnRenamed("hour", "at"), ["station_code", "quantity", "at"], "left")
-        .groupBy(*hours.columns)
-        .agg(
-            over_period(F.col("regional")).alias("neighbours"),
-            *(over_period(other_sensors(quantity)).alias(quantity) for quantity in QUANTITIES),
-        )
-        .withColumn("present", sum(bits))
+def _hour_by_hour(hours: DataFrame, around: DataFrame) -> DataFrame:
+    """A row for each hour that a value covers, with a column per witness."""
+
+    def seen(quantity: Column, measure: str) -> Column:
+        return F.try_element_at("around", quantity)[measure][F.col("slot")]
+
+    def other_sensors(quantity: Column) -> Column:
+        own = F.when(F.col("quantity") == quantity, F.col("anomaly"))
+        total = seen(quantity, "total") - F.coalesce(own, F.lit(0.0))
+        return F.try_divide(total, seen(quantity, "n") - own.isNotNull().cast("int"))
+
+    joined = in_day_slots(hours).join(around.hint("merge"), ["station_code", "day"], "left")
+    return joined.select(
+        *hours.columns,
+        seen(F.col("quantity"), "regional").alias("neighbours"),
+        *(other_sensors(F.lit(quantity)).alias(quantity) for quantity in QUANTITIES),
     )
 
 
+def _present() -> Column:
+    """A bit for each witness that is not null."""
+    return sum(F.col(name).isNotNull().cast("int") * (1 << i) for i, name in enumerate(WITNESSES))
+
+
 def _terms() -> list[Column]:
     return [F.lit(1.0), *(F.coalesce(name, F.lit(0.0)) for name in WITNESSES)]
 

@@ -48,12 +48,31 @@ def with_eras(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def times_by_day(readings: DataFrame) -> DataFrame:
+    """The `reporting_days` of each series, with the day's distinct `times` in ascending order.
+
+    A day has at most one time per second, so its row is bounded.
+    """
+    key, times = [*SERIES, "day_number"], F.col("times")
+    return (
+        readings.select(*SERIES, "observed_at", day_number("observed_at").alias("day_number"))
+        .repartition(*key)
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_set("observed_at")).alias("times"), F.count("*").alias("n"))
+        .withColumns({"first": times[0], "last": F.element_at(times, -1)})
+    )
+
+
 def without_stray_dates(readings: DataFrame) -> DataFrame:
     """The readings that lie in a sustained era of the whole network, and then of their series.
 
     An outage of any length between two sustained eras loses nothing. `readings` is read twice.
     """
-    days = checkpoint(reporting_days(readings, SERIES))
+    return without_days(readings, stray_days(checkpoint(reporting_days(readings, SERIES))))
+
+
+def stray_days(days: DataFrame) -> DataFrame:
+    """The series' `reporting_days` outside the sustained eras. `days` is read several times."""
     network = days.groupBy("day_number").agg(
         F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n")
     )
@@ -61,9 +80,13 @@ def without_stray_dates(readings: DataFrame) -> DataFrame:
     days = join_lookup(days, in_service, ["day_number"])
     key = [*SERIES, "day_number"]
     of_series = with_eras(days.where("served"), SERIES).where(~F.col("is_sustained"))
-    strays = days.where(~F.col("served")).select(key).union(of_series.select(key))
-    dated = readings.withColumn("day_number", day_number("observed_at"))
-    return join_lookup(dated, strays, key, "left_anti").drop("day_number")
+    return days.where(~F.col("served")).select(key).union(of_series.select(key))
+
+
+def without_days(rows: DataFrame, days: DataFrame, time: str = "observed_at") -> DataFrame:
+    """The rows whose `time` is on none of the numbered `days` of their series."""
+    dated = rows.withColumn("day_number", day_number(time))
+    return join_lookup(dated, days, [*SERIES, "day_number"], "left_anti").drop("day_number")
 
 
 def clock_fault_episodes(

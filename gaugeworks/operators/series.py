@@ -80,6 +80,17 @@ def intervals(points: DataFrame) -> DataFrame:
     )
 
 
+def intervals_of_days(days: DataFrame) -> DataFrame:
+    """The `intervals` of points that come as `times_by_day`. Only the days' ends are shuffled."""
+    count = F.size("times") - 1
+    pairs = F.arrays_zip(F.slice("times", 1, count), F.slice("times", 2, count))
+    within = days.select(*SERIES, F.inline(pairs).alias("gap_start", "gap_end"))
+    before = F.lag("last").over(Window.partitionBy(SERIES).orderBy("first"))
+    across = days.select(*SERIES, before.alias("gap_start"), "first").dropna(subset="gap_start")
+    seconds = F.unix_seconds("gap_end") - F.unix_seconds("gap_start")
+    return within.union(across).withColumn("seconds", seconds)
+
+
 def usual_steps(spans: DataFrame) -> DataFrame:
     """Per series, `step_seconds`: the most frequent of its `intervals`, the shortest if tied."""
     return most_frequent(spans, SERIES, ["seconds"]).withColumnRenamed("seconds", "step_seconds")
