@@ -17,6 +17,7 @@ READINGS = [
 JOBS = [
     "peak_rain_intensity",
     "stuck_sensor_runs",
+    "quarantine_rejected_rows",
 ]
 
 
