@@ -16,9 +16,9 @@ from gaugeworks.models.anomalies import (
     is_amount,
     regional_anomalies,
 )
-from gaugeworks.operators.clocks import without_stray_dates
-from gaugeworks.operators.series import intervals, usual_steps
-from gaugeworks.schema import POINT, SERIES
+from gaugeworks.operators.clocks import stray_days, times_by_day, without_days
+from gaugeworks.operators.series import intervals_of_days, usual_steps
+from gaugeworks.schema import SERIES
 from gaugeworks.sources.scratch import checkpoint
 
 # The drift, in base units, that is worth a visit; for rain, in millimetres per hour.
@@ -49,11 +49,14 @@ def sensor_drift_detection(
     could be at fault. Otherwise it is `steady`. A series that cannot be judged says why: it has
     `no_plausible_readings` though it is in `reported`, `no_position`, `no_neighbours` that
     reported when it did, or `too_few_days` with them. A ramp lasts at least `min_days`, and for
-    rain `min_rain_days`, since one local storm can set a gauge apart for days.
+    rain `min_rain_days`, since one local storm can set a gauge apart for days. `plausible` is read
+    several times, so it should be stored.
     """
-    readings = checkpoint(plausible.select(*CHANNEL, "observed_at", "base_value").dropna())
-    dated, positions = without_stray_dates(readings), checkpoint(positions)
-    steps = usual_steps(intervals(dated.select(POINT).distinct()))
+    readings = plausible.select(*CHANNEL, "observed_at", "base_value").dropna()
+    days, positions = checkpoint(times_by_day(readings)), checkpoint(positions)
+    strays = checkpoint(stray_days(days))
+    dated = without_days(readings, strays)
+    steps = usual_steps(intervals_of_days(without_days(days, strays, "first")))
     profiles = checkpoint(daily_profiles(hourly_anomalies(as_hourly_rates(dated, steps))))
     offsets = daily_offsets(profiles, regional_anomalies(profiles, positions))
     ramps = fit_ramps(offsets, F.when(is_amount(), min_rain_days).otherwise(min_days))

@@ -1,6 +1,7 @@
 """Series are compared a day at a time. All readings are made up for the test."""
 
 from gaugeworks.models.anomalies import daily_profiles, regional_anomalies
+from gaugeworks.models.drift import daily_offsets
 from gaugeworks.operators.clocks import times_by_day
 from gaugeworks.operators.series import intervals, intervals_of_days
 from tests.builders import at, rows, series, table
@@ -38,3 +39,15 @@ def test_neighbours_meet_in_one_row_per_day(spark):
         (-1, [None] * 23 + [7.0], [0] * 23 + [1]),
         (0, [2.0, 2.5] + [None] * 22, [3, 2] + [0] * 22),
     ]
+
+
+def test_a_level_is_offset_by_its_median_over_the_shared_hours(spark):
+    own = {0: 9, 1: 1, 2: 2, 3: 4, 4: 50, 24: 1}
+    near = dict.fromkeys([0, 1, 2, 3, 25], 1)
+    offsets = daily_offsets(*compared(spark, "temperature", 1, a=own, b=near))
+    assert rows(offsets, "day", "offset", "n_neighbours") == [(0, 2.0, 1.0)]
+
+
+def test_overlapping_periods_of_rain_all_count_towards_the_offset(spark):
+    offsets = daily_offsets(*compared(spark, "precipitation", 2, a={1: 4, 2: 8}, b={1: 1, 2: 3}))
+    assert rows(offsets, "day", "offset", "n_neighbours") == [(0, 3.5, 1.5)]
