@@ -19,6 +19,7 @@ JOBS = [
     "stuck_sensor_runs",
     "quarantine_rejected_rows",
     "clean_observations",
+    "conflicting_readings",
 ]
 
 
