@@ -20,6 +20,7 @@ JOBS = [
     "quarantine_rejected_rows",
     "clean_observations",
     "conflicting_readings",
+    "quality_controlled_archive",
 ]
 
 
