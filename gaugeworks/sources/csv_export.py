@@ -17,6 +17,7 @@ from gaugeworks.operators.joins import hint_by_size, table_bytes
 from gaugeworks.schema import LINE_SCHEMA, RAW_COLUMNS, SOURCE_NAMES
 from gaugeworks.session import configure
 from gaugeworks.sources.scratch import checkpoint_measured, store
+from gaugeworks.sources.sizing import size_tasks
 
 # Standard CSV quoting: inside double quotes, a doubled quote is one quote. Even in permissive
 # mode a line with more than `maxColumns` fields fails the job, as when a file lost its line breaks.
@@ -64,6 +65,7 @@ def read_export(spark: SparkSession, location: str) -> Export:
     """Read the export at a file, folder or pattern. Raises if there is nothing at the location."""
     configure(spark)
     if location.rstrip("/").endswith(".parquet"):
+        size_tasks(spark, location)
         return split_lines(spark.read.schema(LINE_SCHEMA).parquet(location))
     return _split_files(spark, location)
 

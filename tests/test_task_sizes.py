@@ -6,10 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from gaugeworks.plans import catalog
-from gaugeworks.schema import RAW_SCHEMA
-from gaugeworks.sources import tables
+from gaugeworks.schema import LINE_SCHEMA, RAW_SCHEMA
+from gaugeworks.sources import csv_export, tables
 from gaugeworks.sources.sizing import TASK_BYTES
-from tests.builders import arrow_table, at, raw_row, write_tables
+from tests.builders import HEADER, arrow_table, at, raw_row, write_tables
 
 READINGS = [
     raw_row(at(minutes=-7 * i), str(i % 997 / 10), station_code=str(i % 40)) for i in range(6000)
@@ -22,6 +22,7 @@ JOBS = [
     "conflicting_readings",
     "quality_controlled_archive",
     "dedup_rows",
+    "incremental_csv_load",
 ]
 
 
@@ -72,3 +73,12 @@ def test_settings_that_give_smaller_tasks_are_kept(session, archive):
         session.conf.set(key, value)
     tables.observations(session, archive)
     assert {key: session.conf.get(key) for key in own} == own
+
+
+def test_a_table_of_export_lines_is_divided_by_size(session, tmp_path):
+    lines = [HEADER, *(",".join(row.values()) for row in READINGS)]
+    numbered = [(1, line_no, line) for line_no, line in enumerate(lines, 1)]
+    path = tables.export_location(tmp_path)
+    pq.write_table(arrow_table(numbered, LINE_SCHEMA), path, row_group_size=500)
+    raw = csv_export.csv_scan(session, path)
+    assert raw.rdd.getNumPartitions() >= 4 and raw.count() == len(READINGS)
