@@ -23,6 +23,7 @@ JOBS = [
     "quality_controlled_archive",
     "dedup_rows",
     "incremental_csv_load",
+    "basin_daily_rainfall",
 ]
 
 
