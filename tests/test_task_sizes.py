@@ -24,6 +24,7 @@ JOBS = [
     "dedup_rows",
     "incremental_csv_load",
     "basin_daily_rainfall",
+    "attach_bands",
 ]
 
 
