@@ -25,6 +25,7 @@ JOBS = [
     "incremental_csv_load",
     "basin_daily_rainfall",
     "attach_bands",
+    "flag_outliers",
 ]
 
 
