@@ -22,45 +22,48 @@ def stuck_sensor_runs(
     """Long runs of one and the same value. Runs of 0 are left out, since dry gauges repeat it.
 
     Runs are found chunk by chunk. Only the pieces that touch a chunk's edge or are long enough
-    by themselves go on to be stitched together, a handful per chunk.
+    by themselves go on to be stitched together, a handful per chunk. A piece is read off its first
+    and last point, since grouping by piece would hold nearly one entry per point.
     """
     in_chunk = Window.partitionBy(*keys, "chunk").orderBy("observed_at")
-    changed = ~F.col("value").eqNullSafe(F.lag("value").over(in_chunk))
+    value, place, following = F.col("value"), F.col("place"), F.col("following")
+    marks = {
+        "place": F.row_number().over(in_chunk),
+        "changed": ~value.eqNullSafe(F.lag(value).over(in_chunk)),
+        "following": F.lead(value).over(in_chunk),
+    }
+
+    def at_start(column: str) -> Column:
+        so_far = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.max(F.when(F.col("changed"), F.col(column))).over(so_far)
+
     lasts = seconds_between("run_start", "run_end") >= min_hours * HOUR
-    opens_chunk = F.col("piece") == 1
+    opens_chunk = F.col("n") == place
     pieces = (
         in_chunks(points)
-        .withColumns({"changed": changed, "is_last": F.lead("value").over(in_chunk).isNull()})
-        .withColumn("piece", F.count_if("changed").over(in_chunk))
-        .groupBy(*keys, "chunk", "piece")
-        .agg(
-            *_run_extent("observed_at", "observed_at", F.lit(1)),
-            F.max("is_last").alias("closes_chunk"),
-        )
-        .where(opens_chunk | F.col("closes_chunk") | lasts)
+        .withColumns(marks)
+        .withColumns({"run_start": at_start("observed_at"), "n": place - at_start("place") + 1})
+        .withColumnRenamed("observed_at", "run_end")
+        .where(~value.eqNullSafe(following) & (opens_chunk | following.isNull() | lasts))
     )
 
     in_series = Window.partitionBy(*keys).orderBy("run_start")
-    continues = opens_chunk & F.col("value").eqNullSafe(F.lag("value").over(in_series))
+    continues = opens_chunk & value.eqNullSafe(F.lag(value).over(in_series))
     return (
         pieces.withColumn("starts_run", ~continues)
         .withColumn("run", F.count_if("starts_run").over(in_series))
         .groupBy(*keys, "run")
-        .agg(*_run_extent("run_start", "run_end", F.col("n")))
-        .where(lasts & (F.col("n") >= min_points) & (F.col("value") != 0))
+        .agg(
+            F.min("run_start").alias("run_start"),
+            F.max("run_end").alias("run_end"),
+            F.max(value).alias("value"),
+            F.sum("n").alias("n"),
+        )
+        .where(lasts & (F.col("n") >= min_points) & (value != 0))
         .drop("run")
     )
 
 
-def _run_extent(start: str, end: str, n: Column) -> list[Column]:
-    return [
-        F.min(start).alias("run_start"),
-        F.max(end).alias("run_end"),
-        F.max("value").alias("value"),
-        F.sum(n).alias("n"),
-    ]
-
-
 def intervals(points: DataFrame) -> DataFrame:
     """The `gap_start`, `gap_end` and `seconds` between each two consecutive points of a series."""
     chunked = in_chunks(points.select(POINT)).withColumnRenamed("observed_at", "gap_end")

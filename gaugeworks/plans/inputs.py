@@ -18,6 +18,11 @@ def valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_readings(tables.observations(spark, data_dir))
 
 
+def valid_to_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid rows in bounded tasks, for groupings that hold nearly one entry per reading."""
+    return valid_readings(tables.observations_to_group(spark, data_dir))
+
+
 def united(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid rows, with one code for each physical station."""
     return under_one_code(valid(spark, data_dir))
@@ -42,12 +47,12 @@ def sound(spark: SparkSession, data_dir: str, *quantities: str) -> DataFrame:
 
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
     """One value per series and time."""
-    return series_points(valid(spark, data_dir))
+    return series_points(valid_to_group(spark, data_dir))
 
 
 def rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """One amount per gauge and time."""
-    return rain_points(valid(spark, data_dir))
+    return rain_points(valid_to_group(spark, data_dir))
 
 
 def plausible_rain(spark: SparkSession, data_dir: str) -> DataFrame:

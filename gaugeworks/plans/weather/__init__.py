@@ -42,7 +42,7 @@ def hourly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Sensors report at different times; on one grid they can be compared. Nothing is extrapolated.
     """
-    return series.hourly_resample(inputs.valid(spark, data_dir))
+    return series.hourly_resample(inputs.valid_to_group(spark, data_dir))
 
 
 def hourly_station_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,8 @@ def wettest_gauge_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     clean = inputs.clean(spark, data_dir, ["station_code", "department"])
     departments = stations.majority_label(clean, "department")
-    return rainfall.wettest_gauge_days(wet_points(inputs.valid(spark, data_dir)), departments)
+    points = wet_points(inputs.valid_to_group(spark, data_dir))
+    return rainfall.wettest_gauge_days(points, departments)
 
 
 def peak_rain_intensity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ shuffle, and hundreds in each hash table or sort, so a task of the usual size wo
 
 import math
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeworks.sources import files
 
@@ -16,6 +17,12 @@ _DEFAULT_TASK_BYTES = "4m"
 
 _PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
+# A task's share is one row for so many of its bytes.
+_ROW_BYTES = 8
+# Dealing rows out costs a shuffle, so a scan task may take this many shares without it.
+_MAX_SHARES = 4
+_BLOCKS_PER_SHARE = 128
+
 
 def size_tasks(spark: SparkSession, path: str) -> None:
     """Have the Parquet table at `path` worked on by more tasks as it grows, not by larger ones.
@@ -23,7 +30,7 @@ def size_tasks(spark: SparkSession, path: str) -> None:
     The session's settings only ever move towards smaller tasks. Adaptive execution merges the
     partitions of the shuffles that turn out small.
     """
-    task_bytes = _as_bytes(spark, spark.conf.get(TASK_BYTES, _DEFAULT_TASK_BYTES))
+    task_bytes = _task_bytes(spark)
     _lower(spark, "spark.sql.files.maxPartitionBytes", 2 * task_bytes)
     _lower(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", task_bytes)
     needed = math.ceil(files.total_bytes(spark, path) / task_bytes)
@@ -32,6 +39,31 @@ def size_tasks(spark: SparkSession, path: str) -> None:
         spark.conf.set(_PARTITIONS, str(needed))
 
 
+def in_bounded_tasks(scan: DataFrame, path: str) -> DataFrame:
+    """A scan of the Parquet table at `path`, dealt out anew if any task would get too many rows.
+
+    No split divides a row group, and one of the usual 128 MB holds ten million readings. Counting
+    them reads no column. Rows are dealt by their place in their file, which needs no sort, is the
+    same when a task is retried, and spreads the copies of a much repeated row.
+    """
+    spark = scan.sparkSession
+    task_bytes = _task_bytes(spark)
+    if files.total_bytes(spark, path) <= 2 * task_bytes:
+        return scan
+    share = math.ceil(task_bytes / _ROW_BYTES)
+    counts = scan.groupBy(F.spark_partition_id()).count()
+    most, total = counts.agg(F.max("count"), F.sum("count")).first()
+    if (most or 0) <= _MAX_SHARES * share:
+        return scan
+    place = F.floor(F.col("_metadata.row_index") * _BLOCKS_PER_SHARE / share)
+    blocks = scan.withColumn("block", F.xxhash64("_metadata.file_path", place))
+    return blocks.repartition(math.ceil(total / share), "block").drop("block")
+
+
+def _task_bytes(spark: SparkSession) -> int:
+    return _as_bytes(spark, spark.conf.get(TASK_BYTES, _DEFAULT_TASK_BYTES))
+
+
 def _lower(spark: SparkSession, key: str, limit_bytes: int) -> None:
     size = spark.conf.get(key, None)
     if size is None or _as_bytes(spark, size) > limit_bytes:

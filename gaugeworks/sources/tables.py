@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks import schema
 from gaugeworks.session import configure
-from gaugeworks.sources.sizing import size_tasks
+from gaugeworks.sources.sizing import in_bounded_tasks, size_tasks
 from gaugeworks.sources.topic import topic_read, topic_source
 
 
@@ -23,6 +23,11 @@ def observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "observations", schema.RAW_SCHEMA)
 
 
+def observations_to_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive, in tasks that can hold all their readings however its files were written."""
+    return in_bounded_tasks(observations(spark, data_dir), table_path(data_dir, "observations"))
+
+
 def revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw readings that operators reissued, with the number and time of each issue."""
     return _read(spark, data_dir, "observation_revisions", schema.REVISION_SCHEMA)
