@@ -38,7 +38,7 @@ def quarantine_rejected_rows(raw: DataFrame, folder: str) -> tuple[DataFrame, Da
     spark = raw.sparkSession
     judged = with_rejection_reason(raw)
     outcome = F.when(F.col("reason").isNull(), "valid").otherwise("rejected")
-    judged.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(folder)
+    files.write_by_category(judged.withColumn("outcome", outcome), "outcome", folder)
 
     def table(name: str, layout: StructType) -> DataFrame:
         path = files.make_folder(spark, f"{folder}/outcome={name}")

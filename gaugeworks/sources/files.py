@@ -6,6 +6,8 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from gaugeworks.session import overridden
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -78,6 +80,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def write_by_category(rows: DataFrame, column: str, folder: str) -> None:
+    """Write rows to a new Parquet folder, partitioned by a column with only a handful of values.
+
+    Each task keeps a file open per value. By default it would first sort all its rows, which
+    spill at several times their size in Parquet.
+    """
+    with overridden(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "16"}):
+        rows.write.partitionBy(column).parquet(folder)
+
+
 def appending(rows: DataFrame) -> DataFrameWriter:
     """A writer that appends these rows and nothing else.
 
