@@ -58,4 +58,4 @@ def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     Every report starts from these rows. Two spellings of one reading collapse, while two different
     values for one instant both stay.
     """
-    return cleaning.clean_observations(tables.observations(spark, data_dir))
+    return cleaning.clean_observations(tables.observations_to_group(spark, data_dir))
