@@ -30,7 +30,7 @@ def united(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean(spark: SparkSession, data_dir: str, labels: Sequence[str] | None = None) -> DataFrame:
     """The valid rows without repeats, with calendar parts and all labels or the given ones."""
-    return clean_observations(tables.observations(spark, data_dir), labels)
+    return clean_observations(tables.observations_to_group(spark, data_dir), labels)
 
 
 def plausible(spark: SparkSession, data_dir: str, *quantities: str) -> DataFrame:

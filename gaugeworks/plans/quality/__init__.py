@@ -32,7 +32,7 @@ def station_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per station code, to show where the bad data comes from.
     """
-    return quality.station_quality_scorecard(tables.observations(spark, data_dir))
+    return quality.station_quality_scorecard(tables.observations_to_group(spark, data_dir))
 
 
 def repair_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
