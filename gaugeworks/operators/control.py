@@ -74,7 +74,7 @@ def publish_controlled_archive(valid: DataFrame, specs: DataFrame, folder: str)
     It is partitioned by flag, so `flag=good` is a table of its own: see `good_readings`.
     """
     flagged = flag_readings(valid, specs)
-    flagged.write.partitionBy("flag").parquet(folder)
+    files.write_by_category(flagged, "flag", folder)
     files.make_folder(valid.sparkSession, f"{folder}/flag=good")
     return valid.sparkSession.read.schema(flagged.schema).parquet(folder)
 

@@ -42,7 +42,7 @@ def plausible(spark: SparkSession, data_dir: str, *quantities: str) -> DataFrame
 def sound(spark: SparkSession, data_dir: str, *quantities: str) -> DataFrame:
     """One value per sensor and time, in common units, without impossible values and spikes."""
     specs = tables.sensor_specs(spark, data_dir)
-    return sound_values(measuring(valid(spark, data_dir), specs, *quantities), specs)
+    return sound_values(measuring(valid_to_group(spark, data_dir), specs, *quantities), specs)
 
 
 def points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def range_and_spike_check(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per faulty value. A percentile band could not tell these from real extremes.
     """
     specs = tables.sensor_specs(spark, data_dir)
-    return quantities.range_and_spike_check(inputs.valid(spark, data_dir), specs)
+    return quantities.range_and_spike_check(inputs.valid_to_group(spark, data_dir), specs)
 
 
 def time_of_day_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

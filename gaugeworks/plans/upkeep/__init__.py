@@ -38,7 +38,8 @@ def quality_controlled_archive(
     """
     folder = folder or scratch_path(spark, "controlled")
     specs = tables.sensor_specs(spark, data_dir)
-    return control.publish_controlled_archive(inputs.valid(spark, data_dir), specs, folder)
+    valid = inputs.valid_to_group(spark, data_dir)
+    return control.publish_controlled_archive(valid, specs, folder)
 
 
 def hourly_precipitation_backfill(
