@@ -44,7 +44,7 @@ def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid rows, with those that are equal after parsing kept once."""
-    return cleaning.dedup_rows(inputs.valid(spark, data_dir))
+    return cleaning.dedup_rows(inputs.valid_to_group(spark, data_dir))
 
 
 def filter_sensor(spark: SparkSession, data_dir: str) -> DataFrame:

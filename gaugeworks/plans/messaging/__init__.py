@@ -87,7 +87,7 @@ def batch_stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     twice.
     """
     live = messages.stream_clean(tables.messages(spark, data_dir), SERIES)
-    return delivery.batch_stream_reconciliation(inputs.valid(spark, data_dir), live)
+    return delivery.batch_stream_reconciliation(inputs.valid_to_group(spark, data_dir), live)
 
 
 def watermark_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def incremental_csv_load(
     folder = folder or scratch_path(spark, "clean")
     if not files.exists(spark, f"{folder}/_SUCCESS"):
         history = (
-            inputs.valid(spark, data_dir)
+            inputs.valid_to_group(spark, data_dir)
             .where(F.col("observed_at") < F.to_timestamp(F.lit(stored_until)))
             .withColumn("file_id", F.lit(None).cast("bigint"))
         )

@@ -24,6 +24,7 @@ JOBS = [
     "clean_observations",
     "conflicting_readings",
     "quality_controlled_archive",
+    "dedup_rows",
 ]
 
 
