@@ -36,7 +36,7 @@ def clean(spark: SparkSession, data_dir: str, labels: Sequence[str] | None = Non
 def plausible(spark: SparkSession, data_dir: str, *quantities: str) -> DataFrame:
     """The clean readings that are physically possible, in common units."""
     specs = tables.sensor_specs(spark, data_dir)
-    return plausible_readings(valid(spark, data_dir), specs, *quantities)
+    return plausible_readings(valid_to_group(spark, data_dir), specs, *quantities)
 
 
 def sound(spark: SparkSession, data_dir: str, *quantities: str) -> DataFrame:
