@@ -26,6 +26,7 @@ JOBS = [
     "quality_controlled_archive",
     "dedup_rows",
     "basin_daily_rainfall",
+    "attach_bands",
 ]
 
 
