@@ -27,6 +27,7 @@ JOBS = [
     "dedup_rows",
     "basin_daily_rainfall",
     "attach_bands",
+    "flag_outliers",
 ]
 
 
