@@ -28,6 +28,7 @@ JOBS = [
     "basin_daily_rainfall",
     "attach_bands",
     "flag_outliers",
+    "station_registry",
 ]
 
 
