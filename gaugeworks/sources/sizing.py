@@ -33,10 +33,7 @@ def size_tasks(spark: SparkSession, path: str) -> None:
     task_bytes = _task_bytes(spark)
     _lower(spark, "spark.sql.files.maxPartitionBytes", 2 * task_bytes)
     _lower(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", task_bytes)
-    needed = math.ceil(files.total_bytes(spark, path) / task_bytes)
-    partitions = spark.conf.get(_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")
-    if needed > int(partitions):
-        spark.conf.set(_PARTITIONS, str(needed))
+    _raise_partitions(spark, math.ceil(files.total_bytes(spark, path) / task_bytes))
 
 
 def in_bounded_tasks(scan: DataFrame, path: str) -> DataFrame:
@@ -45,6 +42,9 @@ def in_bounded_tasks(scan: DataFrame, path: str) -> DataFrame:
     No split divides a row group, and one of the usual 128 MB holds ten million readings. Counting
     them reads no column. Rows are dealt by their place in their file, which needs no sort, is the
     same when a task is retried, and spreads the copies of a much repeated row.
+
+    The count also sizes the session's later shuffles: a sorted or mostly dry archive compresses so
+    well that its bytes alone would give them too few partitions.
     """
     spark = scan.sparkSession
     task_bytes = _task_bytes(spark)
@@ -53,17 +53,25 @@ def in_bounded_tasks(scan: DataFrame, path: str) -> DataFrame:
     share = math.ceil(task_bytes / _ROW_BYTES)
     counts = scan.groupBy(F.spark_partition_id()).count()
     most, total = counts.agg(F.max("count"), F.sum("count")).first()
+    shares = math.ceil((total or 0) / share)
+    _raise_partitions(spark, shares)
     if (most or 0) <= _MAX_SHARES * share:
         return scan
     place = F.floor(F.col("_metadata.row_index") * _BLOCKS_PER_SHARE / share)
     blocks = scan.withColumn("block", F.xxhash64("_metadata.file_path", place))
-    return blocks.repartition(math.ceil(total / share), "block").drop("block")
+    return blocks.repartition(shares, "block").drop("block")
 
 
 def _task_bytes(spark: SparkSession) -> int:
     return _as_bytes(spark, spark.conf.get(TASK_BYTES, _DEFAULT_TASK_BYTES))
 
 
+def _raise_partitions(spark: SparkSession, needed: int) -> None:
+    partitions = spark.conf.get(_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    if needed > int(partitions):
+        spark.conf.set(_PARTITIONS, str(needed))
+
+
 def _lower(spark: SparkSession, key: str, limit_bytes: int) -> None:
     size = spark.conf.get(key, None)
     if size is None or _as_bytes(spark, size) > limit_bytes:
